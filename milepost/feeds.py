@@ -18,18 +18,27 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-TICK = ("device_id", "ts")
+# The time comes first because Spark sorts by the first eight bytes of the first key column,
+# and device ids tend to share theirs.
+TICK = ("ts", "device_id")
+
+# How far a record may trail the newest one of its stream and still be on time.
+WATERMARK_SECONDS = 120
 
 
 @dataclass(frozen=True)
 class Field:
-    """A stored column, its name in a message and the values a healthy device sends."""
+    """A stored column, its name in a message and the values a healthy device sends.
+
+    A ``bulky`` text can run to kilobytes, so jobs that only compare it shuffle its digest.
+    """
 
     column: str
     wire_name: str
     data_type: DataType = StringType()
     allowed: tuple[str, ...] | None = None
     bounds: tuple[float, float] | None = None
+    bulky: bool = False
 
 
 @dataclass(frozen=True)
@@ -78,7 +87,14 @@ GPS = Feed("gps_data", (ID, DEVICE_ID, TS, SPEED, DIRECTION, Field("vehicle_type
 
 TRAFFIC = Feed(
     "traffic_data",
-    (ID, DEVICE_ID, TS, Field("camera_id", "cameraId"), LOCATION, Field("snapshot", "snapshot")),
+    (
+        ID,
+        DEVICE_ID,
+        TS,
+        Field("camera_id", "cameraId"),
+        LOCATION,
+        Field("snapshot", "snapshot", bulky=True),
+    ),
 )
 
 # The categories that devices send.
@@ -116,7 +132,7 @@ EMERGENCY = Feed(
         LOCATION,
         Field("incident_status", "incidentStatus", allowed=INCIDENT_STATUSES),
         Field("severity", "severity", allowed=SEVERITIES),
-        Field("description", "description"),
+        Field("description", "description", bulky=True),
     ),
 )
 

@@ -32,7 +32,7 @@ def is_valid_location(location: str) -> Column:
 
 
 def location_status(location: str) -> Column:
-    """``ok``, or why the text is no valid location: ``missing``, ``malformed``, ``out_of_range``."""
+    """``ok``, or what is wrong with the text: ``missing``, ``malformed`` or ``out_of_range``."""
     return (
         F.when(F.isnull(location), "missing")
         .when(~F.col(location).rlike(_PAIR), "malformed")
@@ -50,6 +50,18 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
 
 
+def km_between(a: Column, b: Column) -> Column:
+    """``distance_km`` of two structs that have a ``latitude`` and a ``longitude``."""
+    return distance_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+
+
+def cartesian_km(place: Column) -> tuple[Column, Column, Column]:
+    """A place's position in space, in km from the Earth's centre."""
+    north, east = F.radians(place["latitude"]), F.radians(place["longitude"])
+    from_axis = EARTH_RADIUS_KM * F.cos(north)
+    return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_KM * F.sin(north)
+
+
 def grid_cell(degrees: Column | str, cells_per_degree: int) -> Column:
     """Index of the map cell that holds a latitude or longitude."""
     degrees = F.col(degrees) if isinstance(degrees, str) else degrees

@@ -41,6 +41,11 @@ def within(column: str, bounds: tuple[float, float]) -> Column:
     return F.when(F.col(column).between(*bounds), F.col(column))
 
 
+def digest(text: Column | str) -> Column:
+    """The 32 bytes of a text's SHA-256, to stand in for it in a shuffle."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` mentions it."""
     return F.transform(F.array(value), body)[0]

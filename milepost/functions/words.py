@@ -9,11 +9,9 @@ _WORD = r"[\p{L}\p{N}]+"
 
 
 def words(text: Column | str) -> Column:
-    """Maximal runs of Unicode letters and digits, lower-cased, in order; none for null."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
-    return F.transform(found, F.lower)
+    """Maximal runs of Unicode letters and digits, in order and in their own case.
 
-
-def word_set(text: Column | str) -> Column:
-    """The distinct words of a text, sorted, so that equal sets are equal arrays."""
-    return F.sort_array(F.array_distinct(words(text)))
+    Lower-case them afterwards, not the text before: that can turn one letter into a letter and
+    an accent, which would split the word.
+    """
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)

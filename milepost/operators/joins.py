@@ -14,20 +14,24 @@ from milepost.sources.tables import stack
 
 HOT_KEY_SETTING = "spark.milepost.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 500_000
+_DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_PART = 50
 _MOST_HOT_KEYS = 1_000
 _MOST_PARTS = 8_192
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> dict[int, int]:
     """For each key with too many rows for one task: its hash and the parts to split it into.
 
     The counts are estimated from a sample of the key columns. They only steer where rows are
     joined, never whether. A key that misses the list of the hottest holds under a thousandth
-    of the rows and is joined whole.
+    of the rows and is joined whole. A known, small ``row_count`` saves the scan.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    if row_count is not None and row_count <= limit:
+        return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_PART / limit)
     hottest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
@@ -47,8 +51,9 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     hot_keys: Mapping[int, int] | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """``facts.join(lookup, keys, how)`` with the hot keys of ``facts`` spread over many tasks.
+    """An equi-join on ``keys`` and ``condition`` that spreads the hot keys of ``facts`` out.
 
     Only the lookup rows of hot keys are copied, once per part. A fact's part follows from its
     input partition, so a retried task sends each row where the first attempt did, and exact
@@ -60,13 +65,16 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copied lookup rows")
     if hot_keys is None:
         hot_keys = find_hot_keys(facts, keys)
-    if not hot_keys:
-        return facts.join(lookup, list(keys), how)
+    if hot_keys:
+        parts = _parts(keys, hot_keys)
+        facts = facts.withColumn("_salt", F.spark_partition_id() % parts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        keys = [*keys, "_salt"]
 
-    parts = _parts(keys, hot_keys)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % parts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    twins = {key: f"_lookup_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
+    matches = equal if condition is None else equal & condition
+    return facts.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
 def _parts(keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
@@ -84,7 +92,7 @@ def asof_join(
     one time the greatest wins. Null keys and times match nothing. No pairs are formed: both
     sides are reduced to one timeline of distinct moments, along which the match is carried.
     """
-    moment = [*keys, "ts"]
+    moment = ["ts", *keys]
     asked = facts.select(*moment, F.lit(True).alias("_asked"))
     known = history.select(*moment, F.struct("ts", *columns).alias("_known"))
     timeline = (

@@ -35,7 +35,7 @@ class Ordering:
     descending: bool = False
 
     def within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(self.sort_key(self.position))
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(self.sort_key(self.position))
 
     def across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self.sort_key(_SLICE))
@@ -82,18 +82,18 @@ def with_running(
     include_current: bool = True,
 ) -> DataFrame:
     """Add, for each of ``values``, its fold over the key's rows so far. Nulls are skipped."""
-    within = ordering.within_slice()
-    through_row = within.rowsBetween(Window.unboundedPreceding, 0)
-    frame = through_row if include_current else within.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = ordering.across_slices().rowsBetween(Window.unboundedPreceding, -1)
-
-    return _with_carry(
-        rows,
-        ordering,
-        local={name: fold.aggregate(value).over(frame) for name, value in values.items()},
-        summary={name: fold.aggregate(value).over(through_row) for name, value in values.items()},
-        carry=lambda summary: fold.aggregate(summary).over(earlier_slices),
-        combine=fold.combine,
+    within, across = ordering.within_slice(), ordering.across_slices()
+    sliced = _sliced(rows, ordering)
+
+    def folded(frame: WindowSpec) -> dict[str, Column]:
+        return {name: fold.aggregate(value).over(frame) for name, value in values.items()}
+
+    summaries = _slice_ends(sliced, ordering, folded(_so_far(within)))
+    carry = {name: fold.aggregate(F.col(name)).over(_before(across)) for name in values}
+    local = sliced.withColumns(folded(_so_far(within) if include_current else _before(within)))
+    return _with_carry(local, summaries, ordering, carry).select(
+        *rows.columns,
+        *[fold.combine(F.col(f"_carry.{name}"), F.col(name)).alias(name) for name in values],
     )
 
 
@@ -107,54 +107,94 @@ def with_previous(
 def with_recent(
     rows: DataFrame, ordering: Ordering, value: str, count: int, name: str
 ) -> DataFrame:
-    """Add an array with the non-null column ``value`` of the last ``count`` rows, oldest first."""
-    recent = F.collect_list(value).over(ordering.within_slice().rowsBetween(1 - count, 0))
-    earlier_slices = ordering.across_slices().rowsBetween(-count, -1)
-
-    def tail(values: Column) -> Column:
-        return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
-
-    return _with_carry(
-        rows,
-        ordering,
-        local={name: recent},
-        summary={name: recent},
-        carry=lambda summary: tail(F.flatten(F.collect_list(summary).over(earlier_slices))),
-        combine=lambda earlier, later: tail(F.concat(earlier, later)),
+    """Add an array with the non-null column ``value`` of the last ``count`` rows, newest first."""
+    within, across = ordering.within_slice(), ordering.across_slices()
+    sliced = _sliced(rows, ordering)
+    lags = F.array(value, *[F.lag(value, back).over(within) for back in range(1, count)])
+    recent = {name: F.slice(lags, 1, F.row_number().over(within))}
+
+    earlier = F.collect_list(name).over(across.rowsBetween(-count, -1))
+    summaries = _slice_ends(sliced, ordering, recent)
+    carry = {name: F.slice(F.flatten(F.reverse(earlier)), 1, count)}
+    return _with_carry(sliced.withColumns(recent), summaries, ordering, carry).select(
+        *rows.columns, F.slice(F.concat(name, f"_carry.{name}"), 1, count).alias(name)
     )
 
 
-def _with_carry(
+def with_odometer(
     rows: DataFrame,
     ordering: Ordering,
-    local: dict[str, Column],
-    summary: dict[str, Column],
-    carry: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    columns: Sequence[str],
+    step: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Combine ``local`` results with a ``carry`` of the earlier slices' ``summary`` values.
+    """Add the key's ``previous`` row, the ``step`` from it and the ``total`` of all steps so far.
 
-    A slice's summary is taken at its last row. The join back is on the columns that the rows
-    are already partitioned by, so only the summaries are shuffled again.
+    ``step(before, after)`` gets two structs of the position and ``columns``, and must be null
+    where ``before`` is. The total is 0 at a key's first row.
     """
-    slice_key = [*ordering.keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, ordering.slice_of)
-    ends_slice = F.lead(ordering.position).over(ordering.within_slice()).isNull()
-    carried = (
-        sliced.withColumns({**summary, "_ends_slice": ends_slice})
-        .filter("_ends_slice")
-        .select(*slice_key, *[carry(F.col(name)).alias(f"_carried_{name}") for name in summary])
+    within, across = ordering.within_slice(), ordering.across_slices()
+    row = F.struct(ordering.position, *columns)
+
+    def or_zero(distance: Column) -> Column:
+        return F.coalesce(distance, F.lit(0.0))
+
+    local = (
+        _sliced(rows, ordering)
+        .withColumn("previous", F.lag(row).over(within))
+        .withColumn("step", step(F.col("previous"), row))
+        .withColumn("total", or_zero(F.sum("step").over(_so_far(within))))
     )
-    return (
-        sliced.withColumns(local)
-        .join(carried, slice_key, "left")
-        .select(
-            *rows.columns,
-            *[combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name in local],
-        )
+    summaries = _slice_ends(local, ordering, {"_first": F.first(row).over(_so_far(within))})
+    summaries = summaries.withColumns(
+        {"previous": F.lag(row).over(across), "total": F.lag("total").over(across)}
+    )
+    bridge = step(F.col("previous"), F.col("_first"))
+    carry = {
+        "previous": F.col("previous"),
+        "step": bridge,
+        "total": or_zero(F.sum(F.col("total") + bridge).over(_so_far(across))),
+    }
+    return _with_carry(local, summaries, ordering, carry).select(
+        *rows.columns,
+        F.coalesce("previous", "_carry.previous").alias("previous"),
+        F.coalesce("step", "_carry.step").alias("step"),
+        (F.col("_carry.total") + F.col("total")).alias("total"),
     )
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    # With a nullable slice Catalyst would filter only the summaries' side of the join, and
+    # the two sides could no longer share one shuffle.
+    return rows.withColumn(_SLICE, F.coalesce(ordering.slice_of, F.lit(0)))
+
+
+def _slice_ends(sliced: DataFrame, ordering: Ordering, summary: dict[str, Column]) -> DataFrame:
+    """The last row of each slice, with the ``summary`` windows as they stand there."""
+    ends_slice = F.lead(ordering.position).over(ordering.within_slice()).isNull()
+    return sliced.withColumns({**summary, "_ends_slice": ends_slice}).filter("_ends_slice")
+
+
+def _with_carry(
+    local: DataFrame, summaries: DataFrame, ordering: Ordering, carry: dict[str, Column]
+) -> DataFrame:
+    """Give each row the struct ``_carry``, worked out over the summaries of its key's slices.
+
+    The join is on the columns that the rows are already partitioned and sorted by, so only
+    the summaries are shuffled again.
+    """
+    slice_key = [_SLICE, *ordering.keys]
+    fields = F.struct(*[value.alias(name) for name, value in carry.items()])
+    return local.join(summaries.select(*slice_key, fields.alias("_carry")), slice_key, "left")
+
+
 def collapse_runs(
     rows: DataFrame,
     ordering: Ordering,
@@ -184,7 +224,7 @@ def collapse_runs(
 
     def merge(parts: DataFrame, lane: str, first: str, last: str, may_continue: Column):
         """Number the runs of each lane; ``link`` is the step that ties a part to the one before."""
-        in_lane = Window.partitionBy(*ordering.keys, lane).orderBy(
+        in_lane = Window.partitionBy(lane, *ordering.keys).orderBy(
             ordering.sort_key(f"{first}.{ordering.position}")
         )
         before, after = F.col("before"), F.col(first)
@@ -192,7 +232,7 @@ def collapse_runs(
         starts = F.when(goes_on, 0).otherwise(1)
         return parts.withColumn("before", F.lag(last).over(in_lane)).withColumns(
             {
-                "run": F.sum(starts).over(in_lane.rowsBetween(Window.unboundedPreceding, 0)),
+                "run": F.sum(starts).over(_so_far(in_lane)),
                 "link": F.when(goes_on, step(before, after)).otherwise(0.0),
                 "ends_lane": F.lead(F.lit(True)).over(in_lane).isNull(),
             }
@@ -201,7 +241,7 @@ def collapse_runs(
     head, tail = (F.max, F.min) if ordering.descending else (F.min, F.max)
     pieces = (
         merge(single_rows, _SLICE, "row", "row", F.lit(True))
-        .groupBy(*ordering.keys, _SLICE, "run")
+        .groupBy(_SLICE, *ordering.keys, "run")
         .agg(
             head("row").alias("first"),
             tail("row").alias("last"),
@@ -245,7 +285,7 @@ def with_trailing_totals(
             "_place": 2 * phase + F.col("_slices_ahead"),
         }
     )
-    in_slice = Window.partitionBy(*keys, _SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = _before(Window.partitionBy(_SLICE, *keys))
     own_start, previous_end = in_slice.orderBy("_place"), in_slice.orderBy(F.desc("_place"))
 
     def total(aggregate: Callable[[Column], Column]) -> Column:

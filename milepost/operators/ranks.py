@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.values import any_of
 from milepost.operators import ordered
-from milepost.operators.joins import salted_join
-from milepost.sources.scratch import materialize
+from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.sources.scratch import materialize, materialize_observing
 
 
 def _group(keys: Sequence[str]) -> Column:
@@ -23,13 +24,62 @@ def _group(keys: Sequence[str]) -> Column:
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``rank`` and ``dense_rank`` within each group, 1 for the highest finite ``value``."""
-    grouped = materialize(rows, "ranked").select("*", _group(keys))
+    stored, seen = materialize_observing(rows, "ranked")
+    grouped, tie = stored.select("*", _group(keys)), [value, "_group"]
     running = ordered.with_running(
-        grouped.groupBy("_group", value).count(),
+        grouped.groupBy(*tie).count(),
         ordered.by_value("_group", value=value, descending=True),
         ordered.SUM,
         {"at_or_above": F.col("count"), "dense_rank": F.lit(1)},
     )
     rank = F.col("at_or_above") - F.col("count") + 1
-    ranks = running.select("_group", value, rank.alias("rank"), "dense_rank")
-    return salted_join(grouped, ranks, ["_group", value]).select(*rows.columns, "rank", "dense_rank")
+    ranks = running.select(*tie, rank.alias("rank"), "dense_rank")
+    ranked = salted_join(grouped, ranks, tie, hot_keys=find_hot_keys(grouped, tie, seen["rows"]))
+    return ranked.select(*rows.columns, "rank", "dense_rank")
+
+
+def summarize_with_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    value: str,
+    fractions: Mapping[str, float],
+) -> DataFrame:
+    """``rows.groupBy(keys).agg(aggregates)`` plus one exact percentile per named fraction.
+
+    ``value`` must be finite. The percentile for ``p`` lies at position ``p * (n - 1)`` of the
+    ascending values, interpolated linearly. The size of each slice tells which slices hold
+    those positions, and only they are sorted.
+    """
+    grouped = materialize(rows, "percentiles").select("*", _group(keys))
+    ordering = ordered.by_value("_group", value=value)
+    counts = grouped.groupBy(value, "_group").count().withColumn("slice", ordering.slice_of)
+    positions = {name: (F.col("size") - 1) * fraction for name, fraction in fractions.items()}
+
+    def holds(index: Column) -> Column:
+        return (F.col("start") <= index) & (index < F.col("start") + F.col("count"))
+
+    def counted_before(partition: Sequence[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*partition).orderBy(order)) - F.col("count")
+
+    def interpolated(position: Column) -> Column:
+        below = F.max(F.when(holds(F.floor(position)), F.col(value)))
+        above = F.max(F.when(holds(F.ceil(position)), F.col(value)))
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    wanted_slices = (
+        counts.groupBy("_group", "slice")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("size", F.sum("count").over(Window.partitionBy("_group")))
+        .withColumn("start", counted_before(["_group"], "slice"))
+        .filter(any_of(holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values()))
+        .drop("count")
+    )
+    percentiles = (
+        counts.join(wanted_slices, ["slice", "_group"])
+        .withColumn("start", F.col("start") + counted_before(["slice", "_group"], value))
+        .groupBy("_group")
+        .agg(*[interpolated(position).alias(name) for name, position in positions.items()])
+    )
+    summary = grouped.groupBy("_group", *keys).agg(*aggregates)
+    return summary.join(percentiles, "_group").drop("_group")

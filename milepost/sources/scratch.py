@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +50,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(
-    rows: DataFrame, label: str, **conditions: Column
-) -> tuple[DataFrame, dict[str, int]]:
-    """Like ``materialize``; the same pass also counts the rows that meet each condition."""
+def materialize_observing(
+    rows: DataFrame, label: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``; the same pass also counts the ``rows`` and computes ``aggregates``."""
     observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    stored = materialize(rows.observe(observation, *counts), label)
+    metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows"), *metrics), label)
     return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. Their lineage stays, should one be lost.
+
+    This suits micro-batches, whose scratch tables would pile up while a stream runs.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -6,19 +6,24 @@ how ingestion writes it. So the data root of an ingestion job can be queried as
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from milepost.feeds import FEEDS, Feed
 from milepost.sources.storage import Location
 
+# Names a table's folder where that differs from the table, as it does for a renamed topic.
+FOLDER_SETTING = "spark.milepost.folder.{table}"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
-    plain = f"{data_dir.rstrip('/')}/{name}"
+    folder = spark.conf.get(FOLDER_SETTING.format(table=name), name)
+    plain = f"{data_dir.rstrip('/')}/{folder}"
     suffixed = f"{plain}.parquet"
     return suffixed if Location(spark, suffixed).exists() else plain
 
@@ -40,6 +45,14 @@ def read_feeds(
     return {feed: read_feed(spark, data_dir, feed) for feed in feeds}
 
 
+def read_stacked(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of all five feeds as one table: ``feed``, and ``columns`` where a feed has them."""
+    feeds = read_feeds(spark, data_dir).items()
+    return stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in feeds).select(
+        "feed", *columns
+    )
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,3 +74,16 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns a frame lacks are null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def literal_table(spark: SparkSession, schema: StructType | str, *rows: Sequence) -> DataFrame:
+    """A few constant rows, or none. Unlike ``createDataFrame`` this starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
+    return spark.sql("VALUES (0)").select(F.inline(F.array(*structs).cast(ArrayType(schema))))
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """A table that is too small to give each core a split, spread out for costly per-row work."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

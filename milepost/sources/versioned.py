@@ -11,10 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.sources.storage import Location, OwnLocation
+from milepost.sources.tables import literal_table
 
 _ADDS_ROWS, _REPLACES_PARTITIONS, _REPLACES_ALL = "rows", "partitions", "all"
 
@@ -67,20 +67,18 @@ class VersionedTable:
         """The current rows; none before the first change."""
         folders = self.folders()
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).select(*nulls).limit(0)
+            return literal_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._root)
         return reader.parquet(*folders).select(*self._schema.names)
 
     def holds(self, batch_id: int) -> bool:
         """Whether a micro-batch is stored already. A stream only ever replays its last one."""
-        last = self._last_number()
-        if batch_id < last:
+        if self._has_commit(batch_id + 1):
             raise ValueError(
-                f"{self._root} is at batch {last}, ahead of the stream at batch {batch_id}; "
+                f"{self._root} is ahead of its stream, which is at batch {batch_id}; "
                 "it belongs to another checkpoint"
             )
-        return batch_id == last
+        return self._has_commit(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -98,6 +96,9 @@ class VersionedTable:
         self._remove_own_superseded()
         self._commit(rows, _REPLACES_PARTITIONS, batch_id)
 
+    def _has_commit(self, number: int) -> bool:
+        return Location(self._spark, f"{self._root}/_commits/{number:012d}-*").matches_anything()
+
     def _last_number(self) -> int:
         commits = _commits(self._spark, self._root)
         return int(commits[-1].split("-")[0]) if commits else -1
