@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from milepost.functions.values import bind
 
@@ -17,6 +18,7 @@ INTEGER = r"\A-?\d+\z"
 
 UNPARSED = "_unparsed"
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNPARSED}
 _ITEM = f"{NUMBER}{SPACE}"
 _NUMBER_ARRAY = rf"\A{SPACE}\[{SPACE}(?:{_ITEM}(?:,{SPACE}{_ITEM})*+)?\]{SPACE}\z"
@@ -39,16 +41,17 @@ def starts_with_object(text: Column) -> Column:
     return leading_object(text, {}).eqNullSafe(clean)
 
 
-def is_one_object(text: Column) -> Column:
-    """Whether ``text`` is one JSON object and nothing else.
+def sole_object(text: Column, fields: Mapping[str, DataType]) -> Column:
+    """The named fields if ``text`` is one JSON object and nothing else; otherwise null.
 
-    Spark's parsers stop after the first value. So the text is read as the first item of an
-    array whose second item, the text's own digest, is reached only if nothing lies between.
+    It is null too if a value does not fit its type. Spark's parsers stop after the first value.
+    So the text is read as the first item of an array whose second item, a seal that no text can
+    know, is reached only if nothing lies between.
     """
-    seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    second_item = F.get(F.from_json(sealed, "array<string>", _STRICT), 1)
-    return F.coalesce(text.rlike(rf"\A{SPACE}\{{") & (second_item == seal), F.lit(False))
+    schema = [StructField(name, data_type) for name, data_type in fields.items()]
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    items = F.from_json(sealed, ArrayType(StructType(schema).add(_SEAL, "boolean")), _STRICT)
+    return bind(items, lambda item: F.when(F.get(item, 1)[_SEAL], F.get(item, 0)))
 
 
 def is_number_array(text: Column) -> Column:

@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.frames import stack
 from milepost.functions.values import present
 from milepost.operators import ordered
-from milepost.sources.tables import stack
 
 HOT_KEY_SETTING = "spark.milepost.hotKeyRows"
 
@@ -93,16 +93,14 @@ def asof_join(
     sides are reduced to one timeline of distinct moments, along which the match is carried.
     """
     moment = ["ts", *keys]
-    asked = facts.select(*moment, F.lit(True).alias("_asked"))
     known = history.select(*moment, F.struct("ts", *columns).alias("_known"))
     timeline = (
-        stack([asked, known])
+        stack([facts.select(*moment), known])
         .filter(present(*moment))
         .groupBy(*moment)
-        .agg(F.max("_asked").alias("_asked"), F.max("_known").alias("_known"))
+        .agg(F.max("_known").alias("_known"))
     )
-    carried = ordered.with_running(
+    matches = ordered.with_running(
         timeline, ordered.by_time(*keys), ordered.LAST, {name: F.col("_known")}
     )
-    matches = carried.filter("_asked").select(*moment, name)
-    return salted_join(facts, matches, moment, "left").select(*facts.columns, name)
+    return salted_join(facts, matches.drop("_known"), moment, "left")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions import clock
+from milepost.functions.values import present
 
 SLICE_SECONDS = 10 * clock.MINUTE
 
@@ -50,12 +51,13 @@ def by_time(*keys: str, slice_seconds: int = SLICE_SECONDS, descending: bool = F
 
 
 def by_value(*keys: str, value: str, descending: bool = False) -> Ordering:
-    """Each key's rows in order of a finite number, sliced on a logarithmic scale.
+    """Each key's rows in order of a finite number."""
+    return Ordering(keys, value, value_slice(value), descending)
 
-    A slice spans a quarter of a thousandth of its values' size, whatever their unit.
-    """
-    slice_of = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 4096)
-    return Ordering(keys, value, slice_of, descending)
+
+def value_slice(value: str) -> Column:
+    """A slice on a logarithmic scale: a 4096th of its values' size, whatever their unit."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 4096)
 
 
 @dataclass(frozen=True)
@@ -171,9 +173,10 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    # With a nullable slice Catalyst would filter only the summaries' side of the join, and
-    # the two sides could no longer share one shuffle.
-    return rows.withColumn(_SLICE, F.coalesce(ordering.slice_of, F.lit(0)))
+    # Unless it can see that the keys and the slice are never null, Catalyst adds a filter to
+    # the summaries' side of the join, and the two sides no longer share one shuffle.
+    keyed = rows.filter(present(*ordering.keys, ordering.position))
+    return keyed.withColumn(_SLICE, F.coalesce(ordering.slice_of, F.lit(0)))
 
 
 def _slice_ends(sliced: DataFrame, ordering: Ordering, summary: dict[str, Column]) -> DataFrame:
@@ -195,6 +198,30 @@ def _with_carry(
     return local.join(summaries.select(*slice_key, fields.alias("_carry")), slice_key, "left")
 
 
+def changes(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
+    """Each key's first row, and the rows whose ``columns`` differ from the row before.
+
+    Most rows are settled within their slice. Only the first and last of each slice meet in the
+    key's shared lane, where a first row learns what the slice before it ended on.
+    """
+    within, state, before = ordering.within_slice(), F.struct(*columns), F.col("_before")
+    is_inner = before.isNotNull() & F.isnotnull("_after")
+    in_lane = Window.partitionBy("_lane", *ordering.keys).orderBy(
+        ordering.sort_key(ordering.position)
+    )
+    return (
+        _sliced(rows, ordering)
+        .withColumns(
+            {"_before": F.lag(state).over(within), "_after": F.lead(_SLICE).over(within)}
+        )
+        .filter(~is_inner | (before != state))
+        .withColumn("_lane", F.when(is_inner, F.col(_SLICE)))
+        .withColumn("_before", F.coalesce(before, F.lag(state).over(in_lane)))
+        .filter(~before.eqNullSafe(state))
+        .select(rows.columns)
+    )
+
+
 def collapse_runs(
     rows: DataFrame,
     ordering: Ordering,

@@ -18,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.frames import literal_table
 from milepost.sources.scratch import materialize, materialize_observing
-from milepost.sources.tables import literal_table
 
 CELL = ("cell_lat", "cell_lon")
 

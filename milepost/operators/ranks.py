@@ -51,9 +51,9 @@ def summarize_with_percentiles(
     ascending values, interpolated linearly. The size of each slice tells which slices hold
     those positions, and only they are sorted.
     """
-    grouped = materialize(rows, "percentiles").select("*", _group(keys))
-    ordering = ordered.by_value("_group", value=value)
-    counts = grouped.groupBy(value, "_group").count().withColumn("slice", ordering.slice_of)
+    stored, seen = materialize_observing(rows, "percentiles")
+    grouped = stored.select("*", _group(keys), ordered.value_slice(value).alias("slice"))
+    slice_key = ["slice", "_group"]
     positions = {name: (F.col("size") - 1) * fraction for name, fraction in fractions.items()}
 
     def holds(index: Column) -> Column:
@@ -68,16 +68,19 @@ def summarize_with_percentiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     wanted_slices = (
-        counts.groupBy("_group", "slice")
-        .agg(F.sum("count").alias("count"))
+        grouped.groupBy(slice_key)
+        .count()
         .withColumn("size", F.sum("count").over(Window.partitionBy("_group")))
         .withColumn("start", counted_before(["_group"], "slice"))
         .filter(any_of(holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values()))
         .drop("count")
     )
+    crowded = find_hot_keys(grouped, slice_key, seen["rows"])
     percentiles = (
-        counts.join(wanted_slices, ["slice", "_group"])
-        .withColumn("start", F.col("start") + counted_before(["slice", "_group"], value))
+        salted_join(grouped, materialize(wanted_slices, "slices"), slice_key, hot_keys=crowded)
+        .groupBy(*slice_key, "start", "size", value)
+        .count()
+        .withColumn("start", F.col("start") + counted_before(slice_key, value))
         .groupBy("_group")
         .agg(*[interpolated(position).alias(name) for name, position in positions.items()])
     )

@@ -19,11 +19,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.frames import literal_table
 from milepost.functions.values import unpack
 from milepost.functions.words import words
 from milepost.operators.joins import find_hot_keys, salted_join
 from milepost.sources.scratch import materialize_observing
-from milepost.sources.tables import literal_table
 
 SHARD_ROWS_SETTING = "spark.milepost.searchShardRows"
 
@@ -70,7 +70,8 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
 
     if ranking is Ranking.BM25:
         common_words = find_hot_keys(terms, ["word"], term_counts["rows"])
-        terms = salted_join(terms, postings.groupBy("word").count(), ["word"], "inner", common_words)
+        holders = postings.groupBy("word").count()
+        terms = salted_join(terms, holders, ["word"], hot_keys=common_words)
         term_weight = _rarity(F.col("count"), totals["documents"])
         posting_weight = _prominence(F.col("count"), F.col("length") / F.lit(totals["mean_length"]))
     else:
@@ -85,8 +86,8 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
         hits=hits,
     )
     # Spark applies the limit on each side of this window's shuffle, so no query piles up.
-    best_first = Window.partitionBy("query").orderBy(F.desc("level"), "doc_id")
-    ranked = found.select("query", F.row_number().over(best_first).alias("hit_rank"), "doc_id", "score")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("level"), "doc_id"))
+    ranked = found.select("query", rank.alias("hit_rank"), "doc_id", "score")
     return ranked.filter(F.col("hit_rank") <= hits)
 
 

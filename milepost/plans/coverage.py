@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from milepost import telemetry
 from milepost.feeds import FEEDS, GPS, TICK, VEHICLE
+from milepost.frames import stack
 from milepost.functions import clock
 from milepost.functions.values import all_of, present
 from milepost.registry import query
-from milepost.sources.tables import read_feed, read_stacked
+from milepost.sources.tables import read_feed, read_feeds, read_stacked
 
 
 def _presence(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     """Each key found in any feed, with one flag per feed. All five share a single shuffle."""
-    flags = [F.bool_or(F.col("feed") == feed.name).alias(feed.name) for feed in FEEDS]
-    return read_stacked(spark, data_dir, *keys).filter(present(*keys)).groupBy(*keys).agg(*flags)
+    bits = {feed: 1 << number for number, feed in enumerate(FEEDS)}
+    marked = stack(
+        rows.filter(present(*keys)).select(*keys, F.lit(bits[feed]).alias("bit"))
+        for feed, rows in read_feeds(spark, data_dir).items()
+    )
+    flags = [(F.bit_or("bit").bitwiseAND(bit) > 0).alias(feed.name) for feed, bit in bits.items()]
+    return marked.groupBy(*keys).agg(*flags)
 
 
 def _in_all_feeds() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost import telemetry
 from milepost.feeds import GPS, TICK, VEHICLE
 from milepost.functions import clock
-from milepost.functions.values import all_of, finite, is_finite, present
+from milepost.functions.values import finite, is_finite, present
 from milepost.operators import ordered
 from milepost.operators.ranks import summarize_with_percentiles, with_ranks
 from milepost.registry import query
@@ -34,13 +34,9 @@ def latest_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device dimension: which vehicle each device was in, from when to when."""
     described = read_feed(spark, data_dir, VEHICLE).filter(present(*VEHICLE_ATTRIBUTES))
-    periods = ordered.collapse_runs(
-        telemetry.greatest_per(described, TICK, *VEHICLE_ATTRIBUTES),
-        ordered.by_time("device_id"),
-        VEHICLE_ATTRIBUTES,
-        lambda before, after: all_of(before[name] == after[name] for name in VEHICLE_ATTRIBUTES),
-    )
-    starts = materialize(periods.select("device_id", "first.*"), "vehicle-changes")
+    ticks = telemetry.greatest_per(described, TICK, *VEHICLE_ATTRIBUTES)
+    starts = ordered.changes(ticks, ordered.by_time("device_id"), VEHICLE_ATTRIBUTES)
+    starts = materialize(starts, "vehicle-changes")
     latest_first = ordered.by_time("device_id", descending=True)
     return ordered.with_previous(starts, latest_first, ["ts"], "next").selectExpr(
         "device_id", "ts AS valid_from", "next.ts AS valid_to", *VEHICLE_ATTRIBUTES

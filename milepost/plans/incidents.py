@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost import telemetry
 from milepost.feeds import EMERGENCY, GPS, SEVERITIES, TICK, VEHICLE
+from milepost.frames import stack
 from milepost.functions import clock, geo
 from milepost.functions.values import is_finite, present
 from milepost.operators import ordered
@@ -15,7 +16,7 @@ from milepost.operators.joins import find_hot_keys, salted_join
 from milepost.operators.proximity import Reach, cluster_within, join_within
 from milepost.registry import query
 from milepost.sources.scratch import materialize, materialize_observing
-from milepost.sources.tables import read_feed, stack
+from milepost.sources.tables import read_feed
 
 REACTION_SECONDS = 10 * clock.MINUTE
 NEAR_INCIDENT = Reach(km=1.0, seconds=5 * clock.MINUTE)

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from milepost import route, telemetry
 from milepost.feeds import EMERGENCY, SPEED, TICK, VEHICLE, WEATHER, Field
+from milepost.frames import literal_table
 from milepost.functions import clock
 from milepost.functions.values import all_of, present, within
 from milepost.registry import query
 from milepost.sources.scratch import materialize, materialize_observing
-from milepost.sources.tables import literal_table, read_feed
+from milepost.sources.tables import read_feed
 
 # The named queries learn from what happened before this moment and predict the rest.
 TRAINING_ENDS = datetime(2025, 3, 13, tzinfo=UTC)

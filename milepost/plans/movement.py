@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from milepost import route, telemetry
 from milepost.feeds import GPS, TICK, VEHICLE
 from milepost.functions import clock, geo
-from milepost.functions.values import present
 from milepost.operators import ordered
-from milepost.operators.joins import salted_join
 from milepost.registry import query
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_feed, read_stacked
@@ -22,6 +20,10 @@ from milepost.telemetry import POSITION
 # A vehicle below this speed stands still. Negative speeds are error codes.
 STILL_BELOW_MPH = 1
 
+# Two fixes of a standing vehicle can lie this far apart.
+RECEIVER_NOISE_KM = 0.2
+FASTEST_KMH = 250
+
 SMOOTHING_TICKS = 5
 SMOOTHING_SECONDS = 5 * clock.MINUTE
 
@@ -63,6 +65,26 @@ def step_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def implausible_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps that no road vehicle could make: a receiver fault, or units that share one id."""
+    fix, previous = F.struct("ts", *POSITION), F.col("previous")
+    steps = ordered.with_previous(
+        _fixes(spark, data_dir), ordered.by_time("device_id"), ["ts", *POSITION]
+    )
+    hours = clock.seconds_between("previous_ts", "ts") / clock.HOUR
+    return (
+        steps.select(
+            "device_id",
+            "ts",
+            previous["ts"].alias("previous_ts"),
+            geo.km_between(previous, fix).alias("step_km"),
+        )
+        .withColumn("implied_kmh", F.col("step_km") / hours)
+        .filter((F.col("step_km") > RECEIVER_NOISE_KM) & (F.col("implied_kmh") > FASTEST_KMH))
+    )
+
+
 @query
 def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journey's times, length and arrival. A pause of over 30 minutes starts a new one."""
@@ -74,13 +96,9 @@ def geofence_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a device enters the destination zone, numbered per device."""
     by_time = ordered.by_time("device_id")
 
-    def inside(fix: Column) -> Column:
-        return route.has_arrived(fix["latitude"], fix["longitude"])
-
-    stays = ordered.collapse_runs(
-        _fixes(spark, data_dir), by_time, POSITION, lambda a, b: inside(a) == inside(b)
-    )
-    arrivals = stays.filter(inside(F.col("first"))).select("device_id", "first.*")
+    inside = route.has_arrived(*map(F.col, POSITION))
+    fixes = _fixes(spark, data_dir).withColumn("inside", inside)
+    arrivals = ordered.changes(fixes, by_time, ["inside"]).filter("inside").drop("inside")
     numbered = ordered.with_running(
         materialize(arrivals, "arrivals"), by_time, ordered.SUM, {"arrival_no": F.lit(1)}
     )
@@ -93,18 +111,9 @@ def take_until_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A device that never arrives keeps all its records.
     """
-    arrivals = (
-        telemetry.located(read_feed(spark, data_dir, VEHICLE))
-        .filter(route.has_arrived(*map(F.col, POSITION)))
-        .groupBy("device_id")
-        .agg(F.min("ts").alias("arrived_ts"))
-    )
-    records = read_stacked(spark, data_dir, "id", "device_id", "ts").filter(present(*TICK))
-    return (
-        salted_join(records, materialize(arrivals, "first-arrivals"), ["device_id"], "left")
-        .filter("arrived_ts IS NULL OR ts < arrived_ts")
-        .drop("arrived_ts")
-    )
+    arrivals = telemetry.first_arrivals(read_feed(spark, data_dir, VEHICLE))
+    records = read_stacked(spark, data_dir, "id", "device_id", "ts")
+    return telemetry.before_arrival(records, arrivals)
 
 
 @query

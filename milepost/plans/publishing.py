@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.feeds import DEFAULT_TOPICS, WEATHER, Feed
+from milepost import telemetry
+from milepost.feeds import DEFAULT_TOPICS, VEHICLE, WEATHER, Feed
+from milepost.frames import literal_table, stack
 from milepost.functions.values import present
 from milepost.operators import codec
 from milepost.registry import query
 from milepost.sources.broker import Broker, FileBroker
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.tables import read_feeds, stack
+from milepost.sources.tables import read_feeds
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,12 @@ def publish(
     return report
 
 
+def until_arrival(tables: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+    """The feeds as sent by devices that fall silent once they first reach the destination."""
+    arrivals = telemetry.first_arrivals(tables[VEHICLE])
+    return {feed: telemetry.before_arrival(rows, arrivals) for feed, rows in tables.items()}
+
+
 @query
 def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored records of all five feeds, and return the messages that arrived."""
@@ -67,6 +75,15 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.read(spark).select("topic", "msg_key", F.col("msg_value").cast("string"))
 
 
+@query
+def publish_until_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each device's records until it arrives, and report what reached each topic."""
+    broker = FileBroker(scratch_folder(spark, "published"))
+    report = publish(until_arrival(read_feeds(spark, data_dir)), broker)
+    schema = "topic string, delivered bigint, skipped bigint"
+    return literal_table(spark, schema, *map(astuple, report))
+
+
 @query
 def message_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather feed through the message format, losing no value on the way."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from milepost import telemetry
 from milepost.feeds import EMERGENCY, FEEDS, TRAFFIC, VEHICLE, Feed, Field
+from milepost.frames import on_all_cores, stack
 from milepost.functions import clock, json_text
 from milepost.functions.values import present
 from milepost.operators import ordered
 from milepost.registry import query
 from milepost.sources.broker import message_log
-from milepost.sources.tables import on_all_cores, read_feed, read_feeds, stack
+from milepost.sources.tables import read_feed, read_feeds
 
 # The least and the most seconds between two ticks of a healthy device.
 CADENCE_SECONDS = (30, 60)

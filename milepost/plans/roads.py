@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost import route, telemetry
@@ -15,6 +15,7 @@ from milepost.operators import ordered
 from milepost.operators.paths import CELL, cheapest_paths
 from milepost.operators.ranks import summarize_with_percentiles
 from milepost.registry import query
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_feed
 
 ON_ROUTE_KM = 2.0
@@ -56,22 +57,17 @@ def cell_moves(fixes: DataFrame) -> DataFrame:
     A move lasts from a device's first fix in one cell to its first fix in the next.
     """
     by_time = ordered.by_time("device_id")
-
-    def cells_apart(a: Column, b: Column, most: int) -> Column:
-        return all_of(F.abs(a[axis] - b[axis]) <= most for axis in CELL)
-
     cells = [
         geo.grid_cell(degrees, TRAVEL_CELLS_PER_DEGREE).alias(axis)
         for degrees, axis in zip(telemetry.POSITION, CELL)
     ]
-    visits = ordered.collapse_runs(
-        fixes.select(*TICK, *cells), by_time, CELL, lambda a, b: cells_apart(a, b, 0)
-    ).select("device_id", "first.*")
+    visits = materialize(ordered.changes(fixes.select(*TICK, *cells), by_time, CELL), "visits")
 
-    previous, visit = F.col("previous"), F.struct("ts", *CELL)
+    previous = F.col("previous")
+    touches = all_of(F.abs(previous[axis] - F.col(axis)) <= 1 for axis in CELL)
     return (
         ordered.with_previous(visits, by_time, ["ts", *CELL])
-        .filter(cells_apart(previous, visit, 1) & telemetry.follows_without_pause(previous, visit))
+        .filter(touches & telemetry.follows_without_pause(previous, F.struct("ts")))
         .groupBy(
             previous["cell_lat"].alias("from_lat"), previous["cell_lon"].alias("from_lon"), *CELL
         )

@@ -5,21 +5,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost import telemetry
-from milepost.feeds import EMERGENCY, GPS, TICK, TRAFFIC, VEHICLE, WEATHER
+from milepost.feeds import EMERGENCY, FEEDS, GPS, TICK, VEHICLE, WEATHER
 from milepost.operators.joins import asof_join, salted_join
 from milepost.registry import query
-from milepost.sources.tables import read_feed
-
-# What each feed adds to a reassembled tick.
-_TICK_PARTS = {
-    VEHICLE: ("location", "speed AS vehicle_speed"),
-    GPS: ("speed AS gps_speed", "vehicle_type"),
-    TRAFFIC: ("camera_id",),
-    WEATHER: ("temperature", "weather_condition"),
-    EMERGENCY: ("incident_type", "incident_status", "severity"),
-}
+from milepost.sources.tables import read_feed, read_feeds
 
 
 @query
@@ -29,12 +21,12 @@ def reassemble_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     Every feed is first reduced to one record per tick, so repeats cannot multiply, and the
     joins reuse the partitioning of that step.
     """
-    parts = []
-    for feed, columns in _TICK_PARTS.items():
-        rows = read_feed(spark, data_dir, feed).selectExpr(*TICK, *columns)
-        parts.append(telemetry.greatest_per(rows, TICK, *rows.columns[len(TICK) :]))
+    parts = [
+        telemetry.tick_part(rows, feed).groupBy(*TICK).agg(F.max(feed.name).alias(feed.name))
+        for feed, rows in read_feeds(spark, data_dir).items()
+    ]
     ticks = reduce(lambda left, right: left.join(right, list(TICK)), parts)
-    return ticks.select("device_id", "ts", *ticks.columns[len(TICK) :])
+    return ticks.select("device_id", "ts", *[f"{feed.name}.*" for feed in FEEDS])
 
 
 @query

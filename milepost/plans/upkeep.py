@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from milepost import telemetry
 from milepost.feeds import DEVICE_ID, EMERGENCY, GPS, SPEED, TICK, TS, VEHICLE, Feed
+from milepost.frames import stack
 from milepost.functions import clock
 from milepost.functions.values import any_of, finite, present
 from milepost.operators import codec
@@ -20,7 +20,7 @@ from milepost.registry import query
 from milepost.session import run_together
 from milepost.sources.broker import message_log
 from milepost.sources.scratch import materialize, materialize_observing, scratch_folder
-from milepost.sources.tables import read_feed, read_feeds, read_stacked, stack
+from milepost.sources.tables import read_feed, read_feeds, read_stacked
 from milepost.sources.versioned import VersionedTable
 
 _ARRIVAL_ORDER = ("broker_ts", "partition_no", "msg_offset")
@@ -50,16 +50,16 @@ def compact_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact all five feeds, and count each date's rows before and after."""
     copies = compact(spark, read_feeds(spark, data_dir), scratch_folder(spark, "compacted"))
     before = read_stacked(spark, data_dir, "ts").select(
-        "feed", clock.utc_date("ts").alias("event_date"), F.lit(False).alias("copied")
+        "feed", clock.utc_date("ts").alias("event_date"), F.lit(True).alias("is_input")
     )
-    after = [
-        copy.read().select(F.lit(feed.name).alias("feed"), "event_date", F.lit(True).alias("copied"))
-        for feed, copy in copies.items()
-    ]
+    after = [copy.read().withColumn("feed", F.lit(feed.name)) for feed, copy in copies.items()]
     return (
         stack([before, *after])
         .groupBy("feed", "event_date")
-        .agg(F.count_if(~F.col("copied")).alias("rows_in"), F.count_if("copied").alias("rows_out"))
+        .agg(
+            F.count("is_input").alias("rows_in"),
+            F.count_if(F.isnull("is_input")).alias("rows_out"),
+        )
     )
 
 

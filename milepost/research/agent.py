@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.frames import stack
 from milepost.operators.search import Ranking
 from milepost.registry import query
 from milepost.research import answers, chat, notes, prompts, retrieval
 from milepost.session import run_together
 from milepost.sources.scratch import materialize_observing, scratch_folder
-from milepost.sources.tables import read_table, stack
+from milepost.sources.tables import read_table
 
 INSTRUCTIONS = (
     "Research the question with the tools and keep your answer short. When you are done, reply "
@@ -30,7 +31,7 @@ INSTRUCTIONS = (
 
 @dataclass(frozen=True)
 class Agent:
-    """A model with its tools. ``root`` gets the tables ``answers`` and ``errors`` and the ``log``."""
+    """A model with its tools. It writes ``answers``, ``errors`` and its ``log`` to ``root``."""
 
     articles: DataFrame
     root: str
@@ -80,6 +81,7 @@ class Agent:
             for name in chat.TOOL_PURPOSES
         }
         results = F.filter("messages", lambda m: m.tool_name.isNotNull() & (m.speaker == "tool"))
+        tool_calls = F.size(results).alias("tool_calls")
 
         ended = []
         for step in range(1, self.most_steps + 1):
@@ -90,11 +92,8 @@ class Agent:
                 **demand,
             )
             is_last = step == self.most_steps or not seen["open"]
-            ended.append(
-                replied.filter(F.lit(is_last) | ~calls_tools).select(
-                    "run_id", F.lit(step).alias("steps"), F.size(results).alias("tool_calls"), "reply"
-                )
-            )
+            done = replied if is_last else replied.filter(~calls_tools)
+            ended.append(done.select("run_id", F.lit(step).alias("steps"), tool_calls, "reply"))
             if is_last:
                 break
             wanted = [name for name in demand if seen[name]]
@@ -103,7 +102,8 @@ class Agent:
 
     def _with_results(self, replied: DataFrame, wanted: list[str]) -> DataFrame:
         """Append each call of a reply, followed by its result, to the conversation."""
-        calls = replied.select("run_id", F.posexplode("reply.calls")).select("run_id", "pos", "col.*")
+        numbered = replied.select("run_id", F.posexplode("reply.calls"))
+        calls = numbered.select("run_id", "pos", "col.*")
         tools = {chat.SEARCH: self._search, chat.WIKI: self._look_up, chat.SAVE: self._save}
         tool = F.col("tool_name")
         served = run_together(

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
+from milepost.frames import on_all_cores, stack
 from milepost.functions import json_text
 from milepost.functions.values import bind, present, unpack
 from milepost.operators.ranks import with_ranks
 from milepost.registry import query
 from milepost.sources.scratch import materialize, scratch_folder
-from milepost.sources.tables import read_table, stack
+from milepost.sources.tables import read_table
 from milepost.sources.versioned import VersionedTable
 
 OK = "ok"
@@ -28,16 +29,15 @@ _FENCED = r"(?s)\A```(?:json)?(.*)```\z"
 def first_output_text(response: Column) -> Column:
     """The string at ``output[0].text`` of a JSON object; null if there is none."""
 
-    def first_output(item_type: StructType | VariantType) -> Column:
-        outputs = json_text.leading_object(response, {"output": ArrayType(item_type)})["output"]
-        return F.get(outputs, 0)
+    def output(data_type: DataType) -> Column:
+        return json_text.sole_object(response, {"output": data_type})["output"]
 
-    # The first form fails if a later item is no object, the second if one repeats a name.
+    # A variant takes items of any shape, but refuses an object that repeats a name.
     text = F.coalesce(
-        first_output(StructType().add("text", VariantType()))["text"],
-        F.try_variant_get(first_output(VariantType()), "$.text", "variant"),
+        F.try_variant_get(output(VariantType()), "$[0].text", "variant"),
+        F.get(output(ArrayType(StructType().add("text", VariantType()))), 0)["text"],
     )
-    return F.when(json_text.is_one_object(response), bind(text, json_text.as_string))
+    return bind(text, json_text.as_string)
 
 
 def decode_answers(rows: DataFrame, answer_text: Column) -> DataFrame:
@@ -46,26 +46,25 @@ def decode_answers(rows: DataFrame, answer_text: Column) -> DataFrame:
     The other statuses are ``no_text``, ``not_json`` and ``bad_fields``. Models like to wrap
     their JSON in a code fence, so one is removed. Nothing that a model writes fails the job.
     """
-    payload, sent = F.col("_payload"), F.col("_sent")
-    unfenced = F.regexp_replace(F.btrim("answer_text", F.lit(_WHITE_SPACE)), _FENCED, "$1")
-    parsed = json_text.leading_object(payload, dict.fromkeys(ANSWER_FIELDS, VariantType()))
-    steps = [
-        [answer_text.alias("answer_text")],
-        [unfenced.alias("_payload")],
-        [F.when(json_text.is_one_object(payload), parsed).alias("_sent")],
-        [
+
+    def typed(sent: Column) -> Column:
+        return F.struct(
+            sent.isNotNull().alias("_is_object"),
             *[json_text.as_string(sent[name]).alias(name) for name in TEXT_FIELDS],
             *[json_text.as_string_array(sent[name]).alias(name) for name in LIST_FIELDS],
-        ],
-    ]
-    decoded = rows
-    for columns in steps:
-        decoded = decoded.select("*", unpack(F.struct(*columns)))
+        )
+
+    trimmed = F.btrim("answer_text", F.lit(_WHITE_SPACE))
+    unfenced = F.when(trimmed.startswith("```"), F.regexp_replace(trimmed, _FENCED, "$1"))
+    declared = dict.fromkeys(ANSWER_FIELDS, VariantType())
+    answer = bind(json_text.sole_object(unfenced.otherwise(trimmed), declared), typed)
+    decoded = rows.select("*", unpack(F.struct(answer_text.alias("answer_text"))))
+    decoded = decoded.select("*", unpack(answer))
 
     is_ok = present(*ANSWER_FIELDS)
     status = (
         F.when(F.isnull("answer_text"), "no_text")
-        .when(sent.isNull(), "not_json")
+        .when(~F.col("_is_object"), "not_json")
         .when(is_ok, OK)
         .otherwise("bad_fields")
     )
@@ -75,7 +74,7 @@ def decode_answers(rows: DataFrame, answer_text: Column) -> DataFrame:
 
 def decode_responses(runs: DataFrame) -> DataFrame:
     """``decode_answers`` for rows of ``run_id`` and ``raw_response``."""
-    responses = runs.select("run_id", "raw_response")
+    responses = on_all_cores(runs.select("run_id", "raw_response"))
     return decode_answers(responses, first_output_text(F.col("raw_response")))
 
 

@@ -143,9 +143,8 @@ def extractive_model(messages: list[dict]) -> Reply:
     that a language model has to beat.
     """
     question = next(m["turn_text"] for m in reversed(messages) if m["speaker"] == "human")
-    results = {
-        m["tool_name"]: m["turn_text"] for m in messages if m["speaker"] == "tool" and m["tool_name"]
-    }
+    from_tools = [m for m in messages if m["speaker"] == "tool" and m["tool_name"]]
+    results = {m["tool_name"]: m["turn_text"] for m in from_tools}
     if not results:
         return Reply(calls=((WIKI, question), (SEARCH, question)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.frames import on_all_cores
 from milepost.functions import clock
 from milepost.functions.values import present
 from milepost.registry import query
@@ -91,4 +92,12 @@ def save_research_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def parse_research_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the appended research logs back into a table of dated notes."""
-    return parse_notes(read_table(spark, data_dir, "note_files"))
+    return parse_notes(on_all_cores(read_table(spark, data_dir, "note_files")))
+
+
+@query
+def research_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the assistant's notes to a log and return them as a reader of its files finds them."""
+    log_folder = scratch_folder(spark, "research-log")
+    save_calls(read_table(spark, data_dir, "agent_turns"), log_folder)
+    return parse_notes(read_log_files(spark, log_folder)).drop("file_path", "note_no")

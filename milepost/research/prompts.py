@@ -44,7 +44,10 @@ def conversations(runs: DataFrame, turns: DataFrame) -> DataFrame:
         return F.when(text.isNull(), F.array()).otherwise(F.array(message(F.lit(speaker), text)))
 
     template = F.concat(
-        single("system", "system_text"), slot(HISTORY), single("human", "question"), slot(SCRATCHPAD)
+        single("system", "system_text"),
+        slot(HISTORY),
+        single("human", "question"),
+        slot(SCRATCHPAD),
     )
     asked = runs.filter(present("question")).join(pieces, "run_id", "left")
     return asked.groupBy("run_id").agg(template.alias("messages"))
@@ -52,7 +55,7 @@ def conversations(runs: DataFrame, turns: DataFrame) -> DataFrame:
 
 @query
 def render_agent_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's prompt as text, one ``speaker: text`` per message, with nothing cut or escaped."""
+    """Every run's prompt, one ``speaker: text`` per message, with nothing cut or escaped."""
     runs, turns = (read_table(spark, data_dir, name) for name in ("agent_runs", "agent_turns"))
     lines = F.transform("messages", lambda said: F.concat_ws(": ", said.speaker, said.turn_text))
     return conversations(runs, turns).select(

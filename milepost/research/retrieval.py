@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.frames import on_all_cores
 from milepost.functions.values import digest, present
 from milepost.operators.joins import find_hot_keys, salted_join
 from milepost.operators.search import Ranking, search
 from milepost.registry import query
 from milepost.sources.scratch import materialize_observing
-from milepost.sources.tables import on_all_cores, read_table
+from milepost.sources.tables import read_table
 
 SEARCH_HITS = 10
 # The lookup tool returns one article, cut to this many characters.

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_path,
-           string_split(replace(file_text, e'\r\n', e'\n'), e'--- Research Output ---\n')[2:] AS notes
+           string_split(replace(file_text, e'\r\n', e'\n'), e'--- Research Output ---\n')[2:]
+               AS notes
     FROM note_files
 ), notes AS (
     SELECT file_path, generate_subscripts(notes, 1)::INTEGER AS note_no, unnest(notes) AS note

@@ -1,7 +1,8 @@
 SELECT run_id, said_at AS saved_at,
        concat_ws(
            chr(10), '--- Research Output ---',
-           'Timestamp: ' || strftime(timezone('UTC', said_at), '%Y%m%d_%H%M%S'), '', turn_text, '', ''
+           'Timestamp: ' || strftime(timezone('UTC', said_at), '%Y%m%d_%H%M%S'),
+           '', turn_text, '', ''
        ) AS note
 FROM (
     SELECT DISTINCT run_id, said_at, turn_text FROM agent_turns

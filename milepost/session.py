@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -26,14 +26,12 @@ _DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, which ``spark-submit`` and ``settings`` override.
+    """The running session, or a new one with the library's defaults; either with ``settings``.
 
     The jobs give the same rows in any session; the defaults only make them pleasant to run.
     """
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in _DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    defaults = {} if SparkSession.getActiveSession() else _DEFAULTS
+    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.frames import literal_table, stack
 from milepost.sources.storage import Location
-from milepost.sources.tables import stack
-from milepost.sources.versioned import live_folders
+from milepost.sources.versioned import live_folders, read_current
 
 log = logging.getLogger(__name__)
 
+_DESCRIPTION = (
+    "table_name string, column_name string, ordinal int, data_type string, "
+    "row_count bigint, null_count bigint"
+)
+
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse."""
@@ -49,7 +54,8 @@ def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
     """Register each Parquet subfolder of ``root`` as a table; return the tables' names.
 
     Schemas come from the stored files. Characters that a table name cannot have, such as the
-    dots and dashes of topic names, become underscores.
+    dots and dashes of topic names, become underscores. A versioned table whose rows lie in
+    several folders has no one location, so it becomes a view of this session instead.
     """
     folders = Location(spark, root).folders()
     names = [re.sub(r"[^a-z0-9_]", "_", folder.lower()) for folder in folders]
@@ -61,13 +67,14 @@ def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
     for name, folder in zip(names, folders):
         path = f"{root.rstrip('/')}/{folder}"
         current = live_folders(spark, path) or [path]
-        schema = _stored_schema(spark, current[0]) if len(current) == 1 else None
-        if schema is None:
-            log.warning("skipping %s: it is not one folder of Parquet files", path)
-            continue
-        register_table(spark, f"{database}.`{name}`", current[0], schema)
-        registered.append(name)
-    return registered
+        if len(current) > 1:
+            read_current(spark, path).createOrReplaceTempView(name)
+        elif schema := _stored_schema(spark, current[0]):
+            register_table(spark, f"{database}.`{name}`", current[0], schema)
+            registered.append(name)
+        else:
+            log.warning("skipping %s: it holds no Parquet files", path)
+    return sorted(registered)
 
 
 def _stored_schema(spark: SparkSession, folder: str) -> StructType | None:
@@ -97,4 +104,4 @@ def describe_tables(spark: SparkSession, database: str, names: Iterable[str]) ->
         ]
         return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return stack(map(describe, names))
+    return stack([literal_table(spark, _DESCRIPTION), *map(describe, names)])

@@ -1,20 +1,21 @@
 """Parquet tables in a data folder, read as a batch or as a stream.
 
 A table ``name`` is the file or folder ``name.parquet``, or else the folder ``name``, which is
-how ingestion writes it. So the data root of an ingestion job can be queried as it is.
+how this library writes it. So the output of ingestion or compaction can be queried as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from milepost.feeds import FEEDS, Feed
+from milepost.frames import stack
 from milepost.sources.storage import Location
+from milepost.sources.versioned import live_folders, read_current
 
 # Names a table's folder where that differs from the table, as it does for a renamed topic.
 FOLDER_SETTING = "spark.milepost.folder.{table}"
@@ -22,20 +23,21 @@ FOLDER_SETTING = "spark.milepost.folder.{table}"
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
-    folder = spark.conf.get(FOLDER_SETTING.format(table=name), name)
-    plain = f"{data_dir.rstrip('/')}/{folder}"
-    suffixed = f"{plain}.parquet"
-    return suffixed if Location(spark, suffixed).exists() else plain
+    root = data_dir.rstrip("/")
+    for entry in (f"{name}.parquet", spark.conf.get(FOLDER_SETTING.format(table=name), None)):
+        if entry and Location(spark, f"{root}/{entry}").exists():
+            return f"{root}/{entry}"
+    return f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the schema of its files."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
+    return read_current(spark, table_path(spark, data_dir, name))
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A stored feed with its declared schema."""
-    return spark.read.schema(feed.schema).parquet(table_path(spark, data_dir, feed.name))
+    return read_current(spark, table_path(spark, data_dir, feed.name), feed.schema)
 
 
 def read_feeds(
@@ -48,9 +50,8 @@ def read_feeds(
 def read_stacked(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The rows of all five feeds as one table: ``feed``, and ``columns`` where a feed has them."""
     feeds = read_feeds(spark, data_dir).items()
-    return stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in feeds).select(
-        "feed", *columns
-    )
+    stacked = stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in feeds)
+    return stacked.select("feed", *columns)
 
 
 def stream_parquet(
@@ -68,22 +69,7 @@ def stream_parquet(
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A stored feed as a stream."""
-    return stream_parquet(spark, table_path(spark, data_dir, feed.name), feed.schema)
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; columns a frame lacks are null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
-def literal_table(spark: SparkSession, schema: StructType | str, *rows: Sequence) -> DataFrame:
-    """A few constant rows, or none. Unlike ``createDataFrame`` this starts no Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
-    return spark.sql("VALUES (0)").select(F.inline(F.array(*structs).cast(ArrayType(schema))))
-
-
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """A table that is too small to give each core a split, spread out for costly per-row work."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    path = table_path(spark, data_dir, feed.name)
+    if live_folders(spark, path):
+        raise ValueError(f"{path} gets replaced, not appended to, so it cannot be streamed")
+    return stream_parquet(spark, path, feed.schema)

@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from milepost.frames import literal_table
 from milepost.sources.storage import Location, OwnLocation
-from milepost.sources.tables import literal_table
 
 _ADDS_ROWS, _REPLACES_PARTITIONS, _REPLACES_ALL = "rows", "partitions", "all"
 
@@ -43,6 +43,16 @@ def live_folders(spark: SparkSession, root: str) -> list[str]:
     return [*whole, *partitions.values()]
 
 
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a Parquet file or folder; of a versioned table, the current ones."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    if folders := live_folders(spark, path):
+        rows = reader.option("basePath", path).parquet(*folders).drop("version")
+    else:
+        rows = reader.parquet(path)
+    return rows.select(schema.names) if schema and rows.columns != schema.names else rows
+
+
 class VersionedTable:
     """A table whose changes are all-or-nothing, and happen once per ``batch_id``.
 
@@ -65,11 +75,9 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first change."""
-        folders = self.folders()
-        if not folders:
+        if not self.folders():
             return literal_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._root)
-        return reader.parquet(*folders).select(*self._schema.names)
+        return read_current(self._spark, self._root, self._schema)
 
     def holds(self, batch_id: int) -> bool:
         """Whether a micro-batch is stored already. A stream only ever replays its last one."""

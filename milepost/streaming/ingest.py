@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from milepost.config import Settings
 from milepost.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
+from milepost.frames import stack
 from milepost.operators import codec
 from milepost.registry import query
 from milepost.sources import catalog
 from milepost.sources.broker import message_log
-from milepost.sources.tables import stack
 from milepost.streaming.monitoring import observe_delivery
 from milepost.streaming.runner import Job, Store, supervise, watermarked
 

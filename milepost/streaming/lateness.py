@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.feeds import TS, WATERMARK_SECONDS
+from milepost.frames import stack
 from milepost.functions import clock
 from milepost.operators import codec, ordered
 from milepost.registry import query
 from milepost.sources.broker import PARTITION, POSITION, message_log
 from milepost.sources.scratch import cached
-from milepost.sources.tables import stack
 from milepost.streaming.runner import Job, Store
 
 ON_TIME_MESSAGES = "on_time_messages"
@@ -42,8 +42,9 @@ def with_timeliness(messages: DataFrame, marks: DataFrame) -> DataFrame:
         F.when(F.isnull("ts"), "no_time")
         .when(clock.seconds_between("ts", "high_mark") > WATERMARK_SECONDS, "late")
         .otherwise("on_time")
+        .alias("timeliness")
     )
-    return rows.filter(F.isnull("is_mark")).select(*messages.columns, timeliness.alias("timeliness"))
+    return rows.filter(F.isnull("is_mark")).select(*messages.columns, timeliness)
 
 
 def start_late_split(messages: DataFrame, store: Store) -> Job:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from milepost import route, telemetry
 from milepost.feeds import EMERGENCY, TICK, VEHICLE
+from milepost.frames import stack
 from milepost.functions import clock, geo
 from milepost.functions.values import present
 from milepost.registry import query
 from milepost.sources.scratch import cached
-from milepost.sources.tables import stack, stream_feed
+from milepost.sources.tables import stream_feed
 from milepost.sources.versioned import VersionedTable
 from milepost.streaming.runner import BatchHandler, Job, Store
 

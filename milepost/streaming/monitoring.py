@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,17 @@ class DeliveryLog(StreamingQueryListener):
             log.error("stream %s failed: %s", event.id, event.exception)
 
 
+@contextmanager
+def delivery_log(spark: SparkSession) -> Iterator[None]:
+    """Keep a ``DeliveryLog`` of the session's streams within a block."""
+    listener = DeliveryLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def start_delivery_report(messages: DataFrame, store: Store) -> Job:
     """Record each batch's counts per topic and partition. The job reads as their totals."""
     batches = store.table(messages.sparkSession, DELIVERY_BATCHES, DELIVERY_BATCH_SCHEMA)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from milepost.feeds import WATERMARK_SECONDS
+from milepost.session import temporary_setting
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.versioned import VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.2
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def watermarked(rows: DataFrame) -> DataFrame:
@@ -74,23 +76,32 @@ class Store:
     def append(self, rows: DataFrame, name: str) -> Job:
         """Append a stream to a Parquet table, each row exactly once."""
         folder, spark = self.folder(name), rows.sparkSession
-        stream = self._writer(rows, name, "append").start(folder, format="parquet")
+        stream = self._start(spark, rows.writeStream.format("parquet").option("path", folder), name)
         return Job(stream, lambda: spark.read.schema(rows.schema).parquet(folder))
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle(batch, batch_id)`` for every micro-batch; after a failure, once more."""
-        return self._writer(rows, name, mode).foreachBatch(handle).start()
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        return self._start(rows.sparkSession, writer, name)
 
-    def _writer(self, rows: DataFrame, name: str, mode: str) -> DataStreamWriter:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.queryName(self.folder(name))
-            .outputMode(mode)
-            .option("checkpointLocation", self.checkpoint(name))
-            .trigger(**trigger)
-        )
+        writer = writer.queryName(self.folder(name)).trigger(**trigger)
+        with _fitting_state_partitions(spark):
+            return writer.start(checkpointLocation=self.checkpoint(name))
+
+
+def _fitting_state_partitions(spark: SparkSession) -> AbstractContextManager:
+    """One state partition per core on a single machine, unless the session has chosen a number.
+
+    Spark never merges a stream's partitions, and each one commits files in every batch.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) or not context.master.startswith("local"):
+        return nullcontext()
+    return temporary_setting(spark, _SHUFFLE_PARTITIONS, str(context.defaultParallelism))
 
 
 def supervise(starts: Iterable[Job]) -> list[Job]:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.feeds import GPS, TICK, VEHICLE, WEATHER
+from milepost import telemetry
+from milepost.feeds import FEEDS, GPS, TICK, VEHICLE, WEATHER, Feed
+from milepost.frames import stack
 from milepost.functions.values import finite, present, within
 from milepost.registry import query
 from milepost.session import temporary_setting
 from milepost.sources.tables import stream_feed
 from milepost.streaming.runner import Job, Store, watermarked
-from milepost.telemetry import LONGEST_PAUSE_SECONDS
 
 _MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -50,9 +53,10 @@ def start_device_sessions(vehicle: DataFrame, store: Store) -> Job:
     By default Spark sends every row of a device to one task. With sessions merged before the
     shuffle, a busy device sends only one row per session and input partition.
     """
+    session = F.session_window("ts", f"{telemetry.LONGEST_PAUSE_SECONDS} seconds")
     sessions = (
         watermarked(vehicle.filter(present(*TICK)))
-        .groupBy("device_id", F.session_window("ts", f"{LONGEST_PAUSE_SECONDS} seconds"))
+        .groupBy("device_id", session)
         .agg(F.count("*").alias("readings"), F.max(finite("speed")).alias("max_speed"))
         .selectExpr(
             "device_id",
@@ -66,6 +70,20 @@ def start_device_sessions(vehicle: DataFrame, store: Store) -> Job:
         return store.append(sessions, "device_sessions")
 
 
+def start_whole_ticks(feeds: Mapping[Feed, DataFrame], store: Store) -> Job:
+    """Publish each tick as one wide row, once its records have had two minutes to come in.
+
+    One aggregation over all feeds stands in for a chain of stream joins: it keeps one state row
+    per tick, and a tick that a feed has lost still appears, with ``feeds`` below five.
+    """
+    names = [feed.name for feed in feeds]
+    parts = stack(telemetry.tick_part(rows, feed) for feed, rows in feeds.items())
+    ticks = watermarked(parts).groupBy(*TICK).agg(*[F.max(name).alias(name) for name in names])
+    received = sum(F.isnotnull(name).cast("int") for name in names).alias("feeds")
+    wide = ticks.select("device_id", "ts", received, *[f"{name}.*" for name in names])
+    return store.append(wide, "whole_ticks")
+
+
 @query
 def stream_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the GPS feed into speed figures per vehicle type and closed hour."""
@@ -85,3 +103,10 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the vehicle feed into closed driving sessions."""
     vehicle = stream_feed(spark, data_dir, VEHICLE)
     return start_device_sessions(vehicle, Store.scratch(spark, "sessions")).result()
+
+
+@query
+def stream_whole_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all five feeds into one wide row per tick that the watermark has passed."""
+    feeds = {feed: stream_feed(spark, data_dir, feed) for feed in FEEDS}
+    return start_whole_ticks(feeds, Store.scratch(spark, "whole-ticks")).result()

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost import route
-from milepost.feeds import TICK, Feed
+from milepost.feeds import EMERGENCY, GPS, TICK, TRAFFIC, VEHICLE, WEATHER, Feed
 from milepost.functions import clock, geo
 from milepost.functions.values import digest, is_finite, present
 from milepost.operators import ordered
+from milepost.operators.joins import salted_join
+from milepost.sources.scratch import materialize
 
 # A longer silence ends a journey, a stop or a driving session.
 LONGEST_PAUSE_SECONDS = 30 * clock.MINUTE
@@ -21,6 +23,14 @@ LONGEST_PAUSE_SECONDS = 30 * clock.MINUTE
 VEHICLE_ATTRIBUTES = ("make", "model", "model_year", "fuel_type")
 POSITION = ("latitude", "longitude")
 
+_TICK_PARTS = {
+    VEHICLE: ("location", "speed AS vehicle_speed"),
+    GPS: ("speed AS gps_speed", "vehicle_type"),
+    TRAFFIC: ("camera_id",),
+    WEATHER: ("temperature", "weather_condition"),
+    EMERGENCY: ("incident_type", "incident_status", "severity"),
+}
+
 
 def slimmed(rows: DataFrame, feed: Feed) -> DataFrame:
     """A feed with each bulky text replaced by its SHA-256, which is enough to compare rows."""
@@ -89,6 +99,24 @@ def journeys(device_fixes: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals(vehicle: DataFrame) -> DataFrame:
+    """Each device that ever reached the destination, with the first time as ``arrived_ts``."""
+    inside = located(vehicle).filter(route.has_arrived(*map(F.col, POSITION)))
+    return materialize(inside.groupBy("device_id").agg(F.min("ts").alias("arrived_ts")), "arrivals")
+
+
+def before_arrival(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The records of ticks strictly before their device's entry in ``first_arrivals``, if any."""
+    timed = salted_join(records.filter(present(*TICK)), arrivals, ["device_id"], "left")
+    return timed.filter("arrived_ts IS NULL OR ts < arrived_ts").drop("arrived_ts")
+
+
+def tick_part(rows: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's ticks with, as a struct named after the feed, what it adds to a whole tick."""
+    part = f"struct({', '.join(_TICK_PARTS[feed])}) AS {feed.name}"
+    return rows.filter(present(*TICK)).selectExpr(*TICK, part)
+
+
 def current_vehicles(vehicle: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """For each device, ``attributes`` of its latest row that names a make."""
     described = vehicle.filter(present("ts", "make"))
