@@ -104,7 +104,7 @@ _ODD_FIELDS = [
     *({"location": value} for value in ({"lat": 1.5}, [None, None], "no fix")),
     {"DEVICEID": "shout", "extra": {"id": "nested"}, 'quo"te\\': "é"},
 ]
-_WORDS = ["the", "the", "The", "of", "Fern", "FERN", "élan", "Élan", "elan", "山谷", "42", "x1", "ridge"]
+_WORDS = "the the The of Fern FERN élan Élan elan 山谷 42 x1 ridge".split()
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
@@ -163,7 +163,7 @@ def _record(draw: random.Random, feed: Feed, tick: dict) -> dict:
 
 
 def _messages(draw: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
-    messages = [message("other_topic", 5, {"id": "x", "timestamp": at()}), message("silent", 0, None)]
+    messages = [message("other", 5, {"id": "x", "timestamp": at()}), message("silent", 0, None)]
     for feed in FEEDS:
         values = list(_ODD_MESSAGES)
         for row, odd in zip(draw.sample(tables[feed.name], 120), _ODD_FIELDS + [{}] * 120):
@@ -176,7 +176,7 @@ def _messages(draw: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
         offset = 0
         for value in values:
             offset += draw.choice([1, 1, 2, 40_000])
-            arrival = {"partition_no": draw.choice([0, 0, 3]), "broker_ts": at(days=5, minutes=offset % 5)}
+            arrival = {"partition_no": draw.choice([0, 3]), "broker_ts": at(offset % 300, days=5)}
             messages.append(message(feed.name, offset, value, **arrival))
     return messages
 
@@ -199,10 +199,12 @@ def _research_tables(draw: random.Random) -> dict[str, list[dict]]:
         }
 
     marker = "--- Research Output ---"
+    stamps = ("20250309_023000", "20250230_000000", "20250310_240000", "soon", "")
     note_parts = [
-        *(f"{marker}\nTimestamp: 20250309_023000\n\n", f"{marker}\r\nTimestamp: 20240229_235959\r\n\r\n"),
-        *(f"{marker}\nTimestamp: {s}\n\n" for s in ("20250230_000000", "20250310_240000", "soon", "")),
-        *(f"{marker}\nTimestamp: 20250310_000000\n", f"{marker}\n", marker, "body é", "\n", "\n\n", "\r"),
+        *(f"{marker}\nTimestamp: {stamp}\n\n" for stamp in stamps),
+        f"{marker}\r\nTimestamp: 20240229_235959\r\n\r\n",
+        f"{marker}\nTimestamp: 20250310_000000\n",
+        *(f"{marker}\n", marker, "body é", "\n", "\n\n", "\r"),
     ]
     return {
         "agent_runs": [
@@ -229,7 +231,9 @@ def _research_tables(draw: random.Random) -> dict[str, list[dict]]:
             }
             for n in range(30)
         ],
-        "documents": [{"doc_id": 7 * n, "text": prose(12) if n % 3 else "the fern"} for n in range(90)],
+        "documents": [
+            {"doc_id": 7 * n, "text": prose(12) if n % 3 else "the fern"} for n in range(90)
+        ],
         "benchmark": [{"item_id": n, "text": prose(6) if n else "unheard"} for n in range(25)],
     }
 

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from milepost.operators.joins import HOT_KEY_SETTING
+from milepost.operators.search import SHARD_ROWS_SETTING
+from milepost.sources.tables import stream_parquet
+from milepost.streaming.runner import Store
+
 START = datetime(2025, 3, 10, tzinfo=UTC)
 
+# Settings under which a few rows take the paths meant for hot keys and large tables.
+AS_IF_LARGE = {
+    HOT_KEY_SETTING: "3",
+    SHARD_ROWS_SETTING: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
@@ -45,9 +59,41 @@ def write_rows(file: Path, schema: StructType, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), file)
 
 
-def deliver(folder: Path, schema: StructType, rows: Iterable[Mapping]) -> None:
-    """Let one more file arrive in a folder that a stream reads."""
-    write_rows(folder / f"{uuid.uuid4().hex}.parquet", schema, rows)
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
+    """A DataFrame of tuples, or of mappings in which unnamed columns are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+class Inbox:
+    """A folder in which files arrive for a stream."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: StructType):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        folder.mkdir()
+
+    def deliver(self, *rows: Mapping) -> DataFrame:
+        """Let one more file arrive, and return the folder as a stream."""
+        if rows:
+            write_rows(self.folder / f"{uuid.uuid4().hex}.parquet", self.schema, rows)
+        return stream_parquet(self.spark, str(self.folder), self.schema)
+
+
+def lose_last_commit(store: Store, name: str) -> None:
+    """Leave a checkpoint as a crash would just after the last batch's output was written."""
+    commits = Path(store.checkpoint(name)) / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan that computing ``rows`` ends up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
