@@ -45,6 +45,15 @@ def find_hot_keys(
     return {key: min(math.ceil(count / fraction / limit), _MOST_PARTS) for key, count in hottest}
 
 
+def random_lane(lanes: Column | int) -> Column:
+    """A number below ``lanes`` that tells even exact copies apart.
+
+    It follows from a row's position in its partition. Use it only on rows that come straight
+    from files or a broker: a retried task reads those in the same order, but not a shuffle.
+    """
+    return (F.rand(seed=0) * lanes).cast("int")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -52,12 +61,13 @@ def salted_join(
     how: str = "inner",
     hot_keys: Mapping[int, int] | None = None,
     condition: Column | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """An equi-join on ``keys`` and ``condition`` that spreads the hot keys of ``facts`` out.
 
-    Only the lookup rows of hot keys are copied, once per part. A fact's part follows from its
-    input partition, so a retried task sends each row where the first attempt did, and exact
-    copies or null keys are spread like any others. Key types must be equal on both sides.
+    Only the lookup rows of hot keys are copied, once per part. A fact's part is a hash of the
+    whole row, or a ``random_lane`` if the facts are stored rows that may have exact copies.
+    Null keys are spread like any others. Key types must be equal on both sides.
 
     ``facts`` is scanned once to find its hot keys, unless ``hot_keys`` brings them along.
     """
@@ -67,7 +77,8 @@ def salted_join(
         hot_keys = find_hot_keys(facts, keys)
     if hot_keys:
         parts = _parts(keys, hot_keys)
-        facts = facts.withColumn("_salt", F.spark_partition_id() % parts)
+        salt = random_lane(parts) if has_copies else F.pmod(F.hash(*facts.columns), parts)
+        facts = facts.withColumn("_salt", salt)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         keys = [*keys, "_salt"]
 
@@ -86,7 +97,7 @@ def _parts(keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
 def asof_join(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:
-    """Add to each fact the latest ``history`` row of its key at or before its ``ts``.
+    """Add to each stored fact the latest ``history`` row of its key at or before its ``ts``.
 
     The match is the struct ``name`` of that row's ``ts`` and ``columns``; of several rows at
     one time the greatest wins. Null keys and times match nothing. No pairs are formed: both
@@ -103,4 +114,4 @@ def asof_join(
     matches = ordered.with_running(
         timeline, ordered.by_time(*keys), ordered.LAST, {name: F.col("_known")}
     )
-    return salted_join(facts, matches.drop("_known"), moment, "left")
+    return salted_join(facts, matches.drop("_known"), moment, "left", has_copies=True)

@@ -2,27 +2,42 @@
 
 A *place* is a struct of ``ts``, ``latitude`` and ``longitude``. The grids are laid over time
 and three-dimensional space, not over degrees, so the poles and the date line need no care. A
-straight line is never longer than the way over the surface, so a grid misses no match, and the
-great-circle distance has the last word.
+straight line is never longer than the way over the surface, so a grid misses no match.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.frames import stack
 from milepost.functions import clock, geo
+from milepost.functions.values import present
 from milepost.operators.graphs import with_component_totals
 from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.session import task_rows
 from milepost.sources.scratch import materialize, materialize_observing
 
 _AXES = ("t", "x", "y", "z")
 # Added to every reach in kilometres or seconds, so that rounding cannot hide a match.
 _MARGIN = 1e-3
+_TASK = ("_block", "_sightings", "_centres")
+_COUNTS = (
+    "place struct<ts bigint, latitude double, longitude double>, "
+    "devices bigint, ticks bigint, split array<string>"
+)
+
+# Executors get the counting function with the task, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -54,33 +69,121 @@ def _named(values: Sequence[Column]) -> Column:
     return F.struct(*[value.alias(axis) for axis, value in zip(_AXES, values)])
 
 
-def _in_own_block(rows: DataFrame, point: Sequence[Column], radii: Sequence[float]) -> DataFrame:
-    """Put each row in one ``_block`` of a grid whose blocks are two radii wide."""
-    indexes = [F.floor(at / (2 * radius)) for at, radius in zip(point, radii)]
-    return rows.withColumn("_block", F.xxhash64(*indexes))
+@dataclass(frozen=True)
+class _Grid:
+    """Blocks that are ``width`` radii wide along each axis."""
+
+    radii: Sequence[float]
+    width: int
+
+    def in_own_block(self, rows: DataFrame, point: Sequence[Column]) -> DataFrame:
+        """Add the ``_block`` that holds each row's point."""
+        indexes = [F.floor(at / (self.width * radius)) for at, radius in zip(point, self.radii)]
+        return rows.withColumn("_block", F.xxhash64(*indexes))
+
+    def in_near_blocks(self, rows: DataFrame, point: Sequence[Column]) -> DataFrame:
+        """Copy each row to every ``_block`` that comes within the radii of its point."""
+        indexes = [f"_block_{axis}" for axis in _AXES]
+        for name, at, radius in zip(indexes, point, self.radii):
+            ends = [F.floor((at + r) / (self.width * radius)) for r in (-radius, radius)]
+            rows = rows.withColumn(name, F.explode(F.sequence(*ends)))
+        return rows.withColumn("_block", F.xxhash64(*indexes)).drop(*indexes)
+
+
+def count_within(sightings: DataFrame, centres: DataFrame, reach: Reach) -> DataFrame:
+    """The distinct ``devices`` and ``ticks`` seen within reach of each ``place`` of ``centres``.
+
+    A sighting is a non-null ``device_id`` and a ``place``. Centres without any are left out.
+
+    Matching pairs grow with the square of the traffic, so they are never listed. Each task
+    gets the centres of one block and the sightings in and around it, and returns only counts.
+    """
+    both = stack([sightings.select("device_id", "place"), centres.select("place")])
+    places, seen = materialize_observing(both.distinct(), "places")
+    grid = _Grid([reach.seconds + _MARGIN] + 3 * [reach.km + _MARGIN], width=16)
+    at, is_centre = list(map(F.col, _AXES)), F.isnull("device_id")
+    places = places.withColumns(dict(zip(_AXES, _coordinates(F.col("place")))))
+    blocks = grid.in_own_block(places.filter(is_centre), at).union(
+        grid.in_near_blocks(places.filter(~is_centre), at)
+    )
+
+    chord_km = 2 * geo.EARTH_RADIUS_KM * math.sin(reach.km / (2 * geo.EARTH_RADIUS_KM))
+    micros = reach.seconds * clock.MICROS
 
+    def count(rows: pa.Table) -> pa.Table:
+        return _count_in_task(rows, chord_km, micros)
 
-def _in_near_blocks(rows: DataFrame, point: Sequence[Column], radii: Sequence[float]) -> DataFrame:
-    """Copy each row to every ``_block`` within the radii: two along each axis."""
-    indexes = [f"_block_{axis}" for axis in _AXES]
-    for name, at, radius in zip(indexes, point, radii):
-        first, last = F.floor((at - radius) / (2 * radius)), F.floor((at + radius) / (2 * radius))
-        rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
-    return rows.withColumn("_block", F.xxhash64(*indexes)).drop(*indexes)
+    counts = (
+        _in_bounded_tasks(blocks, find_hot_keys(blocks, ["_block"], seen["rows"]))
+        .withColumn("place", F.col("place").withField("ts", F.unix_micros("place.ts")))
+        .select(*_TASK, "device_id", "is_split", "place", "x", "y", "z")
+        .groupBy(*_TASK)
+        .applyInArrow(count, _COUNTS)
+        .withColumn("place", F.col("place").withField("ts", F.timestamp_micros("place.ts")))
+    )
+    # Devices that are split over tasks come back by name, so that each is counted once.
+    split_devices = F.size(F.array_distinct(F.flatten(F.collect_set("split"))))
+    return counts.groupBy("place").agg(
+        (F.sum("devices") + split_devices).alias("devices"), F.sum("ticks").alias("ticks")
+    )
 
 
-def join_within(points: DataFrame, centres: DataFrame, reach: Reach) -> DataFrame:
-    """Match the ``place`` of ``points`` with each ``centre`` of ``centres`` that is within reach.
+def _in_bounded_tasks(blocks: DataFrame, crowded: dict[int, int]) -> DataFrame:
+    """Cut the sightings and the centres of each block into parts, and let every two parts meet.
 
-    ``centres`` is the side that gets copied, so it should be the smaller one.
+    Sightings are cut by device, so that counts of devices add up. A device that alone is too
+    much for a task ``is_split`` by time instead.
     """
-    radii = [reach.seconds + _MARGIN] + 3 * [reach.km + _MARGIN]
-    candidates = salted_join(
-        _in_own_block(points, _coordinates(F.col("place")), radii),
-        _in_near_blocks(centres, _coordinates(F.col("centre")), radii),
-        ["_block"],
+    limit, count, is_centre = task_rows(blocks.sparkSession), F.col("count"), F.isnull("device_id")
+    sizes = (
+        blocks.groupBy("_block", "device_id")
+        .count()
+        .groupBy("_block")
+        .agg(
+            F.ceil(F.sum(F.when(~is_centre, count)) / limit).alias("sighting_parts"),
+            F.ceil(F.sum(F.when(is_centre, count)) / limit).alias("centre_parts"),
+            F.collect_list(F.when(count > limit, F.col("device_id"))).alias("split"),
+        )
+        .filter(present("sighting_parts", "centre_parts"))
+    )
+
+    def part(parts: str, is_own_side: Column, *keys: Column | str) -> Column:
+        one = F.array(F.pmod(F.xxhash64(*keys), F.col(parts)))
+        return F.explode(F.when(is_own_side, one).otherwise(F.sequence(F.lit(0), F.col(parts) - 1)))
+
+    is_split = F.array_contains("split", F.col("device_id"))
+    split_time = F.when(is_split, F.col("place.ts"))
+    return (
+        salted_join(blocks, materialize(sizes, "block-sizes"), ["_block"], hot_keys=crowded)
+        .withColumn("is_split", is_split)
+        .withColumn("_sightings", part("sighting_parts", ~is_centre, "device_id", split_time))
+        .withColumn("_centres", part("centre_parts", is_centre, "place"))
     )
-    return candidates.filter(reach.spans(F.col("place"), F.col("centre"))).drop("_block")
+
+
+def _count_in_task(rows: pa.Table, chord_km: float, micros: int) -> pa.Table:
+    rows = rows.append_column("time", pc.struct_field(rows["place"], "ts"))
+    centres = rows.filter(pc.is_null(rows["device_id"]))
+    seen = rows.filter(pc.is_valid(rows["device_id"])).sort_by("time")
+
+    names = pc.unique(seen["device_id"])
+    is_split = np.asarray(pc.is_in(names, seen["device_id"].filter(seen["is_split"])))
+    devices = pc.index_in(seen["device_id"], names).to_numpy()
+    times, xs, ys, zs = (seen[column].to_numpy() for column in ("time", "x", "y", "z"))
+    ticks = np.searchsorted(times, times) * len(names) + devices
+
+    starts = np.searchsorted(times, centres["time"].to_numpy() - micros, "left")
+    ends = np.searchsorted(times, centres["time"].to_numpy() + micros, "right")
+    counts = []
+    for span, x, y, z in zip(map(slice, starts, ends), *(centres[n].to_numpy() for n in "xyz")):
+        near = (xs[span] - x) ** 2 + (ys[span] - y) ** 2 + (zs[span] - z) ** 2 <= chord_km**2
+        found = np.unique(devices[span][near])
+        split = [names[index].as_py() for index in found[is_split[found]]]
+        counts.append((len(found) - len(split), len(np.unique(ticks[span][near])), split))
+
+    types = {"devices": pa.int64(), "ticks": pa.int64(), "split": pa.list_(pa.string())}
+    counted = pa.Table.from_struct_array(pa.array(counts, pa.struct(types)))
+    return counted.add_column(0, "place", centres["place"]).filter(pc.greater(counted["ticks"], 0))
 
 
 def cluster_within(points: DataFrame, key: str, reach: Reach) -> DataFrame:
@@ -132,13 +235,12 @@ def _linked_cells(
     and its earliest or latest member proves most others. Members are searched only for the
     rest, and each only until its first match.
     """
-    radii = [1, 2, 2, 2]
-    index = [F.col(f"cell.{axis}") for axis in _AXES]
+    grid, cell = _Grid(radii=[1, 2, 2, 2], width=2), [F.col(f"cell.{axis}") for axis in _AXES]
     whole, a, b = F.struct(*cells.columns), F.col("a"), F.col("b")
     neighbours = (
-        _in_own_block(cells, index, radii)
+        grid.in_own_block(cells, cell)
         .select("_block", whole.alias("a"))
-        .join(_in_near_blocks(cells, index, radii).select("_block", whole.alias("b")), "_block")
+        .join(grid.in_near_blocks(cells, cell).select("_block", whole.alias("b")), "_block")
         .filter((a["cell"] < b["cell"]) & reach.may_span(a, b))
         .select(a, b, reach.spans(a["latest"], b["earliest"]).alias("proven"))
     )

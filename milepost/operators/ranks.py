@@ -75,9 +75,10 @@ def summarize_with_percentiles(
         .filter(any_of(holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values()))
         .drop("count")
     )
+    wanted_slices = materialize(wanted_slices, "slices")
     crowded = find_hot_keys(grouped, slice_key, seen["rows"])
     percentiles = (
-        salted_join(grouped, materialize(wanted_slices, "slices"), slice_key, hot_keys=crowded)
+        salted_join(grouped, wanted_slices, slice_key, hot_keys=crowded, has_copies=True)
         .groupBy(*slice_key, "start", "size", value)
         .count()
         .withColumn("start", F.col("start") + counted_before(slice_key, value))

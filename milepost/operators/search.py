@@ -23,18 +23,15 @@ from milepost.frames import literal_table
 from milepost.functions.values import unpack
 from milepost.functions.words import words
 from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.session import task_rows
 from milepost.sources.scratch import materialize_observing
 
-SHARD_ROWS_SETTING = "spark.milepost.searchShardRows"
-
 # BM25's usual constants: how fast repeats of a word stop counting, and how much length does.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 # Scores that agree to this many decimals are tied, and the lower document id wins.
 SCORE_DECIMALS = 6
 
-# A task holds one shard of postings and one block of query words, each of about this many rows.
-_DEFAULT_SHARD_ROWS = 500_000
 # Every document with words is also filed under the empty word, which so counts the corpus.
 _ANY_WORD = ""
 
@@ -77,7 +74,7 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
     else:
         term_weight = posting_weight = F.lit(1.0)
 
-    shard_rows = int(queries.sparkSession.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
+    shard_rows = task_rows(queries.sparkSession)
     found = _search_shards(
         terms.select("query", "word", term_weight.alias("weight")),
         postings.select("doc_id", "word", posting_weight.alias("weight")),

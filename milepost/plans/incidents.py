@@ -13,9 +13,9 @@ from milepost.functions.values import is_finite, present
 from milepost.operators import ordered
 from milepost.operators.graphs import with_component_totals
 from milepost.operators.joins import find_hot_keys, salted_join
-from milepost.operators.proximity import Reach, cluster_within, join_within
+from milepost.operators.proximity import Reach, cluster_within, count_within
 from milepost.registry import query
-from milepost.sources.scratch import materialize, materialize_observing
+from milepost.sources.scratch import materialize_observing
 from milepost.sources.tables import read_feed
 
 REACTION_SECONDS = 10 * clock.MINUTE
@@ -129,27 +129,15 @@ def speed_around_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def vehicles_near_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of devices, and of their ticks, within 1 km and 5 minutes of each incident.
-
-    Repeated positions, and incidents that share a place, are reduced to one before they meet.
-    """
-    incidents, seen = materialize_observing(
-        _places(spark, data_dir).withColumnRenamed("place", "centre"), "incident-places"
-    )
+    """The number of devices, and of their ticks, within 1 km and 5 minutes of each incident."""
+    incidents, seen = materialize_observing(_places(spark, data_dir), "incident-places")
     positions = telemetry.located(read_feed(spark, data_dir, VEHICLE).filter(present(*TICK)))
-    place = F.struct("ts", *telemetry.POSITION).alias("place")
-    positions = materialize(positions.select("device_id", place).distinct(), "positions")
-    counts = (
-        join_within(positions, incidents.select("centre").distinct(), NEAR_INCIDENT)
-        .groupBy("centre", "device_id")
-        .agg(F.count_distinct("place.ts").alias("ticks"))
-        .groupBy("centre")
-        .agg(F.count("*").alias("devices"), F.sum("ticks").alias("ticks"))
-    )
-    crowded = find_hot_keys(incidents, ["centre"], seen["rows"])
+    sightings = positions.withColumn("place", F.struct("ts", *telemetry.POSITION))
+    counts = count_within(sightings, incidents, NEAR_INCIDENT)
+    crowded = find_hot_keys(incidents, ["place"], seen["rows"])
     return (
-        salted_join(incidents, counts, ["centre"], "left", crowded)
-        .selectExpr("incident_id", "centre.ts AS incident_ts", "devices", "ticks")
+        salted_join(incidents, counts, ["place"], "left", crowded)
+        .selectExpr("incident_id", "place.ts AS incident_ts", "devices", "ticks")
         .fillna(0, ["devices", "ticks"])
     )
 

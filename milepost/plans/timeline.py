@@ -35,14 +35,15 @@ def vehicle_rows_with_incidents(spark: SparkSession, data_dir: str) -> DataFrame
     records = read_feed(spark, data_dir, VEHICLE).select("id", "device_id", "ts", "speed")
     reports = telemetry.real_reports(read_feed(spark, data_dir, EMERGENCY))
     incidents = reports.select(*TICK, "incident_id", "incident_type", "severity").distinct()
-    return salted_join(records, incidents, TICK, "left")
+    return salted_join(records, incidents, TICK, "left", has_copies=True)
 
 
 @query
 def weather_at_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather records taken at moments when the same device reported an incident."""
     moments = telemetry.ticks(telemetry.real_reports(read_feed(spark, data_dir, EMERGENCY)))
-    return salted_join(read_feed(spark, data_dir, WEATHER), moments, TICK, "left_semi")
+    records = read_feed(spark, data_dir, WEATHER)
+    return salted_join(records, moments, TICK, "left_semi", has_copies=True)
 
 
 @query

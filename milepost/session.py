@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+TASK_ROWS_SETTING = "spark.milepost.taskRows"
+
+_DEFAULT_TASK_ROWS = 500_000
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's own default, INT96, is a deprecated type that other SQL engines read poorly.
@@ -34,6 +37,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows of each input an operator may hold in the memory of a Python task."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting within a block. A stream started there keeps the value."""

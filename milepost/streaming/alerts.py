@@ -71,7 +71,7 @@ def start_speeding_alerts(gps: DataFrame, vehicle: DataFrame, store: Store) -> J
     speeding = gps.filter(is_finite("speed") & (F.col("speed") > SPEED_LIMIT_MPH))
     busy_devices = find_hot_keys(vehicle, ["device_id"])
     readings = speeding.select(*_RECORD, "speed")
-    alerts = salted_join(readings, fleet, ["device_id"], "left", busy_devices)
+    alerts = salted_join(readings, fleet, ["device_id"], "left", busy_devices, has_copies=True)
     return store.append(alerts, "speeding_alerts")
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.feeds import GPS
 from milepost.functions.values import present
+from milepost.operators.joins import random_lane
 from milepost.registry import query
 from milepost.sources.tables import stream_feed
 from milepost.streaming.runner import Job, Store, watermarked
@@ -16,6 +16,8 @@ from milepost.streaming.runner import Job, Store, watermarked
 # A resent record keeps both its id and its time.
 RECORD_KEY = ("id", "ts")
 
+_LANES = 4_096
+
 
 def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key in a watermarked stream.
@@ -23,10 +25,10 @@ def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``keys`` must include ``ts``, which lets Spark forget a key once the watermark has passed it.
 
     A streaming ``dropDuplicates`` combines nothing before its shuffle, so a device stuck on one
-    record would flood one task. Copies are therefore dropped per input partition first.
+    record would flood one task. Copies are therefore dealt into lanes and dropped there first.
     """
-    per_partition = rows.withColumn("_lane", F.spark_partition_id())
-    return per_partition.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    dealt = rows.withColumn("_lane", random_lane(_LANES))
+    return dealt.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
 def start_dedup(records: DataFrame, store: Store, name: str = "gps_records") -> Job:

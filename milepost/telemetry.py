@@ -106,9 +106,10 @@ def first_arrivals(vehicle: DataFrame) -> DataFrame:
 
 
 def before_arrival(records: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The records of ticks strictly before their device's entry in ``first_arrivals``, if any."""
-    timed = salted_join(records.filter(present(*TICK)), arrivals, ["device_id"], "left")
-    return timed.filter("arrived_ts IS NULL OR ts < arrived_ts").drop("arrived_ts")
+    """The stored records from strictly before their device's ``first_arrivals`` entry, if any."""
+    timed = records.filter(present(*TICK))
+    joined = salted_join(timed, arrivals, ["device_id"], "left", has_copies=True)
+    return joined.filter("arrived_ts IS NULL OR ts < arrived_ts").drop("arrived_ts")
 
 
 def tick_part(rows: DataFrame, feed: Feed) -> DataFrame:

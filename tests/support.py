@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.operators.joins import HOT_KEY_SETTING
-from milepost.operators.search import SHARD_ROWS_SETTING
+from milepost.session import TASK_ROWS_SETTING
 from milepost.sources.tables import stream_parquet
 from milepost.streaming.runner import Store
 
@@ -29,7 +29,7 @@ START = datetime(2025, 3, 10, tzinfo=UTC)
 # Settings under which a few rows take the paths meant for hot keys and large tables.
 AS_IF_LARGE = {
     HOT_KEY_SETTING: "3",
-    SHARD_ROWS_SETTING: "40",
+    TASK_ROWS_SETTING: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -80,18 +80,19 @@ def test_a_huge_reading_does_not_spoil_later_trailing_totals(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
+@pytest.mark.parametrize("has_copies", [False, True])
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how, has_copies):
     facts = spark.range(0, 90, 1, 6).selectExpr("id", "if(id % 3 = 0, 1, nullif(id % 5, 0)) AS key")
     lookup = frame(spark, "key long, label string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     plain = facts.join(lookup, "key", how)
-    found = joins.salted_join(facts, lookup, ["key"], how)
+    found = joins.salted_join(facts, lookup, ["key"], how, has_copies=has_copies)
     assert_same_rows(found.select(plain.columns), tuples(plain))
 
 
 def test_a_salted_join_spreads_exact_copies_over_tasks(spark, as_if_large):
-    copies = spark.range(0, 600, 1, 30).selectExpr("id div 1000 AS key")
+    copies = spark.range(0, 600, 1, 1).selectExpr("id div 1000 AS key")
     with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = joins.salted_join(copies, spark.range(5).toDF("key"), ["key"])
+        joined = joins.salted_join(copies, spark.range(5).toDF("key"), ["key"], has_copies=True)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600 and max(sizes) < 400
 
@@ -152,12 +153,17 @@ def within_reach(a: tuple, b: tuple) -> bool:
     return in_time and haversine_km(*a[1:], *b[1:]) <= REACH.km
 
 
-def test_the_proximity_join_finds_each_close_pair_once(spark, as_if_large):
-    places = list(enumerate(scattered_places()))
-    points = frame(spark, f"point long, place {PLACE}", places)
-    found = proximity.join_within(points, points.toDF("other", "centre"), REACH)
-    expected = [(i, j) for i, a in places for j, b in places if within_reach(a, b)]
-    assert_same_rows(found.select("point", "other"), expected)
+def test_nearby_devices_and_ticks_are_counted_once_each(spark, as_if_large):
+    draw, places = random.Random(7), scattered_places()
+    sightings = [(draw.choice(["hot", f"d{draw.randrange(30)}"]), p) for p in places * 3]
+    table = frame(spark, f"device_id string, place {PLACE}", sightings)
+
+    expected = []
+    for centre in set(places):
+        ticks = {(device, place[0]) for device, place in sightings if within_reach(centre, place)}
+        expected.append((*centre, len({device for device, _ in ticks}), len(ticks)))
+    found = proximity.count_within(table, table, REACH)
+    assert_same_rows(found.select("place.*", "devices", "ticks"), expected)
 
 
 def test_clusters_equal_the_components_of_all_close_pairs(spark, as_if_large):
