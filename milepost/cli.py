@@ -15,8 +15,9 @@ from milepost.plans import publishing, upkeep
 from milepost.registry import all_queries
 from milepost.research import chat, notes
 from milepost.research.agent import Agent
-from milepost.session import build_session
+from milepost.session import build_session, connector_packages
 from milepost.sources import catalog
+from milepost.sources.broker import KafkaBroker
 from milepost.sources.tables import FOLDER_SETTING, read_feed, read_feeds, read_table, stream_feed
 from milepost.streaming import alerts, ingest, lateness, live, monitoring, repeats, windows
 from milepost.streaming.quarantine import start_quarantine
@@ -58,9 +59,12 @@ class Call:
             rows.show(self.options.rows, truncate=60)
 
 
-STREAMS: dict[str, Callable[[Call], Job]] = {
+_MESSAGE_STREAMS: dict[str, Callable[[Call], Job]] = {
     "delivery-report": lambda c: monitoring.start_delivery_report(c.messages(), c.store),
     "late-split": lambda c: lateness.start_late_split(c.messages(), c.store),
+}
+STREAMS: dict[str, Callable[[Call], Job]] = {
+    **_MESSAGE_STREAMS,
     "gps-records": lambda c: repeats.start_dedup(c.streamed(GPS), c.store),
     "hourly-speed": lambda c: windows.start_hourly_speed(c.streamed(GPS), c.store),
     "air-quality": lambda c: windows.start_sliding_air_quality(c.streamed(WEATHER), c.store),
@@ -102,7 +106,7 @@ def _publish(call: Call) -> None:
     tables = read_feeds(call.spark, call.data_dir)
     if call.options.until_arrival:
         tables = publishing.until_arrival(tables)
-    publishing.publish(tables, call.settings.broker, call.settings.topics)
+    publishing.publish(call.spark, tables, call.settings.broker, call.settings.topics)
 
 
 def _crawl(call: Call) -> None:
@@ -201,6 +205,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _spark_settings(settings: Settings, options: argparse.Namespace) -> dict[str, str]:
+    given = vars(options)
+    uses_broker = options.handler in (_ingest, _publish, _merge, _summarize) or any(
+        job in _MESSAGE_STREAMS for job in given.get("jobs", ())
+    )
+    paths = [settings.store.root, settings.store.checkpoint_root]
+    paths += [given.get(name) for name in ("data", "target", "output", "log")]
+    uses_kafka = uses_broker and isinstance(settings.broker, KafkaBroker)
+    return {
+        **connector_packages(uses_kafka, filter(None, paths)),
+        **{FOLDER_SETTING.format(table=f.name): topic for f, topic in settings.topics.items()},
+        **dict(setting.split("=", 1) for setting in options.conf),
+    }
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
@@ -212,6 +231,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
     settings = Settings.from_environment()
-    folders = {FOLDER_SETTING.format(table=f.name): topic for f, topic in settings.topics.items()}
-    chosen = dict(setting.split("=", 1) for setting in options.conf)
-    options.handler(Call(build_session({**folders, **chosen}), settings, options))
+    options.handler(Call(build_session(_spark_settings(settings, options)), settings, options))

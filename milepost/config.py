@@ -11,9 +11,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from milepost.feeds import DEFAULT_TOPICS, FEEDS, Feed
-from milepost.sources.broker import Broker, FileBroker, KafkaBroker
+from milepost.sources.broker import Broker, FileBroker, JsonLinesBroker, KafkaBroker
 from milepost.streaming.runner import Store
 
+_FILE_BROKERS = {"MILEPOST_MESSAGE_LOG": FileBroker, "MILEPOST_MESSAGE_LINES": JsonLinesBroker}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -44,7 +46,8 @@ class Settings:
 
 def _broker(environment: Mapping[str, str]) -> Broker:
     limit = environment.get("MILEPOST_BATCH_LIMIT")
-    if path := environment.get("MILEPOST_MESSAGE_LOG"):
-        return FileBroker(path, files_per_batch=int(limit) if limit else None)
+    for variable, kind in _FILE_BROKERS.items():
+        if path := environment.get(variable):
+            return kind(path, files_per_batch=int(limit) if limit else None)
     servers = environment.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9092")
     return KafkaBroker(servers, {"maxOffsetsPerTrigger": limit} if limit else {})

@@ -26,8 +26,8 @@ _SLICE = "_slice"
 class Ordering:
     """Rows ordered by ``position`` within each key.
 
-    Keys and positions must not be null, and a position occurs once per key. ``slice_of`` gives
-    each row's slice number and must not fall as the position rises.
+    A position occurs once per key. Rows with a null key or position have no place in the order
+    and are left out. ``slice_of`` numbers the slices and must not fall as the position rises.
     """
 
     keys: tuple[str, ...]
@@ -242,9 +242,9 @@ def collapse_runs(
     """
     position = F.col(ordering.position)
     row = F.struct(position, *columns)
-    single_rows = rows.select(
+    single_rows = _sliced(rows, ordering).select(
         *ordering.keys,
-        ordering.slice_of.alias(_SLICE),
+        _SLICE,
         row.alias("row"),
         F.when(F.lit(False) if mark is None else mark, position).alias("first_mark"),
     )

@@ -74,12 +74,13 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
     else:
         term_weight = posting_weight = F.lit(1.0)
 
-    shard_rows = task_rows(queries.sparkSession)
+    most_rows = task_rows(queries.sparkSession)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
     found = _search_shards(
         terms.select("query", "word", term_weight.alias("weight")),
         postings.select("doc_id", "word", posting_weight.alias("weight")),
-        blocks=max(1, math.ceil(term_counts["rows"] / shard_rows)),
-        shards=max(1, math.ceil(totals["rows"] / shard_rows)),
+        blocks=max(1, math.ceil(term_counts["rows"] / most_rows)),
+        shards=max(min(cores, totals["documents"] // 1_000 + 1), totals["rows"] // most_rows),
         hits=hits,
     )
     # Spark applies the limit on each side of this window's shuffle, so no query piles up.

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from milepost import telemetry
 from milepost.feeds import DEFAULT_TOPICS, VEHICLE, WEATHER, Feed
-from milepost.frames import literal_table, stack
+from milepost.frames import literal_table
 from milepost.functions.values import present
 from milepost.operators import codec
 from milepost.registry import query
+from milepost.session import run_together
 from milepost.sources.broker import Broker, FileBroker
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_feeds
@@ -32,6 +33,7 @@ class Delivery:
 
 
 def publish(
+    spark: SparkSession,
     tables: Mapping[Feed, DataFrame],
     broker: Broker,
     topics: Mapping[Feed, str] = DEFAULT_TOPICS,
@@ -39,26 +41,24 @@ def publish(
 ) -> list[Delivery]:
     """Send each row to its feed's topic, keyed by its id; rows without an id are skipped.
 
-    All feeds go out in one job without a shuffle, which also counts them.
+    The feeds go out side by side, each in one pass without a shuffle that also counts its rows.
     """
-    observations = {feed: Observation() for feed in tables}
-    counts = [F.count("id").alias("delivered"), F.count_if(F.isnull("id")).alias("skipped")]
-    broker.publish(
-        stack(
-            rows.observe(observations[feed], *counts)
-            .filter(present("id"))
-            .select(
-                F.lit(topics[feed]).alias("topic"),
-                F.col("id").alias("msg_key"),
-                codec.encoded_value(feed, location_as_text).alias("msg_value"),
-            )
-            for feed, rows in tables.items()
+
+    def send(feed: Feed) -> Delivery:
+        seen = Observation()
+        rows = tables[feed].observe(
+            seen, F.count("id").alias("delivered"), F.count_if(F.isnull("id")).alias("skipped")
+        )
+        messages = rows.filter(present("id")).select(
+            F.col("id").alias("msg_key"),
+            codec.encoded_value(feed, location_as_text).alias("msg_value"),
         )
-    )
-    report = [Delivery(topics[feed], **seen.get) for feed, seen in observations.items()]
-    for line in report:
-        log.info("%s: %d delivered, %d skipped", line.topic, line.delivered, line.skipped)
-    return report
+        broker.publish(topics[feed], messages)
+        sent = Delivery(topics[feed], **seen.get)
+        log.info("%s: %d delivered, %d skipped", sent.topic, sent.delivered, sent.skipped)
+        return sent
+
+    return run_together(spark, send, tables)
 
 
 def until_arrival(tables: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
@@ -71,7 +71,7 @@ def until_arrival(tables: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
 def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored records of all five feeds, and return the messages that arrived."""
     broker = FileBroker(scratch_folder(spark, "published"))
-    publish(read_feeds(spark, data_dir), broker)
+    publish(spark, read_feeds(spark, data_dir), broker)
     return broker.read(spark).select("topic", "msg_key", F.col("msg_value").cast("string"))
 
 
@@ -79,7 +79,7 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_until_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each device's records until it arrives, and report what reached each topic."""
     broker = FileBroker(scratch_folder(spark, "published"))
-    report = publish(until_arrival(read_feeds(spark, data_dir)), broker)
+    report = publish(spark, until_arrival(read_feeds(spark, data_dir)), broker)
     schema = "topic string, delivered bigint, skipped bigint"
     return literal_table(spark, schema, *map(astuple, report))
 
@@ -88,5 +88,5 @@ def publish_until_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the weather feed through the message format, losing no value on the way."""
     broker = FileBroker(scratch_folder(spark, "replayed"))
-    publish(read_feeds(spark, data_dir, [WEATHER]), broker, location_as_text=True)
+    publish(spark, read_feeds(spark, data_dir, [WEATHER]), broker, location_as_text=True)
     return codec.decode(broker.read(spark, [WEATHER.name]), WEATHER.fields)

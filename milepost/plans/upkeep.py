@@ -118,8 +118,9 @@ class DailySummary:
         )
         touched = F.lit(True)
         if self.days.folders():
-            ticks, seen = materialize_observing(ticks, "ticks", dates=F.collect_set("event_date"))
-            touched = F.col("event_date").isin(seen["dates"])
+            day = F.unix_date("event_date")
+            ticks, seen = materialize_observing(ticks, "ticks", days=F.collect_set(day))
+            touched = day.isin(seen["days"])
 
         self.ticks.replace_partitions(
             stack([self.ticks.read().filter(touched), ticks])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
+import pyspark
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def connector_packages(kafka: bool, paths: Iterable[str]) -> dict[str, str]:
+    """The setting that has a new session fetch the Kafka and S3 connectors, if it needs them.
+
+    Their versions must match the installed Spark and its Hadoop. Under ``spark-submit`` it is
+    too late for this; there they are named with ``--packages``.
+    """
+    packages = []
+    if kafka:
+        packages.append(f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}")
+    if any(path.startswith("s3a://") for path in paths):
+        for jar in Path(pyspark.__file__).with_name("jars").glob("hadoop-client-api-*.jar"):
+            packages.append(f"org.apache.hadoop:hadoop-aws:{jar.stem.rpartition('-')[2]}")
+    return {"spark.jars.packages": ",".join(packages)} if packages else {}
+
+
 def task_rows(spark: SparkSession) -> int:
     """About how many rows of each input an operator may hold in the memory of a Python task."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))

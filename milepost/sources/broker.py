@@ -1,7 +1,7 @@
-"""Message brokers: Kafka, or a Parquet log with the same columns.
+"""Message brokers: Kafka, a Parquet log of its messages, or folders of JSON lines.
 
-Both give rows of ``MESSAGE_SCHEMA`` and take rows of ``(topic, msg_key, msg_value)``, so every
-job runs unchanged on live topics and on an archive of them.
+All give rows of ``MESSAGE_SCHEMA`` and take rows of ``(msg_key, msg_value)``, so every job runs
+unchanged on live topics and on files.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from milepost.sources.tables import stream_parquet, table_path
+from milepost.sources.storage import Location
+from milepost.sources.tables import file_stream, stream_parquet, table_path
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -36,6 +37,10 @@ MESSAGE_SCHEMA = StructType(
 PARTITION = ("topic", "partition_no")
 POSITION = (*PARTITION, "msg_offset")
 
+_LINE_SCHEMA = "value string, topic string"
+# Spark numbers a task's rows in the lower 33 bits of their increasing ids.
+_IDS_PER_TASK = 1 << 33
+
 
 class Broker(Protocol):
     """A source and destination of keyed messages. No ``topics`` means all of them."""
@@ -46,8 +51,8 @@ class Broker(Protocol):
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
         """All messages that the topics hold now."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append each message to the topic named in its row."""
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        """Append the messages to a topic."""
 
 
 @dataclass(frozen=True)
@@ -64,9 +69,9 @@ class KafkaBroker:
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
         return _as_messages(spark.read.load(format="kafka", **self._subscription(topics)))
 
-    def publish(self, messages: DataFrame) -> None:
-        records = messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
-        records.write.save(format="kafka", mode="append", **self._connection())
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        records.write.save(format="kafka", mode="append", topic=topic, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
@@ -90,11 +95,7 @@ def _as_messages(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FileBroker:
-    """A Parquet log of messages.
-
-    ``publish`` keeps one subfolder per topic. It stamps the time but assigns no partitions or
-    offsets; only a log archived from a real broker has those.
-    """
+    """A Parquet log of messages. ``publish`` keeps one subfolder per topic."""
 
     path: str
     files_per_batch: int | None = None
@@ -105,9 +106,53 @@ class FileBroker:
     def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
         return _only(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
 
-    def publish(self, messages: DataFrame) -> None:
-        stamped = messages.select("topic", "msg_key", "msg_value", F.now().alias("broker_ts"))
-        stamped.write.mode("append").partitionBy("topic").parquet(self.path)
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        """Each task fills a new partition, so offsets are assigned without a shuffle."""
+        spark, folder = messages.sparkSession, f"{self.path}/topic={topic}"
+        used = None
+        if Location(spark, folder).exists():
+            used = self.read(spark, [topic]).agg(F.max("partition_no") + 1).first()[0]
+        messages.select(
+            (F.spark_partition_id().cast("long") + (used or 0)).alias("partition_no"),
+            (F.monotonically_increasing_id() % _IDS_PER_TASK).alias("msg_offset"),
+            F.now().alias("broker_ts"),
+            "msg_key",
+            "msg_value",
+        ).write.parquet(folder, mode="append")
+
+
+@dataclass(frozen=True)
+class JsonLinesBroker:
+    """Text files with one message per line, in subfolders ``topic=<name>``.
+
+    Lines have no key, partition or offset, and take the time of their file as ``broker_ts``.
+    """
+
+    path: str
+    files_per_batch: int | None = None
+
+    def stream(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
+        reader = file_stream(spark, _LINE_SCHEMA, self.files_per_batch)
+        return _only(_lines_as_messages(reader.text(self.path)), topics)
+
+    def read(self, spark: SparkSession, topics: Sequence[str] = ()) -> DataFrame:
+        return _only(_lines_as_messages(spark.read.schema(_LINE_SCHEMA).text(self.path)), topics)
+
+    def publish(self, topic: str, messages: DataFrame) -> None:
+        # In JSON a raw line break can only be white space.
+        lines = messages.select(F.translate(F.col("msg_value").cast("string"), "\r\n", "  "))
+        lines.write.mode("append").text(f"{self.path}/topic={topic}")
+
+
+def _lines_as_messages(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "CAST(NULL AS BIGINT) AS partition_no",
+        "CAST(NULL AS BIGINT) AS msg_offset",
+        "_metadata.file_modification_time AS broker_ts",
+        "CAST(NULL AS STRING) AS msg_key",
+        "CAST(value AS BINARY) AS msg_value",
+        "topic",
+    )
 
 
 def _only(messages: DataFrame, topics: Sequence[str]) -> DataFrame:

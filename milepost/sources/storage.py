@@ -20,10 +20,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a pattern with wildcards, fits any file or folder."""
-        return bool(self._file_system.globStatus(self._path))
-
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from milepost.feeds import FEEDS, Feed
@@ -54,17 +55,22 @@ def read_stacked(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return stacked.select("feed", *columns)
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of files with a declared schema that takes all new files, or some, per batch."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file or a growing folder as a stream, starting with all that is there."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only; this pattern matches just the file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -68,6 +68,8 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._written: dict[str, list[OwnLocation]] = {}
+        commits = _commits(spark, root)
+        self._last_number = int(commits[-1].split("-")[0]) if commits else -1
 
     def folders(self) -> list[str]:
         """The folders of plain Parquet files that hold the current rows."""
@@ -81,12 +83,12 @@ class VersionedTable:
 
     def holds(self, batch_id: int) -> bool:
         """Whether a micro-batch is stored already. A stream only ever replays its last one."""
-        if self._has_commit(batch_id + 1):
+        if batch_id < self._last_number:
             raise ValueError(
-                f"{self._root} is ahead of its stream, which is at batch {batch_id}; "
-                "it belongs to another checkpoint"
+                f"{self._root} is at batch {self._last_number}, ahead of the stream at batch "
+                f"{batch_id}; it belongs to another checkpoint"
             )
-        return self._has_commit(batch_id)
+        return batch_id == self._last_number
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -104,17 +106,10 @@ class VersionedTable:
         self._remove_own_superseded()
         self._commit(rows, _REPLACES_PARTITIONS, batch_id)
 
-    def _has_commit(self, number: int) -> bool:
-        return Location(self._spark, f"{self._root}/_commits/{number:012d}-*").matches_anything()
-
-    def _last_number(self) -> int:
-        commits = _commits(self._spark, self._root)
-        return int(commits[-1].split("-")[0]) if commits else -1
-
     def _commit(self, rows: DataFrame, effect: str, batch_id: int | None) -> None:
         if batch_id is not None and self.holds(batch_id):
             return
-        number = self._last_number() + 1 if batch_id is None else batch_id
+        number = self._last_number + 1 if batch_id is None else batch_id
         name = f"{number:012d}-{effect}-{uuid.uuid4().hex[:12]}"
         folder = f"{self._root}/version={name}"
         data = OwnLocation(self._spark, folder)
@@ -128,6 +123,7 @@ class VersionedTable:
         else:
             rows.write.parquet(folder)
         marker.make_marker()
+        self._last_number = number
         self._written[folder] = [marker, data]
 
     def _remove_own_superseded(self) -> None:

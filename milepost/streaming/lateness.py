@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from milepost.feeds import TS, WATERMARK_SECONDS
 from milepost.frames import stack
 from milepost.functions import clock
+from milepost.functions.values import present
 from milepost.operators import codec, ordered
 from milepost.registry import query
 from milepost.sources.broker import PARTITION, POSITION, message_log
@@ -34,10 +35,12 @@ def with_timeliness(messages: DataFrame, marks: DataFrame) -> DataFrame:
 
     ``marks`` sums up what came before: each partition's last offset and greatest time. A mark
     simply takes its place in the partition as one more message, and is left out afterwards.
+    Messages from a source without offsets have no high mark.
     """
     by_offset = ordered.Ordering(PARTITION, "msg_offset", F.shiftright("msg_offset", _SLICE_BITS))
     rows = stack([messages, marks.withColumn("is_mark", F.lit(True))])
     rows = ordered.with_running(rows, by_offset, ordered.MAX, {"high_mark": F.col("ts")})
+    rows = stack([rows, messages.filter(~present(*POSITION))])
     timeliness = (
         F.when(F.isnull("ts"), "no_time")
         .when(clock.seconds_between("ts", "high_mark") > WATERMARK_SECONDS, "late")

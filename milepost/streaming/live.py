@@ -109,8 +109,9 @@ def upsert_incidents(table: VersionedTable, emergency: DataFrame, batch_id: int)
         .withColumn("filed_on", F.coalesce("filed_on", clock.utc_date("first_ts")))
     )
     with cached(filed):
-        dates = filed.agg(F.collect_set("filed_on")).first()[0]
-        touched = stack([filed, stored.filter(F.col("filed_on").isin(dates))])
+        day = F.unix_date("filed_on")
+        touched_days = filed.agg(F.collect_set(day)).first()[0]
+        touched = stack([filed, stored.filter(day.isin(touched_days))])
         table.replace_partitions(_combine_states(touched, "incident_id", "filed_on"), batch_id)
 
 

@@ -103,9 +103,10 @@ def test_publishing_uses_the_configured_topics_and_reports_on_each(spark, tmp_pa
         GPS: frame(spark, GPS.schema, [{"id": "a"}, {"id": "a"}, {"speed": 1.0}]),
         WEATHER: frame(spark, WEATHER.schema, []),
     }
-    report = publishing.publish(tables, FileBroker(str(tmp_path)), {GPS: "pings", WEATHER: "sky"})
+    topics = {GPS: "pings", WEATHER: "sky"}
+    report = publishing.publish(spark, tables, FileBroker(str(tmp_path)), topics)
     assert report == [publishing.Delivery("pings", 2, 1), publishing.Delivery("sky", 0, 0)]
-    assert [folder.name for folder in tmp_path.glob("topic=*")] == ["topic=pings"]
+    assert {folder.name for folder in tmp_path.iterdir()} == {"topic=pings", "topic=sky"}
 
 
 def test_extreme_values_survive_encoding_and_decoding(spark):

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrameWriter
 
 from milepost.config import Settings
 from milepost.feeds import FEEDS, GPS, VEHICLE, WEATHER
-from milepost.sources.broker import MESSAGE_SCHEMA, FileBroker, KafkaBroker
+from milepost.plans.publishing import publish
+from milepost.session import connector_packages
+from milepost.sources.broker import MESSAGE_SCHEMA, FileBroker, JsonLinesBroker, KafkaBroker
 from milepost.streaming import ingest, lateness, monitoring, quarantine
 from milepost.streaming.runner import Store, supervise
 from tests.support import Inbox, assert_same_rows, at, frame, lose_last_commit, message, tuples
@@ -162,6 +164,33 @@ def test_settings_come_from_the_environment():
         Settings.from_environment({"GPS_TOPIC": VEHICLE.name})
 
 
+def test_only_the_connectors_in_use_are_fetched(spark):
+    assert connector_packages(kafka=False, paths=["/lake", "hdfs:///lake"]) == {}
+    (packages,) = connector_packages(kafka=True, paths=["s3a://example/lake"]).values()
+    kafka, s3 = packages.split(",")
+    assert kafka == f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+    assert s3.startswith("org.apache.hadoop:hadoop-aws:3.")
+
+
+@pytest.mark.parametrize("kind", [FileBroker, JsonLinesBroker])
+def test_a_running_stream_gets_what_is_published_to_files(spark, tmp_path, store, kind):
+    (tmp_path / "topics").mkdir()
+    broker, store = kind(str(tmp_path / "topics")), replace(store, interval="100 milliseconds")
+    sent = [{"id": name, "ts": at(), "location": "[1.5,\n2.5]"} for name in "ab"]
+    feed = ingest.start_feed(spark, Settings(broker, store), VEHICLE)
+    split = lateness.start_late_split(broker.stream(spark), store)
+    for _ in range(2):
+        publish(spark, {VEHICLE: frame(spark, VEHICLE.schema, sent)}, broker)
+    for job in (feed, split):
+        job.stream.processAllAvailable()
+        job.stream.stop()
+
+    assert_same_rows(feed.read().select("id", "location"), [(name, "[1.5,2.5]") for name in "abab"])
+    assert tuples(split.read().select("timeliness")) == [("on_time",)] * 4
+    positions = broker.read(spark, [VEHICLE.name]).select("partition_no", "msg_offset").distinct()
+    assert positions.count() == (4 if kind is FileBroker else 1)
+
+
 def test_kafka_is_read_from_the_earliest_offset_into_the_message_schema(spark):
     columns = "key binary, value binary, topic string, partition int, offset long"
     session = MagicMock()
@@ -182,6 +211,7 @@ def test_kafka_is_read_from_the_earliest_offset_into_the_message_schema(spark):
 
 def test_kafka_is_written_with_topic_key_and_value(spark):
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
-        KafkaBroker("kafka.example:9092").publish(frame(spark, MESSAGE_SCHEMA, []))
-    assert save.call_args.args[0]._df.columns == ["topic", "key", "value"]
+        KafkaBroker("kafka.example:9092").publish("pings", frame(spark, MESSAGE_SCHEMA, []))
+    assert save.call_args.args[0]._df.columns == ["key", "value"]
+    assert save.call_args.kwargs["topic"] == "pings"
     assert save.call_args.kwargs["kafka.bootstrap.servers"] == "kafka.example:9092"
