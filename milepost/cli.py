@@ -13,7 +13,7 @@ from milepost.config import Settings
 from milepost.feeds import EMERGENCY, FEEDS, FEEDS_BY_NAME, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
 from milepost.plans import publishing, upkeep
 from milepost.registry import all_queries
-from milepost.research import chat, notes
+from milepost.research import answers, chat, notes
 from milepost.research.agent import Agent
 from milepost.session import build_session, connector_packages
 from milepost.sources import catalog
@@ -91,14 +91,12 @@ def _ingest(call: Call) -> None:
     """Stream the topics into their tables, resuming from the checkpoints."""
     topics = {f: topic for f, topic in call.settings.topics.items() if f.name in call.options.feeds}
     start = start_quarantine if call.options.quarantine else ingest.start_feeds
-    with monitoring.delivery_log(call.spark):
-        supervise(start(call.spark, replace(call.settings, topics=topics)))
+    supervise(start(call.spark, replace(call.settings, topics=topics)))
 
 
 def _stream(call: Call) -> None:
     """Run streaming jobs together, resuming from their checkpoints."""
-    with monitoring.delivery_log(call.spark):
-        supervise(STREAMS[name](call) for name in call.options.jobs)
+    supervise(STREAMS[name](call) for name in call.options.jobs)
 
 
 def _publish(call: Call) -> None:
@@ -157,6 +155,17 @@ def _research(call: Call) -> None:
     call.deliver(agent.research(runs, turns))
 
 
+def _decode(call: Call) -> None:
+    """Decode the stored raw responses into a table of answers and a table of errors."""
+    decoded = answers.decode_responses(read_table(call.spark, call.data_dir, "agent_runs"))
+    call.deliver(answers.store_answers(decoded, call.options.target).groupBy("status").count())
+
+
+def _save(call: Call) -> None:
+    """Append the texts of the stored save calls to a research log."""
+    notes.save_calls(read_table(call.spark, call.data_dir, "agent_turns"), call.options.log)
+
+
 def _notes(call: Call) -> None:
     """Read a research log, a text file or a folder of them, as a table of notes."""
     call.deliver(notes.parse_notes(notes.read_log_files(call.spark, call.options.log)))
@@ -201,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
         "--model", nargs=2, metavar=("URL", "NAME"), help="a hosted model (default: work offline)"
     )
     research.add_argument("--requests-per-task", type=int, default=1)
+    command("decode", _decode, reads, writes, shows)
+    command("save", _save, reads).add_argument("log")
     command("notes", _notes, shows).add_argument("log")
     return parser
 
@@ -224,8 +235,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     if options.handler is None:
-        for name, query in all_queries().items():
-            print(f"{name:31}{query.__doc__.splitlines()[0].replace('``', '')}")
+        lines = [f"{name:31}{run.__doc__.splitlines()[0]}" for name, run in all_queries().items()]
+        print("\n".join(lines).replace("``", ""))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

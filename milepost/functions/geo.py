@@ -22,21 +22,22 @@ def longitude(location: str) -> Column:
     return F.substring_index(F.substring_index(location, ",", -1), "]", 1).try_cast("double")
 
 
-def _on_the_globe(location: str) -> Column:
-    return (F.abs(latitude(location)) <= 90) & (F.abs(longitude(location)) <= 180)
+def is_pair(location: str) -> Column:
+    """Whether the text is a JSON array of exactly two numbers."""
+    return F.col(location).rlike(_PAIR)
 
 
-def is_valid_location(location: str) -> Column:
-    """Whether the text is a JSON array of exactly two numbers that name a place on Earth."""
-    return F.col(location).rlike(_PAIR) & _on_the_globe(location)
+def on_the_globe(north: Column | str, east: Column | str) -> Column:
+    """Whether a latitude and a longitude name a place on Earth."""
+    return (F.abs(north) <= 90) & (F.abs(east) <= 180)
 
 
 def location_status(location: str) -> Column:
     """``ok``, or what is wrong with the text: ``missing``, ``malformed`` or ``out_of_range``."""
     return (
         F.when(F.isnull(location), "missing")
-        .when(~F.col(location).rlike(_PAIR), "malformed")
-        .when(_on_the_globe(location), "ok")
+        .when(~is_pair(location), "malformed")
+        .when(on_the_globe(latitude(location), longitude(location)), "ok")
         .otherwise("out_of_range")
     )
 

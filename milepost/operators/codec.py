@@ -7,6 +7,7 @@ names. Decoding never fails and never drops a message: what cannot be read becom
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,11 @@ def encoded_value(feed: Feed, location_as_text: bool = False) -> Column:
 
 def decode(messages: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: the ``keep`` columns, then ``fields`` as typed columns."""
-    return messages.select(*keep, unpack(decoded_record(fields)))
+    return messages.select(*keep, unpack(decoded_record(tuple(fields))))
 
 
-def decoded_record(fields: Sequence[Field], with_flaw: bool = False) -> Column:
+@cache
+def decoded_record(fields: tuple[Field, ...], with_flaw: bool = False) -> Column:
     """The ``fields`` of the JSON object that starts ``msg_value``, as a struct.
 
     A missing or wrongly typed field is null and the others survive; without a complete object

@@ -44,7 +44,7 @@ def start_device_states(vehicle: DataFrame, store: Store) -> Job:
     """
     changes = store.table(vehicle.sparkSession, DEVICE_STATES, DEVICE_STATE_SCHEMA)
     position = geo.latitude("location"), geo.longitude("location")
-    has_arrived = geo.is_valid_location("location") & route.has_arrived(*position)
+    has_arrived = (geo.location_status("location") == "ok") & route.has_arrived(*position)
     states = (
         vehicle.filter(present(*TICK))
         .groupBy("device_id")

@@ -2,18 +2,8 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-)
 
 from milepost.feeds import ID, TS
 from milepost.functions.values import present
@@ -22,8 +12,6 @@ from milepost.registry import query
 from milepost.sources.broker import PARTITION, POSITION, message_log
 from milepost.streaming.runner import Job, Store
 
-log = logging.getLogger(__name__)
-
 DELIVERY_METRICS = "delivery"
 DELIVERY_BATCHES = "delivery_batches"
 DELIVERY_BATCH_SCHEMA = (
@@ -38,38 +26,10 @@ def _delivery_counts() -> list[Column]:
 
 
 def observe_delivery(records: DataFrame) -> DataFrame:
-    """Have a stream's progress reports carry each batch's counts, at no extra pass."""
+    """Have a stream's progress reports, and so its log, carry each batch's counts."""
     return records.observe(DELIVERY_METRICS, *_delivery_counts())
 
 
-class DeliveryLog(StreamingQueryListener):
-    """Logs when streams start and fail, and the counts of ``observe_delivery`` for every batch."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("%s: started as %s", event.name, event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress = event.progress
-        if counts := progress.observedMetrics.get(DELIVERY_METRICS):
-            template = "%s: batch %d stored %d messages, %d of them without id or time"
-            log.info(template, progress.name, progress.batchId, counts.messages, counts.rejected)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.exception:
-            log.error("stream %s failed: %s", event.id, event.exception)
-
-
-@contextmanager
-def delivery_log(spark: SparkSession) -> Iterator[None]:
-    """Keep a ``DeliveryLog`` of the session's streams within a block."""
-    listener = DeliveryLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
-
-
 def start_delivery_report(messages: DataFrame, store: Store) -> Job:
     """Record each batch's counts per topic and partition. The job reads as their totals."""
     batches = store.table(messages.sparkSession, DELIVERY_BATCHES, DELIVERY_BATCH_SCHEMA)

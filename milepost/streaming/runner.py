@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
@@ -15,9 +17,12 @@ from milepost.session import temporary_setting
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.2
+_LOG_SECONDS = 10
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -114,7 +119,34 @@ def supervise(starts: Iterable[Job]) -> list[Job]:
         for job in starts:
             cleanup.callback(job.stream.stop)
             jobs.append(job)
-        running = [job.stream for job in jobs]
+        running = [_Watch(job.stream) for job in jobs]
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
+            running = [watch for watch in running if not watch.has_ended()]
     return jobs
+
+
+class _Watch:
+    """Follows one stream and logs each of its batches once."""
+
+    def __init__(self, stream: StreamingQuery):
+        self._stream = stream
+        self._logged_batch = -1
+        self._logged_at = time.monotonic()
+
+    def has_ended(self) -> bool:
+        """Wait a moment for the stream to end. Raises its error if it has failed."""
+        ended = self._stream.awaitTermination(_POLL_SECONDS)
+        is_due = ended or time.monotonic() - self._logged_at > _LOG_SECONDS
+        if is_due and log.isEnabledFor(logging.INFO):
+            self._log_new_batches()
+        return ended
+
+    def _log_new_batches(self) -> None:
+        for batch in self._stream.recentProgress:
+            if batch.batchId > self._logged_batch and batch.numInputRows:
+                counts = {"read": batch.numInputRows}
+                for observed in batch.observedMetrics.values():
+                    counts.update(observed.asDict())
+                log.info("%s: batch %d: %s", batch.name, batch.batchId, counts)
+                self._logged_batch = batch.batchId
+        self._logged_at = time.monotonic()

@@ -70,3 +70,15 @@ def test_research_leaves_a_log_that_can_be_read(spark, tmp_path, capsys):
     main(["notes", str(tmp_path / "log")])
     printed = capsys.readouterr().out
     assert "tools_used" in printed and "true" in printed.split("is_complete")[1]
+
+
+def test_logged_runs_can_be_decoded_and_their_notes_saved(spark, tmp_path):
+    data = sample_data("sf0.001")
+    main(["decode", "--data", data, "--target", str(tmp_path)])
+    stored = sum(read_table(spark, str(tmp_path), name).count() for name in ("answers", "errors"))
+    assert stored == read_table(spark, data, "agent_runs").count()
+
+    main(["save", str(tmp_path / "log"), "--data", data])
+    main(["notes", str(tmp_path / "log"), "--output", str(tmp_path / "notes")])
+    found = read_table(spark, str(tmp_path), "notes").drop("file_path", "note_no")
+    assert_same_rows(found, run_sql(defining_sql("research_log_roundtrip"), data))

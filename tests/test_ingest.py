@@ -75,6 +75,14 @@ def test_progress_has_the_watermark_and_the_counts_of_each_batch(spark, log, set
     assert batches[1]["eventTime"]["watermark"] == "2025-03-10T00:08:00.000Z"
 
 
+def test_the_supervisor_logs_each_batch(spark, log, settings, caplog):
+    log.deliver(ping(1), message(GPS.name, 2, None))
+    with caplog.at_level("INFO", "milepost"):
+        ingest.ingest(spark, settings)
+    (line,) = [text for text in caplog.messages if GPS.name in text]
+    assert line.endswith("batch 0: {'read': 2, 'messages': 2, 'rejected': 1}")
+
+
 def test_a_failing_stream_stops_its_siblings(spark, log, tmp_path):
     endless, messages = Store(str(tmp_path), interval="1 second"), log.deliver(ping(1))
     healthy = endless.append(messages, "healthy")
