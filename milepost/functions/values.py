@@ -51,10 +51,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def unpack(record: Column) -> Column:
-    """The fields of a costly struct as columns, evaluated once per row.
+def once(value: Column) -> Column:
+    """A costly value that later filters will not compute again.
 
-    Catalyst copies a projected expression into every filter that it pushes down. It does not
-    push filters through a generator, so a parse that is unpacked here is never repeated.
+    Catalyst copies a projected expression into every filter that it pushes down, unless it takes
+    the expression for unpredictable. So filters meant for the scan must come before this one.
     """
-    return F.inline(F.array(record))
+    return F.when(F.expr("spark_partition_id() >= 0"), value)

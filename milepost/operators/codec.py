@@ -6,8 +6,7 @@ names. Decoding never fails and never drops a message: what cannot be read becom
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 
 from milepost.feeds import LOCATION, Feed, Field
 from milepost.functions import clock, json_text
-from milepost.functions.values import any_of, bind, unpack
+from milepost.functions.values import any_of, bind, once
 
 FLAW = "flaw"
 
@@ -48,37 +47,58 @@ def encoded_value(feed: Feed, location_as_text: bool = False) -> Column:
     return F.concat_ws("", left_open, *bare, F.lit("}")).cast("binary")
 
 
-def decode(messages: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per message: the ``keep`` columns, then ``fields`` as typed columns."""
-    return messages.select(*keep, unpack(decoded_record(tuple(fields))))
+def decode(
+    messages: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (), with_flaw: bool = False
+) -> DataFrame:
+    """One row per message: the ``keep`` columns, then ``fields`` as typed columns.
 
+    The fields come from the JSON object that starts ``msg_value``. A missing or wrongly typed
+    one is null and the others survive; without a complete object all are null. ``with_flaw``
+    adds the column ``FLAW``: ``not_json``, ``wrong_type`` or null.
 
-@cache
-def decoded_record(fields: tuple[Field, ...], with_flaw: bool = False) -> Column:
-    """The ``fields`` of the JSON object that starts ``msg_value``, as a struct.
+    A sound message is parsed once. Only doubtful ones pay for a second look.
+    """
+    sent = F.col("_sent")
+    return (
+        messages.withColumn("_sent", _parsed(fields))
+        .withColumn("_sent", _if_complete(sent))
+        .withColumn("_record", once(_typed(fields, sent, with_flaw)))
+        .select(*keep, "_record.*")
+    )
 
-    A missing or wrongly typed field is null and the others survive; without a complete object
-    all are null. ``with_flaw`` adds the field ``FLAW``: ``not_json``, ``wrong_type`` or null.
 
-    A sound message is parsed once. Only doubtful ones pay for a second look.
+def decoded_record(fields: Sequence[Field]) -> Column:
+    """``decode`` with its flaw as one struct, for choosing the fields row by row.
+
+    Spark interprets this form instead of compiling it, which makes it about a quarter slower.
     """
-    text = F.col("msg_value").cast("string")
+    complete = bind(_parsed(fields), _if_complete)
+    return bind(complete, lambda sent: _typed(fields, sent, with_flaw=True))
+
+
+def _text() -> Column:
+    return F.expr("CAST(msg_value AS STRING)")
+
+
+def _parsed(fields: Sequence[Field]) -> Column:
     wire_types = {
         field.wire_name: StringType() if field.data_type == TimestampType() else field.data_type
         for field in fields
     }
+    return json_text.leading_object(_text(), wire_types)
 
-    def if_complete(parsed: Column) -> Column:
-        clean = parsed[json_text.UNPARSED].isNull()
-        return F.when(clean | json_text.starts_with_object(text), parsed)
 
-    def typed(sent: Column) -> Column:
-        record = F.struct(*[_strict(f, sent[f.wire_name], text).alias(f.column) for f in fields])
-        if not with_flaw:
-            return record
-        return bind(record, lambda kept: kept.withField(FLAW, _flaw(fields, sent, kept)))
+def _if_complete(parsed: Column) -> Column:
+    """Spark hands out the first fields of a cut-off object too, if one had the wrong type."""
+    is_clean = parsed[json_text.UNPARSED].isNull()
+    return F.when(is_clean | json_text.starts_with_object(_text()), parsed)
 
-    return bind(bind(json_text.leading_object(text, wire_types), if_complete), typed)
+
+def _typed(fields: Sequence[Field], sent: Column, with_flaw: bool) -> Column:
+    text = _text()
+    kept = {field: _strict(field, sent[field.wire_name], text) for field in fields}
+    columns = [value.alias(field.column) for field, value in kept.items()]
+    return F.struct(*columns, _flaw(sent, kept).alias(FLAW)) if with_flaw else F.struct(*columns)
 
 
 def _strict(field: Field, sent: Column, text: Column) -> Column:
@@ -93,10 +113,10 @@ def _strict(field: Field, sent: Column, text: Column) -> Column:
     return sent
 
 
-def _flaw(fields: Sequence[Field], sent: Column, kept: Column) -> Column:
+def _flaw(sent: Column, kept: Mapping[Field, Column]) -> Column:
     refused = [
-        sent[field.wire_name].isNotNull() & kept[field.column].isNull()
-        for field in fields
+        sent[field.wire_name].isNotNull() & value.isNull()
+        for field, value in kept.items()
         if field.data_type != StringType()
     ]
     mistyped = any_of([sent[json_text.UNPARSED].isNotNull(), *refused])

@@ -237,10 +237,12 @@ def _linked_cells(
     """
     grid, cell = _Grid(radii=[1, 2, 2, 2], width=2), [F.col(f"cell.{axis}") for axis in _AXES]
     whole, a, b = F.struct(*cells.columns), F.col("a"), F.col("b")
+    # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
+    copies = grid.in_near_blocks(cells, cell).select("_block", whole.alias("b")).hint("merge")
     neighbours = (
         grid.in_own_block(cells, cell)
         .select("_block", whole.alias("a"))
-        .join(grid.in_near_blocks(cells, cell).select("_block", whole.alias("b")), "_block")
+        .join(copies, "_block")
         .filter((a["cell"] < b["cell"]) & reach.may_span(a, b))
         .select(a, b, reach.spans(a["latest"], b["earliest"]).alias("proven"))
     )

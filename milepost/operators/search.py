@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.frames import literal_table
-from milepost.functions.values import unpack
+from milepost.functions.values import once
 from milepost.functions.words import words
 from milepost.operators.joins import find_hot_keys, salted_join
 from milepost.session import task_rows
@@ -94,7 +94,7 @@ def _postings(corpus: DataFrame, terms: DataFrame) -> DataFrame:
     any_word = literal_table(corpus.sparkSession, "word string", [_ANY_WORD])
     vocabulary = terms.select("word").distinct().union(any_word)
     return (
-        corpus.select("doc_id", unpack(F.struct(words("text").alias("words"))))
+        corpus.select("doc_id", once(words("text")).alias("words"))
         .withColumn("length", F.size("words"))
         .filter("length > 0")
         .select("doc_id", "length", F.explode(F.array_append("words", _ANY_WORD)).alias("word"))

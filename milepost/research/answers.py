@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from milepost.frames import on_all_cores, stack
 from milepost.functions import json_text
-from milepost.functions.values import bind, present, unpack
+from milepost.functions.values import bind, once, present
 from milepost.operators.ranks import with_ranks
 from milepost.registry import query
 from milepost.sources.scratch import materialize, scratch_folder
@@ -58,8 +58,11 @@ def decode_answers(rows: DataFrame, answer_text: Column) -> DataFrame:
     unfenced = F.when(trimmed.startswith("```"), F.regexp_replace(trimmed, _FENCED, "$1"))
     declared = dict.fromkeys(ANSWER_FIELDS, VariantType())
     answer = bind(json_text.sole_object(unfenced.otherwise(trimmed), declared), typed)
-    decoded = rows.select("*", unpack(F.struct(answer_text.alias("answer_text"))))
-    decoded = decoded.select("*", unpack(answer))
+    decoded = (
+        rows.withColumn("answer_text", once(answer_text))
+        .withColumn("_answer", once(answer))
+        .select("*", "_answer.*")
+    )
 
     is_ok = present(*ANSWER_FIELDS)
     status = (

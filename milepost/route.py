@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions import geo
-from milepost.functions.values import unpack
+from milepost.functions.values import once
 
 # Latitude and longitude of London and Birmingham, and the number of equal legs between them.
 ORIGIN = (51.5074, -0.1278)
@@ -64,7 +64,7 @@ def with_nearest_waypoint(positions: DataFrame, within_km: float = math.inf) ->
         placed = placed.withColumn(
             "_nearest", F.when(nearest["distance_km"] <= CORRIDOR_KM, nearest).otherwise(searched)
         )
-    placed = placed.select(*positions.columns, unpack(nearest))
+    placed = placed.withColumn("_nearest", once(nearest)).select(*positions.columns, "_nearest.*")
     return placed.filter(F.col("distance_km") <= within_km)
 
 

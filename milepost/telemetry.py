@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milepost import route
 from milepost.feeds import EMERGENCY, GPS, TICK, TRAFFIC, VEHICLE, WEATHER, Feed
 from milepost.functions import clock, geo
-from milepost.functions.values import digest, is_finite, present, unpack
+from milepost.functions.values import digest, is_finite, once, present
 from milepost.operators import ordered
 from milepost.operators.joins import salted_join
 from milepost.sources.scratch import materialize
@@ -62,10 +62,9 @@ def tick_speeds(rows: DataFrame) -> DataFrame:
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows that have a valid location, with its ``latitude`` and ``longitude``."""
-    position = F.struct(
-        geo.latitude("location").alias("latitude"), geo.longitude("location").alias("longitude")
+    pairs = rows.filter(geo.is_pair("location")).withColumns(
+        {"latitude": once(geo.latitude("location")), "longitude": once(geo.longitude("location"))}
     )
-    pairs = rows.filter(geo.is_pair("location")).select("*", unpack(position))
     return pairs.filter(geo.on_the_globe(*POSITION))
 
 

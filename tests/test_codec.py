@@ -46,12 +46,14 @@ MESSAGES = {
 }
 
 
-@pytest.fixture(scope="module")
-def decoded(spark):
+@pytest.fixture(scope="module", params=["as columns", "as a struct"])
+def decoded(spark, request):
     messages = frame(spark, "msg_value binary", [(value,) for value in MESSAGES])
-    record = codec.decoded_record(VEHICLE.fields, with_flaw=True).alias("record")
-    rows = messages.select("msg_value", record).toArrow().to_pylist()
-    return {row["msg_value"]: row["record"] for row in rows}
+    records = codec.decode(messages, VEHICLE.fields, ["msg_value"], with_flaw=True)
+    if request.param == "as a struct":
+        records = messages.withColumn("record", codec.decoded_record(VEHICLE.fields))
+        records = records.select("msg_value", "record.*")
+    return {row.pop("msg_value"): row for row in records.toArrow().to_pylist()}
 
 
 @pytest.mark.parametrize("value", MESSAGES)

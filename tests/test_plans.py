@@ -57,5 +57,5 @@ def test_range_questions_need_no_cross_join(plan, name):
 
 
 def test_a_filter_on_decoded_fields_does_not_parse_again(plan):
-    lines = plan("approx_delivery_lag").splitlines()
-    assert sum("from_json" in line for line in lines) == 1
+    filters = re.findall(r"Filter .*", plan("approx_delivery_lag"))
+    assert filters and not any("from_json" in line for line in filters)
