@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from milepost.functions import clock
 from milepost.functions.values import present
 
-SLICE_SECONDS = 10 * clock.MINUTE
+SLICE_SETTING = "spark.milepost.sliceSeconds"
 
+_DEFAULT_SLICE_SECONDS = 10 * clock.MINUTE
 _SLICE = "_slice"
 
 
@@ -28,11 +29,12 @@ class Ordering:
 
     A position occurs once per key. Rows with a null key or position have no place in the order
     and are left out. ``slice_of`` numbers the slices and must not fall as the position rises.
+    Without it the position is a time, cut into periods of the session's ``SLICE_SETTING``.
     """
 
     keys: tuple[str, ...]
     position: str
-    slice_of: Column
+    slice_of: Column | None = None
     descending: bool = False
 
     def within_slice(self) -> WindowSpec:
@@ -45,9 +47,9 @@ class Ordering:
         return F.desc(column) if self.descending else F.asc(column)
 
 
-def by_time(*keys: str, slice_seconds: int = SLICE_SECONDS, descending: bool = False) -> Ordering:
+def by_time(*keys: str, descending: bool = False) -> Ordering:
     """Each key's rows in order of ``ts``, sliced into equal periods."""
-    return Ordering(keys, "ts", clock.time_bucket("ts", slice_seconds), descending)
+    return Ordering(keys, "ts", descending=descending)
 
 
 def by_value(*keys: str, value: str, descending: bool = False) -> Ordering:
@@ -173,10 +175,14 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    slice_of = ordering.slice_of
+    if slice_of is None:
+        seconds = rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_SECONDS))
+        slice_of = clock.time_bucket(ordering.position, int(seconds))
     # Unless it can see that the keys and the slice are never null, Catalyst adds a filter to
     # the summaries' side of the join, and the two sides no longer share one shuffle.
     keyed = rows.filter(present(*ordering.keys, ordering.position))
-    return keyed.withColumn(_SLICE, F.coalesce(ordering.slice_of, F.lit(0)))
+    return keyed.withColumn(_SLICE, F.coalesce(slice_of, F.lit(0)))
 
 
 def _slice_ends(sliced: DataFrame, ordering: Ordering, summary: dict[str, Column]) -> DataFrame:

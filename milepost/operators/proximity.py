@@ -1,4 +1,4 @@
-"""Find what lies close together in space and time, with equi-joins on grid cells.
+"""Nearness in space and time, and the grids that turn it into an equi-join.
 
 A *place* is a struct of ``ts``, ``latitude`` and ``longitude``. The grids are laid over time
 and three-dimensional space, not over degrees, so the poles and the date line need no care. A
@@ -7,37 +7,17 @@ straight line is never longer than the way over the surface, so a grid misses no
 
 from __future__ import annotations
 
-import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.frames import stack
 from milepost.functions import clock, geo
-from milepost.functions.values import present
-from milepost.operators.graphs import with_component_totals
-from milepost.operators.joins import find_hot_keys, salted_join
-from milepost.session import task_rows
-from milepost.sources.scratch import materialize, materialize_observing
 
-_AXES = ("t", "x", "y", "z")
+AXES = ("t", "x", "y", "z")
 # Added to every reach in kilometres or seconds, so that rounding cannot hide a match.
-_MARGIN = 1e-3
-_TASK = ("_block", "_sightings", "_centres")
-_COUNTS = (
-    "place struct<ts bigint, latitude double, longitude double>, "
-    "devices bigint, ticks bigint, split array<string>"
-)
-
-# Executors get the counting function with the task, so they need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MARGIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -56,21 +36,18 @@ class Reach:
         """Whether two boxes, structs of a ``low`` and a ``high`` corner, come within reach."""
         t, x, y, z = [
             F.greatest(a["low"][n] - b["high"][n], b["low"][n] - a["high"][n], F.lit(0.0))
-            for n in _AXES
+            for n in AXES
         ]
-        return (t <= self.seconds + _MARGIN) & (F.hypot(F.hypot(x, y), z) <= self.km + _MARGIN)
+        return (t <= self.seconds + MARGIN) & (F.hypot(F.hypot(x, y), z) <= self.km + MARGIN)
 
 
-def _coordinates(place: Column) -> list[Column]:
+def coordinates(place: Column) -> list[Column]:
+    """A place along the ``AXES``: its time in seconds and its position in kilometres."""
     return [place["ts"].cast("double"), *geo.cartesian_km(place)]
 
 
-def _named(values: Sequence[Column]) -> Column:
-    return F.struct(*[value.alias(axis) for axis, value in zip(_AXES, values)])
-
-
 @dataclass(frozen=True)
-class _Grid:
+class Grid:
     """Blocks that are ``width`` radii wide along each axis."""
 
     radii: Sequence[float]
@@ -83,196 +60,8 @@ class _Grid:
 
     def in_near_blocks(self, rows: DataFrame, point: Sequence[Column]) -> DataFrame:
         """Copy each row to every ``_block`` that comes within the radii of its point."""
-        indexes = [f"_block_{axis}" for axis in _AXES]
+        indexes = [f"_block_{axis}" for axis in AXES]
         for name, at, radius in zip(indexes, point, self.radii):
             ends = [F.floor((at + r) / (self.width * radius)) for r in (-radius, radius)]
             rows = rows.withColumn(name, F.explode(F.sequence(*ends)))
         return rows.withColumn("_block", F.xxhash64(*indexes)).drop(*indexes)
-
-
-def count_within(sightings: DataFrame, centres: DataFrame, reach: Reach) -> DataFrame:
-    """The distinct ``devices`` and ``ticks`` seen within reach of each ``place`` of ``centres``.
-
-    A sighting is a non-null ``device_id`` and a ``place``. Centres without any are left out.
-
-    Matching pairs grow with the square of the traffic, so they are never listed. Each task
-    gets the centres of one block and the sightings in and around it, and returns only counts.
-    """
-    both = stack([sightings.select("device_id", "place"), centres.select("place")])
-    places, seen = materialize_observing(both.distinct(), "places")
-    grid = _Grid([reach.seconds + _MARGIN] + 3 * [reach.km + _MARGIN], width=16)
-    at, is_centre = list(map(F.col, _AXES)), F.isnull("device_id")
-    places = places.withColumns(dict(zip(_AXES, _coordinates(F.col("place")))))
-    blocks = grid.in_own_block(places.filter(is_centre), at).union(
-        grid.in_near_blocks(places.filter(~is_centre), at)
-    )
-
-    chord_km = 2 * geo.EARTH_RADIUS_KM * math.sin(reach.km / (2 * geo.EARTH_RADIUS_KM))
-    micros = reach.seconds * clock.MICROS
-
-    def count(rows: pa.Table) -> pa.Table:
-        return _count_in_task(rows, chord_km, micros)
-
-    counts = (
-        _in_bounded_tasks(blocks, find_hot_keys(blocks, ["_block"], seen["rows"]))
-        .withColumn("place", F.col("place").withField("ts", F.unix_micros("place.ts")))
-        .select(*_TASK, "device_id", "is_split", "place", "x", "y", "z")
-        .groupBy(*_TASK)
-        .applyInArrow(count, _COUNTS)
-        .withColumn("place", F.col("place").withField("ts", F.timestamp_micros("place.ts")))
-    )
-    # Devices that are split over tasks come back by name, so that each is counted once.
-    split_devices = F.size(F.array_distinct(F.flatten(F.collect_set("split"))))
-    return counts.groupBy("place").agg(
-        (F.sum("devices") + split_devices).alias("devices"), F.sum("ticks").alias("ticks")
-    )
-
-
-def _in_bounded_tasks(blocks: DataFrame, crowded: dict[int, int]) -> DataFrame:
-    """Cut the sightings and the centres of each block into parts, and let every two parts meet.
-
-    Sightings are cut by device, so that counts of devices add up. A device that alone is too
-    much for a task ``is_split`` by time instead.
-    """
-    limit, count, is_centre = task_rows(blocks.sparkSession), F.col("count"), F.isnull("device_id")
-    sizes = (
-        blocks.groupBy("_block", "device_id")
-        .count()
-        .groupBy("_block")
-        .agg(
-            F.ceil(F.sum(F.when(~is_centre, count)) / limit).alias("sighting_parts"),
-            F.ceil(F.sum(F.when(is_centre, count)) / limit).alias("centre_parts"),
-            F.collect_list(F.when(count > limit, F.col("device_id"))).alias("split"),
-        )
-        .filter(present("sighting_parts", "centre_parts"))
-    )
-
-    def part(parts: str, is_own_side: Column, *keys: Column | str) -> Column:
-        one = F.array(F.pmod(F.xxhash64(*keys), F.col(parts)))
-        return F.explode(F.when(is_own_side, one).otherwise(F.sequence(F.lit(0), F.col(parts) - 1)))
-
-    is_split = F.array_contains("split", F.col("device_id"))
-    split_time = F.when(is_split, F.col("place.ts"))
-    return (
-        salted_join(blocks, materialize(sizes, "block-sizes"), ["_block"], hot_keys=crowded)
-        .withColumn("is_split", is_split)
-        .withColumn("_sightings", part("sighting_parts", ~is_centre, "device_id", split_time))
-        .withColumn("_centres", part("centre_parts", is_centre, "place"))
-    )
-
-
-def _count_in_task(rows: pa.Table, chord_km: float, micros: int) -> pa.Table:
-    rows = rows.append_column("time", pc.struct_field(rows["place"], "ts"))
-    centres = rows.filter(pc.is_null(rows["device_id"]))
-    seen = rows.filter(pc.is_valid(rows["device_id"])).sort_by("time")
-
-    names = pc.unique(seen["device_id"])
-    is_split = np.asarray(pc.is_in(names, seen["device_id"].filter(seen["is_split"])))
-    devices = pc.index_in(seen["device_id"], names).to_numpy()
-    times, xs, ys, zs = (seen[column].to_numpy() for column in ("time", "x", "y", "z"))
-    ticks = np.searchsorted(times, times) * len(names) + devices
-
-    starts = np.searchsorted(times, centres["time"].to_numpy() - micros, "left")
-    ends = np.searchsorted(times, centres["time"].to_numpy() + micros, "right")
-    counts = []
-    for span, x, y, z in zip(map(slice, starts, ends), *(centres[n].to_numpy() for n in "xyz")):
-        near = (xs[span] - x) ** 2 + (ys[span] - y) ** 2 + (zs[span] - z) ** 2 <= chord_km**2
-        found = np.unique(devices[span][near])
-        split = [names[index].as_py() for index in found[is_split[found]]]
-        counts.append((len(found) - len(split), len(np.unique(ticks[span][near])), split))
-
-    types = {"devices": pa.int64(), "ticks": pa.int64(), "split": pa.list_(pa.string())}
-    counted = pa.Table.from_struct_array(pa.array(counts, pa.struct(types)))
-    return counted.add_column(0, "place", centres["place"]).filter(pc.greater(counted["ticks"], 0))
-
-
-def cluster_within(points: DataFrame, key: str, reach: Reach) -> DataFrame:
-    """Group the points that chains of steps within reach connect (single linkage).
-
-    Each row has a unique ``key`` and a ``place``. Returns the key, ``cluster`` (the least key
-    of its group) and ``cluster_size``.
-
-    The points are put in cells so small that all in a cell are within reach of each other. A
-    crowd then is one node of the graph, however large, and is never listed pair by pair.
-    """
-    place = F.col("place")
-    side = reach.km / math.sqrt(3) * 0.999
-    indexes = [F.floor(at / side) for at in geo.cartesian_km(place)]
-    cell = _named([clock.time_bucket(place["ts"], reach.seconds), *indexes])
-    members, seen = materialize_observing(
-        points.select(key, "place", _named(_coordinates(place)).alias("at"), cell.alias("cell")),
-        "cluster-members",
-    )
-    crowds = find_hot_keys(members, ["cell"], seen["rows"])
-
-    corners = [
-        _named([extreme(f"at.{axis}") for axis in _AXES]).alias(corner)
-        for corner, extreme in (("low", F.min), ("high", F.max))
-    ]
-    cells = members.groupBy("cell").agg(
-        F.min(key).alias("node"),
-        F.count("*").alias("size"),
-        F.min("place").alias("earliest"),
-        F.max("place").alias("latest"),
-        *corners,
-    )
-    cells = materialize(cells, "cluster-cells")
-    clusters = with_component_totals(
-        cells.select("cell", "node", "size"),
-        _linked_cells(cells, members, crowds, reach),
-        [F.min("node").alias("cluster"), F.sum("size").alias("cluster_size")],
-    )
-    labelled = salted_join(members, clusters, ["cell"], hot_keys=crowds)
-    return labelled.select(key, "cluster", "cluster_size")
-
-
-def _linked_cells(
-    cells: DataFrame, members: DataFrame, crowds: dict[int, int], reach: Reach
-) -> DataFrame:
-    """``(node, neighbour)`` for two cells that have members within reach of each other.
-
-    A cell has a fixed number of possible neighbours. Its bounding box rules most of them out
-    and its earliest or latest member proves most others. Members are searched only for the
-    rest, and each only until its first match.
-    """
-    grid, cell = _Grid(radii=[1, 2, 2, 2], width=2), [F.col(f"cell.{axis}") for axis in _AXES]
-    whole, a, b = F.struct(*cells.columns), F.col("a"), F.col("b")
-    # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
-    copies = grid.in_near_blocks(cells, cell).select("_block", whole.alias("b")).hint("merge")
-    neighbours = (
-        grid.in_own_block(cells, cell)
-        .select("_block", whole.alias("a"))
-        .join(copies, "_block")
-        .filter((a["cell"] < b["cell"]) & reach.may_span(a, b))
-        .select(a, b, reach.spans(a["latest"], b["earliest"]).alias("proven"))
-    )
-    neighbours, seen = materialize_observing(
-        neighbours, "cluster-neighbours", proven=F.count_if("proven")
-    )
-    link = F.struct(a["node"].alias("node"), b["node"].alias("neighbour")).alias("link")
-    links = neighbours.filter("proven").select(link)
-
-    def facing(own: Column, other: Column, name: str) -> DataFrame:
-        """The distinct places of a cell that are within reach of its neighbour's box."""
-        unproven = neighbours.filter("NOT proven")
-        pairs = unproven.select(link, own["cell"].alias("cell"), other.alias("box"))
-        point = F.struct(F.col("at").alias("low"), F.col("at").alias("high"))
-        return (
-            salted_join(members, pairs, ["cell"], hot_keys=crowds)
-            .filter(reach.may_span(point, F.col("box")))
-            .select("link", F.col("place").alias(name))
-            .distinct()
-        )
-
-    if seen["proven"] < seen["rows"]:
-        here, seen = materialize_observing(facing(a, b, "here"), "cluster-borders")
-        found = salted_join(
-            here,
-            facing(b, a, "there"),
-            ["link"],
-            "left_semi",
-            find_hot_keys(here, ["link"], seen["rows"]),
-            condition=reach.spans(F.col("here"), F.col("there")),
-        )
-        links = links.union(found.select("link").distinct())
-    return links.select("link.*")

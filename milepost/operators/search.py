@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import sys
 from enum import Enum
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ LENGTH_WEIGHT = 0.75
 # Scores that agree to this many decimals are tied, and the lower document id wins.
 SCORE_DECIMALS = 6
 
+_FEWEST_ROWS = 50_000
 # Every document with words is also filed under the empty word, which so counts the corpus.
 _ANY_WORD = ""
 
@@ -74,13 +76,14 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
     else:
         term_weight = posting_weight = F.lit(1.0)
 
-    most_rows = task_rows(queries.sparkSession)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    shards = _parts(totals["rows"], task_rows(spark), cores)
     found = _search_shards(
         terms.select("query", "word", term_weight.alias("weight")),
         postings.select("doc_id", "word", posting_weight.alias("weight")),
-        blocks=max(1, math.ceil(term_counts["rows"] / most_rows)),
-        shards=max(min(cores, totals["documents"] // 1_000 + 1), totals["rows"] // most_rows),
+        blocks=_parts(term_counts["rows"], task_rows(spark), cores // shards),
+        shards=shards,
         hits=hits,
     )
     # Spark applies the limit on each side of this window's shuffle, so no query piles up.
@@ -105,6 +108,11 @@ def _postings(corpus: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def _parts(rows: int, most_rows: int, idle_cores: int) -> int:
+    """As many parts as memory demands, or as keep the cores busy if the rows are worth it."""
+    return max(1, math.ceil(rows / most_rows), min(idle_cores, rows // _FEWEST_ROWS))
+
+
 def _rarity(holders: Column, documents: int) -> Column:
     return F.log(1 + (documents - holders + 0.5) / (holders + 0.5))
 
@@ -156,23 +164,26 @@ def _best_hits(terms: pa.Table, postings: pa.Table, hits: int) -> pa.Table:
         [("known", "list"), ("weight", "list")]
     )
 
-    found = {"query": [], "doc_id": [], "score": [], "level": []}
-    for query in queries.to_pylist():
-        spans = [slice(starts[word], starts[word + 1]) for word in query["known_list"]]
+    @cache
+    def hits_of(known: tuple[int, ...], word_weights: tuple[float, ...]) -> list[tuple]:
+        spans = [slice(starts[word], starts[word + 1]) for word in known]
         documents, scores = _sum_per_document(
             np.concatenate([doc_of[span] for span in spans]),
-            np.concatenate([weights[span] * w for span, w in zip(spans, query["weight_list"])]),
+            np.concatenate([weights[span] * weight for span, weight in zip(spans, word_weights)]),
             len(doc_ids),
         )
         levels = np.round(scores, SCORE_DECIMALS)
         best = _first_highest(levels, hits)
-        found["query"] += [query["query"]] * len(best)
-        found["doc_id"] += doc_ids[documents[best]].tolist()
-        found["score"] += scores[best].tolist()
-        found["level"] += levels[best].tolist()
-
-    types = (terms.schema.field("query").type, pa.int64(), pa.float64(), pa.float64())
-    return pa.table(found, schema=pa.schema(zip(found, types)))
+        return list(zip(doc_ids[documents[best]], scores[best], levels[best]))
+
+    found = [
+        (query["query"], *hit)
+        for query in queries.to_pylist()
+        for hit in hits_of(tuple(query["known_list"]), tuple(query["weight_list"]))
+    ]
+    key_type, double = terms.schema.field("query").type, pa.float64()
+    types = {"query": key_type, "doc_id": pa.int64(), "score": double, "level": double}
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(types)))
 
 
 def _sum_per_document(documents: np.ndarray, weights: np.ndarray, shard_size: int) -> tuple:

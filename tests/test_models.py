@@ -135,6 +135,29 @@ def test_readings_are_nearest_to_their_own_regime(spark, data_dir):
         assert (means.index[distances.argmin(axis=1)] == readings["regime"]).mean() >= 0.99
 
 
+def test_regimes_are_as_tight_as_the_best_of_many_plain_k_means_runs(spark, data_dirs):
+    found = weather.cluster_weather_regimes(spark, data_dirs["sample"])
+    readings = beside(found, defined("regime_readings", data_dirs["sample"]))
+    points = readings[list(weather.REGIME_MEASURES)].to_numpy()
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+
+    def means(labels: np.ndarray) -> np.ndarray:
+        return np.array([points[labels == label].mean(axis=0) for label in range(4)])
+
+    def k_means(seed: int) -> np.ndarray:
+        centres = np.random.default_rng(seed).choice(points, 4, replace=False)
+        for _ in range(40):
+            labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = means(labels)
+        return labels
+
+    def scatter(labels: np.ndarray) -> float:
+        return ((points - means(labels)[labels]) ** 2).sum()
+
+    best = min(scatter(k_means(seed)) for seed in range(30))
+    assert scatter(readings["regime"].to_numpy()) <= 1.02 * best
+
+
 def test_clustering_finds_planted_groups_of_unequal_size(spark):
     draw = np.random.default_rng(6)
     corners = [(0, 0)] * 700 + [(9, 0)] * 200 + [(0, 9)] * 70 + [(9, 9)] * 30

@@ -13,8 +13,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from milepost import route
-from milepost.operators import graphs, joins, ordered, paths, proximity, ranks
-from milepost.session import temporary_setting
+from milepost.operators import graphs, joins, linkage, ordered, paths, proximity, ranks
+from milepost.operators.sightings import count_within
+from milepost.session import TASK_ROWS_SETTING, temporary_setting
 from tests.support import assert_same_rows, at, frame, haversine_km, tuples
 
 PLACE = "struct<ts: timestamp, latitude: double, longitude: double>"
@@ -30,11 +31,12 @@ def series(spark):
 
 
 @pytest.fixture(params=[(20, False), (200, False), (200, True), (10**9, False)], ids=str)
-def orders(request):
+def orders(request, spark):
     """A sliced ordering, and the plain window that it has to equal."""
     seconds, descending = request.param
     plain = Window.partitionBy("key").orderBy(F.desc("ts") if descending else F.asc("ts"))
-    return ordered.by_time("key", slice_seconds=seconds, descending=descending), plain
+    with temporary_setting(spark, ordered.SLICE_SETTING, str(seconds)):
+        yield ordered.by_time("key", descending=descending), plain
 
 
 def test_running_sums_equal_a_plain_window(series, orders):
@@ -153,8 +155,11 @@ def within_reach(a: tuple, b: tuple) -> bool:
     return in_time and haversine_km(*a[1:], *b[1:]) <= REACH.km
 
 
-def test_nearby_devices_and_ticks_are_counted_once_each(spark, as_if_large):
-    draw, places = random.Random(7), scattered_places()
+@pytest.mark.parametrize("task_rows", ["200", "5000", "100000"])
+def test_nearby_devices_and_ticks_are_counted_once_each(spark, as_if_large, task_rows):
+    draw = random.Random(7)
+    crowd = [(at(draw.randrange(200)), draw.gauss(52, 0.004), -1.0) for _ in range(500)]
+    places = scattered_places() + crowd
     sightings = [(draw.choice(["hot", f"d{draw.randrange(30)}"]), p) for p in places * 3]
     table = frame(spark, f"device_id string, place {PLACE}", sightings)
 
@@ -162,7 +167,8 @@ def test_nearby_devices_and_ticks_are_counted_once_each(spark, as_if_large):
     for centre in set(places):
         ticks = {(device, place[0]) for device, place in sightings if within_reach(centre, place)}
         expected.append((*centre, len({device for device, _ in ticks}), len(ticks)))
-    found = proximity.count_within(table, table, REACH)
+    with temporary_setting(spark, TASK_ROWS_SETTING, task_rows):
+        found = count_within(table, table, REACH)
     assert_same_rows(found.select("place.*", "devices", "ticks"), expected)
 
 
@@ -172,7 +178,7 @@ def test_clusters_equal_the_components_of_all_close_pairs(spark, as_if_large):
     expected = components(range(len(places)), links)
     assert len({min(group) for group in expected.values()}) > 20
 
-    found = proximity.cluster_within(frame(spark, f"key long, place {PLACE}", places), "key", REACH)
+    found = linkage.cluster_within(frame(spark, f"key long, place {PLACE}", places), "key", REACH)
     assert_same_rows(found, [(key, min(group), len(group)) for key, group in expected.items()])
 
 
