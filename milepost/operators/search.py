@@ -33,7 +33,10 @@ LENGTH_WEIGHT = 0.75
 # Scores that agree to this many decimals are tied, and the lower document id wins.
 SCORE_DECIMALS = 6
 
+# Fewer rows are not worth a task of their own.
 _FEWEST_ROWS = 50_000
+# The vocabulary is broadcast as hashes of eight bytes.
+_MOST_BROADCAST_WORDS = 2_000_000
 # Every document with words is also filed under the empty word, which so counts the corpus.
 _ANY_WORD = ""
 
@@ -60,7 +63,7 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
     )
     is_document = F.col("word") == _ANY_WORD
     postings, totals = materialize_observing(
-        _postings(corpus, terms),
+        _postings(corpus, terms, term_counts["rows"]),
         "search-postings",
         documents=F.count_if(is_document),
         mean_length=F.avg(F.when(is_document, F.col("length"))),
@@ -92,20 +95,24 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
     return ranked.filter(F.col("hit_rank") <= hits)
 
 
-def _postings(corpus: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(doc_id, length, word, count)`` for the words that any query has."""
-    any_word = literal_table(corpus.sparkSession, "word string", [_ANY_WORD])
-    vocabulary = terms.select("word").distinct().union(any_word)
-    return (
+def _postings(corpus: DataFrame, terms: DataFrame, term_count: int) -> DataFrame:
+    """``(doc_id, length, word, count)``, for at least the words that any query has.
+
+    Other words are left out if the queries' vocabulary is small enough to broadcast. If it is
+    not they stay, which costs less than shuffling the corpus by its very unequal words.
+    """
+    tokens = (
         corpus.select("doc_id", once(words("text")).alias("words"))
         .withColumn("length", F.size("words"))
         .filter("length > 0")
         .select("doc_id", "length", F.explode(F.array_append("words", _ANY_WORD)).alias("word"))
-        .withColumn("word", F.lower("word"))
-        .join(vocabulary, "word", "left_semi")
-        .groupBy("doc_id", "length", "word")
-        .count()
+        .withColumn("word", once(F.lower("word")))
     )
+    any_word = literal_table(corpus.sparkSession, "word string", [_ANY_WORD])
+    wanted = terms.select("word").union(any_word).selectExpr("xxhash64(word) AS hash").distinct()
+    if term_count <= _MOST_BROADCAST_WORDS or wanted.count() <= _MOST_BROADCAST_WORDS:
+        tokens = tokens.join(F.broadcast(wanted), F.xxhash64("word") == F.col("hash"), "left_semi")
+    return tokens.groupBy("doc_id", "length", "word").count()
 
 
 def _parts(rows: int, most_rows: int, idle_cores: int) -> int:

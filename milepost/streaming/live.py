@@ -102,17 +102,19 @@ def upsert_incidents(table: VersionedTable, emergency: DataFrame, batch_id: int)
         "ts AS last_ts",
         "CASE WHEN incident_status = 'Resolved' THEN ts END AS resolved_ts",
     )
-    stored = table.read()
-    filed = (
-        _combine_states(news, "incident_id")
-        .join(stored.select("incident_id", "filed_on"), "incident_id", "left")
-        .withColumn("filed_on", F.coalesce("filed_on", clock.utc_date("first_ts")))
-    )
-    with cached(filed):
-        day = F.unix_date("filed_on")
-        touched_days = filed.agg(F.collect_set(day)).first()[0]
-        touched = stack([filed, stored.filter(day.isin(touched_days))])
-        table.replace_partitions(_combine_states(touched, "incident_id", "filed_on"), batch_id)
+    with cached(_combine_states(news, "incident_id")) as incidents:
+        # Once counted, their size is known, and a small batch spares the table a shuffle.
+        if not incidents.count():
+            return
+        stored, day = table.read(), F.unix_date("filed_on")
+        known = stored.select("incident_id", "filed_on").join(incidents, "incident_id", "left_semi")
+        filed = incidents.join(known, "incident_id", "left").withColumn(
+            "filed_on", F.coalesce("filed_on", clock.utc_date("first_ts"))
+        )
+        with cached(filed):
+            touched_days = filed.agg(F.collect_set(day)).first()[0]
+            touched = stack([filed, stored.filter(day.isin(touched_days))])
+            table.replace_partitions(_combine_states(touched, "incident_id", "filed_on"), batch_id)
 
 
 def _combine_states(states: DataFrame, *keys: str) -> DataFrame:

@@ -143,7 +143,9 @@ def test_the_log_gains_whole_notes_and_keeps_the_old_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ranking", Ranking)
-def test_search_reads_whole_texts_and_breaks_ties_by_id(spark, ranking):
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_search_reads_whole_texts_and_breaks_ties_by_id(spark, monkeypatch, ranking, most_words):
+    monkeypatch.setattr("milepost.operators.search._MOST_BROADCAST_WORDS", most_words)
     texts = ["hay"] * 300 + ["hay " * 50_000 + "İğne"]
     corpus = frame(spark, "doc_id long, text string", enumerate(texts))
     queries = frame(spark, "query string, text string", [("rare", "İĞNE!"), ("tied", "x HAY")])
