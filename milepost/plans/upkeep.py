@@ -1,6 +1,6 @@
 """Keeping the stored tables in shape: compaction, replays, summaries and record ids.
 
-Every job here can be interrupted or repeated: it changes its table in one step or not at all.
+A table changes in one step or not at all, and an interrupted job is finished by running it again.
 """
 
 from __future__ import annotations
