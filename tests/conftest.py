@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from contextlib import ExitStack
 from pathlib import Path
@@ -13,9 +12,6 @@ from milepost.streaming.runner import Store
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.support import AS_IF_LARGE, sample_data
 
-# The tests' jobs are too short to repay the JVM's optimising compiler.
-os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
