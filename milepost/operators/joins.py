@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -75,17 +76,19 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copied lookup rows")
     if hot_keys is None:
         hot_keys = find_hot_keys(facts, keys)
+    suffix = uuid.uuid4().hex[:8]
+    lane = f"salt_{suffix}"
     if hot_keys:
         parts = _parts(keys, hot_keys)
         salt = random_lane(parts) if has_copies else F.pmod(F.hash(*facts.columns), parts)
-        facts = facts.withColumn("_salt", salt)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        keys = [*keys, "_salt"]
+        facts = facts.withColumn(lane, salt)
+        lookup = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), parts - 1)))
+        keys = [*keys, lane]
 
-    twins = {key: f"_lookup_{key}" for key in keys}
+    twins = {key: f"{key}_{suffix}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
     matches = equal if condition is None else equal & condition
-    return facts.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
+    return facts.join(lookup.withColumnsRenamed(twins), matches, how).drop(lane, *twins.values())
 
 
 def _parts(keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
