@@ -26,3 +26,15 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     """A table that is too small to give each core a split, spread out for costly per-row work."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
+def will_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows a table to be small enough to broadcast, as it can of a stored one."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def source_bytes(table: DataFrame) -> int:
+    """The size of the files that a table is computed from, without reading them."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.joins import salted_join
+from milepost.operators.skew import find_hot_keys
 from milepost.sources.scratch import materialize_observing
 
 

@@ -2,57 +2,16 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.frames import stack
+from milepost.frames import stack, will_broadcast
 from milepost.functions.values import present
 from milepost.operators import ordered
-
-HOT_KEY_SETTING = "spark.milepost.hotKeyRows"
-
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_SAMPLED_ROWS_PER_PART = 50
-_MOST_HOT_KEYS = 1_000
-_MOST_PARTS = 8_192
-
-
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> dict[int, int]:
-    """For each key with too many rows for one task: its hash and the parts to split it into.
-
-    The counts are estimated from a sample of the key columns. They only steer where rows are
-    joined, never whether. A key that misses the list of the hottest holds under a thousandth
-    of the rows and is joined whole. A known, small ``row_count`` saves the scan.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    if row_count is not None and row_count <= limit:
-        return {}
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PART / limit)
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .filter(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
-    )
-    return {key: min(math.ceil(count / fraction / limit), _MOST_PARTS) for key, count in hottest}
-
-
-def random_lane(lanes: Column | int) -> Column:
-    """A number below ``lanes`` that tells even exact copies apart.
-
-    It follows from a row's position in its partition. Use it only on rows that come straight
-    from files or a broker: a retried task reads those in the same order, but not a shuffle.
-    """
-    return (F.rand(seed=0) * lanes).cast("int")
+from milepost.operators.skew import find_hot_keys, is_tiny, parts_of, random_lane
 
 
 def salted_join(
@@ -70,16 +29,18 @@ def salted_join(
     whole row, or a ``random_lane`` if the facts are stored rows that may have exact copies.
     Null keys are spread like any others. Key types must be equal on both sides.
 
-    ``facts`` is scanned once to find its hot keys, unless ``hot_keys`` brings them along.
+    ``facts`` is scanned once to find its hot keys, unless ``hot_keys`` brings them along, its
+    files are tiny, or the lookup is so small that the facts will not be shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
     if hot_keys is None:
-        hot_keys = find_hot_keys(facts, keys)
+        is_harmless = will_broadcast(lookup) or is_tiny(facts)
+        hot_keys = {} if is_harmless else find_hot_keys(facts, keys)
     suffix = uuid.uuid4().hex[:8]
     lane = f"salt_{suffix}"
     if hot_keys:
-        parts = _parts(keys, hot_keys)
+        parts = parts_of(keys, hot_keys)
         salt = random_lane(parts) if has_copies else F.pmod(F.hash(*facts.columns), parts)
         facts = facts.withColumn(lane, salt)
         lookup = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -91,12 +52,6 @@ def salted_join(
     return facts.join(lookup.withColumnsRenamed(twins), matches, how).drop(lane, *twins.values())
 
 
-def _parts(keys: Sequence[str], hot_keys: Mapping[int, int]) -> Column:
-    key_hash = F.xxhash64(*keys)
-    parts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-    return F.when(key_hash.isin(*hot_keys), parts[key_hash]).otherwise(1)
-
-
 def asof_join(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:

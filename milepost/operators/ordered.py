@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import clock
 from milepost.functions.values import present
+from milepost.operators.skew import find_hot_keys, is_tiny, parts_of
 
 SLICE_SETTING = "spark.milepost.sliceSeconds"
 
@@ -29,7 +30,8 @@ class Ordering:
 
     A position occurs once per key. Rows with a null key or position have no place in the order
     and are left out. ``slice_of`` numbers the slices and must not fall as the position rises.
-    Without it the position is a time, cut into periods of the session's ``SLICE_SETTING``.
+    Without it the position is a time, cut into periods of the session's ``SLICE_SETTING``; a key
+    that is counted to have too many rows in such a period gets shorter ones.
     """
 
     keys: tuple[str, ...]
@@ -175,16 +177,23 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    slice_of = ordering.slice_of
-    if slice_of is None:
-        seconds = rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_SECONDS))
-        slice_of = clock.time_bucket(ordering.position, int(seconds))
     # Unless it can see that the keys and the slice are never null, Catalyst adds a filter to
     # the summaries' side of the join, and the two sides no longer share one shuffle.
     keyed = rows.filter(present(*ordering.keys, ordering.position))
+    slice_of = time_slice(keyed, ordering) if ordering.slice_of is None else ordering.slice_of
     return keyed.withColumn(_SLICE, F.coalesce(slice_of, F.lit(0)))
 
 
+def time_slice(rows: DataFrame, ordering: Ordering) -> Column:
+    """Numbers the periods of each key, so that even its busiest one suits a task."""
+    seconds = int(rows.sparkSession.conf.get(SLICE_SETTING, str(_DEFAULT_SLICE_SECONDS)))
+    period = clock.time_bucket(ordering.position, seconds)
+    if is_tiny(rows) or not (dense := find_hot_keys(rows, ordering.keys, per=period)):
+        return period
+    periods = F.unix_micros(ordering.position) / (seconds * clock.MICROS)
+    return F.floor(periods * parts_of(ordering.keys, dense))
+
+
 def _slice_ends(sliced: DataFrame, ordering: Ordering, summary: dict[str, Column]) -> DataFrame:
     """The last row of each slice, with the ``summary`` windows as they stand there."""
     ends_slice = F.lead(ordering.position).over(ordering.within_slice()).isNull()

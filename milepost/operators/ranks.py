@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.values import any_of
 from milepost.operators import ordered
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.joins import salted_join
+from milepost.operators.skew import find_hot_keys
 from milepost.sources.scratch import materialize, materialize_observing
 
 

@@ -12,10 +12,11 @@ from milepost.functions import clock, geo
 from milepost.functions.values import is_finite, present
 from milepost.operators import ordered
 from milepost.operators.graphs import with_component_totals
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.joins import salted_join
 from milepost.operators.linkage import cluster_within
 from milepost.operators.proximity import Reach
 from milepost.operators.sightings import count_within
+from milepost.operators.skew import find_hot_keys
 from milepost.registry import query
 from milepost.sources.scratch import materialize_observing
 from milepost.sources.tables import read_feed

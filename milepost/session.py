@@ -15,8 +15,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+HOT_KEY_SETTING = "spark.milepost.hotKeyRows"
 TASK_ROWS_SETTING = "spark.milepost.taskRows"
 
+_DEFAULT_HOT_KEY_ROWS = 100_000
 _DEFAULT_TASK_ROWS = 500_000
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +56,16 @@ def connector_packages(kafka: bool, paths: Iterable[str]) -> dict[str, str]:
     return {"spark.jars.packages": ",".join(packages)} if packages else {}
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has no executors apart from the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that may go to a single task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def task_rows(spark: SparkSession) -> int:
     """About how many rows of each input an operator may hold in the memory of a Python task."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))

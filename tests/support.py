@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from milepost.operators.joins import HOT_KEY_SETTING
-from milepost.session import TASK_ROWS_SETTING
+from milepost.session import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from milepost.sources.tables import stream_parquet
 from milepost.streaming.runner import Store
 
@@ -36,7 +35,9 @@ AS_IF_LARGE = {
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(folder, scale)
 
 
 def at(seconds: float = 0, **more: float) -> datetime:
