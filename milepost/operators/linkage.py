@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.frames import stack
 from milepost.functions import clock, geo
 from milepost.operators.graphs import with_component_totals
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.joins import salted_join
 from milepost.operators.proximity import AXES, Grid, Reach, coordinates
+from milepost.operators.skew import find_hot_keys
 from milepost.sources.scratch import materialize, materialize_observing
 
-
-def _named(values: Sequence[Column]) -> Column:
-    return F.struct(*[value.alias(axis) for axis, value in zip(AXES, values)])
+# Two cells with more pairs of members than this are divided before any of those are compared.
+_MOST_PAIRS = 1_000_000
+# Each time into 4 parts along every axis, down to cells about as small as the reach's margin.
+_PARTS = 4
+_DEEPEST = 4
 
 
 def cluster_within(points: DataFrame, key: str, reach: Reach) -> DataFrame:
@@ -28,84 +32,123 @@ def cluster_within(points: DataFrame, key: str, reach: Reach) -> DataFrame:
     The points are put in cells so small that all in a cell are within reach of each other. A
     crowd then is one node of the graph, however large, and is never listed pair by pair.
     """
-    place = F.col("place")
-    side = reach.km / math.sqrt(3) * 0.999
-    indexes = [F.floor(at / side) for at in geo.cartesian_km(place)]
-    cell = _named([clock.time_bucket(place["ts"], reach.seconds), *indexes])
+    at = _named(coordinates(F.col("place"))).alias("at")
     members, seen = materialize_observing(
-        points.select(key, "place", _named(coordinates(place)).alias("at"), cell.alias("cell")),
-        "cluster-members",
+        points.select(key, "place", at, _cell(reach, 0).alias("cell")), "cluster-members"
     )
     crowds = find_hot_keys(members, ["cell"], seen["rows"])
+    cells = materialize(_boxes(members, F.min(key).alias("node")), "cluster-cells")
+    links = stack(_links(_neighbours(cells, reach), members, crowds, reach))
+    clusters = with_component_totals(
+        cells.select("cell", "node", "size"),
+        links.select("link.*"),
+        [F.min("node").alias("cluster"), F.sum("size").alias("cluster_size")],
+    )
+    labelled = salted_join(members, clusters, ["cell"], hot_keys=crowds)
+    return labelled.select(key, "cluster", "cluster_size")
 
+
+def _named(values: Sequence[Column]) -> Column:
+    return F.struct(*[value.alias(axis) for axis, value in zip(AXES, values)])
+
+
+def _cell(reach: Reach, depth: int) -> Column:
+    """The cell of a place; from a depth of 1 on, its part of the cell above."""
+    place, side, parts = F.col("place"), reach.km / math.sqrt(3) * 0.999, _PARTS**depth
+    period = clock.time_bucket(place["ts"], reach.seconds)
+    phase = F.unix_micros(place["ts"]) / (reach.seconds * clock.MICROS) - period
+    indexes = [F.floor(at / side * parts) for at in geo.cartesian_km(place)]
+    return _named([F.floor(phase * parts) if depth else period, *indexes])
+
+
+def _boxes(members: DataFrame, *more: Column) -> DataFrame:
+    """Each ``cell`` with its size, its bounding box and two of its members."""
     corners = [
         _named([extreme(f"at.{axis}") for axis in AXES]).alias(corner)
         for corner, extreme in (("low", F.min), ("high", F.max))
     ]
-    cells = members.groupBy("cell").agg(
-        F.min(key).alias("node"),
+    return members.groupBy("cell").agg(
         F.count("*").alias("size"),
         F.min("place").alias("earliest"),
         F.max("place").alias("latest"),
         *corners,
+        *more,
     )
-    cells = materialize(cells, "cluster-cells")
-    clusters = with_component_totals(
-        cells.select("cell", "node", "size"),
-        _linked_cells(cells, members, crowds, reach),
-        [F.min("node").alias("cluster"), F.sum("size").alias("cluster_size")],
-    )
-    labelled = salted_join(members, clusters, ["cell"], hot_keys=crowds)
-    return labelled.select(key, "cluster", "cluster_size")
 
 
-def _linked_cells(
-    cells: DataFrame, members: DataFrame, crowds: dict[int, int], reach: Reach
-) -> DataFrame:
-    """``(node, neighbour)`` for two cells that have members within reach of each other.
-
-    A cell has a fixed number of possible neighbours. Its bounding box rules most of them out
-    and its earliest or latest member proves most others. Members are searched only for the
-    rest, and each only until its first match.
-    """
+def _neighbours(cells: DataFrame, reach: Reach) -> DataFrame:
+    """The ``link`` between any two cells ``a`` and ``b`` whose boxes come within reach."""
     grid, cell = Grid(radii=[1, 2, 2, 2], width=2), [F.col(f"cell.{axis}") for axis in AXES]
     whole, a, b = F.struct(*cells.columns), F.col("a"), F.col("b")
     # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
     copies = grid.in_near_blocks(cells, cell).select("_block", whole.alias("b")).hint("merge")
-    neighbours = (
+    return (
         grid.in_own_block(cells, cell)
         .select("_block", whole.alias("a"))
         .join(copies, "_block")
         .filter((a["cell"] < b["cell"]) & reach.may_span(a, b))
-        .select(a, b, reach.spans(a["latest"], b["earliest"]).alias("proven"))
+        .select(F.struct(a["node"].alias("node"), b["node"].alias("neighbour")).alias("link"), a, b)
     )
-    neighbours, seen = materialize_observing(
-        neighbours, "cluster-neighbours", proven=F.count_if("proven")
+
+
+def _links(
+    pairs: DataFrame, members: DataFrame, crowds: dict[int, int], reach: Reach, depth: int = 0
+) -> Iterator[DataFrame]:
+    """The ``link`` of each of the ``pairs`` of cells that have members within reach.
+
+    Their earliest and latest members prove most links. Of the rest, small cells have their
+    members compared. Large ones are divided, and only parts whose boxes still meet go on.
+    """
+    a, b = F.col("a"), F.col("b")
+    is_large = (a["size"].cast("double") * b["size"] > _MOST_PAIRS) & F.lit(depth < _DEEPEST)
+    state = F.when(reach.spans(a["latest"], b["earliest"]), "proven").when(is_large, "large")
+    pairs, seen = materialize_observing(
+        pairs.withColumn("state", state.otherwise("small")),
+        "cluster-pairs",
+        **{name: F.count_if(F.col("state") == name) for name in ("small", "large")},
     )
-    link = F.struct(a["node"].alias("node"), b["node"].alias("neighbour")).alias("link")
-    links = neighbours.filter("proven").select(link)
+    yield (proven := pairs.filter("state = 'proven'").select("link"))
+    undecided = pairs.join(proven.distinct(), "link", "left_anti") if depth else pairs
+    if seen["small"]:
+        yield _compare_members(undecided.filter("state = 'small'"), members, crowds, reach)
+    if not seen["large"]:
+        return
+
+    large = undecided.filter("state = 'large'").selectExpr("link", "a.cell AS x", "b.cell AS y")
+    wanted = large.select(F.explode(F.array("x", "y")).alias("cell")).distinct()
+    members = salted_join(members, wanted, ["cell"], "left_semi", crowds)
+    part = F.struct(F.col("cell").alias("parent"), _cell(reach, depth + 1).alias("part"))
+    members, seen = materialize_observing(members.withColumn("cell", part), "cluster-members")
+    parts = _boxes(members).select("cell.parent", F.struct("*"))
+    pairs = large.join(parts.toDF("x", "a"), "x").join(parts.toDF("y", "b"), "y")
+    pairs = pairs.filter(reach.may_span(a, b)).select("link", a, b)
+    crowds = find_hot_keys(members, ["cell"], seen["rows"])
+    yield from _links(pairs, members, crowds, reach, depth + 1)
+
 
-    def facing(own: Column, other: Column, name: str) -> DataFrame:
-        """The distinct places of a cell that are within reach of its neighbour's box."""
-        unproven = neighbours.filter("NOT proven")
-        pairs = unproven.select(link, own["cell"].alias("cell"), other.alias("box"))
+def _compare_members(
+    pairs: DataFrame, members: DataFrame, crowds: dict[int, int], reach: Reach
+) -> DataFrame:
+    """Search the members that face each other, each only until its first match."""
+    pair = F.expr("struct(link, a.cell AS a, b.cell AS b) AS pair")
+
+    def facing(own: str, other: str, name: str) -> DataFrame:
+        sides = pairs.select(pair, F.col(f"{own}.cell"), F.col(other).alias("box"))
         point = F.struct(F.col("at").alias("low"), F.col("at").alias("high"))
         return (
-            salted_join(members, pairs, ["cell"], hot_keys=crowds)
+            salted_join(members, sides, ["cell"], hot_keys=crowds)
             .filter(reach.may_span(point, F.col("box")))
-            .select("link", F.col("place").alias(name))
+            .select("pair", F.col("place").alias(name))
             .distinct()
         )
 
-    if seen["proven"] < seen["rows"]:
-        here, seen = materialize_observing(facing(a, b, "here"), "cluster-borders")
-        found = salted_join(
-            here,
-            facing(b, a, "there"),
-            ["link"],
-            "left_semi",
-            find_hot_keys(here, ["link"], seen["rows"]),
-            condition=reach.spans(F.col("here"), F.col("there")),
-        )
-        links = links.union(found.select("link").distinct())
-    return links.select("link.*")
+    here, seen = materialize_observing(facing("a", "b", "here"), "cluster-borders")
+    found = salted_join(
+        here,
+        facing("b", "a", "there"),
+        ["pair"],
+        "left_semi",
+        find_hot_keys(here, ["pair"], seen["rows"]),
+        condition=reach.spans(F.col("here"), F.col("there")),
+    )
+    return found.select("pair.link").distinct()

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from milepost.frames import stack
 from milepost.functions import clock, geo
 from milepost.functions.values import present
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.joins import salted_join
 from milepost.operators.proximity import AXES, MARGIN, Grid, Reach, coordinates
+from milepost.operators.skew import find_hot_keys
 from milepost.session import task_rows
 from milepost.sources.scratch import materialize, materialize_observing
 
 _TASK = ("_block", "_sightings", "_centres")
+# Block widths in reaches. A sighting is near two narrow blocks along each axis.
+_WIDE, _NARROW = 16, 2
+_NARROW_COPIES = 2 ** len(AXES)
 # Up to this many pairs, comparing them all is quicker than halving the centres once more.
 _FEW_PAIRS = 30_000
 # In a crowd a task runs out of time long before memory, so it takes a share of the usual rows.
@@ -44,12 +48,8 @@ def count_within(sightings: DataFrame, centres: DataFrame, reach: Reach) -> Data
     """
     both = stack([sightings.select("device_id", "place"), centres.select("place")])
     places, seen = materialize_observing(both.distinct(), "places")
-    grid = Grid([reach.seconds + MARGIN] + 3 * [reach.km + MARGIN], width=16)
-    at, is_centre = list(map(F.col, AXES)), F.isnull("device_id")
     places = places.withColumns(dict(zip(AXES, coordinates(F.col("place")))))
-    blocks = grid.in_own_block(places.filter(is_centre), at).union(
-        grid.in_near_blocks(places.filter(~is_centre), at)
-    )
+    blocks = _in_blocks(places, seen["rows"], reach)
 
     chord_km = 2 * geo.EARTH_RADIUS_KM * math.sin(reach.km / (2 * geo.EARTH_RADIUS_KM))
     micros = reach.seconds * clock.MICROS
@@ -72,13 +72,46 @@ def count_within(sightings: DataFrame, centres: DataFrame, reach: Reach) -> Data
     )
 
 
+def _in_blocks(places: DataFrame, count: int, reach: Reach) -> DataFrame:
+    """Give each centre its ``_block``, and copy each sighting to the blocks that it is near.
+
+    Wide blocks need few copies. Those crowded with centres are divided into narrow ones, so that
+    there a sighting meets only the centres around it.
+    """
+
+    def divided(rows: DataFrame, width: int) -> DataFrame:
+        grid = Grid([reach.seconds + MARGIN] + 3 * [reach.km + MARGIN], width)
+        at, is_centre = list(map(F.col, AXES)), F.isnull("device_id")
+        centres = grid.in_own_block(rows.filter(is_centre), at)
+        return centres.union(grid.in_near_blocks(rows.filter(~is_centre), at))
+
+    wide, most_centres = divided(places, _WIDE), _NARROW_COPIES * _part_rows(places)
+    if count <= most_centres:
+        return wide
+    sizes = wide.filter(F.isnull("device_id")).groupBy("_block").count()
+    crowds, seen = materialize_observing(sizes.filter(F.col("count") > most_centres), "crowds")
+    if not seen["rows"]:
+        return wide
+    hot_keys = find_hot_keys(wide, ["_block"])
+    crowded, quiet = (
+        salted_join(wide, crowds, ["_block"], how, hot_keys) for how in ("left_semi", "left_anti")
+    )
+    narrow = divided(crowded.withColumnRenamed("_block", "_wide"), _NARROW)
+    narrow = narrow.withColumn("_block", F.xxhash64("_wide", "_block")).drop("_wide")
+    return quiet.unionByName(narrow)
+
+
+def _part_rows(rows: DataFrame) -> int:
+    return math.ceil(task_rows(rows.sparkSession) * _TASK_SHARE)
+
+
 def _in_bounded_tasks(blocks: DataFrame, crowded: dict[int, int]) -> DataFrame:
     """Cut the sightings and the centres of each block into parts, and let every two parts meet.
 
     Sightings are cut by device, so that counts of devices add up. A device that alone is too
     much for a task ``is_split`` by time instead.
     """
-    limit = math.ceil(task_rows(blocks.sparkSession) * _TASK_SHARE)
+    limit = _part_rows(blocks)
     count, is_centre = F.col("count"), F.isnull("device_id")
     sizes = (
         blocks.groupBy("_block", "device_id")

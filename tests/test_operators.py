@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from milepost import route
 from milepost.operators import graphs, joins, linkage, ordered, paths, proximity, ranks
 from milepost.operators.sightings import count_within
-from milepost.session import TASK_ROWS_SETTING, temporary_setting
+from milepost.session import HOT_KEY_SETTING, TASK_ROWS_SETTING, temporary_setting
 from tests.support import assert_same_rows, at, frame, haversine_km, tuples
 
 PLACE = "struct<ts: timestamp, latitude: double, longitude: double>"
@@ -71,6 +71,15 @@ def test_runs_and_changes_equal_a_plain_loop(series, orders):
     )
 
 
+def test_a_dense_key_gets_slices_that_suit_a_task(spark, tmp_path):
+    moments = "if(id % 10 = 0, 'quiet', 'dense') AS key", "timestamp_millis(id * 50) AS ts"
+    spark.range(10_000).selectExpr(*moments).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    with temporary_setting(spark, HOT_KEY_SETTING, "200"):
+        slices = rows.groupBy("key", ordered.time_slice(rows, ordered.by_time("key"))).count()
+    assert slices.agg(F.max("count")).first()[0] < 250 and slices.count() < 60
+
+
 def test_a_huge_reading_does_not_spoil_later_trailing_totals(spark):
     rows = [("k", at(30 * n), 1e300 if n == 2 else 1.0) for n in range(-5, 15)]
     table = frame(spark, "key string, ts timestamp, value double", rows)
@@ -172,7 +181,9 @@ def test_nearby_devices_and_ticks_are_counted_once_each(spark, as_if_large, task
     assert_same_rows(found.select("place.*", "devices", "ticks"), expected)
 
 
-def test_clusters_equal_the_components_of_all_close_pairs(spark, as_if_large):
+@pytest.mark.parametrize("most_pairs", [1, 10**6])
+def test_clusters_equal_the_components_of_close_pairs(spark, as_if_large, monkeypatch, most_pairs):
+    monkeypatch.setattr(linkage, "_MOST_PAIRS", most_pairs)
     places = list(enumerate(scattered_places()))
     links = [(i, j) for (i, a), (j, b) in itertools.combinations(places, 2) if within_reach(a, b)]
     expected = components(range(len(places)), links)
@@ -182,6 +193,28 @@ def test_clusters_equal_the_components_of_all_close_pairs(spark, as_if_large):
     assert_same_rows(found, [(key, min(group), len(group)) for key, group in expected.items()])
 
 
+def test_two_near_crowds_that_do_not_touch_cost_few_comparisons(spark, monkeypatch):
+    """Two diagonal lines, 1,060 m apart, whose bounding boxes are well within reach."""
+    compared, compare = [], linkage._compare_members
+
+    def counting(pairs, *others):
+        compared.append(pairs.selectExpr("sum(a.size * b.size)").first()[0])
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(linkage, "_compare_members", counting)
+    monkeypatch.setattr(linkage, "_MOST_PAIRS", 10_000)
+    size, shift = 3000, 1.06 / 111.195 / math.sqrt(2)
+    places = [
+        (at(), n * 1e-6 + side * shift, n * 1e-6 - side * shift)
+        for side in (0, 1)
+        for n in range(size)
+    ]
+    points = frame(spark, f"key long, place {PLACE}", enumerate(places))
+    found = linkage.cluster_within(points, "key", REACH).drop("key").distinct()
+    assert tuples(found) == [(0, size), (size, size)]
+    assert sum(compared) < size * size / 100
+
+
 def test_cheapest_paths_cross_tile_borders_in_any_direction(spark):
     draw, span = random.Random(4), range(-6, 6)
     moves = [
