@@ -19,7 +19,7 @@ _MOST_GRID_CELLS = 20_736
 # The grid spans this many standard deviations either way; its outer cells take the rest.
 _GRID_REACH = 3.0
 _STARTS = 16
-_MOST_STEPS = 100
+_MOST_STEPS = 1_000
 _SETTLED_SHARE = 0.005
 
 
@@ -82,9 +82,9 @@ def _best_start(points: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndar
         for _ in range(_MOST_STEPS):
             moved = _means(squared_distances(centres).argmin(axis=1), sizes, sums, centres)
             if np.array_equal(moved, centres):
-                break
+                return centres
             centres = moved
-        return centres
+        raise ArithmeticError(f"k-means has not settled on the grid after {_MOST_STEPS} steps")
 
     attempts = [attempt() for _ in range(_STARTS)]
     return min(attempts, key=lambda centres: sizes @ squared_distances(centres).min(axis=1))
@@ -98,9 +98,9 @@ def _refine(scaled: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.n
             scaled, axes, _nearest(axes, before).alias("old"), _nearest(axes, centres).alias("new")
         )
         if step and sizes[labels[:, 0] != labels[:, 1]].sum() <= _SETTLED_SHARE * sizes.sum():
-            break
+            return before
         before, centres = centres, _means(labels[:, 1], sizes, sums, centres)
-    return before
+    raise ArithmeticError(f"k-means has not settled after {_MOST_STEPS} steps")
 
 
 def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:

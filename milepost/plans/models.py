@@ -33,9 +33,10 @@ RISK_MEASURES = (*SPEED_PREDICTORS, WEATHER.field("humidity"))
 
 # Predictors whose scaled covariance has an eigenvalue below this depend on each other.
 _SINGULAR = 1e-12
-# Risk features are cut to this many equal steps of their range.
-_FEATURE_STEPS = {"precipitation": 25, "speed": 15}
+# Risk features are cut to this many equal steps of their range, for training and scoring alike.
+_FEATURE_STEPS = {"precipitation": 100, "speed": 15}
 _DEFAULT_FEATURE_STEPS = 5
+_MOST_ITERATIONS = 500
 # A distance band's own pace outweighs the overall pace once it has this many examples.
 _PRIOR_EXAMPLES = 500
 # 25 mph, the middle of the usual speeds, serves until a first journey has arrived.
@@ -143,18 +144,16 @@ def incident_risk(
     )
     ticks = materialize(ticks, "risk-ticks")
 
-    exact, stepped = [], []
+    features = [F.when(F.col("speed") < 1, 1.0).otherwise(0.0)]
     for field in (*RISK_MEASURES, SPEED):
         # A missing value counts as the middle of its range, an outlier as its end.
         value = F.greatest(F.lit(-1.0), F.least(F.zeroifnull(_centred(field)), F.lit(1.0)))
         half_steps = _FEATURE_STEPS.get(field.column, _DEFAULT_FEATURE_STEPS) / 2
-        exact.append(value)
-        stepped.append(F.rint((value + 1) * half_steps) / half_steps - 1)
-    standing = F.when(F.col("speed") < 1, 1.0).otherwise(0.0)
+        features.append(F.rint((value + 1) * half_steps) / half_steps - 1)
 
     training = ticks.filter(F.col("ts") < training_ends)
-    intercept, weights = _fit_logistic(training, [*stepped, standing], F.col("had_incident"))
-    log_odds = sum((value * w for value, w in zip([*exact, standing], weights)), F.lit(intercept))
+    intercept, weights = _fit_logistic(training, features, F.col("had_incident"))
+    log_odds = sum((value * weight for value, weight in zip(features, weights)), F.lit(intercept))
     return ticks.filter(F.col("ts") >= training_ends).select(
         "device_id", "ts", "had_incident", (1 / (1 + F.exp(-log_odds))).alias("risk")
     )
@@ -179,7 +178,7 @@ def _fit_logistic(rows: DataFrame, features: list[Column], outcome: Column) -> t
 
     penalty = 2 * math.sqrt(rate * (1 - rate) / examples)
     model = LogisticRegression(
-        weightCol="count", regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4
+        weightCol="count", regParam=penalty, elasticNetParam=1.0, maxIter=_MOST_ITERATIONS, tol=1e-4
     ).fit(
         counted.select(
             array_to_vector(F.col("values")).alias("features"),
@@ -187,6 +186,8 @@ def _fit_logistic(rows: DataFrame, features: list[Column], outcome: Column) -> t
             "count",
         )
     )
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        raise ArithmeticError(f"the risk model has not converged in {_MOST_ITERATIONS} iterations")
     return model.intercept, model.coefficients.toArray().tolist()
 
 
