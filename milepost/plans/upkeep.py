@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import StringType
 
 from milepost.feeds import DEVICE_ID, EMERGENCY, GPS, SPEED, TICK, TS, VEHICLE, Feed
 from milepost.frames import stack
@@ -20,6 +20,7 @@ from milepost.registry import query
 from milepost.session import run_together
 from milepost.sources.broker import message_log
 from milepost.sources.scratch import materialize, materialize_observing, scratch_folder
+from milepost.sources.storage import published
 from milepost.sources.tables import read_feed, read_feeds, read_stacked
 from milepost.sources.versioned import VersionedTable
 
@@ -28,19 +29,20 @@ _ARRIVAL_ORDER = ("broker_ts", "partition_no", "msg_offset")
 
 def compact(
     spark: SparkSession, tables: Mapping[Feed, DataFrame], root: str
-) -> dict[Feed, VersionedTable]:
-    """Replace each feed's copy under ``root`` with its rows, less repeats and all-null ones.
+) -> dict[Feed, DataFrame]:
+    """Replace each feed's copy ``root/<feed>`` with its rows, less repeats and all-null ones.
 
     A copy is one folder of plain Parquet, partitioned by event date, with no log to consult.
     A streamed table differs: it can hold files of failed batches that only Spark knows to skip.
     """
 
-    def rewrite(feed: Feed) -> VersionedTable:
-        schema = feed.schema.add("event_date", DateType())
-        copy = VersionedTable(spark, f"{root}/{feed.name}", schema, partition_by="event_date")
+    def rewrite(feed: Feed) -> DataFrame:
         rows = tables[feed].select(feed.columns).filter(any_of(map(present, feed.columns)))
-        copy.replace(rows.distinct().withColumn("event_date", clock.utc_date("ts")))
-        return copy
+        dated = rows.distinct().withColumn("event_date", clock.utc_date("ts"))
+        with published(spark, root, feed.name) as folder:
+            # Rebalancing gives a small date one file and splits a large one over tasks.
+            dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(folder)
+        return spark.read.schema(dated.schema).parquet(f"{root}/{feed.name}")
 
     return dict(zip(tables, run_together(spark, rewrite, tables)))
 
@@ -52,7 +54,7 @@ def compact_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_stacked(spark, data_dir, "ts").select(
         "feed", clock.utc_date("ts").alias("event_date"), F.lit(True).alias("is_input")
     )
-    after = [copy.read().withColumn("feed", F.lit(feed.name)) for feed, copy in copies.items()]
+    after = [copy.withColumn("feed", F.lit(feed.name)) for feed, copy in copies.items()]
     return (
         stack([before, *after])
         .groupBy("feed", "event_date")

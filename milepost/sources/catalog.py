@@ -1,28 +1,51 @@
-"""Make stored folders answer SQL by name."""
+"""Make stored folders answer SQL by name, in this session and in later ones."""
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.frames import literal_table, stack
+from milepost.session import run_together
+from milepost.sources.scratch import scratch_folder
 from milepost.sources.storage import Location
-from milepost.sources.versioned import live_folders, read_current
+from milepost.sources.versioned import VersionedTable, is_versioned, live_folders
 
 log = logging.getLogger(__name__)
 
+_CRAWLED = "crawled by milepost"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DEFINITIONS = (
+    "name string, location string, columns string, "
+    "partition_columns array<string>, partitions array<string>"
+)
 _DESCRIPTION = (
     "table_name string, column_name string, ordinal int, data_type string, "
     "row_count bigint, null_count bigint"
 )
 
 
+@dataclass(frozen=True)
+class TableDefinition:
+    """All that a session needs to query a table: its ``columns`` as DDL, and its folders."""
+
+    name: str
+    location: str
+    columns: str
+    partition_columns: Sequence[str] = ()
+    partitions: Sequence[str] = ()
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
@@ -32,58 +55,140 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(statement, {"database": database})
 
 
-def register_table(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
-    """Point the external table ``database.name`` at a Parquet folder, leaving its data in place.
+def scratch_database(spark: SparkSession) -> str:
+    """A new, empty database that leaves nothing in the warehouse."""
+    database = f"milepost_{uuid.uuid4().hex}"
+    create_database(spark, database, scratch_folder(spark, "database"))
+    return database
+
+
+def register_table(
+    spark: SparkSession, database: str, table: TableDefinition, comment: str = ""
+) -> str:
+    """Make an external table, which leaves its data in place, and return its qualified name.
 
     An earlier external table of that name is replaced, which picks up new files, partitions and
     columns. Anything else of that name is refused, because dropping it would lose data.
     """
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-    location = Location(spark, folder)
-    partitioned = any("=" in name for name in location.folders())
-    # Spark records partition columns only for a table whose schema it finds by itself.
-    spark.catalog.createTable(table, location.uri, "parquet", None if partitioned else schema)
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
-
-
-def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
+    name = f"{_identifier(database)}.{_identifier(table.name)}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+
+    def partition(folder: str) -> str:
+        values = _partition_values(folder)
+        spec = (f"{_identifier(key)} = {_literal(values[key])}" for key in table.partition_columns)
+        return f"PARTITION ({', '.join(spec)}) LOCATION {_literal(folder)}"
+
+    keys = ", ".join(map(_identifier, table.partition_columns))
+    spark.sql(
+        f"CREATE TABLE {name} ({table.columns}) USING parquet {keys and f'PARTITIONED BY ({keys})'}"
+        f" LOCATION {_literal(table.location)} COMMENT {_literal(comment)}"
+    )
+    if table.partitions:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, table.partitions))}")
+    return name
+
+
+def crawl(spark: SparkSession, root: str, database: str, save_to: str | None = None) -> list[str]:
     """Register each Parquet subfolder of ``root`` as a table; return the tables' names.
 
     Schemas come from the stored files. Characters that a table name cannot have, such as the
-    dots and dashes of topic names, become underscores. A versioned table whose rows lie in
-    several folders has no one location, so it becomes a view of this session instead.
+    dots and dashes of topic names, become underscores. A database holds one crawl: tables of an
+    earlier one that are not found again go. ``save_to`` keeps the definitions for ``load``.
     """
+    root = Location(spark, root).uri
     folders = Location(spark, root).folders()
     names = [re.sub(r"[^a-z0-9_]", "_", folder.lower()) for folder in folders]
     if len(set(names)) < len(names):
         raise ValueError(f"several subfolders of {root} would get the same table name: {folders}")
 
+    paths = {name: f"{root}/{folder}" for name, folder in zip(names, folders)}
+    found = run_together(spark, lambda name: _define(spark, name, paths[name]), names)
+    tables = [table for table in found if table]
+    if save_to:
+        rows = literal_table(spark, _DEFINITIONS, *map(astuple, tables))
+        VersionedTable(spark, save_to, _DEFINITIONS).replace(rows)
+    return _register_all(spark, database, tables)
+
+
+def load(spark: SparkSession, saved: str, database: str) -> list[str]:
+    """Register the tables of the last crawl that was saved, without looking at their folders."""
+    definitions = VersionedTable(spark, saved, _DEFINITIONS)
+    if not definitions.folders():
+        raise FileNotFoundError(f"no catalog was saved at {saved}")
+    tables = [TableDefinition(*row) for row in definitions.read().collect()]
+    return _register_all(spark, database, tables)
+
+
+def _register_all(spark: SparkSession, database: str, tables: list[TableDefinition]) -> list[str]:
     create_database(spark, database)
-    registered = []
-    for name, folder in zip(names, folders):
-        path = f"{root.rstrip('/')}/{folder}"
-        current = live_folders(spark, path) or [path]
-        if len(current) > 1:
-            read_current(spark, path).createOrReplaceTempView(name)
-        elif schema := _stored_schema(spark, current[0]):
-            register_table(spark, f"{database}.`{name}`", current[0], schema)
-            registered.append(name)
-        else:
-            log.warning("skipping %s: it holds no Parquet files", path)
-    return sorted(registered)
-
-
-def _stored_schema(spark: SparkSession, folder: str) -> StructType | None:
+    names = sorted(table.name for table in tables)
+    for known in spark.catalog.listTables(database):
+        if known.description == _CRAWLED and known.name not in names:
+            spark.sql(f"DROP TABLE {_identifier(database)}.{_identifier(known.name)}")
+    for table in tables:
+        register_table(spark, database, table, _CRAWLED)
+    return names
+
+
+def _define(spark: SparkSession, name: str, path: str) -> TableDefinition | None:
+    """Of a versioned table, only the folders of finished, current changes count."""
+    live = live_folders(spark, path) if is_versioned(spark, path) else [path]
+    if not (schema := _stored_schema(spark, path, live)):
+        log.warning("skipping %s: it holds no finished Parquet files", path)
+        return None
+
+    partitions = [leaf for folder in live for leaf in _leaf_folders(spark, folder)]
+    values = [_partition_values(leaf.removeprefix(path)) for leaf in partitions]
+    keys = [key for key in values[0] if live == [path] or key != "version"]
+    # A catalog has one folder per partition, so versions that share one must be told apart.
+    if keys and len({tuple(map(each.get, keys)) for each in values}) < len(values):
+        keys.append("version")
+    if live != [path] and "version" not in keys:
+        schema = StructType([field for field in schema if field.name != "version"])
+
+    if keys:
+        return TableDefinition(name, path, schema.toDDL(), keys, partitions)
+    versions = ",".join(folder.removeprefix(f"{path}/") for folder in live)
+    location = live[0] if len(live) == 1 else f"{path}/{{{versions}}}"
+    return TableDefinition(name, location, schema.toDDL(), [], [])
+
+
+def _leaf_folders(spark: SparkSession, folder: str) -> list[str]:
+    names = [name for name in Location(spark, folder).folders() if "=" in name]
+    below = [leaf for name in names for leaf in _leaf_folders(spark, f"{folder}/{name}")]
+    return below or [folder]
+
+
+def _partition_values(path: str) -> dict[str, str | None]:
+    pairs = (map(unquote, name.split("=", 1)) for name in path.split("/") if "=" in name)
+    return {key: None if value == _NULL_PARTITION else value for key, value in pairs}
+
+
+def _stored_schema(spark: SparkSession, base: str, folders: list[str]) -> StructType | None:
+    """The columns of all files. Spark cannot merge a widened type; then the newest file decides."""
     try:
-        return spark.read.option("mergeSchema", True).parquet(folder).schema
+        return spark.read.load(folders, "parquet", basePath=base, mergeSchema=True).schema
     except AnalysisException as error:
-        if "Unable to infer schema" in str(error):
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    files = spark.read.load(folders, "binaryFile", basePath=base)
+    newest = files.agg(F.max_by("path", "modificationTime")).first()[0]
+    return spark.read.load(newest, "parquet", basePath=base).schema
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def describe_tables(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:

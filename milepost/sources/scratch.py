@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.session import on_one_machine
 from milepost.sources.storage import OwnLocation
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,19 +28,22 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
+    context.setCheckpointDir(_passing_folder(spark, tempfile.gettempdir(), "scratch"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty, shared folder that is removed when the application ends."""
-    path = f"{shared_root(spark).rstrip('/')}/milepost-{label}-{uuid.uuid4().hex}"
-    folder = OwnLocation(spark, path)
+    return _passing_folder(spark, shared_root(spark), label)
+
+
+def _passing_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = OwnLocation(spark, f"{parent.rstrip('/')}/milepost-{label}-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.remove_at_exit()
-    return path
+    return folder.uri
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
+_PUBLISHED = "_published_by_milepost"
+
 
 class Location:
     """A path on a Hadoop file system, resolved with the session's settings."""
@@ -23,6 +32,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether the name of anything in this folder matches a glob pattern."""
+        return bool(self._file_system.globStatus(self._path.suffix(f"/{pattern}")))
+
     def files(self) -> list[str]:
         """Sorted names of the files in this folder; none if it does not exist."""
         return self._children(folders=False)
@@ -38,6 +51,12 @@ class Location:
         """Create an empty file, which appears at once or not at all on every store."""
         self._file_system.create(self._path, False).close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename this path to one that does not exist yet."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def _children(self, folders: bool) -> list[str]:
         if not self.exists():
             return []
@@ -59,3 +78,27 @@ class OwnLocation(Location):
     def remove_at_exit(self) -> None:
         """Have the path, which must exist by now, removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+
+@contextmanager
+def published(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """A hidden folder to fill within the block. If that succeeds, it becomes ``root/name``.
+
+    So readers that only list files never find a mix of two writes. A folder published there
+    before is kept, under ``root/_superseded``. Anything else in that place is refused.
+    """
+    target = Location(spark, f"{root}/{name}")
+    if target.exists() and _PUBLISHED not in target.files():
+        raise FileExistsError(f"{target.uri} was not published by this library")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root}/_unfinished-{name}-{stamp}"
+    unfinished = OwnLocation(spark, folder)
+    try:
+        yield folder
+    except BaseException:
+        unfinished.remove()
+        raise
+    Location(spark, f"{folder}/{_PUBLISHED}").make_marker()
+    if target.exists():
+        target.move_to(Location(spark, f"{root}/{SUPERSEDED}/{name}-{stamp}"))
+    unfinished.move_to(target)

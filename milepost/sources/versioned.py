@@ -8,7 +8,9 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +19,9 @@ from milepost.frames import literal_table
 from milepost.sources.storage import Location, OwnLocation
 
 _ADDS_ROWS, _REPLACES_PARTITIONS, _REPLACES_ALL = "rows", "partitions", "all"
+# Followed by a number: the change also holds the rows of all changes from that one on.
+_MERGES_SINCE = "since"
+_MERGED_AT_ONCE = 16
 
 
 def _commits(spark: SparkSession, root: str) -> list[str]:
@@ -24,12 +29,17 @@ def _commits(spark: SparkSession, root: str) -> list[str]:
     return Location(spark, f"{root}/_commits").files()
 
 
-def live_folders(spark: SparkSession, root: str) -> list[str]:
+def live_folders(spark: SparkSession, root: str, since: int = 0) -> list[str]:
     """The folders that make up a versioned table now; none if ``root`` is no such table."""
     whole: list[str] = []
     partitions: dict[str, str] = {}
+    merged_from = math.inf
     for commit in reversed(_commits(spark, root)):
-        folder, effect = f"{root}/version={commit}", commit.split("-")[1]
+        folder, (number, effect, _) = f"{root}/version={commit}", commit.split("-")
+        if not since <= int(number) < merged_from:
+            continue
+        if effect.startswith(_MERGES_SINCE):
+            merged_from = int(effect.removeprefix(_MERGES_SINCE))
         if effect == _REPLACES_PARTITIONS:
             for name in Location(spark, folder).folders():
                 partitions.setdefault(name, f"{folder}/{name}")
@@ -43,13 +53,20 @@ def live_folders(spark: SparkSession, root: str) -> list[str]:
     return [*whole, *partitions.values()]
 
 
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    """Whether a folder is a versioned table, even one whose first change has not finished."""
+    return Location(spark, root).holds("version=" + "[0-9]" * 12 + "-*")
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows of a Parquet file or folder; of a versioned table, the current ones."""
     reader = spark.read.schema(schema) if schema else spark.read
-    if folders := live_folders(spark, path):
+    if not is_versioned(spark, path):
+        rows = reader.parquet(path)
+    elif folders := live_folders(spark, path):
         rows = reader.option("basePath", path).parquet(*folders).drop("version")
     else:
-        rows = reader.parquet(path)
+        rows = reader.parquet(path).drop("version").limit(0)
     return rows.select(schema.names) if schema and rows.columns != schema.names else rows
 
 
@@ -90,9 +107,30 @@ class VersionedTable:
             )
         return batch_id == self._last_number
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, _ADDS_ROWS, batch_id)
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows`` to the table.
+
+        Every 16th change of an unpartitioned table takes in the 15 before it, every 256th the
+        255 before it, and so on. That keeps both the folders and the rewrites of a row
+        logarithmic in number. ``condense`` may drop what such a merge makes needless.
+        """
+        changes, span = (self._last_number + 1 if batch_id is None else batch_id) + 1, 1
+        while changes % (span * _MERGED_AT_ONCE) == 0:
+            span *= _MERGED_AT_ONCE
+        effect = _ADDS_ROWS
+        self._remove_own_superseded()
+        if span > 1 and not self._partition_by:
+            taken = live_folders(self._spark, self._root, changes - span)
+            earlier = self._spark.read.schema(self._schema).parquet(*taken)
+            rows = condense(rows.select(*self._schema.names).unionByName(earlier))
+            is_all = taken == self.folders()
+            effect = _REPLACES_ALL if is_all else f"{_MERGES_SINCE}{changes - span}"
+        self._commit(rows, effect, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""

@@ -6,7 +6,6 @@ itself. The streams keep no state and shuffle nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,8 +100,7 @@ def ingest_to_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = _from_message_log(spark, data_dir)
     supervise([start_feed(spark, settings, WEATHER)])
 
-    database = f"milepost_{uuid.uuid4().hex}"
-    table = f"{database}.{WEATHER.name}"
-    catalog.create_database(spark, database, f"{settings.store.root}/catalog")
-    catalog.register_table(spark, table, settings.store.folder(WEATHER.name), WEATHER.schema)
+    folder = settings.store.folder(WEATHER.name)
+    definition = catalog.TableDefinition(WEATHER.name, folder, WEATHER.schema.toDDL())
+    table = catalog.register_table(spark, catalog.scratch_database(spark), definition)
     return spark.sql(WEATHER_REPORT, {"table": table, "infinity": float("inf")})
