@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost import telemetry
 from milepost.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE
 from milepost.functions import clock
 from milepost.functions.values import is_finite, present
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.operators.joins import salted_join
 from milepost.registry import query
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_feed, stream_feed
-from milepost.streaming.repeats import without_repeats
-from milepost.streaming.runner import Job, Store, watermarked
+from milepost.streaming.repeats import thinned
+from milepost.streaming.runner import Job, Store, on_real_clock, on_stream_clock
 
+SPEEDING_ALERTS = "speeding_alerts"
 SPEED_LIMIT_MPH = 40
 FRAME_REACH_SECONDS = 2 * clock.MINUTE
 
@@ -32,47 +34,50 @@ def start_incident_frames(emergency: DataFrame, traffic: DataFrame, store: Store
     def period(offset_seconds: int) -> Column:
         return clock.time_bucket(clock.shift("ts", offset_seconds), 2 * FRAME_REACH_SECONDS)
 
+    def timed(rows: DataFrame, *more: Column) -> DataFrame:
+        records = rows.filter(present(*_RECORD)).select(*_RECORD, *more)
+        return on_stream_clock(thinned(records, records.columns))
+
+    is_severe = F.expr("incident_type != 'None' AND severity = 'High'").alias("is_severe")
     # Naming ``ts`` keeps this filter above the watermark. Otherwise only severe reports would
     # move the watermark, and frames would pile up for as long as the road is quiet.
-    is_severe = F.expr("incident_type != 'None' AND severity = 'High'")
-    is_severe = F.when(is_severe, F.col("ts")).isNotNull()
-    reports = watermarked(emergency.filter(present(*_RECORD))).filter(is_severe)
-    frames = watermarked(traffic.filter(present(*_RECORD)))
+    severe = timed(emergency, is_severe).filter("CASE WHEN is_severe THEN ts END IS NOT NULL")
 
     periods = F.explode(F.array(period(-FRAME_REACH_SECONDS), period(FRAME_REACH_SECONDS)))
-    reports = without_repeats(reports.select(*_RECORD), _RECORD).withColumn("period", periods)
-    frames = without_repeats(frames.select(*_RECORD), _RECORD).withColumn("period", period(0))
+    reports = severe.dropDuplicates(list(_RECORD)).withColumn("period", periods)
+    frames = timed(traffic).dropDuplicates(list(_RECORD)).withColumn("period", period(0))
 
     reach = f"INTERVAL {FRAME_REACH_SECONDS} SECONDS"
     matches = F.expr(
         "report.device_id = frame.device_id AND report.period = frame.period"
         f" AND frame.ts >= report.ts - {reach} AND frame.ts <= report.ts + {reach}"
     )
-    pairs = reports.alias("report").join(frames.alias("frame"), matches)
-    return store.append(
-        pairs.selectExpr(
-            "report.device_id",
-            "report.id AS report_id",
-            "report.ts AS report_ts",
-            "frame.id AS frame_id",
-            "frame.ts AS frame_ts",
-        ),
-        "incident_frames",
+    pairs = reports.alias("report").join(frames.alias("frame"), matches).selectExpr(
+        "report.device_id",
+        "report.id AS report_id",
+        "report.ts AS report_ts",
+        "frame.id AS frame_id",
+        "frame.ts AS frame_ts",
     )
+    return store.append(on_real_clock(pairs), "incident_frames")
 
 
 def start_speeding_alerts(gps: DataFrame, vehicle: DataFrame, store: Store) -> Job:
     """Raise an alert for each reading above the limit, naming the vehicle its device is in.
 
-    The fleet is worked out from the stored ``vehicle`` table once, at the start, not for every
-    batch. The devices that flood that table are the ones to spread out in the stream as well.
+    The fleet is worked out from the stored ``vehicle`` table once, at the start. If it is too
+    large to broadcast, the ids that flood a batch, null included, are spread over tasks.
     """
     fleet = materialize(telemetry.current_vehicles(vehicle, telemetry.VEHICLE_ATTRIBUTES), "fleet")
     speeding = gps.filter(is_finite("speed") & (F.col("speed") > SPEED_LIMIT_MPH))
-    busy_devices = find_hot_keys(vehicle, ["device_id"])
     readings = speeding.select(*_RECORD, "speed")
-    alerts = salted_join(readings, fleet, ["device_id"], "left", busy_devices, has_copies=True)
-    return store.append(alerts, "speeding_alerts")
+    schema = StructType([*readings.schema, *fleet.drop("device_id").schema])
+    alerts = store.table(gps.sparkSession, SPEEDING_ALERTS, schema)
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        alerts.append(salted_join(batch, fleet, ["device_id"], "left", has_copies=True), batch_id)
+
+    return Job(store.each_batch(readings, SPEEDING_ALERTS, raise_alerts), alerts.read)
 
 
 @query

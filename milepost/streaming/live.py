@@ -6,18 +6,14 @@ good as any other, and Spark can combine a hot key's rows before it shuffles the
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import route, telemetry
 from milepost.feeds import EMERGENCY, TICK, VEHICLE
-from milepost.frames import stack
 from milepost.functions import clock, geo
 from milepost.functions.values import present
 from milepost.registry import query
-from milepost.sources.scratch import cached
 from milepost.sources.tables import stream_feed
 from milepost.sources.versioned import VersionedTable
 from milepost.streaming.runner import BatchHandler, Job, Store
@@ -26,23 +22,9 @@ DEVICE_STATES = "device_states"
 INCIDENT_COUNTS = "incident_counts"
 INCIDENT_STATES = "incident_states"
 
-DEVICE_STATE_SCHEMA = (
-    "device_id string, batch_id bigint, first_ts timestamp, last_ts timestamp, "
-    "arrived_ts timestamp"
-)
-INCIDENT_STATE_SCHEMA = (
-    "incident_id string, first_ts timestamp, last_ts timestamp, incident_status string, "
-    "severity string, incident_type string, resolve_seconds double, resolved_ts timestamp, "
-    "filed_on date"
-)
-
 
 def start_device_states(vehicle: DataFrame, store: Store) -> Job:
-    """Track when each device set out, was last seen and first reached the destination.
-
-    Each batch appends the states it touched to a change log. The job reads as the latest ones.
-    """
-    changes = store.table(vehicle.sparkSession, DEVICE_STATES, DEVICE_STATE_SCHEMA)
+    """Track when each device set out, was last seen and first reached the destination."""
     position = geo.latitude("location"), geo.longitude("location")
     has_arrived = (geo.location_status("location") == "ok") & route.has_arrived(*position)
     states = (
@@ -54,15 +36,25 @@ def start_device_states(vehicle: DataFrame, store: Store) -> Job:
             F.min(F.when(has_arrived, F.col("ts"))).alias("arrived_ts"),
         )
     )
+    return _start_upserts(states, "device_id", store, DEVICE_STATES)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        changes.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-
-    def latest() -> DataFrame:
-        log = changes.read()
-        return telemetry.greatest_per(log, ("device_id",), *log.columns[1:]).drop("batch_id")
 
-    return Job(store.each_batch(states, DEVICE_STATES, _stateful(changes, emit), "update"), latest)
+def start_incident_states(emergency: DataFrame, store: Store) -> Job:
+    """Maintain the current state and the resolution time of every incident."""
+    report = F.struct(F.col("ts").alias("last_ts"), "incident_status", "severity", "incident_type")
+    resolved_ts = F.min(F.when(F.col("incident_status") == "Resolved", F.col("ts")))
+    states = (
+        telemetry.real_reports(emergency)
+        .filter(present("incident_id", "ts"))
+        .groupBy("incident_id")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max(report).alias("latest"),
+            clock.seconds_between(F.min("ts"), resolved_ts).alias("resolve_seconds"),
+        )
+        .select("incident_id", "first_ts", "latest.*", "resolve_seconds")
+    )
+    return _start_upserts(states, "incident_id", store, INCIDENT_STATES)
 
 
 def start_incident_counts(emergency: DataFrame, store: Store) -> Job:
@@ -75,6 +67,25 @@ def start_incident_counts(emergency: DataFrame, store: Store) -> Job:
     return Job(store.each_batch(totals, INCIDENT_COUNTS, replace, "complete"), table.read)
 
 
+def _start_upserts(states: DataFrame, key: str, store: Store, name: str) -> Job:
+    """Store the states that each batch changed, with its ``batch_id``; read the latest of each.
+
+    So a batch costs what it holds, however large the table is. Outdated states are dropped
+    whenever the table merges its folders.
+    """
+    fields = [column for column in states.columns if column != key]
+    changes = store.table(states.sparkSession, name, f"{states.schema.toDDL()}, batch_id bigint")
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return telemetry.greatest_per(rows, (key,), "batch_id", *fields)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changes.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, latest)
+
+    stream = store.each_batch(states, name, _stateful(changes, upsert), "update")
+    return Job(stream, lambda: latest(changes.read()).drop("batch_id"))
+
+
 def _stateful(table: VersionedTable, write: BatchHandler) -> BatchHandler:
     """Spark saves a batch's state only as its rows are computed, so a replay is computed too."""
 
@@ -87,57 +98,6 @@ def _stateful(table: VersionedTable, write: BatchHandler) -> BatchHandler:
     return handle
 
 
-def upsert_incidents(table: VersionedTable, emergency: DataFrame, batch_id: int) -> None:
-    """Insert the new incidents of a batch of emergency rows and update the known ones.
-
-    An incident stays in the partition of the date it was first filed on. Reports are nearly
-    always about recent incidents, so a batch rewrites a few recent dates, not the history.
-    """
-    if table.holds(batch_id):
-        return
-    reports = telemetry.real_reports(emergency).filter(present("incident_id", "ts"))
-    news = reports.selectExpr(
-        "*",
-        "ts AS first_ts",
-        "ts AS last_ts",
-        "CASE WHEN incident_status = 'Resolved' THEN ts END AS resolved_ts",
-    )
-    with cached(_combine_states(news, "incident_id")) as incidents:
-        # Once counted, their size is known, and a small batch spares the table a shuffle.
-        if not incidents.count():
-            return
-        stored, day = table.read(), F.unix_date("filed_on")
-        known = stored.select("incident_id", "filed_on").join(incidents, "incident_id", "left_semi")
-        filed = incidents.join(known, "incident_id", "left").withColumn(
-            "filed_on", F.coalesce("filed_on", clock.utc_date("first_ts"))
-        )
-        with cached(filed):
-            touched_days = filed.agg(F.collect_set(day)).first()[0]
-            touched = stack([filed, stored.filter(day.isin(touched_days))])
-            table.replace_partitions(_combine_states(touched, "incident_id", "filed_on"), batch_id)
-
-
-def _combine_states(states: DataFrame, *keys: str) -> DataFrame:
-    latest = F.struct("last_ts", "incident_status", "severity", "incident_type")
-    return (
-        states.groupBy(*keys)
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.min("resolved_ts").alias("resolved_ts"),
-            F.max(latest).alias("latest"),
-        )
-        .select(*keys, "first_ts", "resolved_ts", "latest.*")
-        .withColumn("resolve_seconds", clock.seconds_between("first_ts", "resolved_ts"))
-    )
-
-
-def start_incident_states(emergency: DataFrame, store: Store) -> Job:
-    """Maintain the current state and the resolution time of every incident."""
-    table = store.table(emergency.sparkSession, INCIDENT_STATES, INCIDENT_STATE_SCHEMA, "filed_on")
-    stream = store.each_batch(emergency, INCIDENT_STATES, partial(upsert_incidents, table))
-    return Job(stream, lambda: table.read().drop("resolved_ts", "filed_on"))
-
-
 @query
 def stream_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the vehicle feed into each device's first, last and arrival time."""

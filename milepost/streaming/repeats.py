@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.feeds import GPS
 from milepost.functions.values import present
-from milepost.operators.joins import random_lane
 from milepost.registry import query
 from milepost.sources.tables import stream_feed
-from milepost.streaming.runner import Job, Store, watermarked
+from milepost.streaming.runner import Job, Store, on_real_clock, on_stream_clock
 
 # A resent record keeps both its id and its time.
 RECORD_KEY = ("id", "ts")
 
-_LANES = 4_096
 
+def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream without the copies that are read together, found with neither shuffle nor state.
 
-def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key in a watermarked stream.
+    A streaming ``dropDuplicates`` combines nothing before its shuffle, so without this a device
+    stuck on one record would flood one task.
+    """
 
-    ``keys`` must include ``ts``, which lets Spark forget a key once the watermark has passed it.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
-    A streaming ``dropDuplicates`` combines nothing before its shuffle, so a device stuck on one
-    record would flood one task. Copies are therefore dealt into lanes and dropped there first.
-    """
-    dealt = rows.withColumn("_lane", random_lane(_LANES))
-    return dealt.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
 def start_dedup(records: DataFrame, store: Store, name: str = "gps_records") -> Job:
-    """Store each record of a feed once. Rows without an id or a time are no records."""
-    identified = watermarked(records.filter(present(*RECORD_KEY)))
-    return store.append(without_repeats(identified, RECORD_KEY), name)
+    """Store each record of a feed once. Rows without an id or a time are no records.
+
+    There is one state row per record, until the watermark has passed it.
+    """
+    identified = on_stream_clock(thinned(records.filter(present(*RECORD_KEY)), RECORD_KEY))
+    return store.append(on_real_clock(identified.dropDuplicates(list(RECORD_KEY))), name)
 
 
 @query

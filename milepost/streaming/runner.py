@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager, ExitStack, nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from milepost.feeds import WATERMARK_SECONDS
-from milepost.session import temporary_setting
+from milepost.functions import clock
+from milepost.session import on_one_machine, temporary_setting
 from milepost.sources.scratch import scratch_folder
+from milepost.sources.storage import Location
 from milepost.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,10 @@ BatchHandler = Callable[[DataFrame, int], None]
 _POLL_SECONDS = 0.2
 _LOG_SECONDS = 10
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Two thousand years, after which the calendar repeats itself.
+_CLOCK_LEAD_SECONDS = 730_485 * clock.DAY
 
 
 def watermarked(rows: DataFrame) -> DataFrame:
@@ -31,6 +38,21 @@ def watermarked(rows: DataFrame) -> DataFrame:
     return rows.withWatermark("ts", f"{WATERMARK_SECONDS} seconds")
 
 
+def on_stream_clock(rows: DataFrame) -> DataFrame:
+    """A ``watermarked`` stream for stateful operators, with ``ts`` set two thousand years ahead.
+
+    Spark's watermark starts at 1970, so they would lose all rows up to then, such as those of a
+    reset clock. ``on_real_clock`` sets the times of the result back.
+    """
+    return watermarked(rows.withColumn("ts", clock.shift("ts", _CLOCK_LEAD_SECONDS)))
+
+
+def on_real_clock(rows: DataFrame) -> DataFrame:
+    """Undo ``on_stream_clock`` in every timestamp column."""
+    times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+    return rows.withColumns({name: clock.shift(name, -_CLOCK_LEAD_SECONDS) for name in times})
+
+
 @dataclass(frozen=True)
 class Job:
     """A started stream, and a way to read what it has stored so far."""
@@ -91,35 +113,47 @@ class Store:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         return self._start(rows.sparkSession, writer, name)
 
+    def check_shared(self, spark: SparkSession) -> None:
+        """Refuse folders of which every machine of a cluster would have its own."""
+        for path in filter(None, (self.root, self.checkpoint_root)):
+            is_local = Location(spark, path).uri.startswith("file:")
+            if is_local and not path.startswith("file:") and not on_one_machine(spark):
+                raise ValueError(f"{path} is on a local disk; name a shared mount as file:///...")
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        self.check_shared(spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(self.folder(name)).trigger(**trigger)
-        with _fitting_state_partitions(spark):
+        with ExitStack() as settings:
+            key, value = _fitting_state_setting(spark)
+            if spark.conf.get(key, None) is None:
+                settings.enter_context(temporary_setting(spark, key, value))
             return writer.start(checkpointLocation=self.checkpoint(name))
 
 
-def _fitting_state_partitions(spark: SparkSession) -> AbstractContextManager:
-    """One state partition per core on a single machine, unless the session has chosen a number.
+def _fitting_state_setting(spark: SparkSession) -> tuple[str, str]:
+    """What suits a stream's state, unless the session has chosen otherwise.
 
-    Spark never merges a stream's partitions, and each one commits files in every batch.
+    A single machine gets a partition per core, since Spark never merges them and each commits
+    files in every batch. A cluster keeps state in RocksDB, where it need not fit the heap.
     """
-    context = spark.sparkContext
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) or not context.master.startswith("local"):
-        return nullcontext()
-    return temporary_setting(spark, _SHUFFLE_PARTITIONS, str(context.defaultParallelism))
+    if on_one_machine(spark):
+        return _SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)
+    return _STATE_STORE, _ROCKSDB
 
 
-def supervise(starts: Iterable[Job]) -> list[Job]:
+def supervise(starts: Iterable[Job], tolerated: type[Exception] | None = None) -> list[Job]:
     """Wait for all jobs. If one fails, or fails to start, stop the others and raise its error.
 
-    Waiting for a single stream would leave the failure of its siblings unnoticed.
+    Waiting for a single stream would leave the failure of its siblings unnoticed. A stream whose
+    batch handler raises the ``tolerated`` error ends alone.
     """
     with ExitStack() as cleanup:
         jobs = []
         for job in starts:
             cleanup.callback(job.stream.stop)
             jobs.append(job)
-        running = [_Watch(job.stream) for job in jobs]
+        running = [_Watch(job.stream, tolerated) for job in jobs]
         while running:
             running = [watch for watch in running if not watch.has_ended()]
     return jobs
@@ -128,14 +162,23 @@ def supervise(starts: Iterable[Job]) -> list[Job]:
 class _Watch:
     """Follows one stream and logs each of its batches once."""
 
-    def __init__(self, stream: StreamingQuery):
+    def __init__(self, stream: StreamingQuery, tolerated: type[Exception] | None):
         self._stream = stream
+        self._tolerated = tolerated
         self._logged_batch = -1
         self._logged_at = time.monotonic()
 
     def has_ended(self) -> bool:
         """Wait a moment for the stream to end. Raises its error if it has failed."""
-        ended = self._stream.awaitTermination(_POLL_SECONDS)
+        try:
+            ended = self._stream.awaitTermination(_POLL_SECONDS)
+        except StreamingQueryException as error:
+            # A handler's error comes back from the JVM only as the text of its traceback.
+            kind = self._tolerated
+            if not kind or f"{kind.__module__}.{kind.__name__}:" not in str(error):
+                raise
+            log.warning("%s: stopped by a %s", self._stream.name, kind.__name__)
+            ended = True
         is_due = ended or time.monotonic() - self._logged_at > _LOG_SECONDS
         if is_due and log.isEnabledFor(logging.INFO):
             self._log_new_batches()

@@ -21,4 +21,8 @@ WITH records AS (
 )
 SELECT device_id, ts, feeds, vehicle.*, gps.*, camera_id, weather.*, emergency.*
 FROM ticks
-WHERE ts + INTERVAL 2 MINUTE <= (SELECT date_trunc('millisecond', max(ts)) FROM records)
+WHERE ts + INTERVAL 2 MINUTE <= (
+    SELECT date_trunc('millisecond', min(newest))
+    FROM (SELECT max(ts) AS newest FROM records GROUP BY feed)
+    HAVING count(*) = 5
+)

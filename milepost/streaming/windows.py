@@ -14,14 +14,14 @@ from milepost.functions.values import finite, present, within
 from milepost.registry import query
 from milepost.session import temporary_setting
 from milepost.sources.tables import stream_feed
-from milepost.streaming.runner import Job, Store, watermarked
+from milepost.streaming.runner import Job, Store, on_real_clock, on_stream_clock
 
 _MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def _summarize(rows: DataFrame, window: Column, key: str, value: Column, name: str) -> DataFrame:
     figures = (
-        watermarked(rows)
+        on_stream_clock(rows)
         .groupBy(window, key)
         .agg(
             F.count("*").alias("readings"),
@@ -30,7 +30,7 @@ def _summarize(rows: DataFrame, window: Column, key: str, value: Column, name: s
         )
     )
     bounds = ("window.start AS window_start", "window.end AS window_end")
-    return figures.selectExpr(*bounds, *figures.columns[1:])
+    return on_real_clock(figures.selectExpr(*bounds, *figures.columns[1:]))
 
 
 def start_hourly_speed(gps: DataFrame, store: Store) -> Job:
@@ -55,7 +55,7 @@ def start_device_sessions(vehicle: DataFrame, store: Store) -> Job:
     """
     session = F.session_window("ts", f"{telemetry.LONGEST_PAUSE_SECONDS} seconds")
     sessions = (
-        watermarked(vehicle.filter(present(*TICK)))
+        on_stream_clock(vehicle.filter(present(*TICK)))
         .groupBy("device_id", session)
         .agg(F.count("*").alias("readings"), F.max(finite("speed")).alias("max_speed"))
         .selectExpr(
@@ -67,7 +67,7 @@ def start_device_sessions(vehicle: DataFrame, store: Store) -> Job:
         )
     )
     with temporary_setting(vehicle.sparkSession, _MERGE_SESSIONS_LOCALLY, "true"):
-        return store.append(sessions, "device_sessions")
+        return store.append(on_real_clock(sessions), "device_sessions")
 
 
 def start_whole_ticks(feeds: Mapping[Feed, DataFrame], store: Store) -> Job:
@@ -75,13 +75,16 @@ def start_whole_ticks(feeds: Mapping[Feed, DataFrame], store: Store) -> Job:
 
     One aggregation over all feeds stands in for a chain of stream joins: it keeps one state row
     per tick, and a tick that a feed has lost still appears, with ``feeds`` below five.
+
+    Each feed has a watermark of its own, and a tick closes when the slowest has passed it. So a
+    feed whose ingestion lags loses nothing, and one that has stopped holds all ticks back.
     """
     names = [feed.name for feed in feeds]
-    parts = stack(telemetry.tick_part(rows, feed) for feed, rows in feeds.items())
-    ticks = watermarked(parts).groupBy(*TICK).agg(*[F.max(name).alias(name) for name in names])
+    parts = stack(on_stream_clock(telemetry.tick_part(rows, feed)) for feed, rows in feeds.items())
+    ticks = parts.groupBy(*TICK).agg(*[F.max(name).alias(name) for name in names])
     received = sum(F.isnotnull(name).cast("int") for name in names).alias("feeds")
     wide = ticks.select("device_id", "ts", received, *[f"{name}.*" for name in names])
-    return store.append(wide, "whole_ticks")
+    return store.append(on_real_clock(wide), "whole_ticks")
 
 
 @query
@@ -107,6 +110,6 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_whole_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all five feeds into one wide row per tick that the watermark has passed."""
+    """Stream all five feeds into one wide row per tick that every feed has passed."""
     feeds = {feed: stream_feed(spark, data_dir, feed) for feed in FEEDS}
     return start_whole_ticks(feeds, Store.scratch(spark, "whole-ticks")).result()

@@ -13,7 +13,14 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from milepost.feeds import FEEDS, Feed
 from milepost.sources.broker import MESSAGE_SCHEMA
@@ -47,6 +54,15 @@ SCHEMAS = {
         tool_name=_TEXT,
         turn_text=_TEXT,
     ),
+    "model_replies": _schema(
+        run_id=LongType,
+        step_no=LongType,
+        replied_at=TimestampType,
+        tool_calls=lambda: ArrayType(_schema(tool_name=_TEXT, tool_input=_TEXT)),
+        reply_text=_TEXT,
+    ),
+    "dead_letters": MESSAGE_SCHEMA,
+    "topic_routes": _schema(topic=_TEXT, feed=_TEXT),
     "note_files": _schema(file_path=_TEXT, file_text=_TEXT),
     "articles": _schema(article_id=LongType, title=_TEXT, url=_TEXT, body=_TEXT),
     "documents": _schema(doc_id=LongType, text=_TEXT),
@@ -55,8 +71,11 @@ SCHEMAS = {
 
 _DEVICES = ["hot", "hot", "hot", "a", "A", "a ", "", "é🚗", None]
 _GAPS = [0, 1e-6, 29.999999, 30, 30, 45, 60, 60, 60.000001, 120, 300, 600, 1800, 1800.000001]
-# A reset clock, a clock change in America, two midnights and the end of the training period.
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# Reset clocks, a clock change in America, two midnights and the end of the training period.
 _TRIP_STARTS = [
+    _EPOCH - timedelta(hours=5),
+    _EPOCH - timedelta(minutes=5),
     datetime(2000, 1, 1, tzinfo=UTC),
     datetime(2025, 3, 9, 5, tzinfo=UTC),
     at(-600),
@@ -112,6 +131,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     draw = random.Random(seed)
     tables = _feeds(draw)
     tables["feed_messages"] = _messages(draw, tables)
+    tables |= _quarantine(draw, tables["feed_messages"])
     for name, rows in {**tables, **_research_tables(draw)}.items():
         draw.shuffle(rows)
         write_rows(folder / f"{name}.parquet", SCHEMAS[name], rows)
@@ -136,6 +156,7 @@ def _feeds(draw: random.Random) -> dict[str, list[dict]]:
                     tick = {"device_id": device, "ts": ts, "location": location}
                     tables[feed.name] += [_record(draw, feed, tick)] * draw.choice([1, 1, 1, 2])
     for rows in tables.values():
+        rows += [{**row, "ts": _EPOCH} for row in draw.sample(rows, 20)]
         rows += [{**row, "device_id": "twin"} for row in draw.sample(rows, 10)]
     return tables
 
@@ -181,6 +202,16 @@ def _messages(draw: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
     return messages
 
 
+def _quarantine(draw: random.Random, messages: list[dict]) -> dict[str, list[dict]]:
+    letters = [row | {"topic": row["topic"] + draw.choice(["", ".v2", " "])} for row in messages]
+    routes = {f"{feed.name}.v2": feed.name for feed in FEEDS}
+    routes |= {"gps_data": None, "gps_data ": "gps_data.v2", "traffic_data": "vehicle_data"}
+    return {
+        "dead_letters": letters + letters[::7],
+        "topic_routes": [{"topic": topic, "feed": feed} for topic, feed in routes.items()],
+    }
+
+
 def _research_tables(draw: random.Random) -> dict[str, list[dict]]:
     def prose(most_words: int) -> str | None:
         words = draw.choices(_WORDS, k=draw.randint(0, most_words))
@@ -198,6 +229,17 @@ def _research_tables(draw: random.Random) -> dict[str, list[dict]]:
             "turn_text": draw.choice(["", "{x} 100%s", "two\nlines\n", "￿", "🙂", prose(3)]),
         }
 
+    def reply(run_id: int, step_no: int) -> dict:
+        tools = ["search", "wiki", "save_txt_to_file", "Wiki", None]
+        calls = [{"tool_name": draw.choice(tools), "tool_input": prose(3)} for _ in range(2)]
+        return {
+            "run_id": run_id,
+            "step_no": step_no,
+            "replied_at": at(step_no),
+            "tool_calls": draw.choice([None, [], calls, calls[:1] * 2, [None, calls[0]]]),
+            "reply_text": prose(2),
+        }
+
     marker = "--- Research Output ---"
     stamps = ("20250309_023000", "20250230_000000", "20250310_240000", "soon", "")
     note_parts = [
@@ -218,6 +260,11 @@ def _research_tables(draw: random.Random) -> dict[str, list[dict]]:
             for run_id in range(120)
         ],
         "agent_turns": [turn() for _ in range(700)],
+        "model_replies": [
+            reply(run_id, step_no)
+            for run_id in range(130)
+            for step_no in draw.sample(range(1, 9), draw.randint(0, 3))
+        ],
         "note_files": [
             {"file_path": f"log-{n}", "file_text": "".join(draw.choices(note_parts, k=n % 12))}
             for n in range(60)
@@ -248,7 +295,10 @@ def _response(draw: random.Random) -> str | None:
     flaws = [
         *({"topic": 7}, {"summary": None}, {"topic": ["Ferns"]}, {"sources": '["u1"]'}),
         *({"sources": [None]}, {"sources": ["u1", 2]}, {"tools_used": [["wiki"]]}, {"extra": 0.5}),
+        *({"sources": {"s": "u1"}, "topic": None}, {"tools_used": None}, {"sources": [{}, True]}),
     ]
+    if draw.random() < 0.05:
+        del answer[draw.choice(list(answer))]
     text = json.dumps({**answer, **draw.choice(flaws + [{}] * 20)}, indent=draw.choice([None, 1]))
     wrapped = [
         *(f"\n```json\n{text}\n```\n", f"```{text}```", f"```json\n{text}", f"``````{text}``````"),

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from milepost.feeds import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
+from milepost.session import temporary_setting
 from milepost.streaming import alerts, live, repeats, windows
-from milepost.streaming.runner import Job
+from milepost.streaming.runner import Job, Store
 from tests.support import Inbox, at, frame, lose_last_commit, run_sql, tuples
 
 INSIDE = "[52.5,-1.9]"
@@ -59,14 +58,19 @@ def test_an_open_session_survives_a_restart(inbox, store):
     assert tuples(sessions) == [("d", at(), at(minutes=60), 2, 20.0)]
 
 
-def test_a_tick_waits_for_the_records_of_later_batches(inbox, store):
+def test_a_tick_waits_for_a_feed_that_is_ten_minutes_behind(inbox, store):
     gps, traffic = inbox(GPS), inbox(TRAFFIC)
-    first = {GPS: gps.deliver(row(0, speed=20.0), row(1)), TRAFFIC: traffic.deliver()}
-    assert windows.start_whole_ticks(first, store).result().isEmpty()
-    second = {GPS: gps.deliver(), TRAFFIC: traffic.deliver(row(0, camera_id="c"), row(3))}
-    assert tuples(windows.start_whole_ticks(second, store).result()) == [
+
+    def published(pings: list[dict], frames: list[dict]) -> list[tuple]:
+        feeds = {GPS: gps.deliver(*pings), TRAFFIC: traffic.deliver(*frames)}
+        return tuples(windows.start_whole_ticks(feeds, store).result())
+
+    assert published([row(0, speed=20.0), row(1), row(10)], [row(-1, device_id="e")]) == []
+    assert published([row(11)], []) == []
+    assert published([row(13)], [row(0, camera_id="c"), row(3)]) == [
         ("d", at(), 2, 20.0, None, "c"),
         ("d", at(minutes=1), 1, None, None, None),
+        ("e", at(minutes=-1), 1, None, None, None),
     ]
 
 
@@ -76,7 +80,12 @@ def test_repeats_are_recognised_across_restarts_and_then_forgotten(inbox, store)
     job = repeats.start_dedup(gps.deliver(row(0, "a"), row(1, "a"), row(60, "c")), store)
     found = job.result().select("id", "ts")
     assert tuples(found) == [("a", at()), ("a", at(60)), ("b", at()), ("c", at(3600))]
-    assert max(state_rows(job)) == 1
+    assert state_rows(job) == [1]
+
+
+def test_copies_that_are_read_together_are_not_shuffled(spark):
+    copies = spark.range(0, 30_000, 1, 2).selectExpr("id % 2 AS key", "id")
+    assert repeats.thinned(copies, ["key"]).count() == 8
 
 
 def test_deduplication_keeps_one_stored_row_of_each_record(spark, data_dir):
@@ -126,7 +135,7 @@ def test_an_earlier_arrival_that_comes_late_replaces_the_known_one(spark, inbox,
     job = live.start_device_states(vehicle.deliver(row(1, location=INSIDE), row(0)), store)
 
     assert tuples(job.result()) == [("d", at(), at(36000), at(60)), ("idle", at(), at(), None)]
-    changes = store.table(spark, live.DEVICE_STATES, live.DEVICE_STATE_SCHEMA).read()
+    changes = store.table(spark, live.DEVICE_STATES, "device_id string, batch_id bigint").read()
     assert tuples(changes.select("device_id", "batch_id")) == [("d", 0), ("d", 1), ("idle", 0)]
 
 
@@ -139,7 +148,7 @@ def test_incident_totals_count_no_row_twice(inbox, store):
     assert tuples(totals) == [(None, 1, None), ("Low", 2, at(300))]
 
 
-def test_incident_states_take_late_and_replayed_reports(inbox, store):
+def test_incident_states_take_late_and_replayed_reports(spark, inbox, store):
     emergency = inbox(EMERGENCY)
 
     def report(incident: str, minutes: float, status: str) -> dict:
@@ -156,5 +165,22 @@ def test_incident_states_take_late_and_replayed_reports(inbox, store):
         ("i", at(-300), at(600), "Active", 600.0),
         ("old", at(minutes=-9000), at(minutes=-9000), "Active", None),
     ]
-    written = [path.name for path in Path(store.folder(live.INCIDENT_STATES)).glob("*/filed_on=*")]
-    assert sorted(written) == ["filed_on=2025-03-03", "filed_on=2025-03-10", "filed_on=2025-03-10"]
+    written = store.table(spark, live.INCIDENT_STATES, "incident_id string, batch_id bigint").read()
+    assert tuples(written) == [("i", 0), ("i", 2), ("old", 0)]
+
+
+def test_an_id_that_floods_only_the_gps_feed_is_spread_over_tasks(spark, inbox, store, as_if_large):
+    fleet = frame(spark, VEHICLE.schema, [row(0, make="Ash")])
+    gps = inbox(GPS).deliver(*[row(0, device_id=None, speed=50.0)] * 600)
+    with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        raised = alerts.start_speeding_alerts(gps, fleet, store).result()
+    per_file = raised.selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for _, size in per_file.collect()]
+    assert sum(sizes) == 600 and max(sizes) < 400
+
+
+def test_a_cluster_refuses_a_store_on_a_local_disk(spark, monkeypatch):
+    monkeypatch.setattr("milepost.streaming.runner.on_one_machine", lambda _: False)
+    Store("file:///mnt/shared").check_shared(spark)
+    with pytest.raises(ValueError, match="local disk"):
+        Store("milepost-storage").check_shared(spark)
