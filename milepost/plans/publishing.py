@@ -25,11 +25,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """What became of the rows meant for one topic."""
+    """What became of the rows meant for one topic. The three counts add up to its table."""
 
     topic: str
     delivered: int
     skipped: int
+    withheld: int
+
+
+def as_messages(rows: DataFrame, feed: Feed, location_as_text: bool = False) -> DataFrame:
+    """``msg_key`` and ``msg_value`` for each row that has an id."""
+    value = codec.encoded_value(feed, location_as_text).alias("msg_value")
+    return rows.filter(present("id")).select(F.col("id").alias("msg_key"), value)
 
 
 def publish(
@@ -38,35 +45,35 @@ def publish(
     broker: Broker,
     topics: Mapping[Feed, str] = DEFAULT_TOPICS,
     location_as_text: bool = False,
+    until_arrival: bool = False,
 ) -> list[Delivery]:
     """Send each row to its feed's topic, keyed by its id; rows without an id are skipped.
 
-    The feeds go out side by side, each in one pass without a shuffle that also counts its rows.
+    ``until_arrival`` withholds a device's rows from its first arrival at the destination on, and
+    the rows that lack a device or a time to judge that by.
+
+    The feeds go out side by side, each in one pass that also counts its rows.
     """
+    arrivals = telemetry.first_arrivals(tables[VEHICLE]) if until_arrival else None
 
     def send(feed: Feed) -> Delivery:
-        seen = Observation()
-        rows = tables[feed].observe(
-            seen, F.count("id").alias("delivered"), F.count_if(F.isnull("id")).alias("skipped")
+        rows, is_due, seen = tables[feed], F.lit(True), Observation()
+        if until_arrival:
+            rows, is_due = telemetry.with_is_en_route(rows, arrivals), F.col("is_en_route")
+        counted = rows.observe(
+            seen,
+            F.count_if(is_due & present("id")).alias("delivered"),
+            F.count_if(is_due & ~present("id")).alias("skipped"),
+            F.count_if(~is_due).alias("withheld"),
         )
-        messages = rows.filter(present("id")).select(
-            F.col("id").alias("msg_key"),
-            codec.encoded_value(feed, location_as_text).alias("msg_value"),
-        )
-        broker.publish(topics[feed], messages)
+        broker.publish(topics[feed], as_messages(counted.filter(is_due), feed, location_as_text))
         sent = Delivery(topics[feed], **seen.get)
-        log.info("%s: %d delivered, %d skipped", sent.topic, sent.delivered, sent.skipped)
+        log.info("%s: %d delivered, %d skipped, %d withheld", *astuple(sent))
         return sent
 
     return run_together(spark, send, tables)
 
 
-def until_arrival(tables: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    """The feeds as sent by devices that fall silent once they first reach the destination."""
-    arrivals = telemetry.first_arrivals(tables[VEHICLE])
-    return {feed: telemetry.before_arrival(rows, arrivals) for feed, rows in tables.items()}
-
-
 @query
 def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored records of all five feeds, and return the messages that arrived."""
@@ -79,8 +86,8 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_until_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each device's records until it arrives, and report what reached each topic."""
     broker = FileBroker(scratch_folder(spark, "published"))
-    report = publish(spark, until_arrival(read_feeds(spark, data_dir)), broker)
-    schema = "topic string, delivered bigint, skipped bigint"
+    report = publish(spark, read_feeds(spark, data_dir), broker, until_arrival=True)
+    schema = "topic string, delivered bigint, skipped bigint, withheld bigint"
     return literal_table(spark, schema, *map(astuple, report))
 
 

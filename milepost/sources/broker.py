@@ -70,7 +70,9 @@ class KafkaBroker:
         return _as_messages(spark.read.load(format="kafka", **self._subscription(topics)))
 
     def publish(self, topic: str, messages: DataFrame) -> None:
-        records = messages.selectExpr("msg_key AS key", "msg_value AS value")
+        """Kafka picks the partitions, unless the messages name a ``to_partition``."""
+        chosen = ["int(to_partition) AS partition"] if "to_partition" in messages.columns else []
+        records = messages.selectExpr("msg_key AS key", "msg_value AS value", *chosen)
         records.write.save(format="kafka", mode="append", topic=topic, **self._connection())
 
     def _connection(self) -> dict[str, str]:

@@ -106,11 +106,16 @@ def first_arrivals(vehicle: DataFrame) -> DataFrame:
     return materialize(inside.groupBy("device_id").agg(F.min("ts").alias("arrived_ts")), "arrivals")
 
 
+def with_is_en_route(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add whether a stored record is of a tick before its device's ``first_arrivals``, if any."""
+    joined = salted_join(records, arrivals, ["device_id"], "left", has_copies=True)
+    is_en_route = present(*TICK) & F.expr("arrived_ts IS NULL OR ts < arrived_ts")
+    return joined.withColumn("is_en_route", is_en_route).drop("arrived_ts")
+
+
 def before_arrival(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored records from strictly before their device's ``first_arrivals`` entry, if any."""
-    timed = records.filter(present(*TICK))
-    joined = salted_join(timed, arrivals, ["device_id"], "left", has_copies=True)
-    return joined.filter("arrived_ts IS NULL OR ts < arrived_ts").drop("arrived_ts")
+    return with_is_en_route(records, arrivals).filter("is_en_route").drop("is_en_route")
 
 
 def tick_part(rows: DataFrame, feed: Feed) -> DataFrame:
