@@ -17,10 +17,10 @@ DAY = 24 * HOUR
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _USUAL_ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
-# Groups: date, hour and minute, seconds, offset.
+# Groups: date, hour, minute, seconds, offset.
 _ANY_ISO = (
     r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"(?:[T ](\d\d)(?:(:\d\d)(:\d\d(?:\.\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 # Epoch seconds at the start of year 1 and the end of year 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -67,7 +67,8 @@ def parse_iso(text: Column) -> Column:
         found = F.regexp_extract(text, _ANY_ISO, group)
         return F.when(found != "", found).otherwise(default)
 
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    time = F.concat(part(2, "00"), part(3, ":00"), part(4, ":00"))
+    completed = F.concat(part(1, ""), F.lit("T"), time, part(5, "Z"))
     return (
         F.when(text.rlike(_USUAL_ISO), F.concat(text, F.lit("Z")))
         .when(text.rlike(_ANY_ISO), completed)

@@ -56,6 +56,9 @@ def decode(
     one is null and the others survive; without a complete object all are null. ``with_flaw``
     adds the column ``FLAW``: ``not_json``, ``wrong_type`` or null.
 
+    Bare ``+INF`` and ``-INF`` count as infinities, like ``Infinity``. An ISO time may stop after
+    its date, hour or minute.
+
     A sound message is parsed once. Only doubtful ones pay for a second look.
     """
     sent = F.col("_sent")

@@ -11,8 +11,8 @@ from milepost.feeds import FEEDS, GPS, VEHICLE, WEATHER
 from milepost.functions import json_text
 from milepost.operators import codec
 from milepost.plans import publishing
-from milepost.sources.broker import FileBroker
-from tests.support import assert_same_rows, at, frame, run_sql
+from milepost.sources.broker import MESSAGE_SCHEMA, FileBroker
+from tests.support import assert_same_rows, at, frame, message, run_sql
 
 NOT_JSON, WRONG_TYPE = {"flaw": "not_json"}, {"flaw": "wrong_type"}
 
@@ -123,3 +123,9 @@ def test_extreme_values_survive_encoding_and_decoding(spark):
     value = codec.encoded_value(WEATHER, location_as_text=True).alias("msg_value")
     back = codec.decode(rows.select(value), WEATHER.fields)
     assert back.exceptAll(rows).isEmpty() and back.count() == len(records)
+
+
+def test_a_time_may_end_at_its_hour_and_inf_is_an_infinity(spark):
+    sent = message(GPS.name, 0, '{"timestamp": "2025-03-10T02+01", "speed": +INF}')
+    decoded = codec.decode(frame(spark, MESSAGE_SCHEMA, [sent]), GPS.fields).select("ts", "speed")
+    assert_same_rows(decoded, [(at(hours=1), float("inf"))])

@@ -11,13 +11,15 @@ from unittest.mock import MagicMock, patch
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import IntegerType
 
 from milepost.config import Settings
-from milepost.feeds import FEEDS, GPS, VEHICLE, WEATHER
+from milepost.feeds import FEEDS, GPS, VEHICLE, WEATHER, Field
 from milepost.plans.publishing import publish
 from milepost.session import connector_packages
+from milepost.sources import catalog
 from milepost.sources.broker import MESSAGE_SCHEMA, FileBroker, JsonLinesBroker, KafkaBroker
-from milepost.streaming import ingest, lateness, monitoring, quarantine
+from milepost.streaming import evolution, ingest, lateness, monitoring, outbox, quarantine
 from milepost.streaming.runner import Store, supervise
 from tests.support import Inbox, assert_same_rows, at, frame, lose_last_commit, message, tuples
 
@@ -148,6 +150,60 @@ def test_high_marks_carry_over_batches_restarts_and_crashes(spark, log, store):
     assert_same_rows(late, [(last[0]["msg_value"],), (None,)])
 
 
+def test_publishing_resumes_each_topic_and_outlives_a_refusal(spark, tmp_path, settings):
+    gps, weather = (Inbox(spark, tmp_path / feed.name, feed.schema) for feed in settings.topics)
+    broker = JsonLinesBroker(str(tmp_path / "topics"))
+
+    def refuse_weather(topic, messages):
+        if topic == "sky":
+            raise ConnectionError("no leader")
+        broker.publish(topic, messages)
+
+    def run(destination, *ids: str | None) -> list[tuple]:
+        rows = [{"id": id} for id in ids]
+        feeds = {GPS: gps.deliver(*rows), WEATHER: weather.deliver(*rows)}
+        report = outbox.publish_streams(spark, feeds, replace(settings, broker=destination))
+        assert report.count() == 2 * outbox.PARTITIONS
+        return tuples(report.filter("delivered + undelivered > 0"))
+
+    # The CRC-32 of "a" is 3 modulo 4, and that of "b" is 1.
+    assert run(broker, "a", "a", None) == [(GPS.name, 3, 2, 0, None), ("sky", 3, 2, 0, None)]
+    lose_last_commit(settings.store, f"{GPS.name}_delivered")
+    assert run(MagicMock(publish=refuse_weather), "b") == [
+        (GPS.name, 1, 1, 0, None),
+        ("sky", 1, 0, 1, "ConnectionError: no leader"),
+    ]
+    assert run(broker) == [("sky", 1, 1, 0, None)]
+    values = [b'{"id":"a"}', b'{"id":"a"}', b'{"id":"b"}']
+    found = broker.read(spark).select("topic", "msg_value")
+    assert tuples(found) == [(topic, value) for topic in (GPS.name, "sky") for value in values]
+
+
+def test_a_schema_can_widen_and_grow_but_not_narrow(spark, log, settings):
+    def run(change: Field):
+        fields = evolution.with_fields(WEATHER, change)
+        return evolution.start_evolving_feed(spark, settings, WEATHER, fields).result()
+
+    def readings(*offsets: int) -> list[dict]:
+        values = ({"humidity": humidity, "firmware": 2} for humidity in (41, 41.5))
+        return [message("sky", *pair) for pair in zip(offsets, values)]
+
+    whole_numbers = Field("humidity", "humidity", IntegerType())
+    log.deliver(*readings(1, 2))
+    run(whole_numbers)
+    old_files = {f: f.read_bytes() for f in Path(settings.store.folder("sky")).glob("part-*")}
+    log.deliver(*readings(3, 4))
+    run(Field("firmware", "firmware"))
+
+    catalog.crawl(spark, settings.store.data_root, "evolved")
+    found = spark.sql("SELECT msg_offset, schema_version, humidity, firmware FROM evolved.sky")
+    expected = [(1, 1, 41.0, None), (2, 1, None, None), (3, 2, 41.0, "2"), (4, 2, 41.5, "2")]
+    assert tuples(found) == expected
+    assert old_files and all(file.read_bytes() == content for file, content in old_files.items())
+    with pytest.raises(ValueError, match="humidity is stored as double"):
+        run(whole_numbers)
+
+
 def test_settings_come_from_the_environment():
     defaults = Settings.from_environment({})
     assert defaults.broker == KafkaBroker("localhost:9092")

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 from uuid import UUID
 
 import pytest
 
 from milepost.feeds import EMERGENCY, GPS, VEHICLE
 from milepost.plans import upkeep
+from milepost.plans.recovery import Recovery
 from milepost.registry import defining_sql
 from milepost.sources import catalog, scratch
 from milepost.sources.broker import MESSAGE_SCHEMA
-from milepost.sources.storage import OwnLocation
-from milepost.sources.tables import read_feed
+from milepost.sources.storage import SUPERSEDED, OwnLocation
+from milepost.sources.tables import read_feed, read_table
 from milepost.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, at, frame, message, run_sql, tuples, write_rows
 
@@ -77,31 +77,98 @@ def test_a_second_crawl_picks_up_new_folders_files_and_columns(spark, tmp_path):
     assert tuples(spark.sql("SELECT id FROM crawled.by_day WHERE day = 1")) == [("c",)]
 
 
-def test_a_table_of_several_versions_answers_sql(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "grown"), "id bigint")
+def test_an_unfinished_first_write_is_invisible(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "young"), "id bigint")
     table.append(spark.range(2))
-    table.append(spark.range(3))
-    catalog.crawl(spark, str(tmp_path), "versions")
-    assert tuples(spark.sql("SELECT count(*) FROM grown")) == [(5,)]
+    next((tmp_path / "young" / "_commits").glob("0*")).unlink()
+    assert read_table(spark, str(tmp_path), "young").collect() == []
+    assert catalog.crawl(spark, str(tmp_path), "unfinished") == []
+
+
+def test_appended_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.sources.versioned._MERGED_AT_ONCE", 2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (*range(7), 6):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert tuples(table.read()) == [(n,) for n in range(7)]
+    assert len(table.folders()) == len(list(tmp_path.glob("version=*"))) == 3
+    table.append(spark.range(7), condense=lambda rows: rows.distinct())
+    assert (table.read().count(), len(table.folders())) == (7, 1)
+
+
+def test_versioned_tables_answer_by_name_with_all_rows_and_columns(spark, tmp_path):
+    root, saved = tmp_path / "data", str(tmp_path / "catalog")
+    grown = VersionedTable(spark, str(root / "grown"), "id bigint")
+    daily = VersionedTable(spark, str(root / "daily"), "id bigint, day string", "day")
+    write_rows(root / "passing" / "a.parquet", GPS.schema, [{}])
+    grown.append(spark.range(2))
+    daily.replace_partitions(frame(spark, "id bigint, day string", [(1, "it's a/b")]))
+    assert catalog.crawl(spark, str(root), "versions", saved) == ["daily", "grown", "passing"]
+    assert tuples(spark.table("versions.daily")) == [(1, "it's a/b")]
+
+    grown.append(spark.range(3))
+    for rows in ([(2, None), (3, "b")], [(4, "b")]):
+        daily.replace_partitions(frame(spark, "id bigint, day string", rows))
+    (root / "passing").rename(root / "_hidden")
+    assert catalog.crawl(spark, str(root), "versions", saved) == ["daily", "grown"]
+    assert not spark.catalog.tableExists("versions.passing")
+
+    later = spark.newSession()
+    assert catalog.load(later, saved, "loaded") == ["daily", "grown"]
+    for session, database in ((spark, "versions"), (later, "loaded")):
+        assert tuples(session.table(f"{database}.grown")) == [(0,), (0,), (1,), (1,), (2,)]
+        assert tuples(session.table(f"{database}.daily")) == [(1, "it's a/b"), (2, None), (4, "b")]
 
 
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(1).write.saveAsTable("precious")
+    definition = catalog.TableDefinition("precious", str(tmp_path), "id string")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.register_table(spark, "default.precious", str(tmp_path), GPS.schema)
+        catalog.register_table(spark, "default", definition)
 
 
-def test_a_compacted_copy_is_right_for_a_reader_that_lists_files(spark, tmp_path):
+def test_a_second_compaction_replaces_the_copy_for_readers_that_list_files(spark, tmp_path):
     rows = [{"id": "a", "ts": at()}] * 2 + [{"id": "a", "ts": at(-1)}, {"speed": float("nan")}, {}]
-    tables = {GPS: frame(spark, GPS.schema, rows)}
+    tables, folder = {GPS: frame(spark, GPS.schema, rows)}, tmp_path / GPS.name
     for _ in range(2):
-        (folder,) = upkeep.compact(spark, tables, str(tmp_path))[GPS].folders()
+        upkeep.compact(spark, tables, str(tmp_path))
         tables = {GPS: read_feed(spark, str(tmp_path), GPS)}
-        assert tables[GPS].count() == len(list(Path(folder).glob("*/*.parquet"))) == 3
+        assert tables[GPS].count() == len(list(folder.rglob("*.parquet"))) == 3
 
     listed = run_sql(f"SELECT id, ts FROM '{folder}/**/*.parquet'", tmp_path)
     assert tuples(listed) == [(None, None), ("a", at(-1)), ("a", at())]
-    assert (Path(folder) / "event_date=2025-03-09").is_dir()
+    assert (folder / "event_date=2025-03-09").is_dir()
+    assert len(list((tmp_path / SUPERSEDED).rglob("*.parquet"))) == 3
+
+
+def test_compaction_leaves_a_folder_of_someone_else_alone(spark, tmp_path):
+    write_rows(tmp_path / GPS.name / "a.parquet", GPS.schema, [{"id": "a"}])
+    with pytest.raises(FileExistsError):
+        upkeep.compact(spark, {GPS: read_feed(spark, str(tmp_path), GPS)}, str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*")] == [GPS.name, "a.parquet"]
+
+
+def test_replays_store_each_dead_letter_once(spark, tmp_path):
+    # The bad messages are made up for the test.
+    sound = {"id": "a", "timestamp": at(), "speed": 5}
+    sent = [*[(GPS.name, 1, sound)] * 2, ("fleet.gps", 1, sound), (GPS.name, 2, b"\xff")]
+    letters = frame(spark, MESSAGE_SCHEMA, [message(*each) for each in sent])
+
+    def replay(*routes: tuple) -> Recovery:
+        recovery = Recovery(spark, str(tmp_path))
+        recovery.start_from({GPS: frame(spark, GPS.schema, [{"id": "old"}])})
+        recovery.replay(letters, frame(spark, "topic string, feed string", routes))
+        return recovery
+
+    with patch.object(VersionedTable, "replace", side_effect=TimeoutError):
+        with pytest.raises(TimeoutError):
+            replay()
+    verdicts = replay().quarantined.read().select("verdict")
+    assert tuples(verdicts) == [("not_json",), ("unknown_topic",)]
+    mended = replay(("fleet.gps", GPS.name))
+    stored = mended.tables[GPS].read().select("id", "speed", "topic")
+    assert tuples(stored) == [("a", 5.0, "fleet.gps"), ("a", 5.0, GPS.name), ("old", None, None)]
+    assert tuples(mended.quarantined.read().select("msg_offset", "msg_value")) == [(2, b"\xff")]
 
 
 def test_merging_twice_equals_merging_once(spark, tmp_path):
