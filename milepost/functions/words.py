@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 _WORD = r"[\p{L}\p{N}]+"
 
 
-def words(text: Column | str) -> Column:
-    """Maximal runs of Unicode letters and digits, in order and in their own case.
+def spaced_words(text: Column | str) -> Column:
+    """The maximal runs of Unicode letters and digits, in lower case, with blanks between them.
 
-    Lower-case them afterwards, not the text before: that can turn one letter into a letter and
-    an accent, which would split the word.
+    They are lower-cased afterwards, not the text before: that can turn one letter into a letter
+    and an accent, which would split the word. A null text has no words.
     """
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.lower(F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_WORD), 0)))
+
+
+def distinct_words(text: Column | str) -> Column:
+    """Each of the ``spaced_words`` once, as an array."""
+    return F.array_remove(F.array_distinct(F.split(spaced_words(text), " ")), "")

@@ -1,31 +1,36 @@
 """Exact top-k keyword search of many queries in a large corpus.
 
 Joining queries and documents on their words would list nearly every pair, because common words
-occur in nearly all of both. So the index is split by document instead, as search engines do.
-Each shard adds up a query's postings in memory and hands on only its best hits. No word, and no
-much-copied text, makes one shard larger than another.
+occur in nearly all of both. So neither is shuffled. The queries are broadcast in blocks of a
+bounded size, and each task scores the documents that it reads.
+
+The corpus is searched in waves of ever more files. A query's last hit so far is a floor that
+later tasks must beat to hand anything on, so the hits that are shuffled grow with the number of
+waves, the logarithm of the corpus.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import sys
+from collections.abc import Iterator
 from enum import Enum
-from functools import cache
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.frames import literal_table
-from milepost.functions.values import once
-from milepost.functions.words import words
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.frames import stack
+from milepost.functions.words import distinct_words, spaced_words
+from milepost.operators.joins import salted_join
+from milepost.operators.skew import find_hot_keys
 from milepost.session import task_rows
-from milepost.sources.scratch import materialize_observing
+from milepost.sources.scratch import materialize, materialize_observing
 
 # BM25's usual constants: how fast repeats of a word stop counting, and how much length does.
 SATURATION = 1.2
@@ -33,14 +38,12 @@ LENGTH_WEIGHT = 0.75
 # Scores that agree to this many decimals are tied, and the lower document id wins.
 SCORE_DECIMALS = 6
 
-# Fewer rows are not worth a task of their own.
-_FEWEST_ROWS = 50_000
-# The vocabulary is broadcast as hashes of eight bytes.
-_MOST_BROADCAST_WORDS = 2_000_000
-# Every document with words is also filed under the empty word, which so counts the corpus.
-_ANY_WORD = ""
+_FIRST_WAVE_FILES = 16
+_WAVE_GROWTH = 8
+_SCORES_AT_ONCE = 1 << 20
+_HIT = np.dtype([("query", "i8"), ("doc_id", "i8"), ("score", "f8"), ("level", "f8")])
 
-# Executors get the shard search with the task, so they need no copy of this package.
+# Executors get the scorer with the task, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -57,155 +60,151 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
     ``queries`` has a unique ``query`` key and a ``text``; ``corpus`` has a unique, whole-numbered
     ``doc_id`` and a ``text``. Case, punctuation and word order do not matter.
     """
-    terms = queries.select("query", F.explode(words("text")).alias("word"))
-    terms, term_counts = materialize_observing(
-        terms.withColumn("word", F.lower("word")).distinct(), "search-terms"
-    )
-    is_document = F.col("word") == _ANY_WORD
-    postings, totals = materialize_observing(
-        _postings(corpus, terms, term_counts["rows"]),
-        "search-postings",
-        documents=F.count_if(is_document),
-        mean_length=F.avg(F.when(is_document, F.col("length"))),
+    length = F.when(F.col("words") != "", F.regexp_count("words", F.lit(" ")) + 1)
+    figures = {"documents": F.count(length), "mean_length": F.avg(length)}
+    texts, totals = materialize_observing(
+        corpus.select("doc_id", spaced_words("text").alias("words")),
+        "search-texts",
+        **(figures if ranking is Ranking.BM25 else {}),
     )
-    postings = postings.filter(~is_document)
-
+    terms = queries.select("query", F.explode(distinct_words("text")).alias("word")).distinct()
+    terms, seen = materialize_observing(terms.withColumn("weight", F.lit(1.0)), "search-terms")
     if ranking is Ranking.BM25:
-        common_words = find_hot_keys(terms, ["word"], term_counts["rows"])
-        holders = postings.groupBy("word").count()
-        terms = salted_join(terms, holders, ["word"], hot_keys=common_words)
-        term_weight = _rarity(F.col("count"), totals["documents"])
-        posting_weight = _prominence(F.col("count"), F.col("length") / F.lit(totals["mean_length"]))
-    else:
-        term_weight = posting_weight = F.lit(1.0)
-
-    spark = queries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    shards = _parts(totals["rows"], task_rows(spark), cores)
-    found = _search_shards(
-        terms.select("query", "word", term_weight.alias("weight")),
-        postings.select("doc_id", "word", posting_weight.alias("weight")),
-        blocks=_parts(term_counts["rows"], task_rows(spark), cores // shards),
-        shards=shards,
-        hits=hits,
-    )
-    # Spark applies the limit on each side of this window's shuffle, so no query piles up.
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("level"), "doc_id"))
-    ranked = found.select("query", rank.alias("hit_rank"), "doc_id", "score")
-    return ranked.filter(F.col("hit_rank") <= hits)
-
-
-def _postings(corpus: DataFrame, terms: DataFrame, term_count: int) -> DataFrame:
-    """``(doc_id, length, word, count)``, for at least the words that any query has.
-
-    Other words are left out if the queries' vocabulary is small enough to broadcast. If it is
-    not they stay, which costs less than shuffling the corpus by its very unequal words.
-    """
-    tokens = (
-        corpus.select("doc_id", once(words("text")).alias("words"))
-        .withColumn("length", F.size("words"))
-        .filter("length > 0")
-        .select("doc_id", "length", F.explode(F.array_append("words", _ANY_WORD)).alias("word"))
-        .withColumn("word", once(F.lower("word")))
-    )
-    any_word = literal_table(corpus.sparkSession, "word string", [_ANY_WORD])
-    wanted = terms.select("word").union(any_word).selectExpr("xxhash64(word) AS hash").distinct()
-    if term_count <= _MOST_BROADCAST_WORDS or wanted.count() <= _MOST_BROADCAST_WORDS:
-        tokens = tokens.join(F.broadcast(wanted), F.xxhash64("word") == F.col("hash"), "left_semi")
-    return tokens.groupBy("doc_id", "length", "word").count()
-
+        terms = _by_rarity(terms, seen["rows"], texts, totals["documents"])
 
-def _parts(rows: int, most_rows: int, idle_cores: int) -> int:
-    """As many parts as memory demands, or as keep the cores busy if the rows are worth it."""
-    return max(1, math.ceil(rows / most_rows), min(idle_cores, rows // _FEWEST_ROWS))
+    blocks = max(math.ceil(seen["rows"] / task_rows(queries.sparkSession)), 1)
+    found = []
+    for block in range(blocks):
+        own = terms.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block)
+        found.append(_search_block(own, texts, hits, totals.get("mean_length")))
+    return stack(found).select("query", "hit_rank", "doc_id", "score")
 
 
-def _rarity(holders: Column, documents: int) -> Column:
-    return F.log(1 + (documents - holders + 0.5) / (holders + 0.5))
+def _by_rarity(terms: DataFrame, count: int, texts: DataFrame, documents: int) -> DataFrame:
+    held = texts.select(F.explode(F.array_distinct(F.split("words", " "))).alias("word"))
+    common_words = find_hot_keys(terms, ["word"], count)
+    terms = salted_join(terms, held.groupBy("word").count(), ["word"], hot_keys=common_words)
+    rarity = F.log(1 + (documents - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    return materialize(terms.select("query", "word", rarity.alias("weight")), "search-terms")
 
 
-def _prominence(count: Column, relative_length: Column) -> Column:
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-    return (SATURATION + 1) * count / (count + damping)
-
-
-def _search_shards(
-    terms: DataFrame, postings: DataFrame, blocks: int, shards: int, hits: int
+def _search_block(
+    terms: DataFrame, texts: DataFrame, hits: int, mean_length: float | None
 ) -> DataFrame:
-    """Run each block of queries on each shard of documents."""
-    cores = terms.sparkSession.sparkContext.defaultParallelism
-
-    def one_of(parts: int, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _best_hits(block, shard, hits)
-
+    spark = terms.sparkSession
+    block, shard_bytes = spark.sparkContext.broadcast(terms.toArrow()), 8 * task_rows(spark)
     key_type = terms.schema["query"].dataType.simpleString()
-    terms = terms.repartition(cores, "query") if shards > cores else terms
-    terms = terms.withColumns({"block": one_of(blocks, "query"), "shard": each_of(shards)})
-    postings = postings.withColumns({"block": each_of(blocks), "shard": one_of(shards, "doc_id")})
-    return (
-        terms.groupBy("block", "shard")
-        .cogroup(postings.groupBy("block", "shard"))
-        .applyInArrow(search_shard, f"query {key_type}, doc_id bigint, score double, level double")
-    )
-
-
-def _best_hits(terms: pa.Table, postings: pa.Table, hits: int) -> pa.Table:
-    """Each query's best documents within one shard. ``level`` is the score as it is compared."""
-    vocabulary = pc.unique(postings["word"]).sort()
-    word_of = pc.index_in(postings["word"], vocabulary).to_numpy()
-    by_word = np.argsort(word_of, kind="stable")
-    starts = np.searchsorted(word_of[by_word], np.arange(len(vocabulary) + 1)).tolist()
-    doc_ids, doc_of = np.unique(postings["doc_id"].to_numpy()[by_word], return_inverse=True)
-    weights = postings["weight"].to_numpy()[by_word]
-
-    # Adding up a query's words in one order gives equal texts equal scores in every shard.
-    terms = terms.append_column("known", pc.index_in(terms["word"], vocabulary))
-    terms = terms.filter(pc.is_valid(terms["known"])).sort_by("known")
-    queries = terms.group_by("query", use_threads=False).aggregate(
-        [("known", "list"), ("weight", "list")]
-    )
+    # Spark applies the limit on each side of this window's shuffle, so no query piles up.
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("level"), "doc_id"))
 
-    @cache
-    def hits_of(known: tuple[int, ...], word_weights: tuple[float, ...]) -> list[tuple]:
-        spans = [slice(starts[word], starts[word + 1]) for word in known]
-        documents, scores = _sum_per_document(
-            np.concatenate([doc_of[span] for span in spans]),
-            np.concatenate([weights[span] * weight for span, weight in zip(spans, word_weights)]),
-            len(doc_ids),
-        )
-        levels = np.round(scores, SCORE_DECIMALS)
-        best = _first_highest(levels, hits)
-        return list(zip(doc_ids[documents[best]], scores[best], levels[best]))
-
-    found = [
-        (query["query"], *hit)
-        for query in queries.to_pylist()
-        for hit in hits_of(tuple(query["known_list"]), tuple(query["weight_list"]))
-    ]
-    key_type, double = terms.schema.field("query").type, pa.float64()
-    types = {"query": key_type, "doc_id": pa.int64(), "score": double, "level": double}
-    return pa.Table.from_struct_array(pa.array(found, pa.struct(types)))
-
-
-def _sum_per_document(documents: np.ndarray, weights: np.ndarray, shard_size: int) -> tuple:
-    """The ascending distinct ``documents`` and the sums of their positive ``weights``."""
-    if 16 * len(documents) < shard_size:
-        distinct, index = np.unique(documents, return_inverse=True)
-        return distinct, np.bincount(index, weights)
-    sums = np.bincount(documents, weights)
-    distinct = np.flatnonzero(sums)
-    return distinct, sums[distinct]
-
-
-def _first_highest(values: np.ndarray, count: int) -> np.ndarray:
-    """Positions of the ``count`` highest values; of equal ones, the first."""
-    if len(values) <= count:
-        return np.arange(len(values))
-    contenders = np.flatnonzero(values >= np.partition(values, -count)[-count])
-    return contenders[np.argsort(-values[contenders], kind="stable")[:count]]
+    def search_wave(files: list[str], earlier: list[DataFrame]) -> DataFrame:
+        last_hits = [found.filter(F.col("hit_rank") == hits).toArrow() for found in earlier]
+        floors = spark.sparkContext.broadcast(last_hits)
+
+        def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = _Scorer(block.value, hits, mean_length, *floors.value)
+            for batch in batches:
+                for rows in _runs(pc.binary_length(batch["words"]).to_numpy(), shard_bytes):
+                    scorer.add(batch.take(rows).sort_by("doc_id"))
+            yield scorer.best()
+
+        wave = spark.read.schema(texts.schema).parquet(*files)
+        schema = f"query {key_type}, doc_id bigint, score double, level double"
+        found = stack([wave.mapInArrow(search_task, schema), *earlier])
+        return found.withColumn("hit_rank", rank).filter(F.col("hit_rank") <= hits)
+
+    files, done = sorted(map(unquote, texts.inputFiles())), _FIRST_WAVE_FILES
+    random.Random(0).shuffle(files)
+    best = search_wave(files[:done], [])
+    while done < len(files):
+        best = search_wave(files[done : done * _WAVE_GROWTH], [materialize(best, "search-hits")])
+        done *= _WAVE_GROWTH
+    return best
+
+
+def _runs(sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The positions of ``sizes``, in runs that add up to about ``limit``."""
+    run_of = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(run_of)) + 1)
+
+
+class _Scorer:
+    """Keeps each query's best hits in one task. ``level`` is a score as it is compared."""
+
+    def __init__(
+        self, terms: pa.Table, hits: int, mean_length: float | None, floors: pa.Table | None = None
+    ):
+        # Adding up a query's words in one order gives equal texts equal scores in every task.
+        terms = terms.sort_by([("query", "ascending"), ("word", "ascending")])
+        self._keys, self._vocabulary = pc.unique(terms["query"]), pc.unique(terms["word"])
+        self._query_of = pc.index_in(terms["query"], self._keys).to_numpy()
+        self._word_of = pc.index_in(terms["word"], self._vocabulary).to_numpy()
+        self._weights = terms["weight"].to_numpy()
+        self._hits, self._mean_length = hits, mean_length
+
+        self._kept, self._floors = np.empty(0, _HIT), np.zeros(len(self._keys), _HIT)
+        self._floors["level"] = -np.inf
+        if floors:
+            known = pc.index_in(floors["query"], self._keys).to_numpy()
+            for name in ("doc_id", "level"):
+                self._floors[name][known] = floors[name].to_numpy()
+
+    def add(self, shard: pa.RecordBatch) -> None:
+        """Score documents in order of their ids, for the queries that can reach their floors."""
+        starts, docs, weights = self._postings(shard["words"])
+        counts = np.diff(starts)[self._word_of]
+        peaks = np.maximum.reduceat(np.append(weights, 0), starts[:-1])[self._word_of]
+        ceilings = np.bincount(self._query_of, peaks * (counts > 0) * self._weights)
+        may_reach = (ceilings > 0) & (np.round(ceilings, SCORE_DECIMALS) >= self._floors["level"])
+
+        contenders, found = np.flatnonzero(may_reach), [self._kept]
+        work = np.bincount(self._query_of, counts).astype(int) + len(shard)
+        for run in filter(len, _runs(work[contenders], _SCORES_AT_ONCE)):
+            queries = contenders[run]
+            terms = np.arange(*np.searchsorted(self._query_of, [queries[0], queries[-1] + 1]))
+            terms = terms[may_reach[self._query_of[terms]]]
+            sizes = counts[terms]
+            at = np.repeat(starts[self._word_of[terms]] - (sizes.cumsum() - sizes), sizes)
+            at += np.arange(len(at))
+            rows = np.repeat(np.searchsorted(queries, self._query_of[terms]), sizes)
+            products = weights[at] * np.repeat(self._weights[terms], sizes)
+            scores = np.bincount(rows * len(shard) + docs[at], products, len(run) * len(shard))
+            found.append(self._leaders(queries, shard["doc_id"], scores.reshape(len(run), -1)))
+        self._keep_best(np.concatenate(found))
+
+    def best(self) -> pa.RecordBatch:
+        columns = {name: self._kept[name].copy() for name in _HIT.names}
+        return pa.record_batch(columns | {"query": self._keys.take(columns["query"])})
+
+    def _postings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's postings start, and their documents and weights."""
+        words = pc.split_pattern(texts, " ")
+        known = pc.index_in(words.flatten(), self._vocabulary).fill_null(-1).to_numpy()
+        cells = known.astype(np.int64) * len(texts) + pc.list_parent_indices(words).to_numpy()
+        cells, repeats = np.unique(cells[known >= 0], return_counts=True)
+        starts = np.searchsorted(cells, np.arange(len(self._vocabulary) + 1) * len(texts))
+        docs = cells % len(texts)
+        if self._mean_length is None:
+            return starts, docs, np.ones(len(docs))
+        relative_length = words.value_lengths().to_numpy()[docs] / self._mean_length
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+        return starts, docs, (SATURATION + 1) * repeats / (repeats + damping)
+
+    def _leaders(self, queries: np.ndarray, doc_ids: pa.Array, scores: np.ndarray) -> np.ndarray:
+        """The highest positive scores of each row of a matrix, with enough of the first ties."""
+        levels, last = np.round(scores, SCORE_DECIMALS), -min(self._hits, len(doc_ids))
+        lowest = np.partition(levels, last)[:, [last]]
+        ties = levels == lowest
+        leads = (levels > lowest) | ties & (ties.cumsum(axis=1) <= self._hits)
+        rows, docs = cells = np.nonzero(leads & (scores > 0))
+        columns = queries[rows], doc_ids.to_numpy()[docs], scores[cells], levels[cells]
+        return np.rec.fromarrays(columns, _HIT)
+
+    def _keep_best(self, found: np.ndarray) -> None:
+        floors = self._floors[found["query"]]
+        wins_tie = (found["level"] == floors["level"]) & (found["doc_id"] <= floors["doc_id"])
+        found = found[(found["level"] > floors["level"]) | wins_tie]
+        found = found[np.lexsort((found["doc_id"], -found["level"], found["query"]))]
+        ranks = np.arange(len(found)) - np.searchsorted(found["query"], found["query"]) + 1
+        self._kept, last = found[ranks <= self._hits], found[ranks == self._hits]
+        self._floors[last["query"]] = last

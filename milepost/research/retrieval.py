@@ -2,50 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.frames import on_all_cores
 from milepost.functions.values import digest, present
-from milepost.operators.joins import find_hot_keys, salted_join
+from milepost.functions.words import distinct_words
+from milepost.operators.joins import salted_join
 from milepost.operators.search import Ranking, search
 from milepost.registry import query
-from milepost.sources.scratch import materialize_observing
+from milepost.sources.scratch import materialize, materialize_observing
 from milepost.sources.tables import read_table
 
 SEARCH_HITS = 10
 # The lookup tool returns one article, cut to this many characters.
 SNIPPET_CHARACTERS = 100
 
-
-def with_articles(
-    rows: DataFrame, text: str, articles: DataFrame, searched: Column, hits: int, ranking: Ranking
-) -> DataFrame:
-    """Add ``articles``: the best matches of the column ``text``, best first, or null for none.
-
-    ``searched`` is the part of an article to search in. A text that recurs is searched once.
-    """
-    texts = rows.filter(present(text)).select(F.col(text).alias("text")).distinct()
-    corpus = articles.select(F.col("article_id").alias("doc_id"), searched.alias("text"))
-    found = search(texts.withColumn("query", digest("text")), corpus, hits, ranking)
-    found, seen = materialize_observing(found.withColumnRenamed("doc_id", "article_id"), "hits")
-
-    snippet = F.substring("body", 1, SNIPPET_CHARACTERS).alias("snippet")
-    popular = find_hot_keys(found, ["article_id"], seen["rows"])
-    details = articles.select("article_id", "title", "url", snippet)
-    hit = F.struct("hit_rank", "article_id", "score", "title", "url", "snippet")
-    matches = (
-        salted_join(found, details, ["article_id"], hot_keys=popular)
-        .groupBy("query")
-        .agg(F.sort_array(F.collect_list(hit)).alias("articles"))
-    )
-    asked = rows.withColumn("query", digest(text))
-    return salted_join(asked, matches, ["query"], "left").drop("query")
-
-
-def with_lookup(rows: DataFrame, text: str, articles: DataFrame) -> DataFrame:
-    """``with_articles`` for the one article whose title shares the most words with the text."""
-    return with_articles(rows, text, articles, F.col("title"), 1, Ranking.SHARED_WORDS)
+_MOST_BROADCAST_BYTES = 64 << 20
+_POSTING_BYTES = 64
+
+
+def snippet() -> Column:
+    return F.substring("body", 1, SNIPPET_CHARACTERS).alias("snippet")
+
+
+class ArticleIndex:
+    """Ranks articles by the distinct words that their ``searched`` column shares with a text."""
+
+    def __init__(self, articles: DataFrame, searched: str):
+        self._articles, self._searched = articles, searched
+        word = F.explode(distinct_words(searched)).alias("word")
+        self._postings, seen = materialize_observing(
+            articles.select("article_id", word),
+            "article-words",
+            size=F.zeroifnull(F.sum(F.octet_length("word") + _POSTING_BYTES)),
+        )
+        self._is_small = seen["size"] <= _MOST_BROADCAST_BYTES
+
+    def with_articles(self, rows: DataFrame, text: str, hits: int, *shown: Column) -> DataFrame:
+        """Add ``articles``: the best matches of the column ``text`` in order, or null for none.
+
+        Each has its ``article_id``, ``score`` and the ``shown`` columns. Ties go to the lowest
+        id. A text that recurs is searched once.
+        """
+        asked = rows.withColumn("query", digest(text))
+        texts = asked.filter(present(text)).groupBy("query").agg(F.any_value(text).alias("text"))
+        details = self._articles.select("article_id", *shown)
+        hit = F.struct("hit_rank", F.col("score").cast("int").alias("score"), *details.columns)
+        found = salted_join(self._best(texts, hits), details, ["article_id"])
+        matches = found.groupBy("query").agg(F.sort_array(F.collect_list(hit)).alias("articles"))
+        return salted_join(asked, matches, ["query"], "left").drop("query")
+
+    def _best(self, texts: DataFrame, hits: int) -> DataFrame:
+        """A small index is broadcast. A text's candidates then never leave the task it is in."""
+        if not self._is_small:
+            corpus = self._articles.select("article_id", self._searched).toDF("doc_id", "text")
+            found = search(texts, corpus, hits, Ranking.SHARED_WORDS)
+            return materialize(found.withColumnRenamed("doc_id", "article_id"), "article-hits")
+        terms = texts.select("query", F.explode(distinct_words("text")).alias("word"))
+        shared = terms.join(F.broadcast(self._postings), "word").groupBy("query", "article_id")
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "article_id")
+        scored = shared.agg(F.count("*").alias("score"))
+        ranked = scored.withColumn("hit_rank", F.row_number().over(order))
+        return ranked.filter(F.col("hit_rank") <= hits)
 
 
 def _search_documents(spark: SparkSession, data_dir: str, ranking: Ranking) -> DataFrame:
@@ -71,7 +90,8 @@ def keyword_search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encyclopedia lookup for every question: the one best article, cut to 100 characters."""
     runs = read_table(spark, data_dir, "agent_runs").select("run_id", "question")
-    answered = with_lookup(runs, "question", read_table(spark, data_dir, "articles"))
+    titles = ArticleIndex(read_table(spark, data_dir, "articles"), "title")
+    answered = titles.with_articles(runs, "question", 1, F.col("title"), F.col("url"), snippet())
     return answered.select("run_id", F.inline_outer("articles")).selectExpr(
         "run_id", "article_id", "int(coalesce(score, 0)) AS score", "title", "url", "snippet"
     )

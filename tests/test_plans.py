@@ -7,7 +7,7 @@ import re
 import pytest
 
 from milepost.registry import all_queries
-from milepost.session import temporary_setting
+from milepost.session import TASK_ROWS_SETTING, temporary_setting
 from tests.support import plan_of
 
 
@@ -59,3 +59,12 @@ def test_range_questions_need_no_cross_join(plan, name):
 def test_a_filter_on_decoded_fields_does_not_parse_again(plan):
     filters = re.findall(r"Filter .*", plan("approx_delivery_lag"))
     assert filters and not any("from_json" in line for line in filters)
+
+
+def test_the_lookup_runs_no_python(plan):
+    assert not re.search("Python|Arrow", plan("answer_questions_by_lookup"))
+
+
+def test_search_shuffles_only_its_hits(spark, plan):
+    with temporary_setting(spark, TASK_ROWS_SETTING, "500"):
+        assert set(re.findall(r"Exchange \w+\((\w+)", plan("keyword_search"))) == {"query"}
