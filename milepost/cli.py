@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.config import Settings
 from milepost.feeds import EMERGENCY, FEEDS, FEEDS_BY_NAME, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
 from milepost.plans import publishing, upkeep
+from milepost.plans.recovery import Recovery
 from milepost.registry import all_queries
 from milepost.research import answers, chat, notes
 from milepost.research.agent import Agent
+from milepost.research.retrieval import SEARCH_HITS
 from milepost.session import build_session, connector_packages
 from milepost.sources import catalog
 from milepost.sources.broker import KafkaBroker
 from milepost.sources.tables import FOLDER_SETTING, read_feed, read_feeds, read_table, stream_feed
 from milepost.streaming import alerts, ingest, lateness, live, monitoring, repeats, windows
-from milepost.streaming.quarantine import start_quarantine
+from milepost.streaming.outbox import PARTITIONS, publish_streams
+from milepost.streaming.quarantine import DEAD_LETTERS, start_quarantine
 from milepost.streaming.runner import Job, Store, supervise
 
 
@@ -40,6 +43,9 @@ class Call:
     def data_dir(self) -> str:
         return self.options.data or self.store.data_root
 
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
     def stored(self, feed: Feed) -> DataFrame:
         return read_feed(self.spark, self.data_dir, feed)
 
@@ -102,29 +108,48 @@ def _stream(call: Call) -> None:
 def _publish(call: Call) -> None:
     """Publish the stored feeds to their topics."""
     tables = read_feeds(call.spark, call.data_dir)
-    if call.options.until_arrival:
-        tables = publishing.until_arrival(tables)
-    publishing.publish(call.spark, tables, call.settings.broker, call.settings.topics)
+    broker, topics = call.settings.broker, call.settings.topics
+    publishing.publish(call.spark, tables, broker, topics, until_arrival=call.options.until_arrival)
+
+
+def _forward(call: Call) -> None:
+    """Publish what the feeds have gained since the last run, and report on each partition."""
+    feeds = {feed: call.streamed(feed) for feed in FEEDS}
+    report = publish_streams(call.spark, feeds, call.settings, call.options.partitions)
+    call.deliver(report.orderBy("topic", "partition_no"))
+    if not report.filter("error IS NOT NULL").isEmpty():
+        raise SystemExit("some messages were refused; the next run will send them")
 
 
 def _crawl(call: Call) -> None:
     """Register each subfolder of the data folder as a table, and describe the tables."""
-    names = catalog.crawl(call.spark, call.data_dir, call.options.database)
-    call.deliver(catalog.describe_tables(call.spark, call.options.database, names))
+    options = call.options
+    saved = options.catalog or f"{call.store.root}/catalog"
+    names = catalog.crawl(call.spark, call.data_dir, options.database, saved)
+    call.deliver(catalog.describe_tables(call.spark, options.database, names))
 
 
 def _sql(call: Call) -> None:
-    """Crawl the data folder and run a SQL statement on its tables."""
-    catalog.crawl(call.spark, call.data_dir, call.options.database)
+    """Run a SQL statement on the tables of a saved catalog, or else of a fresh crawl."""
+    if call.options.catalog:
+        catalog.load(call.spark, call.options.catalog, call.options.database)
+    else:
+        catalog.crawl(call.spark, call.data_dir, call.options.database)
     call.spark.catalog.setCurrentDatabase(call.options.database)
     call.deliver(call.spark.sql(call.options.statement))
 
 
 def _compact(call: Call) -> None:
-    """Write date-partitioned copies of the feeds without repeats, and print where they are."""
-    copies = upkeep.compact(call.spark, read_feeds(call.spark, call.data_dir), call.options.target)
-    for feed, copy in copies.items():
-        print(feed.name, *copy.folders())
+    """Write date-partitioned copies of the feeds without repeats, in place of earlier ones."""
+    upkeep.compact(call.spark, read_feeds(call.spark, call.data_dir), call.options.target)
+
+
+def _recover(call: Call) -> None:
+    """Replay the dead letters along the topic routes, into copies of the stored feeds."""
+    recovery = Recovery(call.spark, call.options.target)
+    recovery.start_from(read_feeds(call.spark, call.data_dir))
+    recovery.replay(call.table(DEAD_LETTERS), call.table("topic_routes"))
+    call.deliver(recovery.quarantined.read().groupBy("feed", "verdict").count())
 
 
 def _merge(call: Call) -> None:
@@ -144,31 +169,30 @@ def _summarize(call: Call) -> None:
 
 def _research(call: Call) -> None:
     """Have the assistant answer the stored questions."""
-    options, model = call.options, chat.extractive_model
+    options = call.options
     if options.model:
-        model = chat.HostedModel(*options.model)
-    runs, turns, articles = (
-        read_table(call.spark, call.data_dir, name)
-        for name in ("agent_runs", "agent_turns", "articles")
-    )
-    agent = Agent(articles, options.target, model, requests_per_task=options.requests_per_task)
-    call.deliver(agent.research(runs, turns))
+        model = chat.Live(chat.HostedModel(*options.model), options.requests_per_task)
+    else:
+        model = chat.Recording(call.table("model_replies"))
+    limits = options.most_steps or None, options.search_hits
+    agent = Agent(call.table("articles"), options.target, model, *limits)
+    call.deliver(agent.research(call.table("agent_runs"), call.table("agent_turns")))
 
 
 def _decode(call: Call) -> None:
     """Decode the stored raw responses into a table of answers and a table of errors."""
-    decoded = answers.decode_responses(read_table(call.spark, call.data_dir, "agent_runs"))
+    decoded = answers.decode_responses(call.table("agent_runs"))
     call.deliver(answers.store_answers(decoded, call.options.target).groupBy("status").count())
 
 
 def _save(call: Call) -> None:
     """Append the texts of the stored save calls to a research log."""
-    notes.save_calls(read_table(call.spark, call.data_dir, "agent_turns"), call.options.log)
+    notes.save_calls(call.table("agent_turns"), call.options.log)
 
 
 def _notes(call: Call) -> None:
     """Read a research log, a text file or a folder of them, as a table of notes."""
-    call.deliver(notes.parse_notes(notes.read_log_files(call.spark, call.options.log)))
+    call.deliver(notes.read_log(call.spark, call.options.log))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -178,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     shows.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     writes.add_argument("--target", required=True, help="folder for the job's tables")
     registers.add_argument("--database", default="milepost")
+    registers.add_argument("--catalog", help="folder of the saved table definitions")
 
     parser = argparse.ArgumentParser("milepost", description=__doc__.replace("``", ""))
     parser.add_argument(
@@ -200,16 +225,24 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, reads).add_argument(
         "--until-arrival", action="store_true", help="stop each device at its first arrival"
     )
+    command("forward", _forward, reads, shows).add_argument(
+        "--partitions", type=int, default=PARTITIONS, help="partitions of each topic"
+    )
     command("crawl", _crawl, reads, registers, shows)
     command("sql", _sql, reads, registers, shows).add_argument("statement")
     command("compact", _compact, reads, writes)
     command("merge", _merge, reads, writes).add_argument("feed", choices=FEEDS_BY_NAME)
+    command("recover", _recover, reads, writes, shows)
     command("summarize", _summarize, reads, writes)
     research = command("research", _research, reads, writes, shows)
     research.add_argument(
-        "--model", nargs=2, metavar=("URL", "NAME"), help="a hosted model (default: work offline)"
+        "--model", nargs=2, metavar=("URL", "NAME"), help="default: play model_replies"
     )
     research.add_argument("--requests-per-task", type=int, default=1)
+    research.add_argument("--search-hits", type=int, default=SEARCH_HITS)
+    research.add_argument(
+        "--most-steps", type=int, default=50, help="end runs as step_limit after this; 0 for never"
+    )
     command("decode", _decode, reads, writes, shows)
     command("save", _save, reads).add_argument("log")
     command("notes", _notes, shows).add_argument("log")
@@ -218,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _spark_settings(settings: Settings, options: argparse.Namespace) -> dict[str, str]:
     given = vars(options)
-    uses_broker = options.handler in (_ingest, _publish, _merge, _summarize) or any(
+    uses_broker = options.handler in (_ingest, _publish, _forward, _merge, _summarize) or any(
         job in _MESSAGE_STREAMS for job in given.get("jobs", ())
     )
     paths = [settings.store.root, settings.store.checkpoint_root]

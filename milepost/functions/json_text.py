@@ -17,12 +17,13 @@ NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 INTEGER = r"\A-?\d+\z"
 
 UNPARSED = "_unparsed"
+TAG = "s"
 
 _SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNPARSED}
 _ITEM = f"{NUMBER}{SPACE}"
 _NUMBER_ARRAY = rf"\A{SPACE}\[{SPACE}(?:{_ITEM}(?:,{SPACE}{_ITEM})*+)?\]{SPACE}\z"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def leading_object(text: Column, fields: Mapping[str, DataType]) -> Column:
@@ -64,25 +65,25 @@ def is_quoted(text: Column, field: str) -> Column:
     return F.schema_of_variant(leading_object(text, {field: VariantType()})[field]) == "STRING"
 
 
-def as_string(value: Column) -> Column:
-    """A variant as text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def tag_strings(text: Column) -> Column:
+    """JSON text with a ``TAG`` at the start of every string, names included.
+
+    Any value can then be read as text without failing, and ``"1"`` still differs from ``1``.
+    """
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{TAG}$1')
 
 
-def as_string_array(value: Column) -> Column:
-    """A variant as an array if it is a JSON array of strings without nulls, else null."""
-    items = value.try_cast("array<string>")
-    is_text = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(is_text & F.forall(items, F.isnotnull), items)
+def untagged(value: Column) -> Column:
+    """A value of tagged JSON, read as text, if it is a string; else null."""
+    return F.when(value.startswith(TAG), F.substr(value, F.lit(len(TAG) + 1)))
 
 
 def field_kinds(text: Column) -> Column:
     """``(field_name, json_kind)`` for each top-level field of the object that starts ``text``.
 
-    Null without such an object. Of a repeated name the last counts. Every string literal is
-    first given a leading ``s``, so that ``"1"`` and ``1`` still differ once both are text.
+    Null without such an object. Of a repeated name the last counts.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    tagged = tag_strings(text)
     last_first = F.reverse(F.map_entries(F.from_json(tagged, "map<string,string>", _STRICT)))
 
     def describe(entries: Column) -> Column:
@@ -93,7 +94,7 @@ def field_kinds(text: Column) -> Column:
         return F.transform(
             winners,
             lambda entry: F.struct(
-                F.substr(entry["key"], F.lit(2)).alias("field_name"),
+                untagged(entry["key"]).alias("field_name"),
                 _kind(entry["value"]).alias("json_kind"),
             ),
         )
@@ -104,7 +105,7 @@ def field_kinds(text: Column) -> Column:
 def _kind(tagged_value: Column) -> Column:
     return (
         F.when(tagged_value.isNull(), "null")
-        .when(tagged_value.startswith("s"), "string")
+        .when(tagged_value.startswith(TAG), "string")
         .when(tagged_value.startswith("["), "array")
         .when(tagged_value.startswith("{"), "object")
         .when(tagged_value.isin("true", "false"), "boolean")

@@ -1,25 +1,28 @@
 """The research assistant, run for a whole table of questions at once.
 
 All conversations advance in step. The model is asked once per open conversation, in parallel.
-Then all calls to a tool are served together, as one Spark job over the stored articles, and the
-results go back into the conversations. Replies are written down before they are used, so a
-lost executor never has the model answer a finished step again, and differently.
+Then all calls to a tool are served together, as joins with the stored articles, and the results
+go back into the conversations. Each step's replies are stored before they are used, so neither
+a lost executor nor a restart has the model answer a finished step again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.frames import stack
-from milepost.operators.search import Ranking
 from milepost.registry import query
-from milepost.research import answers, chat, notes, prompts, retrieval
-from milepost.session import run_together
-from milepost.sources.scratch import materialize_observing, scratch_folder
+from milepost.research import answers, chat, notes, prompts
+from milepost.research.retrieval import SEARCH_HITS, ArticleIndex, snippet
+from milepost.sources.scratch import scratch_folder
+from milepost.sources.storage import Location, published
 from milepost.sources.tables import read_table
+from milepost.sources.versioned import VersionedTable
 
 INSTRUCTIONS = (
     "Research the question with the tools and keep your answer short. When you are done, reply "
@@ -27,128 +30,163 @@ INSTRUCTIONS = (
     f"{' and '.join(answers.TEXT_FIELDS)} and the lists of strings "
     f"{' and '.join(answers.LIST_FIELDS)}."
 )
+# What the model is told after a save, and after a call that names no tool or has no input.
+SAVED = "Data successfully saved to research_output.txt"
+INVALID_CALL = "Invalid call"
+
+_SCRATCHPAD = "array<struct<speaker string, turn_text string, tool_name string, said_at timestamp>>"
 
 
 @dataclass(frozen=True)
 class Agent:
-    """A model with its tools. It writes ``answers``, ``errors`` and its ``log`` to ``root``."""
+    """A model with its tools. ``root`` holds its work on one table of questions.
+
+    A search returns the whole bodies of up to ``search_hits`` articles. ``most_steps`` ends the
+    runs of a model that will not stop calling tools; without it, every run goes on to its end.
+    """
 
     articles: DataFrame
     root: str
-    model: chat.Model = chat.extractive_model
-    most_steps: int = 15
-    search_hits: int = 3
-    requests_per_task: int = 1
+    model: chat.Responder
+    most_steps: int | None = None
+    search_hits: int = SEARCH_HITS
 
     def research(self, runs: DataFrame, turns: DataFrame) -> DataFrame:
         """Answer each run's ``question``, given its ``system_text`` and its chat history.
 
-        Returns one stored row per run. Beside those of ``answers.decode_answers``, its
-        ``status`` can be ``no_question``, ``model_error`` or ``step_limit``.
+        Writes the tables ``agent_runs`` and ``agent_turns``, in the shape that the audits read,
+        the decoded ``answers`` and ``errors``, and the ``log`` of saved notes. Returns one row
+        per run. Beside those of ``answers.decode_answers``, its ``status`` can be
+        ``no_question``, ``model_error`` or ``step_limit``.
         """
-        has_question = F.coalesce(F.col("question").rlike(r"\S"), F.lit(False))
-        instructed = runs.filter(has_question).withColumn(
-            "system_text", F.concat_ws("\n", "system_text", F.lit(INSTRUCTIONS))
-        )
-        opened = prompts.conversations(instructed, turns.filter(F.col("slot") == prompts.HISTORY))
-        no_tool = F.lit(None).cast("string")
-        messages = F.transform("messages", lambda said: said.withField("tool_name", no_tool))
-
-        unasked = runs.filter(~has_question).selectExpr("run_id", "0 AS steps", "0 AS tool_calls")
-        ended = stack([*self._converse(opened.withColumn("messages", messages)), unasked])
-        status = (
-            F.when(F.isnull("reply"), "no_question")
+        instructed = F.concat_ws("\n", "system_text", F.lit(INSTRUCTIONS))
+        history = turns.filter(F.col("slot") == prompts.HISTORY)
+        opened = prompts.conversations(runs.withColumn("system_text", instructed), history)
+        ended = self._converse(opened.withColumn("scratchpad", F.array().cast(_SCRATCHPAD)))
+
+        said = ended.select("run_id", F.posexplode("scratchpad").alias("turn_no", "turn"))
+        fields = (f"turn.{name}" for name in ("said_at", "speaker", "tool_name", "turn_text"))
+        slot = F.lit(prompts.SCRATCHPAD).alias("slot")
+        self._replace("agent_turns", said.select("run_id", slot, "turn_no", *fields))
+
+        ended = runs.drop("raw_response").join(ended, "run_id", "left")
+        unanswered = (
+            F.when(F.isnull("question"), "no_question")
             .when(F.isnotnull("reply.error"), "model_error")
             .when(F.size("reply.calls") > 0, "step_limit")
-            .otherwise(F.col("status"))
         )
-        decoded = answers.decode_answers(ended, F.col("reply.answer")).select(
+        ended = ended.withColumn("raw_response", F.when(unanswered.isNull(), _raw_response()))
+        logged = ended.select("run_id", "asked_at", "system_text", "question", "raw_response")
+        self._replace("agent_runs", logged)
+
+        decoded = answers.decode_answers(ended, F.when(unanswered.isNull(), F.col("reply.answer")))
+        outcomes = decoded.select(
             "run_id",
-            status.alias("status"),
-            "steps",
-            "tool_calls",
+            F.coalesce(unanswered, "status").alias("status"),
+            F.zeroifnull("steps").alias("steps"),
+            F.expr("coalesce(array_size(scratchpad), 0) div 2").alias("tool_calls"),
             *answers.ANSWER_FIELDS,
-            F.coalesce("reply.error", "reply.answer").alias("raw_response"),
+            "faults",
+            F.coalesce("raw_response", "reply.error").alias("raw_response"),
         )
-        return answers.store_answers(decoded, self.root)
-
-    def _converse(self, conversations: DataFrame) -> list[DataFrame]:
-        """For each step, the conversations that ended there, with their last ``reply``."""
-        reply = chat.ask(self.model, F.col("messages"), self.requests_per_task)
-        calls_tools = F.size("reply.calls") > 0
-        demand = {
-            name: F.count_if(F.array_contains("reply.calls.tool_name", name))
+        return answers.store_answers(outcomes, self.root)
+
+    def _converse(self, conversations: DataFrame) -> DataFrame:
+        """Each conversation as it ended, with its last ``reply`` and its number of ``steps``."""
+        spark, ended = conversations.sparkSession, []
+        calls_tools = F.coalesce(F.size("reply.calls") > 0, F.lit(False))
+        demand = [
+            F.count_if(F.array_contains("reply.calls.tool_name", name)).alias(name)
             for name in chat.TOOL_PURPOSES
-        }
-        results = F.filter("messages", lambda m: m.tool_name.isNotNull() & (m.speaker == "tool"))
-        tool_calls = F.size(results).alias("tool_calls")
-
-        ended = []
-        for step in range(1, self.most_steps + 1):
-            replied, seen = materialize_observing(
-                conversations.withColumn("reply", reply),
-                "agent-step",
-                open=F.count_if(calls_tools),
-                **demand,
-            )
-            is_last = step == self.most_steps or not seen["open"]
-            done = replied if is_last else replied.filter(~calls_tools)
-            ended.append(done.select("run_id", F.lit(step).alias("steps"), tool_calls, "reply"))
-            if is_last:
-                break
-            wanted = [name for name in demand if seen[name]]
-            conversations = self._with_results(replied.filter(calls_tools), wanted)
-        return ended
-
-    def _with_results(self, replied: DataFrame, wanted: list[str]) -> DataFrame:
-        """Append each call of a reply, followed by its result, to the conversation."""
-        numbered = replied.select("run_id", F.posexplode("reply.calls"))
-        calls = numbered.select("run_id", "pos", "col.*")
-        tools = {chat.SEARCH: self._search, chat.WIKI: self._look_up, chat.SAVE: self._save}
-        tool = F.col("tool_name")
-        served = run_together(
-            replied.sparkSession, lambda name: tools[name](calls.filter(tool == name)), wanted
-        )
-        refused = calls.filter(tool.isNull() | ~tool.isin(*tools))
-        refused = refused.withColumn("result", F.lit("There is no such tool."))
+        ]
+        still_open = conversations.count()
+        for step in count(1):
+            replied = self.model.respond(conversations, step, still_open)
+            table = VersionedTable(spark, f"{self.root}/steps/{step}", replied.schema)
+            if not table.folders():
+                table.replace(replied)
+            replied = table.read().withColumn("steps", F.lit(step))
+
+            still_open, *calls = replied.agg(F.count_if(calls_tools), *demand).first()
+            if step == self.most_steps or not still_open:
+                return stack([*ended, replied]).drop("messages")
+            ended.append(replied.filter(~calls_tools))
+            wanted = {name for name, called in zip(chat.TOOL_PURPOSES, calls) if called}
+            conversations = self._with_results(replied.filter(calls_tools), wanted, step)
+
+    def _with_results(self, replied: DataFrame, wanted: set[str], step: int) -> DataFrame:
+        """Append each call of a reply, followed by its result, to the scratchpad."""
+        calls = replied.select("run_id", "replied_at", F.posexplode("reply.calls"))
+        calls = calls.select("run_id", "replied_at", "pos", "col.*")
+        tool = F.when(F.isnotnull("turn_text"), F.col("tool_name"))
+        if chat.SAVE in wanted:
+            self._save(calls.filter(tool == chat.SAVE), step)
+
+        readers = {chat.SEARCH: self._search, chat.WIKI: self._look_up}
+        served = [readers[name](calls.filter(tool == name)) for name in wanted & readers.keys()]
+        others = calls.filter(tool.isNull() | ~tool.isin(*readers))
+        result = F.when(tool == chat.SAVE, SAVED).otherwise(INVALID_CALL)
 
         def said(speaker: str, text: str) -> Column:
-            return prompts.message(F.lit(speaker), F.col(text)).withField("tool_name", tool)
+            turn = F.lit(speaker).alias("speaker"), F.col(text).alias("turn_text"), "tool_name"
+            return F.struct(*turn, F.col("replied_at").alias("said_at"))
 
         exchange = F.array(said("ai", "turn_text"), said("tool", "result")).alias("exchange")
         in_order = F.sort_array(F.collect_list(F.struct("pos", exchange)))["exchange"]
-        added = stack([*served, refused]).groupBy("run_id").agg(F.flatten(in_order).alias("added"))
+        results = stack([*served, others.withColumn("result", result)])
+        added = results.groupBy("run_id").agg(F.flatten(in_order).alias("added"))
         return replied.join(added, "run_id").select(
-            "run_id", F.concat("messages", "added").alias("messages")
+            "run_id", "messages", F.concat("scratchpad", "added").alias("scratchpad")
         )
 
+    @cached_property
+    def _bodies(self) -> ArticleIndex:
+        return ArticleIndex(self.articles, "body")
+
+    @cached_property
+    def _titles(self) -> ArticleIndex:
+        return ArticleIndex(self.articles, "title")
+
     def _search(self, calls: DataFrame) -> DataFrame:
-        whole = F.concat_ws("\n", "title", "body")
-        return _articles_as_result(
-            retrieval.with_articles(
-                calls, "turn_text", self.articles, whole, self.search_hits, Ranking.BM25
-            )
-        )
+        found = self._bodies.with_articles(calls, "turn_text", self.search_hits, F.col("body"))
+        return found.withColumn("result", F.concat_ws("\n", "articles.body")).drop("articles")
 
     def _look_up(self, calls: DataFrame) -> DataFrame:
-        return _articles_as_result(retrieval.with_lookup(calls, "turn_text", self.articles))
+        found = self._titles.with_articles(calls, "turn_text", 1, snippet())
+        return found.withColumn("result", F.concat_ws("", "articles.snippet")).drop("articles")
+
+    def _save(self, calls: DataFrame, step: int) -> None:
+        """A step's notes are one folder of the log, which appears whole and only once."""
+        spark, log, name = calls.sparkSession, f"{self.root}/log", f"step-{step:04d}"
+        if not Location(spark, f"{log}/{name}").exists():
+            note = notes.note(F.col("replied_at"), F.col("turn_text")).alias("note")
+            with published(spark, log, name) as folder:
+                notes.append_notes(calls.select(note), folder)
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        VersionedTable(rows.sparkSession, f"{self.root}/{name}", rows.schema).replace(rows)
+
 
-    def _save(self, calls: DataFrame) -> DataFrame:
-        note = notes.note(F.now(), F.coalesce("turn_text", F.lit(""))).alias("note")
-        notes.append_notes(calls.select(note), f"{self.root}/log")
-        return calls.withColumn("result", F.lit("Saved."))
+def _raw_response() -> Column:
+    item = F.expr("struct(reply.answer AS text, 'text' AS type, 0 AS index)")
+    return F.to_json(F.struct(F.col("question").alias("query"), F.array(item).alias("output")))
 
 
-def _articles_as_result(calls: DataFrame) -> DataFrame:
-    shown = F.transform("articles", lambda hit: hit.dropFields("hit_rank", "article_id", "score"))
-    return calls.withColumn("result", F.coalesce(F.to_json(shown), F.lit("[]"))).drop("articles")
+def _replay(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    names = "agent_runs", "agent_turns", "articles", "model_replies"
+    runs, turns, articles, replies = (read_table(spark, data_dir, name) for name in names)
+    return Agent(articles, root, chat.Recording(replies)).research(runs, turns)
 
 
 @query
 def run_research_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Research every stored question with the offline model, and store the structured answers."""
-    runs, turns, articles = (
-        read_table(spark, data_dir, name) for name in ("agent_runs", "agent_turns", "articles")
-    )
-    agent = Agent(articles, scratch_folder(spark, "agent"))
-    return agent.research(runs, turns).drop("raw_response")
+    """Research every stored question with a model's recorded replies, and store the answers."""
+    return _replay(spark, data_dir, scratch_folder(spark, "agent")).drop("faults", "raw_response")
+
+
+@query
+def store_agent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the assistant on the recorded replies, and read back its tool calls and their results."""
+    root = scratch_folder(spark, "agent")
+    _replay(spark, data_dir, root)
+    return read_table(spark, root, "agent_turns")

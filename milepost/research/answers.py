@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType
 
 from milepost.frames import on_all_cores, stack
 from milepost.functions import json_text
-from milepost.functions.values import bind, once, present
+from milepost.functions.json_text import TAG, tag_strings, untagged
+from milepost.functions.values import any_of, bind, once, present
 from milepost.operators.ranks import with_ranks
 from milepost.registry import query
 from milepost.sources.scratch import materialize, scratch_folder
@@ -27,52 +28,78 @@ _FENCED = r"(?s)\A```(?:json)?(.*)```\z"
 
 
 def first_output_text(response: Column) -> Column:
-    """The string at ``output[0].text`` of a JSON object; null if there is none."""
-
-    def output(data_type: DataType) -> Column:
-        return json_text.sole_object(response, {"output": data_type})["output"]
-
-    # A variant takes items of any shape, but refuses an object that repeats a name.
-    text = F.coalesce(
-        F.try_variant_get(output(VariantType()), "$[0].text", "variant"),
-        F.get(output(ArrayType(StructType().add("text", VariantType()))), 0)["text"],
-    )
-    return bind(text, json_text.as_string)
+    """The string at ``output[0].text`` of a JSON object, whatever follows it; or else null."""
+    output, text = f"{TAG}output", f"{TAG}text"
+    items = json_text.sole_object(tag_strings(response), {output: ArrayType(StringType())})[output]
+    return bind(json_text.leading_object(F.get(items, 0), {text: StringType()})[text], untagged)
 
 
 def decode_answers(rows: DataFrame, answer_text: Column) -> DataFrame:
     """Add ``answer_text``, its ``status`` and, where that is ``ok``, the typed answer fields.
 
-    The other statuses are ``no_text``, ``not_json`` and ``bad_fields``. Models like to wrap
-    their JSON in a code fence, so one is removed. Nothing that a model writes fails the job.
+    The other statuses are ``no_text``, ``not_json`` and ``bad_fields``. Their ``faults`` each
+    have an ``error_path``, such as ``sources.2``, and a ``problem``. Models like to wrap their
+    JSON in a code fence, so one is removed. Nothing that a model writes fails the job.
     """
 
-    def typed(sent: Column) -> Column:
-        return F.struct(
-            sent.isNotNull().alias("_is_object"),
-            *[json_text.as_string(sent[name]).alias(name) for name in TEXT_FIELDS],
-            *[json_text.as_string_array(sent[name]).alias(name) for name in LIST_FIELDS],
-        )
+    def parsed(tagged: Column) -> Column:
+        declared = {TAG + name: StringType() for name in ANSWER_FIELDS}
+        return bind(json_text.sole_object(tagged, declared), lambda sent: _sent(tagged, sent))
 
     trimmed = F.btrim("answer_text", F.lit(_WHITE_SPACE))
     unfenced = F.when(trimmed.startswith("```"), F.regexp_replace(trimmed, _FENCED, "$1"))
-    declared = dict.fromkeys(ANSWER_FIELDS, VariantType())
-    answer = bind(json_text.sole_object(unfenced.otherwise(trimmed), declared), typed)
+    sent = F.col("_sent")
+    unreadable = F.when(F.isnull("answer_text"), "no_text").when(sent.isNull(), "not_json")
+    faults = F.when(unreadable.isNotNull(), F.array(_fault(F.lit("$"), unreadable)))
     decoded = (
         rows.withColumn("answer_text", once(answer_text))
-        .withColumn("_answer", once(answer))
-        .select("*", "_answer.*")
+        .withColumn("_sent", once(bind(tag_strings(unfenced.otherwise(trimmed)), parsed)))
+        .withColumn("faults", faults.otherwise(_field_faults(sent)))
     )
 
-    is_ok = present(*ANSWER_FIELDS)
-    status = (
-        F.when(F.isnull("answer_text"), "no_text")
-        .when(~F.col("_is_object"), "not_json")
-        .when(is_ok, OK)
-        .otherwise("bad_fields")
+    is_ok = F.size("faults") == 0
+    values = {name: untagged(sent[name]) for name in TEXT_FIELDS}
+    values |= {name: F.transform(sent[name], untagged) for name in LIST_FIELDS}
+    return decoded.select(
+        *rows.columns,
+        unreadable.when(is_ok, OK).otherwise("bad_fields").alias("status"),
+        "answer_text",
+        *(F.when(is_ok, value).alias(name) for name, value in values.items()),
+        "faults",
     )
-    fields = [F.when(is_ok, F.col(name)).alias(name) for name in ANSWER_FIELDS]
-    return decoded.select(*rows.columns, status.alias("status"), "answer_text", *fields)
+
+
+def _sent(tagged: Column, values: Column) -> Column:
+    """The declared fields of a tagged object, lists as arrays, and its ``names`` if any is null."""
+    texts = [values[TAG + name].alias(name) for name in TEXT_FIELDS]
+    lists = [F.from_json(values[TAG + name], "array<string>").alias(name) for name in LIST_FIELDS]
+    has_null = any_of(values[TAG + name].isNull() for name in ANSWER_FIELDS)
+    names = F.when(has_null, F.map_keys(F.from_json(tagged, "map<string, string>")))
+    return F.when(values.isNotNull(), F.struct(*texts, *lists, names.alias("names")))
+
+
+def _fault(path: Column, problem: Column) -> Column:
+    return F.struct(path.alias("error_path"), problem.alias("problem"))
+
+
+def _field_faults(sent: Column) -> Column:
+    def unless_string(value: Column) -> Column:
+        return F.when(value.isNull() | ~value.startswith(TAG), "not_string")
+
+    def of_field(name: str) -> Column:
+        value = sent[name]
+        wrong = unless_string(value) if name in TEXT_FIELDS else F.when(value.isNull(), "not_list")
+        is_absent = ~F.array_contains(sent["names"], TAG + name)
+        return _fault(F.lit(name), F.when(is_absent, "missing").otherwise(wrong))
+
+    def of_items(name: str) -> Column:
+        def of_item(item: Column, place: Column) -> Column:
+            return _fault(F.concat_ws(".", F.lit(name), place), unless_string(item))
+
+        return F.transform(F.coalesce(sent[name], F.array()), of_item)
+
+    checks = F.concat(F.array(*map(of_field, ANSWER_FIELDS)), *map(of_items, LIST_FIELDS))
+    return F.filter(checks, lambda check: check["problem"].isNotNull())
 
 
 def decode_responses(runs: DataFrame) -> DataFrame:
@@ -84,14 +111,14 @@ def decode_responses(runs: DataFrame) -> DataFrame:
 def store_answers(decoded: DataFrame, root: str) -> DataFrame:
     """Write the ``ok`` rows to ``root/answers`` and the others to ``root/errors``; return both.
 
-    Only errors keep their ``raw_response``, and only answers have the answer fields.
+    Only errors keep their ``faults`` and ``raw_response``, and only answers the answer fields.
     """
     is_ok = F.col("status") == OK
     decoded = materialize(
         decoded.withColumn("raw_response", F.when(~is_ok, F.col("raw_response"))), "answers"
     )
     parts = {
-        "answers": decoded.filter(is_ok).drop("raw_response"),
+        "answers": decoded.filter(is_ok).drop("faults", "raw_response"),
         "errors": decoded.filter(~is_ok).drop(*ANSWER_FIELDS),
     }
     stored = []
@@ -111,7 +138,15 @@ def _sound_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_research_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw model responses into typed answers, setting failures aside with their reason."""
     decoded = decode_responses(read_table(spark, data_dir, "agent_runs"))
-    return store_answers(decoded, scratch_folder(spark, "answers")).drop("raw_response")
+    return store_answers(decoded, scratch_folder(spark, "answers")).drop("faults", "raw_response")
+
+
+@query
+def explain_answer_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of every rejected response: which field or list item is wrong, and how."""
+    root = scratch_folder(spark, "answers")
+    store_answers(decode_responses(read_table(spark, data_dir, "agent_runs")), root)
+    return read_table(spark, root, "errors").select("run_id", F.inline("faults"))
 
 
 @query

@@ -1,4 +1,4 @@
-"""Language models as a Spark column: a conversation goes in, an answer or tool calls come out.
+"""Language models for tables: a conversation goes in, an answer or tool calls come out.
 
 A model is any picklable callable from a list of messages to a ``Reply``. A message is a dict of
 ``speaker`` (system, human, ai or tool), ``turn_text`` and ``tool_name``. An ai message with a
@@ -8,8 +8,8 @@ tool name is a call, and the tool message right after it holds the result.
 from __future__ import annotations
 
 import json
+import math
 import os
-import re
 import sys
 import time
 import urllib.error
@@ -17,15 +17,17 @@ import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from milepost.sources.scratch import materialize
+
 # The tools' names, as models call them and as logged turns record them.
 SEARCH, WIKI, SAVE = "search", "wiki", "save_txt_to_file"
 TOOL_PURPOSES = {
@@ -52,6 +54,51 @@ class Reply(NamedTuple):
 Model = Callable[[list[dict]], Reply]
 
 
+class Responder(Protocol):
+    def respond(self, conversations: DataFrame, step: int, count: int) -> DataFrame:
+        """Add a ``reply`` and ``replied_at`` to ``count`` conversations, for a step from 1.
+
+        Each has a ``run_id``, its opening ``messages`` and the ``scratchpad`` of its tool turns.
+        """
+
+
+@dataclass(frozen=True)
+class Live:
+    """Asks a model. Calls cost time, not bytes, so tasks are sized by their number."""
+
+    model: Model
+    requests_per_task: int = 1
+    calls_per_task: int = 200
+
+    def respond(self, conversations: DataFrame, step: int, count: int) -> DataFrame:
+        cores = conversations.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(count / self.calls_per_task), min(cores, count), 1)
+        no_tool = F.lit(None).cast("string")
+        shown = F.concat(
+            F.transform("messages", lambda said: said.withField("tool_name", no_tool)),
+            F.transform("scratchpad", lambda turn: turn.dropFields("said_at")),
+        )
+        dealt = conversations.withColumn("shown", shown).repartition(tasks, "run_id")
+        reply = ask(self.model, F.col("shown"), self.requests_per_task)
+        return dealt.withColumns({"reply": reply, "replied_at": F.now()}).drop("shown")
+
+
+class Recording:
+    """Plays a table of ``model_replies``: each run's in order of ``step_no``, one per step."""
+
+    def __init__(self, replies: DataFrame):
+        step = F.row_number().over(Window.partitionBy("run_id").orderBy("step_no")).alias("step")
+        calls = F.expr("transform(tool_calls, call -> struct(call.tool_name, call.tool_input))")
+        reply = F.struct("reply_text", calls, F.lit(None)).cast(f"struct<{_REPLY}>").alias("reply")
+        self._replies = materialize(replies.select("run_id", step, reply, "replied_at"), "replies")
+
+    def respond(self, conversations: DataFrame, step: int, count: int) -> DataFrame:
+        due = self._replies.filter(F.col("step") == step).drop("step")
+        silence = F.expr("struct(NULL, NULL, 'the recording has no further reply')")
+        reply = F.coalesce("reply", silence.cast(f"struct<{_REPLY}>"))
+        return conversations.join(due, "run_id", "left").withColumn("reply", reply)
+
+
 def ask(model: Model, messages: Column, requests_per_task: int = 1) -> Column:
     """The model's ``Reply`` to each conversation. One that raises gives an error, for that row."""
     reply_type = to_arrow_type(StructType.fromDDL(_REPLY))
@@ -134,32 +181,3 @@ def _wire_message(index: int, said: dict) -> dict:
     if tool:
         return {"role": "tool", "tool_call_id": f"call_{index - 1}", "content": text}
     return {"role": {"system": "system", "ai": "assistant"}.get(speaker, "user"), "content": text}
-
-
-def extractive_model(messages: list[dict]) -> Reply:
-    """A stand-in that needs no network: it looks up, searches and quotes what it found.
-
-    It saves its summary if the question says so. It serves for dry runs, and as the baseline
-    that a language model has to beat.
-    """
-    question = next(m["turn_text"] for m in reversed(messages) if m["speaker"] == "human")
-    from_tools = [m for m in messages if m["speaker"] == "tool" and m["tool_name"]]
-    results = {m["tool_name"]: m["turn_text"] for m in from_tools}
-    if not results:
-        return Reply(calls=((WIKI, question), (SEARCH, question)))
-
-    found = [*json.loads(results[WIKI]), *json.loads(results[SEARCH])]
-
-    def distinct(field: str) -> list[str]:
-        return list(dict.fromkeys(article[field] for article in found if article.get(field)))
-
-    summary = "\n".join(distinct("snippet")) or "Nothing was found."
-    if SAVE not in results and re.search(r"\bsave\b", question, re.IGNORECASE):
-        return Reply(calls=((SAVE, summary),))
-    answer = {
-        "topic": next(iter(distinct("title")), question.strip()),
-        "summary": summary,
-        "sources": distinct("url"),
-        "tools_used": list(results),
-    }
-    return Reply(answer=json.dumps(answer, ensure_ascii=False))

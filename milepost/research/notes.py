@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.frames import on_all_cores
@@ -19,9 +19,6 @@ STAMP_LABEL = "Timestamp: "
 STAMP_FORMAT = "yyyyMMdd_HHmmss"
 GAP = "\n\n"
 
-# A log file is read as a whole, so files are kept small.
-NOTES_PER_FILE = 10_000
-
 _STAMP_LINE = rf"\A{STAMP_LABEL}[^\n]*+{GAP}"
 _WELL_FORMED_STAMP = rf"\A{STAMP_LABEL}((?!0000)\d{{8}}_\d{{6}}){GAP}"
 _STAMP_PARTS = r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
@@ -37,14 +34,25 @@ def append_notes(notes: DataFrame, log_folder: str) -> None:
     """Add the column ``note`` to a log, as new UTF-8 files beside those already in the folder."""
     # The writer ends each row with a line feed, which has to be the note's own last one.
     lines = notes.select(F.left("note", F.length("note") - 1))
-    writer = lines.write.mode("append").option("maxRecordsPerFile", NOTES_PER_FILE)
-    writer.text(log_folder, lineSep="\n")
+    lines.write.mode("append").text(log_folder, lineSep="\n")
+
 
+def read_log(spark: SparkSession, log: str) -> DataFrame:
+    """``parse_notes`` for a file or a folder of files, without the notes' numbers.
 
-def read_log_files(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The files of a log as rows of ``file_path`` and ``file_text``."""
-    files = spark.read.text(log_folder, wholetext=True)
-    return files.selectExpr("_metadata.file_path", "value AS file_text")
+    Files are split at their markers, so a log of any size is read by many tasks, a note at a
+    time. Only a file with CRLF line ends is parsed in one piece.
+    """
+    pieces = spark.read.text(log, lineSep=MARKER, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("piece"),
+        "value",
+    )
+    in_split = Window.partitionBy("file_path", "file_block_start").orderBy("piece")
+    starts_file = (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1)
+    text = F.concat(F.when(starts_file, "").otherwise(MARKER), "value")
+    return parse_notes(pieces.withColumn("file_text", text)).drop("note_no")
 
 
 def parse_notes(files: DataFrame) -> DataFrame:
@@ -100,4 +108,4 @@ def research_log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the assistant's notes to a log and return them as a reader of its files finds them."""
     log_folder = scratch_folder(spark, "research-log")
     save_calls(read_table(spark, data_dir, "agent_turns"), log_folder)
-    return parse_notes(read_log_files(spark, log_folder)).drop("file_path", "note_no")
+    return read_log(spark, log_folder).drop("file_path")

@@ -32,7 +32,9 @@ def test_the_list_describes_every_query(capsys):
 
 
 def test_published_records_can_be_ingested_and_queried_in_sql(spark, lake, tmp_path):
-    main(["sql", "SELECT * FROM fleet_pings", "--output", str(tmp_path / "out")])
+    main(["crawl"])
+    saved = "--catalog", str(lake / "catalog"), "--database", "later"
+    main(["sql", "SELECT * FROM fleet_pings", *saved, "--output", str(tmp_path / "out")])
     spark.catalog.setCurrentDatabase("default")
     expected = run_sql("FROM gps_data WHERE id IS NOT NULL", sample_data("sf0.001"))
     assert_same_rows(read_table(spark, str(tmp_path), "out"), expected)
@@ -66,7 +68,8 @@ def test_replaying_ingested_topics_adds_nothing(spark, lake, tmp_path):
 
 
 def test_research_leaves_a_log_that_can_be_read(spark, tmp_path, capsys):
-    main(["research", "--data", sample_data("sf0.001"), "--target", str(tmp_path)])
+    data = sample_data("sf0.001")
+    main(["research", "--data", data, "--target", str(tmp_path), "--most-steps", "4"])
     main(["notes", str(tmp_path / "log")])
     printed = capsys.readouterr().out
     assert "tools_used" in printed and "true" in printed.split("is_complete")[1]
@@ -82,3 +85,26 @@ def test_logged_runs_can_be_decoded_and_their_notes_saved(spark, tmp_path):
     main(["notes", str(tmp_path / "log"), "--output", str(tmp_path / "notes")])
     found = read_table(spark, str(tmp_path), "notes").drop("file_path", "note_no")
     assert_same_rows(found, run_sql(defining_sql("research_log_roundtrip"), data))
+
+
+def test_dead_letters_are_recovered_into_copies_of_the_feeds(spark, tmp_path):
+    data = sample_data("sf0.001")
+    main(["recover", "--data", data, "--target", str(tmp_path)])
+    expected = f"""
+        SELECT id FROM gps_data UNION ALL
+        SELECT id FROM ({defining_sql("replay_dead_letters")})
+        WHERE feed = 'gps_data' AND verdict = 'ok'
+    """
+    found = read_table(spark, str(tmp_path), "gps_data").select("id")
+    assert_same_rows(found, run_sql(expected, data))
+
+
+def test_forwarding_twice_publishes_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("MILEPOST_MESSAGE_LOG", str(tmp_path / "messages"))
+    monkeypatch.setenv("MILEPOST_STORAGE_ROOT", str(tmp_path))
+    data = sample_data("sf0.001")
+    for _ in range(2):
+        main(["forward", "--data", data])
+    keys = f"SELECT id AS msg_key FROM ({defining_sql('whole_records')}) WHERE id IS NOT NULL"
+    found = read_table(spark, str(tmp_path), "messages").select("msg_key")
+    assert_same_rows(found, run_sql(keys, data))

@@ -8,13 +8,17 @@ from unittest.mock import patch
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from milepost.operators.search import Ranking, search
-from milepost.research import answers, chat, notes, retrieval
+from milepost.registry import defining_sql
+from milepost.research import answers, chat, notes
 from milepost.research.agent import Agent, run_research_agent
+from milepost.session import temporary_setting
 from milepost.sources.tables import read_table
 from tests.awkward import SCHEMAS
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, frame, run_sql, tuples
 
 ANSWER = {"topic": "Ferns", "summary": "Green.", "sources": ["u1", "u1"], "tools_used": []}
 
@@ -34,17 +38,70 @@ def turns(spark, *rows):
     return frame(spark, SCHEMAS["agent_turns"], rows)
 
 
-def test_the_offline_assistant_looks_up_searches_and_saves(spark, articles, tmp_path):
-    asked = runs(spark, "Describe the FERN and save that", "xyzzy", " ", None)
-    found = Agent(articles, str(tmp_path)).research(asked, turns(spark))
-    assert tuples(found.select("run_id", "status", "steps", "topic", "sources", "tools_used")) == [
-        (0, "ok", 3, "Ridge Fern", ["u1", "u2"], [chat.WIKI, chat.SEARCH, chat.SAVE]),
-        (1, "ok", 2, "xyzzy", [], [chat.WIKI, chat.SEARCH]),
-        (2, "no_question", 0, None, None, None),
-        (3, "no_question", 0, None, None, None),
+def recording(spark, *steps) -> chat.Recording:
+    """The replies of run 0: lists of calls, or an answer."""
+    rows = [
+        (0, 10 * n, at(n), *((step, None) if isinstance(step, list) else (None, json.dumps(step))))
+        for n, step in enumerate(steps)
     ]
-    saved = notes.parse_notes(notes.read_log_files(spark, f"{tmp_path}/log"))
-    assert tuples(saved.select("body")) == [(("It is green. " * 8)[:100] + "\nBoats, one fern.",)]
+    return chat.Recording(frame(spark, SCHEMAS["model_replies"], rows))
+
+
+@pytest.mark.parametrize("most_bytes", [0, 10_000])
+def test_the_assistant_leaves_a_trace_that_the_audits_can_read(
+    spark, articles, tmp_path, monkeypatch, most_bytes
+):
+    monkeypatch.setattr("milepost.research.retrieval._MOST_BROADCAST_BYTES", most_bytes)
+    calls = [(chat.SEARCH, "FERN, one green"), (chat.WIKI, "fern"), (chat.WIKI, "?"), ("Wiki", "x")]
+    model = recording(spark, calls, ANSWER | {"tools_used": [chat.WIKI, chat.SAVE]})
+    asked = runs(spark, "Ferns?", "Unrecorded?", None)
+    found = Agent(articles, str(tmp_path), model).research(asked, turns(spark))
+    assert tuples(found.select("run_id", "status", "steps", "tool_calls", "topic")) == [
+        (0, "ok", 2, 4, "Ferns"),
+        (1, "model_error", 1, 0, None),
+        (2, "no_question", 0, 0, None),
+    ]
+
+    green = "It is green. " * 20
+    results = read_table(spark, str(tmp_path), "agent_turns").filter("speaker = 'tool'")
+    assert tuples(results.select("turn_no", "turn_text")) == [
+        (1, f"Boats, one fern.\n{green}"),
+        (3, green[:100]),
+        (5, ""),
+        (7, "Invalid call"),
+    ]
+    assert tuples(answers.tool_usage_audit(spark, str(tmp_path))) == [
+        ("Wiki", 0, 1, 0, 1),
+        (chat.SAVE, 1, 0, 1, 0),
+        (chat.SEARCH, 0, 1, 0, 1),
+        (chat.WIKI, 1, 1, 0, 0),
+    ]
+
+
+def test_a_restart_repeats_no_finished_step_and_no_note(spark, articles, tmp_path):
+    saves = [[(chat.SAVE, text)] for text in ("first", "second", "never asked for")]
+    asked = runs(spark, "Ferns?"), turns(spark)
+    Agent(articles, str(tmp_path), recording(spark, *saves), most_steps=2).research(*asked)
+    changed_its_mind = recording(spark, saves[2], saves[2], ANSWER)
+    found = Agent(articles, str(tmp_path), changed_its_mind).research(*asked)
+
+    assert tuples(found.select("status", "steps")) == [("ok", 3)]
+    saved = notes.read_log(spark, f"{tmp_path}/log").select("saved_at", "body")
+    assert tuples(saved) == [(at(0), "first"), (at(1), "second")]
+    assert read_table(spark, str(tmp_path), "agent_turns").count() == 4
+
+
+def test_model_calls_are_spread_over_tasks_and_see_whole_results(spark, articles, tmp_path):
+    def model(messages):
+        if messages[-1]["speaker"] == "human":
+            return chat.Reply(calls=((chat.SEARCH, "green"),))
+        seen = {"topic": str(TaskContext.get().partitionId()), "summary": messages[-1]["turn_text"]}
+        return chat.Reply(answer=json.dumps(ANSWER | seen))
+
+    agent = Agent(articles, str(tmp_path), chat.Live(model, calls_per_task=5))
+    found = agent.research(runs(spark, *["Ferns?"] * 60).coalesce(1), turns(spark)).collect()
+    assert len({row.topic for row in found}) > 8
+    assert {row.summary for row in found} == {"It is green. " * 20}
 
 
 def test_a_misbehaving_model_fails_only_its_own_run(spark, articles, tmp_path):
@@ -60,7 +117,7 @@ def test_a_misbehaving_model_fails_only_its_own_run(spark, articles, tmp_path):
 
     said = {"run_id": 2, "slot": "chat_history", "turn_no": 0, "speaker": "ai", "turn_text": "Hi"}
     logged = turns(spark, said, {**said, "slot": "agent_scratchpad"})
-    agent = Agent(articles, str(tmp_path), model, most_steps=2, requests_per_task=2)
+    agent = Agent(articles, str(tmp_path), chat.Live(model, requests_per_task=2), most_steps=2)
     agent.research(runs(spark, "crash", "loop", "chat", "nonsense"), logged)
 
     errors = tuples(read_table(spark, str(tmp_path), "errors"))
@@ -70,16 +127,18 @@ def test_a_misbehaving_model_fails_only_its_own_run(spark, articles, tmp_path):
         (2, "not_json", 1, 0),
         (3, "model_error", 1, 0),
     ]
-    assert "no reply" in errors[0][4] and errors[2][4] == "system ai human"
+    assert "no reply" in errors[0][-1]
+    assert json.loads(errors[2][-1])["output"][0]["text"] == "system ai human"
 
 
-@pytest.mark.parametrize("data", ["awkward", "empty"])
-def test_the_assistant_answers_each_question_with_the_looked_up_article(spark, data_dirs, data):
-    found = {row.run_id: row for row in run_research_agent(spark, data_dirs[data]).collect()}
-    looked_up = retrieval.answer_questions_by_lookup(spark, data_dirs[data]).collect()
-    assert len(found) == len(looked_up)
-    assert {row.status for row in found.values()} <= {"ok", "no_question"}
-    assert all(found[row.run_id].topic == row.title for row in looked_up if row.score)
+def test_every_stored_run_gets_an_outcome(spark, data_dirs):
+    found = run_research_agent(spark, data_dirs["awkward"])
+    expected = f"""
+        SELECT run_id, question IS NULL, count(turn_no) // 2
+        FROM agent_runs LEFT JOIN ({defining_sql("store_agent_trace")}) USING (run_id) GROUP BY ALL
+    """
+    outcomes = found.selectExpr("run_id", "status = 'no_question'", "tool_calls")
+    assert_same_rows(outcomes, tuples(run_sql(expected, data_dirs["awkward"])))
 
 
 def http_reply(said: dict) -> io.BytesIO:
@@ -119,7 +178,7 @@ def test_a_hosted_model_gives_up(code, attempts):
 
 def test_answers_and_errors_go_to_their_own_tables(spark, tmp_path):
     item = json.dumps({"text": f"```json\n{json.dumps(ANSWER)}\n```"})
-    responses = [f'{{"output": [{item}, {{"a": 1, "a": 2}}]}}', '{"output": [{"text": "Hm."}]}']
+    responses = [f'{{"output": [{item}, 5, {{"a": 1, "a": 2}}]}}', '{"output": [{"text": "Hm."}]}']
     rows = frame(spark, "run_id long, raw_response string", enumerate(responses))
     answers.store_answers(answers.decode_responses(rows), str(tmp_path))
 
@@ -128,6 +187,28 @@ def test_answers_and_errors_go_to_their_own_tables(spark, tmp_path):
     assert tuples(bad.select("run_id", "status", "raw_response")) == [(1, "not_json", responses[1])]
 
 
+def test_every_fault_of_an_answer_is_named(spark):
+    text = '{"Topic": "x", "summary": null, "sources": ["a", 1, null], "tools_used": "[]"}'
+    decoded = answers.decode_answers(spark.range(1), F.lit(text))
+    assert tuples(decoded.select(F.inline("faults"))) == [
+        ("sources.1", "not_string"),
+        ("sources.2", "not_string"),
+        ("summary", "not_string"),
+        ("tools_used", "not_list"),
+        ("topic", "missing"),
+    ]
+
+
+def test_one_large_log_is_read_in_splits(spark, tmp_path):
+    head = "--- Research Output ---\nTimestamp: 20250310_000000\n\n"
+    bodies = [f"note {number} " + "-" * (number % 50) for number in range(2000)]
+    (tmp_path / "log.txt").write_text("preface\n" + "".join(f"{head}{b}\n\n" for b in bodies))
+    (tmp_path / "crlf.txt").write_text(f"{head}a\n\n{head}b\n\n", newline="\r\n")
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "9999"):
+        found = notes.read_log(spark, str(tmp_path)).drop("file_path")
+        assert_same_rows(found, [(at(), True, body) for body in [*bodies, "a", "b"]])
+
+
 def test_the_log_gains_whole_notes_and_keeps_the_old_ones(spark, tmp_path):
     earlier = tmp_path / "earlier.txt"
     earlier.write_text("written by hand")
@@ -143,11 +224,11 @@ def test_the_log_gains_whole_notes_and_keeps_the_old_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ranking", Ranking)
-@pytest.mark.parametrize("most_words", [0, 100])
-def test_search_reads_whole_texts_and_breaks_ties_by_id(spark, monkeypatch, ranking, most_words):
-    monkeypatch.setattr("milepost.operators.search._MOST_BROADCAST_WORDS", most_words)
+@pytest.mark.parametrize("first_wave", [1, 100])
+def test_search_reads_whole_texts_and_breaks_ties_by_id(spark, monkeypatch, ranking, first_wave):
+    monkeypatch.setattr("milepost.operators.search._FIRST_WAVE_FILES", first_wave)
     texts = ["hay"] * 300 + ["hay " * 50_000 + "İğne"]
-    corpus = frame(spark, "doc_id long, text string", enumerate(texts))
+    corpus = frame(spark, "doc_id long, text string", enumerate(texts)).repartition(12)
     queries = frame(spark, "query string, text string", [("rare", "İĞNE!"), ("tied", "x HAY")])
     found = search(queries, corpus.filter("doc_id > 0"), 3, ranking).drop("score")
     ties = [1, 2, 3] if ranking is Ranking.SHARED_WORDS else [300, 1, 2]
