@@ -31,6 +31,7 @@ from milepost.llm.stretches import (
     to_letters,
 )
 from milepost.llm.texts import SLICE_BYTES, Texts, per_text
+from milepost.llm.workers import map_values
 
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 _MOST_RANKS = 1 << 24
@@ -62,7 +63,7 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
             for some in slices(ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
                 yield shared.value.decode(ids[some])
 
-    decoded = F.arrow_udf(decode_batches, "binary")("token_ids")
+    decoded = map_values("token_ids", decode_batches, "binary")
     return with_fields(rows, F.struct(decoded.alias("decoded")))
 
 

@@ -24,6 +24,7 @@ from milepost.llm.arrays import list_array, offsets_of, owners, ranges, slices,
 from milepost.llm.columns import with_fields
 from milepost.llm.spans import SPANS
 from milepost.llm.texts import SLICE_BYTES, Texts, text_slices
+from milepost.llm.workers import map_batches, map_values
 
 START, END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 1024
@@ -82,7 +83,7 @@ def format_chats(
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
     returns = f"struct<n_turns: bigint, formatted: string, loss_spans: {SPANS}>"
-    assembled = F.arrow_udf(_assemble_batches, returns)("turns")
+    assembled = map_values("turns", _assemble_batches, returns)
     return with_fields(pieces, assembled, ["conv_id", "part", "piece"])
 
 
@@ -96,7 +97,7 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     order = "conv_id", F.asc_nulls_last("part"), "piece"
     pieces = formatted.repartition("conv_id").sortWithinPartitions(*order)
     pieces = pieces.select("conv_id", "formatted", "loss_spans")
-    return pieces.mapInArrow(_audit_batches, from_arrow_schema(_AUDIT))
+    return map_batches(pieces, _audit_batches, from_arrow_schema(_AUDIT))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:

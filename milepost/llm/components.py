@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.workers import map_batches
 from milepost.operators.joins import salted_join
 from milepost.operators.skew import find_hot_keys
 from milepost.sources.scratch import materialize_observing
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         gathered = links.repartition("node").sortWithinPartitions("node")
         weight = F.sum(F.col("node").cast("decimal(20)") + F.col("parent"))
         stars, seen = materialize_observing(
-            gathered.mapInArrow(_to_stars, LINKS), "stars", weight=weight
+            map_batches(gathered, _to_stars, LINKS), "stars", weight=weight
         )
         if seen == before or not seen["rows"]:
             return stars

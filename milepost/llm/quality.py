@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from milepost.llm.arrays import owners, ranges, row_codes, struct_array, totals, windows
 from milepost.llm.columns import with_fields
 from milepost.llm.texts import NOT_SPACE, Texts, Words, byte_class, per_text, text_slices
+from milepost.llm.workers import map_batches
 
 MOST_TRUSTED = 200_000
 
@@ -75,7 +76,7 @@ class Ngrams:
             yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
         texts = docs.select(F.make_valid_utf8("text"))
-        partial_sums = texts.mapInArrow(count_partition, "bucket bigint, n bigint")
+        partial_sums = map_batches(texts, count_partition, "bucket bigint, n bigint")
         sums = partial_sums.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(self.size, np.int64)
         counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()

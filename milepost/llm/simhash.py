@@ -25,6 +25,7 @@ from milepost.llm.arrays import offsets_of, owners, ranges
 from milepost.llm.columns import fresh_name, named
 from milepost.llm.components import LINKS, Forest, connected_components, whole_groups
 from milepost.llm.texts import NOT_SPACE, Texts, per_text
+from milepost.llm.workers import map_batches
 from milepost.operators.joins import salted_join
 from milepost.operators.skew import find_hot_keys
 from milepost.sources.scratch import materialize, materialize_observing
@@ -114,7 +115,7 @@ def close_links(fingerprints: DataFrame, count: int, method: SimHash) -> DataFra
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
     tiles = members.withColumn("step", F.explode(steps)).select(tile, "fingerprint")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(partial(_verify_tiles, method.max_distance), LINKS)
+    return map_batches(tiles, partial(_verify_tiles, method.max_distance), LINKS)
 
 
 def block_masks(count: int, max_distance: int) -> list[int]:

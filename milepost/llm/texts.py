@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import offsets_of, slices
+from milepost.llm.workers import map_values
 
 # Working arrays take some 40 times the bytes of their texts, so batches are cut to this size.
 SLICE_BYTES = 1 << 20
@@ -122,4 +123,4 @@ def per_text(compute: Callable[..., pa.Array], returns: str, *more: Column) -> C
             for rows in text_slices(strings):
                 yield compute(Texts.of(strings[rows]), *(other[rows] for other in others))
 
-    return F.arrow_udf(compute_texts, returns)(F.struct(F.make_valid_utf8("text"), *more))
+    return map_values(F.struct(F.make_valid_utf8("text"), *more), compute_texts, returns)

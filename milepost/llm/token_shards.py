@@ -30,6 +30,7 @@ from milepost.llm.arrays import list_array, offsets_of, slices
 from milepost.llm.texts import SLICE_BYTES, Texts, text_slices
 from milepost.llm.tokenizer import BatchTokenizer, share_tokenizer
 from milepost.llm.wavelet import BitPlane, WaveletMatrix, plane_bytes
+from milepost.llm.workers import map_batches
 from milepost.sources.scratch import materialize
 
 SHARD_TOKENS = 1 << 23
@@ -66,7 +67,7 @@ def write_token_store(
     order = F.asc_nulls_last("doc_id"), F.asc("tie")
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = rows.select("doc_id", F.make_valid_utf8("text")).mapInArrow(write, _WRITTEN)
+    written = map_batches(rows.select("doc_id", F.make_valid_utf8("text")), write, _WRITTEN)
     written = materialize(written, "shards")
 
     # The running total is over one row per task, however many shards and documents there are.
@@ -152,7 +153,7 @@ class TokenStore:
                     shard = Shard.from_bytes(file.read())
                 yield from map(pa.record_batch, read(shard, entry["start"]))
 
-        return files.dealt_to_tasks(entries.select("file", "start")).mapInArrow(scan, schema)
+        return map_batches(files.dealt_to_tasks(entries.select("file", "start")), scan, schema)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from milepost.functions.values import digest
 from milepost.llm import files
 from milepost.llm.texts import SLICE_BYTES, text_slices
 from milepost.llm.warc_format import Archive, Record, compress_record, header, split_header
+from milepost.llm.workers import map_batches
 from milepost.operators.joins import salted_join
 from milepost.operators.skew import find_hot_keys
 from milepost.sources.scratch import materialize, materialize_observing
@@ -64,8 +65,8 @@ def write_warc(
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = _mark_revisits(pages.select("page_id", "url", payload), revisit_bytes)
-    written = pages.mapInArrow(partial(_write_archive, uri, date), "file string, n_records bigint")
-    return materialize(written, "archives")
+    write = partial(_write_archive, uri, date)
+    return materialize(map_batches(pages, write, "file string, n_records bigint"), "archives")
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -79,7 +80,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz").filter("length > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     splits = files.dealt_to_tasks(listing.select("path", F.explode(starts).alias("start")))
-    records = splits.mapInArrow(partial(_read_splits, split_bytes), from_arrow_schema(_RECORDS))
+    records = map_batches(splits, partial(_read_splits, split_bytes), from_arrow_schema(_RECORDS))
 
     headers = F.col("headers")
     declared_bytes = F.col("http_headers")["content-length"].try_cast("long")
