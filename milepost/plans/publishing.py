@@ -30,7 +30,7 @@ class Delivery:
     topic: str
     delivered: int
     skipped: int
-    withheld: int
+    withheld: int = 0
 
 
 def as_messages(rows: DataFrame, feed: Feed, location_as_text: bool = False) -> DataFrame:
