@@ -47,8 +47,8 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     """Add the ``secrets`` of each text, by their start and then in the order of ``KINDS``.
 
     A finding has a ``kind`` and a ``start`` and exclusive ``end`` in code points. That of an
-    assignment begins at its name; the secret itself begins at ``value_start``. A ``random`` one
-    has the ``tests`` that it passed. Findings of different kinds may overlap.
+    assignment covers the value, not the name. A ``random`` one has the ``tests`` that it passed.
+    Findings of different kinds may overlap.
 
     A null or empty text has none. Each row is scanned by itself, so copies get equal findings.
     """
@@ -60,7 +60,7 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
 def redact_secrets(
     docs: DataFrame, rules: SecretRules = SecretRules(), placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """The same rows and columns, with a placeholder for the value of each secret in ``text``.
+    """The same rows and columns, with a placeholder for each secret in ``text``.
 
     Secrets that overlap get one placeholder. If there is a column ``n_chars``, it follows the
     texts that change. Other texts, nulls too, stay as they are.
@@ -68,11 +68,11 @@ def redact_secrets(
     rows, found = _with_findings(docs, rules)
 
     # Secrets are ASCII. The text is cut as bytes, where a cut need not count from its beginning.
-    def value_bytes(finding: Column) -> Column:
-        start = finding["byte_end"] - (finding["end"] - finding["value_start"])
+    def in_bytes(finding: Column) -> Column:
+        start = finding["byte_end"] - (finding["end"] - finding["start"])
         return F.struct(start.alias("start"), finding["byte_end"].alias("end"))
 
-    rows, spans = settle(rows, "spans", merged(F.transform(found, value_bytes)))
+    rows, spans = settle(rows, "spans", merged(F.transform(found, in_bytes)))
 
     def without_secrets(data: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
@@ -133,11 +133,10 @@ def _with_findings(docs: DataFrame, rules: SecretRules) -> tuple[DataFrame, Colu
 def _finding(kind: str, match: Column) -> Column:
     value = F.regexp_extract(match["text"], _ASSIGNMENT, 1) if kind == "assign" else match["text"]
     return F.struct(
-        (match["end"] - F.length(match["text"])).alias("start"),
+        (match["end"] - F.length(value)).alias("start"),
         F.lit(KINDS.index(kind)).alias("rank"),
         match["end"].alias("end"),
         F.lit(kind).alias("kind"),
-        (match["end"] - F.length(value)).alias("value_start"),
         match["byte_end"].alias("byte_end"),
         value.alias("value"),
         F.lit(None).cast(randomness.RESULT).alias("tests"),

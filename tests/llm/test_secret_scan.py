@@ -32,7 +32,7 @@ def key(seed: int, encoding: str, length: int) -> str:
 
 def base_spans(text: str) -> list[str]:
     found = [
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
         for rank, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
