@@ -23,7 +23,7 @@ def share_tokenizer(spark: SparkSession, file: str) -> Broadcast[BatchTokenizer]
 
 
 class BatchTokenizer:
-    """Encodes whole texts, adding no special tokens and taking their names as ordinary text."""
+    """Encodes whole texts, as the library does when it adds no special tokens."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -35,11 +35,11 @@ class BatchTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(map(settings["model"].get, ("dropout", "end_of_word_suffix", "unk_token")))
-            and all(token["special"] for token in settings["added_tokens"])
         )
+        self._added = [token["content"].encode() for token in settings["added_tokens"]]
 
     def encode(self, texts: Texts) -> Tokens:
-        if self._is_plain_byte_level:
+        if self._can_cut(texts):
             return self._stretches.encode(texts)
         ids = [self._encoding(text).ids for text in texts.to_arrow().to_pylist()]
         return Tokens(np.fromiter(chain(*ids), np.int32), offsets_of(list(map(len, ids))))
@@ -49,8 +49,8 @@ class BatchTokenizer:
 
         A token that holds part of a character spans the whole of it.
         """
-        if self._is_plain_byte_level:
-            tokens = self.encode(texts)
+        if self._can_cut(texts):
+            tokens = self._stretches.encode(texts)
             edges = offsets_of(self._token_bytes[tokens.ids])
             chars_begun = np.cumsum(texts.data & 0xC0 != 0x80, dtype=np.int32)
             return chars_begun[edges[:-1]] - 1, chars_begun[edges[1:] - 1], tokens.offsets
@@ -60,12 +60,16 @@ class BatchTokenizer:
         starts, ends = np.array(list(chain(*spans)), np.int64).reshape(-1, 2).T + origins
         return starts, ends, offsets_of(counts)
 
+    def _can_cut(self, texts: Texts) -> bool:
+        """Added tokens are found before a text is split, so they can cross any boundary."""
+        data = texts.data.tobytes()
+        return self._is_plain_byte_level and not any(token in data for token in self._added)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
         return tokenizer
 
     @cached_property

@@ -36,9 +36,7 @@ TRICKY_TEXT = st.text(st.sampled_from("  \n\t\r'stlA1.!é語🙂 \u0085 　\x
 
 @cache
 def library(name: str = queries.TOKENIZER) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(vocabulary_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(vocabulary_file(name))
 
 
 @cache
@@ -77,6 +75,9 @@ def test_stretches_get_the_ids_of_whole_texts(batch_tokenizer, codec, by_ranks,
     tokens = batch_tokenizer.encode(batch)
     found = [ids.tolist() for ids in np.split(tokens.ids, tokens.offsets[1:])[:-1]]
     assert found == [encoded(text).ids for text in texts]
+    origins = accumulate(map(len, texts), initial=0)
+    spans = [(a + at, b + at) for text, at in zip(texts, origins) for a, b in encoded(text).offsets]
+    assert list(zip(*batch_tokenizer.spans(batch)[:2])) == spans
     assert codec.encode(batch).to_pylist() == list(map(by_ranks.encode_ordinary, texts))
     assert codec.decode(codec.encode(batch)).to_pylist() == [text.encode() for text in texts]
 
