@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.joins import salted_join
 from milepost.operators.skew import find_hot_keys
-from milepost.sources.scratch import materialize_observing
+from milepost.sources.scratch import Succession, materialize, materialize_observing
 
 
 def with_component_totals(
@@ -38,17 +38,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     both_ways = links.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))
-    graph, seen = materialize_observing(both_ways, "graph")
+    graphs = Succession()
+    graph, seen = graphs.advance(both_ways, "graph")
 
     passes = []
     while seen["rows"]:
         hubs = find_hot_keys(graph, ["node"], seen["rows"])
-        merges = _choose_merges(graph, seed=len(passes))
+        merges = materialize(_choose_merges(graph, seed=len(passes)), "merges")
         passes.append((merges, hubs))
         for _ in ("node", "neighbour"):
             renamed = salted_join(graph, merges, ["node"], hot_keys=hubs)
             graph = renamed.selectExpr("neighbour AS node", "component AS neighbour")
-        graph, seen = materialize_observing(graph.filter("node != neighbour").distinct(), "graph")
+        graph, seen = graphs.advance(graph.filter("node != neighbour").distinct(), "graph")
 
     components = graph.selectExpr("node", "neighbour AS component")
     for merges, hubs in reversed(passes):

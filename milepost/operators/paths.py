@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.frames import literal_table
-from milepost.sources.scratch import materialize, materialize_observing
+from milepost.sources.scratch import Succession, materialize
 
 CELL = ("cell_lat", "cell_lon")
 
@@ -44,12 +44,12 @@ def cheapest_paths(moves: DataFrame, goal: tuple[int, int], tile_cells: int = 64
     def search(tile: tuple, tile_moves: pa.Table, tile_costs: pa.Table) -> pa.Table:
         return _search_tile(tuple(t.as_py() for t in tile), tile_cells, tile_moves, tile_costs)
 
-    moves = materialize(moves, "moves")
+    moves, passes = materialize(moves, "moves"), Succession()
     costs = literal_table(moves.sparkSession, _COSTS, (*goal, 0.0, True))
     while True:
         offers = by_tile(moves).cogroup(by_tile(costs)).applyInArrow(search, _COSTS)
         best = offers.groupBy(*CELL).agg(F.min(F.struct("cost", "pending")).alias("best"))
-        costs, seen = materialize_observing(
+        costs, seen = passes.advance(
             best.select(*CELL, "best.*"), "path-costs", pending=F.count_if("pending")
         )
         if not seen["pending"]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -30,37 +30,66 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(_passing_folder(spark, tempfile.gettempdir(), "scratch"))
+    context.setCheckpointDir(_passing_folder(spark, tempfile.gettempdir(), "scratch").uri)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty, shared folder that is removed when the application ends."""
-    return _passing_folder(spark, shared_root(spark), label)
+    return _passing_folder(spark, shared_root(spark), label).uri
 
 
-def _passing_folder(spark: SparkSession, parent: str, label: str) -> str:
+def _passing_folder(spark: SparkSession, parent: str, label: str) -> OwnLocation:
     folder = OwnLocation(spark, f"{parent.rstrip('/')}/milepost-{label}-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.remove_at_exit()
-    return folder.uri
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_observing(
     rows: DataFrame, label: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``; the same pass also counts the ``rows`` and computes ``aggregates``."""
+    return _store_observing(rows, scratch_folder(rows.sparkSession, label), aggregates)
+
+
+class Succession:
+    """Scratch tables of which only the latest is needed, such as the passes of an iteration.
+
+    Once a table is complete, the one before it is removed, so no more than two exist at a time.
+    """
+
+    def __init__(self) -> None:
+        self._latest: OwnLocation | None = None
+
+    def advance(
+        self, rows: DataFrame, label: str, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_observing``. ``rows`` may be computed from the latest table."""
+        folder = _passing_folder(rows.sparkSession, shared_root(rows.sparkSession), label)
+        stored = _store_observing(rows, folder.uri, aggregates)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_observing(
+    rows: DataFrame, path: str, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows"), *metrics), label)
+    stored = _store(rows.observe(observation, F.count("*").alias("rows"), *metrics), path)
     return stored, observation.get
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import MagicMock, patch
 from uuid import UUID
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.feeds import EMERGENCY, GPS, VEHICLE
 from milepost.plans import upkeep
@@ -49,6 +51,19 @@ def test_only_the_run_that_wrote_a_version_removes_it(spark, tmp_path):
         OwnLocation(spark, str(tmp_path))
 
 
+def test_a_succession_keeps_only_its_latest_complete_table(spark):
+    shared, tables = Path(spark.conf.get(scratch.CHECKPOINT_SETTING)), scratch.Succession()
+    rows = spark.range(3)
+    for _ in range(3):
+        rows, seen = tables.advance(rows.selectExpr("2 * id AS id"), "doubled", top=F.max("id"))
+    assert seen == {"rows": 3, "top": 16}
+    assert len(list(shared.glob("milepost-doubled-*"))) == 1
+
+    with pytest.raises(Exception, match="cut short"):
+        tables.advance(rows.selectExpr("if(id < 9, id, raise_error('cut short')) AS id"), "failed")
+    assert tuples(rows) == [(0,), (8,), (16,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(scratch.CHECKPOINT_SETTING) in file for file in files)
