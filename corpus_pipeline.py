@@ -19,7 +19,7 @@ from milepost.llm.secret_scan import redact_secrets
 from milepost.llm.simhash import SimHash, drop_near_duplicates
 from milepost.llm.stretches import vocabulary_file
 from milepost.session import build_session
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import Succession
 from milepost.sources.tables import read_table
 
 
@@ -70,10 +70,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again.
+
+    A result is removed once the next is complete, so at most two copies of the corpus are held.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Succession()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs, _ = results.advance(stage(spark, docs, sf_dir), name)
     return docs
 
 

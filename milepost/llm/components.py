@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from milepost.llm.workers import map_batches
 from milepost.operators.joins import salted_join
 from milepost.operators.skew import find_hot_keys
-from milepost.sources.scratch import materialize_observing
+from milepost.sources.scratch import Succession
 
 LINKS = "node bigint, parent bigint"
 
@@ -29,13 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node on to its grandparent, which halves the depth. The steps keep the components and,
     until only stars are left, lower the number of links or the sum of their ends.
     """
-    before = None
+    passes, before = Succession(), None
     while True:
         gathered = links.repartition("node").sortWithinPartitions("node")
         weight = F.sum(F.col("node").cast("decimal(20)") + F.col("parent"))
-        stars, seen = materialize_observing(
-            map_batches(gathered, _to_stars, LINKS), "stars", weight=weight
-        )
+        stars = map_batches(gathered, _to_stars, LINKS)
+        stars, seen = passes.advance(stars, "stars", weight=weight)
         if seen == before or not seen["rows"]:
             return stars
         before = seen
