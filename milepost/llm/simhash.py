@@ -3,7 +3,8 @@
 Fingerprints that differ in at most ``k`` bits agree in all but ``k`` of the blocks they are cut
 into (Manku, Jain and Das Sarma, WWW 2007). So they are joined on blocks, and only those that
 meet are compared. No link is missed, and no list of pairs is made: copies are counted before
-anything is shuffled, crowded blocks are tiled over tasks, and tasks return spanning stars.
+anything is shuffled, a crowded bucket is cut into blocks again by the bits that vary within it,
+and tasks return spanning stars.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from milepost.frames import stack
 from milepost.llm.arrays import offsets_of, owners, ranges
 from milepost.llm.columns import fresh_name, named
 from milepost.llm.components import LINKS, Forest, connected_components, whole_groups
@@ -34,13 +36,15 @@ _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 # Shuffling and sorting a row takes about as long as this many comparisons.
 _COMPARISONS_PER_ROW = 200
+# A bucket of more parts than this makes fewer copies of its rows by new blocks than by tiles.
+_MOST_PARTS = 8
 
 
 @dataclass(frozen=True)
 class SimHash:
     """Texts are linked if their fingerprints differ in at most ``max_distance`` bits.
 
-    A bucket of more than ``tile_rows`` fingerprints is shared out; that changes no result.
+    A bucket of more than ``tile_rows`` fingerprints is divided; that changes no result.
     """
 
     shingle_words: int = 4
@@ -100,14 +104,10 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
 def close_links(fingerprints: DataFrame, count: int, method: SimHash) -> DataFrame:
     """Links that connect all close ones of about ``count`` distinct values of ``fingerprint``."""
     masks = np.array(block_masks(count, method.max_distance), np.uint64).view(np.int64).tolist()
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    members = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
-    members = members.select(bucket.alias("bucket"), "fingerprint")
+    together = {"bucket": F.lit(0), "masks": F.lit(masks).cast("array<bigint>")}
+    members = stack(_small_buckets(_by_masks(fingerprints.withColumns(together)), method))
 
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / method.tile_rows).alias("parts"))
-    members = members.join(materialize(sizes.filter("parts > 1"), "crowds"), "bucket", "left")
-
-    # A crowd is cut into parts, and each two parts meet in a tile of their own.
+    # Each two of a bucket's few parts meet in a tile of their own.
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), parts)
     steps = F.sequence(F.lit(1), F.greatest(parts - 1, F.lit(1)))
@@ -136,6 +136,51 @@ def block_masks(count: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
 
 
+def _by_masks(members: DataFrame) -> DataFrame:
+    """Divide each ``bucket``: a ``fingerprint`` goes to a new one for each of its ``masks``."""
+    masked = members.withColumn("mask", F.explode("masks"))
+    bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return masked.select(bucket.alias("bucket"), "fingerprint")
+
+
+def _small_buckets(members: DataFrame, method: SimHash) -> Iterator[DataFrame]:
+    """Divide buckets until each has few ``parts``, which are null for one that fits in a tile.
+
+    Close members of a bucket agree in one of ``max_distance + 1`` blocks of the bits that vary
+    within it. Fewer bits vary in each new bucket, so the dividing ends.
+    """
+    parts = F.ceil(F.count("*") / method.tile_rows)
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    is_too_large = (F.col("parts") > _MOST_PARTS) & (F.bit_count("varying") > method.max_distance)
+    masks = F.when(is_too_large, _dealt(F.col("varying"), method.max_distance + 1)).alias("masks")
+    while True:
+        sizes = members.groupBy("bucket").agg(parts.alias("parts"), varying.alias("varying"))
+        crowds, seen = materialize_observing(
+            sizes.filter("parts > 1").select("bucket", "parts", masks),
+            "crowds",
+            too_large=F.count("masks"),
+            most_rows=F.zeroifnull(F.max("parts")) * method.tile_rows,
+        )
+        hot_keys = find_hot_keys(members, ["bucket"], seen["most_rows"])
+        members = salted_join(members, crowds, ["bucket"], "left", hot_keys)
+        yield members.filter("masks IS NULL").drop("masks")
+        if not seen["too_large"]:
+            return
+        members = materialize(_by_masks(members), "buckets")
+
+
+def _dealt(bits: Column, n_blocks: int) -> Column:
+    """The set bits of a long, dealt in turn to some masks."""
+    singles = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    singles = F.filter(singles, lambda bit: bit.bitwiseAND(bits) != 0)
+
+    def mask(block: Column) -> Column:
+        own = F.filter(singles, lambda _, index: index % n_blocks == block)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), mask)
+
+
 def _row_key() -> Column:
     """Tells rows apart even if ids are null or shared, and sorts null ids last."""
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from math import comb
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -15,6 +16,7 @@ from milepost.llm.simhash import (
     drop_near_duplicates,
     group_near_duplicates,
 )
+from milepost.llm.workers import map_batches
 from milepost.session import temporary_setting
 from tests.llm.samples import (
     LONG_TEXT,
@@ -78,6 +80,28 @@ def test_a_crowd_loses_no_link_and_lists_no_pairs(spark, many_tasks, count, tile
     assert_same_rows(connected_components(links), stars)
 
 
+def test_a_large_crowd_is_divided_instead_of_compared_in_full(spark, many_tasks, monkeypatch):
+    draw, values = random.Random(0), set()
+    for _ in range(750):
+        value = draw.getrandbits(50) << 13
+        twin = value ^ sum(1 << bit for bit in draw.sample(range(13, 63), draw.choice((4, 5))))
+        values |= {value - 2**63, twin - draw.choice((0, 2**63))}
+    compared = []
+
+    def counting(tiles, *arguments):
+        compared.append(sum(comb(rows, 2) for _, rows in tiles.groupBy("tile").count().collect()))
+        return map_batches(tiles, *arguments)
+
+    monkeypatch.setattr("milepost.llm.simhash.map_batches", counting)
+    table = frame(spark, "fingerprint bigint", zip(values))
+    links = close_links(table, len(values), SimHash(tile_rows=20))
+    assert compared[0] < comb(len(values), 2) / 50
+    least = least_reachable({value: value for value in values}, 4)
+    stars = [(node, parent) for node, parent in least.items() if node != parent]
+    assert len(stars) > 100
+    assert_same_rows(connected_components(links), stars)
+
+
 def test_a_long_chain_becomes_one_star(spark, many_tasks):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
