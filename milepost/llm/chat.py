@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from milepost.frames import stack
 from milepost.llm.arrays import list_array, offsets_of, owners, ranges, slices, struct_array
 from milepost.llm.columns import with_fields
 from milepost.llm.spans import SPANS
@@ -30,6 +31,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 1024
 PIECE_BYTES = 4 << 20
 
+_PIECE = ("conv_id", "part", "piece", "is_short")
 _TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 _ESCAPE = re.compile(r"<\\(?=\\*\|)")
 _AUDIT = pa.schema(
@@ -54,9 +56,10 @@ def format_chats(
 
     ``loss_spans`` are the code points of the texts of the ``trained_roles``, without markers.
 
-    A conversation is one row with ``part`` and ``piece`` 0 unless it is huge. Every ``part_turns``
-    turn numbers make a new part, which goes to a task of its own, and a part starts a new piece
-    after ``piece_bytes``. No turn is cut, and the rows joined in order are the whole text.
+    Every ``part_turns`` turn numbers make a ``part``, which goes to a task of its own, and a part
+    starts a new ``piece`` after ``piece_bytes``. No turn is cut, and the rows joined in order are
+    the whole text. Most conversations lie within part 0 and ``piece_bytes``: such a one is a
+    single row, marked ``is_short``.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and
     repeated rows are all kept. Null ids are one conversation. Other columns are ignored.
@@ -65,9 +68,6 @@ def format_chats(
     part = F.expr(f"(turn - pmod(turn, {part_turns:d})) div {part_turns:d}").alias("part")
     rows = turns.select("conv_id", part, "turn", role.alias("role"), text.alias("text"))
 
-    ordered = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    size = F.octet_length("role") + F.octet_length("text") + len(f"{START}\n{END}\n")
-    before = F.sum(size).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - size
     escaped_role = F.col("role")
     for character in "%<\n":
         escaped_role = F.replace(escaped_role, F.lit(character), F.lit(f"%{ord(character):02X}"))
@@ -77,14 +77,11 @@ def format_chats(
         F.regexp_replace("text", r"<(?=\\*\|)", r"<\\").alias("text"),
         F.col("role").isin(*trained_roles).alias("is_trained"),
     )
-    pieces = (
-        rows.withColumn("before", before)
-        .groupBy("conv_id", "part", F.expr(f"before div {piece_bytes:d}").alias("piece"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    )
+    pieces = _in_pieces(rows, piece_bytes).groupBy(*_PIECE)
+    pieces = pieces.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     returns = f"struct<n_turns: bigint, formatted: string, loss_spans: {SPANS}>"
     assembled = map_values("turns", _assemble_batches, returns)
-    return with_fields(pieces, assembled, ["conv_id", "part", "piece"])
+    return with_fields(pieces, assembled, _PIECE)
 
 
 def audit_chats(formatted: DataFrame) -> DataFrame:
@@ -92,12 +89,17 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256``, over each role and text with a line feed
     after it; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and
-    ``formatted_chars``. The pieces pass through the digests one at a time.
+    ``formatted_chars``. Short conversations are read where they lie. A digest cannot be made in
+    parts, so the pieces of a long one are brought into order and pass through it one at a time.
     """
+
+    def audited(pieces: DataFrame) -> DataFrame:
+        pieces = pieces.select("conv_id", "formatted", "loss_spans")
+        return map_batches(pieces, _audit_batches, from_arrow_schema(_AUDIT))
+
     order = "conv_id", F.asc_nulls_last("part"), "piece"
-    pieces = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    pieces = pieces.select("conv_id", "formatted", "loss_spans")
-    return map_batches(pieces, _audit_batches, from_arrow_schema(_AUDIT))
+    long = formatted.filter("NOT is_short").repartition("conv_id").sortWithinPartitions(*order)
+    return audited(formatted.filter("is_short")).union(audited(long))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -109,6 +111,26 @@ def unescape(text: str) -> str:
     return _ESCAPE.sub("<", text)
 
 
+def _in_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
+    """Add the bytes ``before`` each turn in its part, its ``piece`` and ``is_short``.
+
+    Part 0 learns that a conversation has other parts from a notice: a row without a turn.
+    """
+    notices = rows.filter("NOT part <=> 0").select("conv_id", F.lit(0).alias("part")).distinct()
+    ordered = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    size = F.octet_length("role") + F.octet_length("text") + len(f"{START}\n{END}\n")
+    is_only_part = F.every(F.expr("turn IS NOT NULL AND part = 0")).over(whole)
+    places = {
+        "before": F.sum(size).over(so_far) - size,
+        "is_short": is_only_part & (F.sum(size).over(whole) <= piece_bytes),
+    }
+    placed = stack([rows, notices]).withColumns(places).filter("before IS NOT NULL")
+    return placed.withColumn("piece", F.expr(f"before div {piece_bytes:d}"))
+
+
 def _assemble_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for chats in batches:
         offsets = offsets_of(chats.value_lengths().to_numpy())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from itertools import product
 
 from milepost.llm.chat import END, START, audit_chats, format_chats, parse_turns, unescape
@@ -21,10 +22,24 @@ def test_a_conversation_is_one_row_with_its_mask(spark):
     formatted = format_chats(with_extras(frame(spark, TURNS, turns), "part", "before", "turns"))
     first = "<|im_start|>user\n🙂<|im_end|>\n<|im_start|>assistant\nHé <\\|im_end|><|im_end|>\n"
     assert sorted(formatted.collect()) == [
-        (1, 0, 0, 2, first, [(51, 65)]),
-        (2, 0, 0, 1, "<|im_start|>system\n<|im_end|>\n", []),
+        (1, 0, 0, True, 2, first, [(51, 65)]),
+        (2, 0, 0, True, 1, "<|im_start|>system\n<|im_end|>\n", []),
     ]
-    assert plan_of(formatted).count("Exchange hashpartitioning") == 1
+
+
+def test_only_long_conversations_are_shuffled_again_to_be_read_back(spark):
+    numbers = {1: [0, 1], 2: [0, 4], 3: [-1, 0], 4: [0, None], 5: [8], 6: range(4), None: [0, 9]}
+    turns = [(conv_id, turn, "user", "hi") for conv_id in numbers for turn in numbers[conv_id]]
+    formatted = format_chats(frame(spark, TURNS, turns), part_turns=4, piece_bytes=70)
+    assert formatted.filter("is_short").select("conv_id").collect() == [(1,)]
+
+    audits = audit_chats(formatted).select("conv_id", "n_turns")
+    assert_same_rows(audits, [(conv_id, len(turns)) for conv_id, turns in numbers.items()])
+    # The turns, the notices and the pieces of long conversations; both readers share the first.
+    plan = re.sub(r"#\w+", "", plan_of(audits))
+    keys = re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert keys == ["conv_id, part", "conv_id, part", "conv_id"]
+    assert "ReusedExchange [conv_id, part, turn, role, text" in plan
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
