@@ -16,6 +16,7 @@ from milepost.frames import stack
 from milepost.functions import clock
 from milepost.functions.values import any_of, finite, present
 from milepost.operators import codec
+from milepost.operators.skew import find_hot_keys, is_tiny, parts_of
 from milepost.registry import query
 from milepost.session import run_together
 from milepost.sources.broker import message_log
@@ -25,6 +26,7 @@ from milepost.sources.tables import read_feed, read_feeds, read_stacked
 from milepost.sources.versioned import VersionedTable
 
 _ARRIVAL_ORDER = ("broker_ts", "partition_no", "msg_offset")
+_RECORD = ("id", "ts")
 
 
 def compact(
@@ -37,16 +39,30 @@ def compact(
     """
 
     def rewrite(feed: Feed) -> DataFrame:
-        rows = tables[feed].select(feed.columns).filter(any_of(map(present, feed.columns)))
-        dated = rows.distinct().withColumn("event_date", clock.utc_date("ts"))
+        dated = distinct_in_time_order(tables[feed].select(feed.columns))
         with published(spark, root, feed.name) as folder:
-            # Rebalancing gives a small date one file and splits a large one over tasks.
-            dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(folder)
+            dated.write.partitionBy("event_date").parquet(folder)
         return spark.read.schema(dated.schema).parquet(f"{root}/{feed.name}")
 
     return dict(zip(tables, run_together(spark, rewrite, tables)))
 
 
+def distinct_in_time_order(records: DataFrame) -> DataFrame:
+    """A feed without repeats and all-null rows, ordered by its ``event_date`` and time.
+
+    One shuffle by ranges both brings copies together and gives each task few dates to write.
+    Only a record that floods the feed is reduced to one copy before that.
+    """
+    floods = {} if is_tiny(records) else find_hot_keys(records, _RECORD)
+    rows = records.filter(any_of(map(present, records.columns)))
+    if floods:
+        is_flooding = parts_of(_RECORD, floods) > 1
+        rows = rows.filter(~is_flooding).union(rows.filter(is_flooding).distinct())
+    order = "event_date", "ts", "_tie"
+    rows = rows.withColumns({"event_date": clock.utc_date("ts"), "_tie": F.xxhash64(*rows.columns)})
+    return rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order).drop("_tie")
+
+
 @query
 def compact_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact all five feeds, and count each date's rows before and after."""

@@ -13,12 +13,13 @@ from milepost.feeds import EMERGENCY, GPS, VEHICLE
 from milepost.plans import upkeep
 from milepost.plans.recovery import Recovery
 from milepost.registry import defining_sql
+from milepost.session import HOT_KEY_SETTING, temporary_setting
 from milepost.sources import catalog, scratch
 from milepost.sources.broker import MESSAGE_SCHEMA
 from milepost.sources.storage import SUPERSEDED, OwnLocation
 from milepost.sources.tables import read_feed, read_table
 from milepost.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, at, frame, message, run_sql, tuples, write_rows
+from tests.support import assert_same_rows, at, frame, message, plan_of, run_sql, tuples, write_rows
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
@@ -156,6 +157,17 @@ def test_a_second_compaction_replaces_the_copy_for_readers_that_list_files(spark
     assert len(list((tmp_path / SUPERSEDED).rglob("*.parquet"))) == 3
 
 
+@pytest.mark.parametrize("hot_key_rows, shuffles", [("100000", 1), ("3", 2)])
+def test_compaction_shuffles_only_floods_twice(spark, hot_key_rows, shuffles):
+    readings = [(-1, 0.0), (-1, -0.0), *[(-2, float("nan"))] * 2]
+    rows = [{"id": "a", "ts": at(days=day), "speed": speed} for day, speed in readings]
+    rows += [{"id": "stuck", "ts": at()}] * 500 + [{"id": "b"}, {}]
+    with temporary_setting(spark, HOT_KEY_SETTING, hot_key_rows):
+        ordered = upkeep.distinct_in_time_order(frame(spark, GPS.schema, rows))
+    assert [row.id for row in ordered.collect()] == ["b", "a", "a", "stuck"]
+    assert plan_of(ordered).count("- Exchange") == shuffles
+
+
 def test_compaction_leaves_a_folder_of_someone_else_alone(spark, tmp_path):
     write_rows(tmp_path / GPS.name / "a.parquet", GPS.schema, [{"id": "a"}])
     with pytest.raises(FileExistsError):
