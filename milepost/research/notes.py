@@ -41,9 +41,24 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
     """``parse_notes`` for a file or a folder of files, without the notes' numbers.
 
     Files are split at their markers, so a log of any size is read by many tasks, a note at a
-    time. Only a file with CRLF line ends is parsed in one piece.
+    time. A first pass finds the files in which most markers end in CRLF.
     """
-    pieces = spark.read.text(log, lineSep=MARKER, recursiveFileLookup=True).select(
+    path, after_title = F.col("_metadata.file_path"), F.col("value")
+    titled = spark.read.text(log, lineSep=MARKER.rstrip(), recursiveFileLookup=True)
+    crlf, lf = (F.count_if(after_title.startswith(line_end)) for line_end in ("\r\n", "\n"))
+    files = titled.groupBy(path).agg((crlf > lf).alias("is_crlf")).filter("is_crlf")
+    # These are at most the names that Spark has listed in this process already.
+    is_crlf = path.isin([name for name, _ in files.collect()])
+
+    sections = _sections(spark, log, ~is_crlf, MARKER)
+    sections = sections.union(_sections(spark, log, is_crlf, MARKER.replace("\n", "\r\n")))
+    return parse_notes(sections).drop("note_no")
+
+
+def _sections(spark: SparkSession, log: str, is_chosen: Column, marker: str) -> DataFrame:
+    """The chosen files of a log, cut before each marker, as ``file_path`` and ``file_text``."""
+    pieces = spark.read.text(log, lineSep=marker, recursiveFileLookup=True).filter(is_chosen)
+    pieces = pieces.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("piece"),
@@ -51,8 +66,8 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
     )
     in_split = Window.partitionBy("file_path", "file_block_start").orderBy("piece")
     starts_file = (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1)
-    text = F.concat(F.when(starts_file, "").otherwise(MARKER), "value")
-    return parse_notes(pieces.withColumn("file_text", text)).drop("note_no")
+    text = F.concat(F.when(starts_file, "").otherwise(marker), "value")
+    return pieces.select("file_path", text.alias("file_text"))
 
 
 def parse_notes(files: DataFrame) -> DataFrame:

@@ -209,6 +209,19 @@ def test_one_large_log_is_read_in_splits(spark, tmp_path):
         assert_same_rows(found, [(at(), True, body) for body in [*bodies, "a", "b"]])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_log_is_parsed_a_note_at_a_time_whatever_its_line_ends(spark, tmp_path, line_end):
+    head = "--- Research Output ---\nTimestamp: 20250310_000000\n\n"
+    bodies = [f"note {number} quotes --- Research Output --- in a line" for number in range(500)]
+    log = "".join(f"{head}{body}\n\n" for body in bodies)
+    (tmp_path / "my 100% log.txt").write_text(log, newline=line_end)
+    with patch.object(notes, "parse_notes", wraps=notes.parse_notes) as parse:
+        found = notes.read_log(spark, str(tmp_path)).drop("file_path")
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "9999"):
+        assert_same_rows(found, [(at(), True, body) for body in bodies])
+    assert parse.call_args.args[0].filter("length(file_text) > 200").isEmpty()
+
+
 def test_the_log_gains_whole_notes_and_keeps_the_old_ones(spark, tmp_path):
     earlier = tmp_path / "earlier.txt"
     earlier.write_text("written by hand")
