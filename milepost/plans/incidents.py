@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import telemetry
@@ -26,6 +26,9 @@ NEAR_INCIDENT = Reach(km=1.0, seconds=5 * clock.MINUTE)
 SAME_EVENT = Reach(km=1.0, seconds=2 * clock.MINUTE)
 HOTSPOT_CELLS_PER_DEGREE = 100
 
+_CELL = ("incident_type", "severity")
+_GRAINS = {"type_severity": _CELL, "type": _CELL[:1], "severity": _CELL[1:], "total": ()}
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.real_reports(read_feed(spark, data_dir, EMERGENCY))
@@ -56,15 +59,36 @@ def active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency reports, incidents and devices by type and severity, with all subtotals."""
-    reports = telemetry.distinct_records(read_feed(spark, data_dir, EMERGENCY), EMERGENCY)
-    grain = F.lit(["type_severity", "type", "severity", "total"])[F.grouping_id()]
-    cube = reports.cube("incident_type", "severity").agg(
-        grain.alias("grain"),
-        F.count("*").alias("reports"),
-        F.count_distinct("incident_id").alias("incidents"),
-        F.count_distinct("device_id").alias("devices"),
+    records, cell = read_feed(spark, data_dir, EMERGENCY), F.struct(*_CELL)
+    reports = telemetry.distinct_records(records, EMERGENCY).groupBy(*_CELL).count()
+    reports = reports.select(F.array(cell).alias("cells"), "count")
+
+    # An id is shuffled once, not once per grain. Its set has fewer cells than the cube has rows.
+    ids = records.unpivot(list(_CELL), ["incident_id", "device_id"], "kind", "member")
+    ids = ids.filter(present("member")).groupBy("kind", "member")
+    ids = ids.agg(F.collect_set(cell).alias("cells"))
+
+    totals = F.inline(F.array_distinct(F.flatten(F.transform("cells", _in_each_grain))))
+    return (
+        stack([reports, ids])
+        .select("kind", "count", totals)
+        .groupBy("grain", *_CELL)
+        .agg(
+            F.sum("count").alias("reports"),
+            F.count_if(F.col("kind") == "incident_id").alias("incidents"),
+            F.count_if(F.col("kind") == "device_id").alias("devices"),
+        )
     )
-    return cube.select("grain", "incident_type", "severity", "reports", "incidents", "devices")
+
+
+def _in_each_grain(cell: Column) -> Column:
+    """The keys of the cube's rows that a type and severity count towards."""
+
+    def key(grain: str) -> Column:
+        kept = (F.when(F.lit(name in _GRAINS[grain]), cell[name]).alias(name) for name in _CELL)
+        return F.struct(F.lit(grain).alias("grain"), *kept)
+
+    return F.array(*map(key, _GRAINS))
 
 
 @query
