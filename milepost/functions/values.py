@@ -52,9 +52,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """A costly value that later filters will not compute again.
+    """A costly value that later filters will not compute again. Select it as a whole column.
 
-    Catalyst copies a projected expression into every filter that it pushes down, unless it takes
-    the expression for unpredictable. So filters meant for the scan must come before this one.
+    Catalyst copies a projected expression into every filter that it pushes down, but not the
+    output of a generator. Filters on the other columns still reach the scan.
     """
-    return F.when(F.expr("spark_partition_id() >= 0"), value)
+    return F.explode(F.array(value))

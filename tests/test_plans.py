@@ -6,8 +6,12 @@ import re
 
 import pytest
 
+from milepost.feeds import VEHICLE
 from milepost.registry import all_queries
+from milepost.route import with_nearest_waypoint
 from milepost.session import TASK_ROWS_SETTING, temporary_setting
+from milepost.sources.tables import read_feed
+from milepost.telemetry import located
 from tests.support import plan_of
 
 
@@ -61,6 +65,18 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(plan):
     assert filters and not any("from_json" in line for line in filters)
 
 
+def test_a_filter_after_parsing_still_reaches_the_scan(spark, data_dirs):
+    positions = located(read_feed(spark, data_dirs["sample"], VEHICLE))
+    with temporary_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        text = plan_of(with_nearest_waypoint(positions).filter("model_year = 2020"))
+    assert "EqualTo(model_year,2020)" in text
+
+
+def test_the_cube_shuffles_only_totals_after_it_multiplies_rows(plan):
+    after, multiplied, _ = plan("incident_cube").partition("Generate")
+    assert multiplied and re.findall(r"Exchange \w+\((\w+)", after) == ["grain"]
+
+
 def test_the_lookup_runs_no_python(plan):
     assert not re.search("Python|Arrow", plan("answer_questions_by_lookup"))
 
