@@ -6,11 +6,13 @@ import json
 
 import pytest
 
+from milepost.feeds import FEEDS_BY_NAME
 from milepost.registry import all_queries
 from tests.awkward import SCHEMAS, write_empty_tables
 from tests.support import assert_same_rows, at, write_rows
 
 INSIDE = "[52.5,-1.9]"
+MONDAY = at().date()
 
 
 @pytest.fixture
@@ -111,3 +113,148 @@ def test_weather_asof_gps(run):
         found.select("weather_ts", "temperature"),
         [(None, None), (at(60), 7.0), (at(60), 7.0), (at(6000), None)],
     )
+
+
+def test_incident_cube(run):
+    reports = [report("a", 0, severity="Low")] * 2 + [report("a", 1, device_id=None), {}]
+    assert_same_rows(
+        run("incident_cube", emergency_data=reports),
+        [
+            ("type_severity", "Fire", "Low", 1, 1, 1),
+            ("type_severity", "Fire", None, 1, 1, 0),
+            ("type_severity", None, None, 1, 0, 0),
+            ("type", "Fire", None, 2, 1, 1),
+            ("type", None, None, 1, 0, 0),
+            ("severity", None, "Low", 1, 1, 1),
+            ("severity", None, None, 2, 1, 0),
+            ("total", None, None, 3, 1, 1),
+        ],
+    )
+
+
+def test_incident_severity_pivot(run):
+    reports = [report("a", 0, severity=each) for each in ("Low", "Low", "High", "high", None)]
+    reports += [report("a", 1, severity="Low"), report("b", None), tick(0, incident_type="None")]
+    found = run("incident_severity_pivot", emergency_data=reports)
+    assert_same_rows(found, [(MONDAY, "Fire", 2, 0, 1, 2)])
+
+
+def test_incident_free_days(run):
+    vehicle = list(map(tick, (-1, 0, 0, 1, None)))
+    reports = [report("a", -5, "Resolved"), report("b", None), tick(0, incident_type="None")]
+    found = run("incident_free_days", vehicle_data=vehicle, emergency_data=reports)
+    assert_same_rows(found, [("d", MONDAY, 2)])
+
+
+def test_incident_description_mismatch(run):
+    said = ["type Fire reported, type X reported", "type fire reported", "Type X reported", None]
+    reports = [report("a", 0, description=text) for text in said]
+    reports += [{"description": "Incident of type None reported."}] * 2
+    found = run("incident_description_mismatch", emergency_data=reports)
+    expected = [("Fire", "fire"), (None, "None"), (None, "None")]
+    assert_same_rows(found.select("incident_type", "described_type"), expected)
+
+
+def test_duplicate_record_report(run):
+    gps = [tick(None, id="resent", speed=float("nan"))] * 3 + [tick(0)] * 2
+    gps += [tick(0, id="clash"), tick(1, id="clash"), tick(0, id="shared")]
+    found = run("duplicate_record_report", gps_data=gps, vehicle_data=[tick(0, id="shared")])
+    expected = [("gps_data", "resent", 3, 1, None, None), ("gps_data", "clash", 2, 2, at(), at(60))]
+    assert_same_rows(found, expected)
+
+
+def test_feed_completeness_and_fully_equipped_devices(run):
+    feeds = {name: [tick(0), tick(None, device_id="timeless")] for name in FEEDS_BY_NAME}
+    feeds["gps_data"] += [tick(1), tick(1), tick(0, device_id="d ")]
+    expected = [("d", MONDAY, 2, 1, 2, 1, 1, 1, 1), ("d ", MONDAY, 1, 0, 1, 0, 0, 0, 0)]
+    assert_same_rows(run("feed_completeness", **feeds), expected)
+    assert_same_rows(run("devices_in_all_feeds", **feeds), [("d",), ("timeless",)])
+
+
+def test_ticks_missing_from_gps(run):
+    vehicle, gps = list(map(tick, (0, 0, 0, 1, 2, None))), list(map(tick, (0, 2, 2, 3)))
+    found = run("ticks_missing_from_gps", vehicle_data=vehicle, gps_data=gps)
+    assert_same_rows(found, [("d", at(), 2, False), ("d", at(60), 1, True)])
+
+
+def test_speed_sensor_disagreement(run):
+    vehicle = [tick(0, speed=5.0), tick(0, speed=10.0), tick(1, speed=30.0), tick(2, speed=1.0)]
+    gps = [tick(0, speed=16.0), tick(1, speed=28.0), tick(2, speed=float("inf"))]
+    vehicle.append(tick(0, device_id="parked", speed=0.0))
+    gps.append(tick(0, device_id="parked", speed=3.0))
+    found = run("speed_sensor_disagreement", vehicle_data=vehicle, gps_data=gps)
+    assert_same_rows(found, [("d", 2, 4.0, 6.0, 1.1), ("parked", 1, 3.0, 3.0, None)])
+
+
+def test_latest_device_state(run):
+    vehicle = [tick(1, id="a"), tick(1, id="B", speed=9.0), tick(1, speed=7.0)]
+    vehicle += [tick(0, id="z", location=INSIDE), tick(None, id="z")]
+    found = run("latest_device_state", vehicle_data=vehicle)
+    assert_same_rows(found, [("d", at(60), "a", None, None, None)])
+
+
+def test_speed_percentiles(run):
+    gps = [tick(0, speed=speed, vehicle_type="bus") for speed in (10.0, 10.0, 20.0, 30.0, None)]
+    found = run("speed_percentiles", gps_data=[*gps, {"speed": -99.0}, {"speed": float("nan")}])
+    buses = ("bus", 3, 1, 20.0, 10.0, 20.0, 27.0, 29.0)
+    assert_same_rows(found, [buses, (None, 1, 0, -99.0, None, -99.0, -99.0, -99.0)])
+
+
+def test_rank_daily_top_speeds(run):
+    speeds = [("a", 5.0), ("a", 30.0), ("b", 30.0), ("c", 20.0), ("c", float("inf"))]
+    vehicle = [tick(0, device_id=device, speed=speed) for device, speed in speeds]
+    found = run("rank_daily_top_speeds", vehicle_data=[*vehicle, tick(-1, speed=1.0)])
+    expected = [("a", 30.0, 1, 1), ("b", 30.0, 1, 1), ("c", 20.0, 3, 2), ("d", 1.0, 1, 1)]
+    assert_same_rows(found.drop("event_date"), expected)
+
+
+def test_gps_speed_by_vehicle_model(run):
+    vehicle = [tick(0, make="Oak", model="One"), tick(1, make="Ash"), tick(2, model="Two")]
+    gps = [tick(0, speed=10.0)] * 2 + [tick(5, speed=20.0), {"speed": 3.0}]
+    gps.append(tick(0, device_id="unknown", speed=5.0))
+    found = run("gps_speed_by_vehicle_model", vehicle_data=vehicle, gps_data=gps)
+    assert_same_rows(found, [("Ash", None, 2, 1, 15.0, 20.0), (None, None, 2, 1, 4.0, 5.0)])
+
+
+def test_records_at_the_ticks_of_incidents(run):
+    records = [tick(0, id="hit")] * 2 + [tick(1, id="calm"), tick(None, id="timeless")]
+    reports = [report("a", 0), report("a", 0, "Resolved"), report("b", 0), report("c", None)]
+    reports.append(report("d", 1, incident_type="None"))
+    weather = run("weather_at_incidents", weather_data=records, emergency_data=reports)
+    assert_same_rows(weather.select("id"), [("hit",)] * 2)
+    vehicle = run("vehicle_rows_with_incidents", vehicle_data=records, emergency_data=reports)
+    expected = [("hit", "a"), ("hit", "b")] * 2 + [("calm", None), ("timeless", None)]
+    assert_same_rows(vehicle.select("id", "incident_id"), expected)
+
+
+def test_speed_around_incidents(run):
+    speeds = {-10.5: 99.0, -10: 30.0, 0: 10.0, 10: 0.0, 10.5: 99.0}
+    gps = [tick(minutes, speed=speed) for minutes, speed in speeds.items()] + [tick(0, speed=2.0)]
+    reports = [report("a", 0), report("a", 5), report("b", 100)]
+    found = run("speed_around_incidents", gps_data=gps, emergency_data=reports).drop("device_id")
+    assert_same_rows(found, [("a", at(), 1, 30.0, 2, 5.0), ("b", at(6000), 0, None, 0, None)])
+
+
+def test_traffic_by_weekday_hour(run):
+    frames = [tick(minutes, camera_id="c") for minutes in (-1, 0, 0, 59, 7 * 24 * 60, None)]
+    found = run("traffic_by_weekday_hour", traffic_data=frames)
+    assert_same_rows(found, [("c", 7, 23, 1, 1, 1, 0.25), ("c", 1, 0, 3, 1, 2, 0.75)])
+
+
+def test_camera_snapshot_health(run):
+    # The broken snapshots are made up for the test.
+    snapshots = ["QQ==", "QQ==", "QUJD", None, "", "QQ=", "Q===", "QUJ\n"]
+    frames = [tick(minutes, camera_id="c", snapshot=each) for minutes, each in enumerate(snapshots)]
+    found = run("camera_snapshot_health", traffic_data=[*frames, frames[0]])
+    assert_same_rows(found, [("c", MONDAY, 8, 2, 3, 2, 5)])
+
+
+def test_split_location(run):
+    parsed = {
+        " [9e1, -180] ": (90.0, -180.0, "ok"),
+        "[90.1,0]": (None, None, "out_of_range"),
+        None: (None, None, "missing"),
+    }
+    parsed |= dict.fromkeys(('["1",2]', "[1,2,3]", "[NaN,0]", "[1,2]x"), (None, None, "malformed"))
+    found = run("split_location", vehicle_data=[{"id": text, "location": text} for text in parsed])
+    assert_same_rows(found.drop("device_id", "ts"), [(text, *parsed[text]) for text in parsed])
