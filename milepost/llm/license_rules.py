@@ -45,6 +45,8 @@ _OSI = "opensource org licenses?"
 _GAP = "(?: [^ ]+){0,90}? "
 _BSD = "redistribution and use in source and binary forms"
 _GRANT = "permission is hereby granted free of charge to any person"
+_COMPLY = "you may not use this file except in compliance"
+_GUARANTEE = "is intended to guarantee your freedom to share and change"
 _COMMON = f"(?:(?:gnu )?[al]?gpl|{_GPL}|(?:mit|apache|bsd) {_L})"
 
 DISCLAIMERS = _tier(
@@ -55,6 +57,9 @@ DISCLAIMERS = _tier(
     (None, "compatible incompatible", "[al]?gpl (?:in)?compatible"),
     (None, "unlike", f"unlike (?:the )?{_COMMON}"),
     (None, "domain", "not in the public domain"),
+    (None, "secondary", f"secondary {_L} means either{_GAP}later versions of"),
+    # In the text of the LGPL, a section that ends with "GNU GPL" is followed by section 2.
+    (None, "conveying", "(?:gnu )?gpl 2 conveying modified versions"),
 )
 
 SPDX_TAGS = _tier(
@@ -104,12 +109,13 @@ WORDINGS = _tier(
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("apache-2.0", "compliance", f"you may not use this file except in compliance with the {_L}"),
+    ("apache-2.0", "compliance", f"apache {_L}{_V}2 0 the {_L} {_COMPLY}"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("gpl-3.0", "copyleft", f"{_GPL} is a free copyleft {_L} for software"),
     ("agpl-3.0", "affero", f"{_AGPL} is a free copyleft {_L} for software"),
-    ("gpl-2.0", "guarantee", f"by contrast the {_GPL} is intended to guarantee your freedom"),
+    ("gpl-3.0", "guarantee", f"by contrast the {_GPL} {_GUARANTEE} all versions"),
+    ("gpl-2.0", "guarantee", f"by contrast the {_GPL} {_GUARANTEE} free software"),
     ("lgpl-3.0", "incorporates", f"this version of the {_LGPL} incorporates the terms"),
     ("gfdl", "invariant", "with no invariant sections no front cover texts"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),

@@ -31,6 +31,15 @@ NOTICES = {
     "This is not licensed under the MIT license.": [],
     "Copyright (c) 2020 Nobody. All rights reserved.": ["all-rights-reserved", "copyright-notice"],
     "Dual-licensed: GPLv3 or MPL 2.0": ["dual-licensed", "gpl-3.0", "mpl-2.0"],
+    "By contrast, the GNU General Public License is intended to guarantee your freedom to share "
+    "and change all versions of a program": ["gpl-3.0"],
+    "By contrast, the GNU General Public License is intended to guarantee your freedom to share "
+    "and change free software": ["gpl-2.0"],
+    'subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file '
+    "except in compliance with the License.": ["mpl-1.1"],
+    '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Affero '
+    "General Public License, Version 3.0, or any later versions of those licenses.": [],
+    "bound by section 3 of the GNU GPL.\n\n2. Conveying Modified Versions.": [],
     "Permit licenses mit licensee, admit license, mit license": [],
 }
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
