@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from milepost.functions.values import bind
 from milepost.llm.columns import settle, text_or_empty, with_fields
 from milepost.llm.license_rules import RULES, Rule
-from milepost.llm.spans import located_matches, running
+from milepost.llm.spans import located_matches, running, spelled_out
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = f"[^{spelled_out('^a-z0-9')}]+"
 _RULE = "rule: int, label: string, confidence: double, keywords: array<string>, pattern: string"
 
 

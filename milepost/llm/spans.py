@@ -7,6 +7,7 @@ made here at a cost of ``n log n`` for ``n`` matches, so that a text full of the
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,6 +20,15 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 _DOUBLINGS = f"array({', '.join(str(1 << power) for power in range(31))})"
 
 
+def spelled_out(members: str) -> str:
+    """The ASCII characters of the inside of a character class, listed one by one.
+
+    Java looks listed characters up in a table, but tries ranges one after the other, which can
+    make a scan of whole texts several times slower.
+    """
+    return "".join(f"\\x{code:02X}" for code in range(128) if re.match(f"[{members}]", chr(code)))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
     """Each element combined with all before it (the scan of Hillis and Steele, CACM 1986)."""
 
