@@ -98,13 +98,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, without the secrets themselves."""
+    """Where each document holds secrets, without the secrets themselves.
+
+    ``spans`` are whole matches. ``value_spans`` leave out the names of assignments.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column | str) -> Column:
-        parts = ("kind", "start", "end")
+    def listed(secrets: Column | str, start: str = "start") -> Column:
+        parts = ("kind", start, "end")
         return _joined(F.transform(secrets, lambda s: F.concat_ws(":", *(s[p] for p in parts))))
 
     base_kinds = "assign", "access", "hex"
@@ -113,6 +116,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
+        listed("secrets", "value_start").alias("value_spans"),
     )
 
 

@@ -46,9 +46,9 @@ class SecretRules:
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
     """Add the ``secrets`` of each text, by their start and then in the order of ``KINDS``.
 
-    A finding has a ``kind`` and a ``start`` and exclusive ``end`` in code points. That of an
-    assignment covers the value, not the name. A ``random`` one has the ``tests`` that it passed.
-    Findings of different kinds may overlap.
+    A finding has a ``kind`` and the ``start`` and exclusive ``end`` of its match in code points.
+    The secret itself begins at ``value_start``, which in an assignment lies after the name. A
+    ``random`` finding has the ``tests`` that it passed. Findings of different kinds may overlap.
 
     A null or empty text has none. Each row is scanned by itself, so copies get equal findings.
     """
@@ -69,7 +69,7 @@ def redact_secrets(
 
     # Secrets are ASCII. The text is cut as bytes, where a cut need not count from its beginning.
     def in_bytes(finding: Column) -> Column:
-        start = finding["byte_end"] - (finding["end"] - finding["start"])
+        start = finding["byte_end"] - (finding["end"] - finding["value_start"])
         return F.struct(start.alias("start"), finding["byte_end"].alias("end"))
 
     rows, spans = settle(rows, "spans", merged(F.transform(found, in_bytes)))
@@ -133,10 +133,11 @@ def _with_findings(docs: DataFrame, rules: SecretRules) -> tuple[DataFrame, Colu
 def _finding(kind: str, match: Column) -> Column:
     value = F.regexp_extract(match["text"], _ASSIGNMENT, 1) if kind == "assign" else match["text"]
     return F.struct(
-        (match["end"] - F.length(value)).alias("start"),
+        (match["end"] - F.length(match["text"])).alias("start"),
         F.lit(KINDS.index(kind)).alias("rank"),
         match["end"].alias("end"),
         F.lit(kind).alias("kind"),
+        (match["end"] - F.length(value)).alias("value_start"),
         match["byte_end"].alias("byte_end"),
         value.alias("value"),
         F.lit(None).cast(randomness.RESULT).alias("tests"),

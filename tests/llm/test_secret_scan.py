@@ -30,9 +30,9 @@ def key(seed: int, encoding: str, length: int) -> str:
     return "".join(random.Random(seed).choices(randomness.ENCODINGS[encoding], k=length))
 
 
-def base_spans(text: str) -> list[str]:
+def base_spans(text: str, group: int = 0) -> list[str]:
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start(group)}:{match.end()}")
         for rank, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -58,7 +58,8 @@ def test_the_query_equals_plain_regular_expressions(spark, tmp_path):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for text, row in zip(texts, by_id(document_secrets(spark, str(tmp_path))), strict=True):
         spans = base_spans(text or "")
-        assert [s for s in row["spans"].split(",") if s and not s.startswith("random")] == spans
+        for column, expected in {"spans": spans, "value_spans": base_spans(text or "", 1)}.items():
+            assert [s for s in row[column].split(",") if s and "random" not in s] == expected
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         counts = Counter(span.partition(":")[0] for span in spans)
         assert [row[f"n_{kind}"] for kind in BASE] == [counts[kind] for kind in BASE]
