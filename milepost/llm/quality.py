@@ -111,10 +111,12 @@ class Thresholds:
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
     """The documents that ``labels`` gives a ``quality`` of 1 and does not call ``toxic``.
 
-    Of more than ``most`` such ids, those with the least hashes are taken. That bounds the
-    broadcast that spares the documents a shuffle.
+    An id with several labels counts once, and one label against it is enough to distrust it. A
+    null says nothing. Of more than ``most`` trusted ids, those with the least hashes are taken.
+    That bounds the broadcast that spares the documents a shuffle.
     """
-    good = labels.filter("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+    is_good = F.expr("every(quality = 1) AND NOT any(toxic <=> 1)").alias("is_good")
+    good = labels.groupBy("doc_id").agg(is_good).filter("is_good").select("doc_id")
     sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     return docs.join(F.broadcast(sample), "doc_id", "left_semi")
 

@@ -86,6 +86,15 @@ def test_the_trusted_set_is_bounded_and_needs_a_good_label(spark):
     assert quality.trusted_documents(docs, labels, most=1).count() == 1
 
 
+def test_repeated_labels_count_once_and_a_bad_one_prevails(spark):
+    rows = [(0, 1, 0), (1, 1, 0), (1, None, None)] * 5
+    rows += [(2, 1, 0), (2, 1, 1), (3, 1, 0), (3, 0, 0)]
+    labels = frame(spark, "doc_id long, quality int, toxic int", rows)
+    for most in (2, 100):
+        trusted = quality.trusted_documents(documents(spark, "abcd"), labels, most)
+        assert sorted(row.doc_id for row in trusted.collect()) == [0, 1]
+
+
 def test_dropping_keeps_other_rows_and_columns_as_they_are(spark):
     rows = [(None, prose(1, 30)), (1, prose(2, 30)), (1, prose(2, 30)), (2, None), (3, "short")]
     docs = with_extras(with_ids(spark, rows), "kept", "n_words")
