@@ -33,12 +33,18 @@ def new_folder(spark: SparkSession, path: str) -> str:
 def create(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and give it its own only once it is complete.
 
-    So a lost executor leaves nothing that readers see, and a repeated task replaces its file.
+    So a lost executor leaves nothing that readers see, and a repeated task replaces its file. A
+    task that fails takes its unfinished file away.
     """
     file_system, path = _resolve(uri)
     hidden = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.unfinished")
-    with file_system.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as file:
-        yield file
+    stream = file_system.open_output_stream(hidden, compression=None, buffer_size=1 << 20)
+    try:
+        with stream as file:
+            yield file
+    except BaseException:
+        file_system.delete_file(hidden)
+        raise
     file_system.move(hidden, path)
 
 
