@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from milepost.functions.values import bind
 from milepost.llm import randomness
 from milepost.llm.columns import named, settle, text_or_empty, with_fields
-from milepost.llm.spans import located_matches, merged
+from milepost.llm.spans import located_matches, merged, spelled_out
 
 KINDS = ("assign", "access", "hex", "random")
 PLACEHOLDER = "[REDACTED]"
@@ -23,6 +23,8 @@ PLACEHOLDER = "[REDACTED]"
 _ASSIGNMENT = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
+# The first two letters of those names. Most places fail this, and then no name is tried.
+_OPENING = "(?=[APSTapst][AEOPaeop])"
 
 
 @dataclass(frozen=True)
@@ -96,10 +98,10 @@ def _with_findings(docs: DataFrame, rules: SecretRules) -> tuple[DataFrame, Colu
 
     # An assignment that is too short still uses up its text, so it is matched and then dropped.
     patterns = {
-        "assign": _ASSIGNMENT,
+        "assign": _OPENING + _ASSIGNMENT,
         "access": f"AKIA[A-Z0-9]{{{rules.access_chars - len('AKIA')},}}",
-        "hex": f"[0-9a-f]{{{rules.hex_chars},}}",
-        "random": f"[A-Za-z0-9+/_-]{{{rules.random_chars},}}",
+        "hex": f"[{spelled_out('0-9a-f')}]{{{rules.hex_chars},}}",
+        "random": f"[{spelled_out('A-Za-z0-9+/_-')}]{{{rules.random_chars},}}",
     }
     by_kind = (
         F.transform(matches(pattern), lambda match: _finding(kind, match)).alias(kind)
