@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.support import assert_same_rows, at, write_rows
 
 INSIDE = "[52.5,-1.9]"
 MONDAY = at().date()
+KM_PER_DEGREE = 6371 * math.pi / 180
 
 
 @pytest.fixture
@@ -258,3 +260,90 @@ def test_split_location(run):
     parsed |= dict.fromkeys(('["1",2]', "[1,2,3]", "[NaN,0]", "[1,2]x"), (None, None, "malformed"))
     found = run("split_location", vehicle_data=[{"id": text, "location": text} for text in parsed])
     assert_same_rows(found.drop("device_id", "ts"), [(text, *parsed[text]) for text in parsed])
+
+
+def test_a_journey_ends_after_more_than_half_an_hour(run):
+    latitudes = [(0, 51), (30, 53), (30, 54), (40, 52), (71, 50), (80, 91), (None, 50)]
+    fixes = [tick(minutes, location=f"[{latitude},-2]") for minutes, latitude in latitudes]
+    expected = [
+        ("d", at(), at(minutes=40), 3, 3 * KM_PER_DEGREE, at(minutes=30)),
+        ("d", at(minutes=71), at(minutes=71), 1, 0.0, None),
+    ]
+    assert_same_rows(run("journey_summary", vehicle_data=fixes), expected)
+
+
+def test_take_until_arrival(run):
+    vehicle = [tick(0, id="a"), tick(0, id="a"), tick(2, id="b", location=INSIDE), tick(3, id="c")]
+    gps = [tick(1, id="d"), tick(2, id="e"), tick(None, id="f"), tick(9, id="g", device_id="other")]
+    expected = [("vehicle_data", "a", "d", at())] * 2
+    expected += [("gps_data", "d", "d", at(60)), ("gps_data", "g", "other", at(540))]
+    assert_same_rows(run("take_until_arrival", vehicle_data=vehicle, gps_data=gps), expected)
+
+
+def test_weather_rollup_averages_readings_and_not_hours(run):
+    humidities = [(0, 10.0), (0, 10.0), (1, 20.0), (60, 60.0), (61, math.nan), (None, 99.0)]
+    found = run("weather_rollup", weather_data=[tick(m, humidity=h) for m, h in humidities])
+    expected = [(MONDAY, 0, 2, 15.0), (MONDAY, 1, 2, 60.0)]
+    expected += [(MONDAY, None, 4, 30.0), (None, None, 4, 30.0)]
+    columns = "event_date", "event_hour", "readings", "mean_humidity"
+    assert_same_rows(found.select(*columns), expected)
+
+
+def test_worst_air_readings(run):
+    indexes = [(2, 500.0), (1, 500.0), (1, 500.0), (3, 0.0), (4, 500.5), (5, math.nan), (None, 9.0)]
+    readings = [tick(minutes, air_quality_index=index) for minutes, index in indexes]
+    found = run("worst_air_readings", weather_data=readings).select("reading_rank", "ts")
+    assert_same_rows(found, [(1, at(60)), (2, at(120)), (3, at(180))])
+
+
+def test_speed_by_weather(run):
+    speeds = [(0, 10.0), (0, 30.0), (1, 20.0), (2, math.inf), (3, 40.0)]
+    skies = [(0, "Rainy"), (0, "Sunny"), (1, "Sunny"), (2, "Snowy"), (3, None)]
+    found = run(
+        "speed_by_weather",
+        vehicle_data=[tick(minutes, speed=speed) for minutes, speed in speeds],
+        weather_data=[tick(minutes, weather_condition=sky) for minutes, sky in skies],
+        emergency_data=[report("a", 0), report("b", 0), report("c", 1, incident_type="None")],
+    )
+    assert_same_rows(found, [("Sunny", 2, 25.0, 1, 0.5)])
+
+
+def test_fleet_grouping_sets_keep_a_null_as_a_group(run):
+    van = {"make": "A", "model": "van", "model_year": 2020}
+    rows = [tick(0, speed=10.0, fuel_type="Gas", **van)] * 2 + [tick(1, speed=30.0, **van)]
+    rows += [tick(2, speed=math.nan, device_id="other", **van), tick(3, device_id=None, **van)]
+    expected = [
+        ("model", "A", "van", None, None, 3, 2, 20.0),
+        ("fuel", None, None, "Gas", None, 1, 1, 10.0),
+        ("fuel", None, None, None, None, 2, 2, 30.0),
+        ("year", None, None, None, 2020, 3, 2, 20.0),
+    ]
+    assert_same_rows(run("fleet_grouping_sets", vehicle_data=rows), expected)
+
+
+def test_validate_ranges(run):
+    speeds = [10.0, 40.0, 40.0, None, math.nan, 9.9, -math.inf, math.inf]
+    found = run("validate_ranges", gps_data=[{"speed": speed} for speed in speeds]).collect()
+    assert len(found) == 7
+    assert [row for row in found if any(row[2:])] == [("gps_data", "speed", 3, 1, 1, 2, 1)]
+
+
+def test_validate_domains(run):
+    skies = [{"weather_condition": sky} for sky in ("Sunny", "sunny", "sunny", "Sunny ", "", None)]
+    found = run("validate_domains", weather_data=skies).collect()
+    assert len(found) == 4
+    assert [row[1:] for row in found if any(row[2:])] == [("weather_condition", 1, 1, 4, 3)]
+
+
+def test_cited_source_ranking(run):
+    # The responses are made up for the test.
+    def citing(run_id: int, sources: str) -> dict:
+        text = json.dumps({"topic": "", "summary": "", "sources": list(sources), "tools_used": []})
+        return {"run_id": run_id, "raw_response": json.dumps({"output": [{"text": text}]})}
+
+    found = run(
+        "cited_source_ranking",
+        agent_runs=[citing(1, "aab"), citing(2, "abA"), {"run_id": 3}],
+        articles=[{"article_id": 8, "url": "a"}, {"article_id": 7, "url": "a"}],
+    )
+    assert_same_rows(found, [("a", 2, 1, 7), ("b", 2, 1, None), ("A", 1, 2, None)])
