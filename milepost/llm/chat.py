@@ -26,12 +26,16 @@ from milepost.llm.columns import with_fields
 from milepost.llm.spans import SPANS
 from milepost.llm.texts import SLICE_BYTES, Texts, text_slices
 from milepost.llm.workers import map_batches, map_values
+from milepost.operators.skew import find_hot_keys, is_tiny, parts_of, random_lane
+from milepost.sources.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 1024
 PIECE_BYTES = 4 << 20
 
-_PIECE = ("conv_id", "part", "piece", "is_short")
+_PART = ("conv_id", "part")
+_PIECE = (*_PART, "piece", "is_short")
+_ORDER = ("turn", "role", "text")
 _TURN = re.compile(f"{re.escape(START)}(.*?)\n(.*?){re.escape(END)}\n", re.DOTALL)
 _ESCAPE = re.compile(r"<\\(?=\\*\|)")
 _AUDIT = pa.schema(
@@ -59,7 +63,8 @@ def format_chats(
     Every ``part_turns`` turn numbers make a ``part``, which goes to a task of its own, and a part
     starts a new ``piece`` after ``piece_bytes``. No turn is cut, and the rows joined in order are
     the whole text. Most conversations lie within part 0 and ``piece_bytes``: such a one is a
-    single row, marked ``is_short``.
+    single row, marked ``is_short``. A part with too many rows for one task, as when many chats
+    share an id, is divided among tasks by ranges; its piece numbers rise, but with gaps.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and
     repeated rows are all kept. Null ids are one conversation. Other columns are ignored.
@@ -117,7 +122,25 @@ def _in_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
     Part 0 learns that a conversation has other parts from a notice: a row without a turn.
     """
     notices = rows.filter("NOT part <=> 0").select("conv_id", F.lit(0).alias("part")).distinct()
-    ordered = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    if is_tiny(rows) or not (crowds := find_hot_keys(rows, _PART)):
+        return _placed(stack([rows, notices]), _PART, piece_bytes)
+    is_crowded = parts_of(_PART, crowds) > 1
+    quiet = _placed(stack([rows.filter(~is_crowded), notices]), _PART, piece_bytes)
+    crowded = _placed_by_ranges(rows.filter(is_crowded), sum(crowds.values()), piece_bytes)
+    return quiet.unionByName(crowded)
+
+
+def _placed_by_ranges(rows: DataFrame, n_ranges: int, piece_bytes: int) -> DataFrame:
+    """Like ``_placed``, within ranges of the turns' order. Exact copies are divided too."""
+    rows = materialize(rows, "crowded-turns").withColumn("copy", random_lane(64 * n_ranges))
+    dealt = rows.repartitionByRange(n_ranges, *_PART, *_ORDER, "copy")
+    dealt = dealt.withColumn("range", F.spark_partition_id().cast("long"))
+    places = {"piece": F.shiftleft("range", 32) + F.col("piece"), "is_short": F.lit(False)}
+    return _placed(dealt, (*_PART, "range"), piece_bytes).withColumns(places).drop("copy", "range")
+
+
+def _placed(rows: DataFrame, keys: Sequence[str], piece_bytes: int) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*_ORDER)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -127,7 +150,7 @@ def _in_pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
         "before": F.sum(size).over(so_far) - size,
         "is_short": is_only_part & (F.sum(size).over(whole) <= piece_bytes),
     }
-    placed = stack([rows, notices]).withColumns(places).filter("before IS NOT NULL")
+    placed = rows.withColumns(places).filter("before IS NOT NULL")
     return placed.withColumn("piece", F.expr(f"before div {piece_bytes:d}"))
 
 

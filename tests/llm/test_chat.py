@@ -70,5 +70,22 @@ def test_nulls_ties_and_huge_conversations_read_back_alike_in_any_pieces(spark):
         assert_same_rows(audit_chats(formatted), [(None, *expected), (7, *expected)])
 
 
+def test_many_chats_under_one_id_are_divided_and_keep_their_order(spark, as_if_large, tmp_path):
+    said = [(0, "user", "hi")] * 30 + [(1, "assistant", f"reply {n:02d}") for n in range(30)]
+    said.append((5000, "user", "bye"))
+    turns = [(None, *row) for row in said[::-1]] + [(1, 0, "user", "alone")]
+    frame(spark, TURNS, turns).write.parquet(str(tmp_path / "turns"))
+    formatted = format_chats(spark.read.parquet(str(tmp_path / "turns")))
+
+    *pieces, alone = formatted.orderBy("conv_id", "part", "piece").collect()
+    assert alone.is_short and not any(piece.is_short for piece in pieces)
+    assert max(piece.n_turns for piece in pieces) <= 10
+    assert parse_turns("".join(piece.formatted for piece in pieces)) == [row[1:] for row in said]
+
+    transcript = "".join(f"{role}\n{text}\n" for _, role, text in said)
+    audits = audit_chats(formatted).select("conv_id", "turns_sha256")
+    assert_same_rows(audits, [(None, sha256(transcript)), (1, sha256("user\nalone\n"))])
+
+
 def test_an_empty_table(spark):
     assert audit_chats(format_chats(frame(spark, TURNS, []))).collect() == []
