@@ -29,7 +29,7 @@ from milepost.llm.arrays import (
     windows,
 )
 from milepost.llm.columns import fresh_name, named, settle, text_or_empty, with_fields
-from milepost.llm.spans import SPANS, merged
+from milepost.llm.spans import SPANS, merged, spelled_out
 from milepost.llm.texts import Texts, Words, byte_class, per_text
 from milepost.llm.wu_manber import WuManber
 from milepost.operators.joins import salted_join
@@ -38,7 +38,7 @@ from milepost.sources.scratch import materialize
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 
-_WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_WORD_CHARACTER = f"[^{spelled_out('^A-Za-z0-9')}]"
 _IN_WORD = byte_class(_WORD_CHARACTER.encode())
 _HITS = f"struct<n_words: bigint, items: array<string>, word_spans: {SPANS}, spans: {SPANS}>"
 
