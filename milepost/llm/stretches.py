@@ -96,10 +96,11 @@ def _sure_boundaries(texts: Texts) -> np.ndarray:
     The last white space before other text starts a match, and is all of it unless it is a
     blank. Punctuation after a letter or digit starts one too.
     """
-    last_space = texts.flags(_SPACE)[:-1] & texts.flags(_SURELY_NO_SPACE)[1:]
     cuts = np.zeros(len(texts.data) + 1, bool)
-    cuts[:-2] = last_space
+    cuts[texts.offsets] = True
+    # White space at the end of a text has nothing after it, whatever the next text starts with.
+    last_space = texts.flags(_SPACE)[:-1] & texts.flags(_SURELY_NO_SPACE)[1:] & ~cuts[1:-1]
+    cuts[:-2] |= last_space
     cuts[1:-1] |= last_space & (texts.data[:-1] != ord(" "))
     cuts[1:-1] |= texts.flags(_ALPHANUMERIC)[:-1] & texts.flags(_PUNCTUATION)[1:]
-    cuts[texts.offsets] = True
     return np.flatnonzero(cuts)

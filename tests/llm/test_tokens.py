@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -70,6 +70,7 @@ def odd_data(spark, tmp_path_factory) -> str:
 
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(TRICKY_TEXT | st.text(st.characters(max_codepoint=0x7FF)), max_size=4))
+@example(texts=["\n\n", "1", "end  ", "", "next\r\n", "x"])
 def test_stretches_get_the_ids_of_whole_texts(batch_tokenizer, codec, by_ranks, texts):
     batch = Texts.of(pa.array(texts, pa.string()))
     tokens = batch_tokenizer.encode(batch)
