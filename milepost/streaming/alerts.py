@@ -15,7 +15,7 @@ from milepost.registry import query
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_feed, stream_feed
 from milepost.streaming.repeats import thinned
-from milepost.streaming.runner import Job, Store, on_real_clock, on_stream_clock
+from milepost.streaming.runner import Job, Store, lean_join_state, on_real_clock, on_stream_clock
 
 SPEEDING_ALERTS = "speeding_alerts"
 SPEED_LIMIT_MPH = 40
@@ -59,7 +59,8 @@ def start_incident_frames(emergency: DataFrame, traffic: DataFrame, store: Store
         "frame.id AS frame_id",
         "frame.ts AS frame_ts",
     )
-    return store.append(on_real_clock(pairs), "incident_frames")
+    with lean_join_state(traffic.sparkSession):
+        return store.append(on_real_clock(pairs), "incident_frames")
 
 
 def start_speeding_alerts(gps: DataFrame, vehicle: DataFrame, store: Store) -> Job:

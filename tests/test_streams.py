@@ -11,6 +11,9 @@ from milepost.streaming.runner import Job, Store
 from tests.support import Inbox, at, frame, lose_last_commit, run_sql, tuples
 
 INSIDE = "[52.5,-1.9]"
+SEVERE = {"incident_type": "Fire", "severity": "High"}
+JOIN_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
+COUNTS_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 @pytest.fixture
@@ -117,6 +120,51 @@ def test_reports_and_frames_match_whichever_comes_first(inbox, store):
     assert max(state_rows(quiet)) == 1
 
 
+@pytest.fixture
+def match_as_on_a_cluster(inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.streaming.runner.on_one_machine", lambda _: False)
+    emergency, traffic, store = inbox(EMERGENCY), inbox(TRAFFIC), Store(f"file://{tmp_path}/store")
+
+    def run(reports: list[dict], frames: list[dict]) -> Job:
+        streams = emergency.deliver(*reports), traffic.deliver(*frames)
+        job = alerts.start_incident_frames(*streams, store)
+        job.result()
+        return job
+
+    return run
+
+
+def test_frames_wait_in_one_uncounted_database_per_partition(spark, match_as_on_a_cluster):
+    gaps = [{"id": None}, {"device_id": None}, {"ts": None}]
+    reports = [row(10, "early", **SEVERE) | gap for gap in ({}, {}, *gaps)]
+    frames = [row(11, "f1") | gap for gap in ({}, {}, *gaps)]
+    first = match_as_on_a_cluster(reports, frames)
+    for operator in first.stream.lastProgress.stateOperators:
+        assert operator.numStateStoreInstances == operator.numShufflePartitions
+    assert state_rows(first) == [0, 0, 0]
+    assert [spark.conf.get(key, None) for key in (JOIN_FORMAT, COUNTS_STATE_ROWS)] == [None, None]
+
+    match_as_on_a_cluster([row(13, "late", **SEVERE), *reports], [row(12, "f2"), *frames])
+    quiet = match_as_on_a_cluster([row(90, incident_type="None")], [row(90, "f3")])
+    pairs = [(report, frame) for report in ("early", "late") for frame in ("f1", "f2")]
+    assert tuples(quiet.read().select("report_id", "frame_id")) == pairs
+    # The join releases two frames, and two reports from two periods each.
+    assert quiet.stream.lastProgress.stateOperators[0].numRowsRemoved == 6
+
+
+def test_a_join_resumes_from_a_checkpoint_of_four_databases(spark, match_as_on_a_cluster):
+    with (
+        temporary_setting(spark, JOIN_FORMAT, "2"),
+        temporary_setting(spark, COUNTS_STATE_ROWS, "true"),
+    ):
+        first = match_as_on_a_cluster([row(10, "early", **SEVERE)], [row(11, "f1")])
+    assert state_rows(first) == [3, 1, 1]
+
+    resumed = match_as_on_a_cluster([row(13, "late", **SEVERE)], [row(11, "f1"), row(12, "f2")])
+    pairs = [(report, frame) for report in ("early", "late") for frame in ("f1", "f2")]
+    assert tuples(resumed.read().select("report_id", "frame_id")) == pairs
+
+
 def test_a_restart_repeats_no_speeding_alert(spark, inbox, store, as_if_large):
     gps = inbox(GPS)
     fleet = frame(spark, VEHICLE.schema, [row(n, make=f"make-{n}") for n in range(9)])
