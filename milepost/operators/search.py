Stop store_agent_trace from rereading its tables at every step

Symptom: The assistant read 3,611,820 rows and shuffled 511 MB to answer 24,000 questions.
Evidence: The steps scanned the whole recording 17 times (1,117,087 rows), the word indexes 32 times (1,214,512) and their own tables 188 times (790,006). The closing join ran twice, once with 160 MB of turns that it only counted.
Fix: What is used again is stored once, the way it is read: replies by step, calls by tool, a small index by word, a large one as split texts, and the finished runs without their turns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 837 -> 775 s, shuffle 5.78 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 8.14 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 1714 -> 1713 MB; at 6 GB of input CPU 2384 -> 2055 s, shuffle 26.17 -> 18.82 GB, spill 2.37 -> 1.92 GB, read 55.18 -> 33.85 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 6058 -> 6060 MB; with hot keys, at 1 GB of input CPU 833 -> 745 s, shuffle 5.78 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 8.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 1646 -> 1713 MB.

@@ -16,6 +16,7 @@ import random
 import sys
 from collections.abc import Iterator
 from enum import Enum
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
@@ -54,12 +55,15 @@ class Ranking(Enum):
     BM25 = "rare words count more, and long documents do not dominate"
 
 
-def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -> DataFrame:
-    """``(query, hit_rank, doc_id, score)`` for each query's best documents that share a word.
+class PreparedCorpus(NamedTuple):
+    """The stored words of each document, and the totals that a ranking needs."""
 
-    ``queries`` has a unique ``query`` key and a ``text``; ``corpus`` has a unique, whole-numbered
-    ``doc_id`` and a ``text``. Case, punctuation and word order do not matter.
-    """
+    texts: DataFrame
+    totals: dict[str, Any]
+
+
+def prepare(corpus: DataFrame, ranking: Ranking) -> PreparedCorpus:
+    """Split a corpus into words once, for any number of searches with that ranking."""
     length = F.when(F.col("words") != "", F.regexp_count("words", F.lit(" ")) + 1)
     figures = {"documents": F.count(length), "mean_length": F.avg(length)}
     texts, totals = materialize_observing(
@@ -67,6 +71,18 @@ def search(queries: DataFrame, corpus: DataFrame, hits: int, ranking: Ranking) -
         "search-texts",
         **(figures if ranking is Ranking.BM25 else {}),
     )
+    return PreparedCorpus(texts, totals)
+
+
+def search(
+    queries: DataFrame, corpus: DataFrame | PreparedCorpus, hits: int, ranking: Ranking
+) -> DataFrame:
+    """``(query, hit_rank, doc_id, score)`` for each query's best documents that share a word.
+
+    ``queries`` has a unique ``query`` key and a ``text``; ``corpus`` has a unique, whole-numbered
+    ``doc_id`` and a ``text``. Case, punctuation and word order do not matter.
+    """
+    texts, totals = corpus if isinstance(corpus, PreparedCorpus) else prepare(corpus, ranking)
     terms = queries.select("query", F.explode(distinct_words("text")).alias("word")).distinct()
     terms, seen = materialize_observing(terms.withColumn("weight", F.lit(1.0)), "search-terms")
     if ranking is Ranking.BM25:

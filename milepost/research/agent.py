@@ -19,7 +19,7 @@ from milepost.frames import stack
 from milepost.registry import query
 from milepost.research import answers, chat, notes, prompts
 from milepost.research.retrieval import SEARCH_HITS, ArticleIndex, snippet
-from milepost.sources.scratch import scratch_folder
+from milepost.sources.scratch import Succession, materialize, scratch_folder
 from milepost.sources.storage import Location, published
 from milepost.sources.tables import read_table
 from milepost.sources.versioned import VersionedTable
@@ -35,6 +35,7 @@ SAVED = "Data successfully saved to research_output.txt"
 INVALID_CALL = "Invalid call"
 
 _SCRATCHPAD = "array<struct<speaker string, turn_text string, tool_name string, said_at timestamp>>"
+_NO_TOOL = "none"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,11 @@ class Agent:
         slot = F.lit(prompts.SCRATCHPAD).alias("slot")
         self._replace("agent_turns", said.select("run_id", slot, "turn_no", *fields))
 
-        ended = runs.drop("raw_response").join(ended, "run_id", "left")
+        # Counting the speakers leaves the turns' long texts unread.
+        tool_calls = F.expr("array_size(scratchpad.speaker) div 2").alias("tool_calls")
+        ended = ended.select("run_id", "reply", "steps", tool_calls)
+        asked = runs.select("run_id", "asked_at", "system_text", "question")
+        ended = materialize(asked.join(ended, "run_id", "left"), "ended-runs")
         unanswered = (
             F.when(F.isnull("question"), "no_question")
             .when(F.isnotnull("reply.error"), "model_error")
@@ -84,7 +89,7 @@ class Agent:
             "run_id",
             F.coalesce(unanswered, "status").alias("status"),
             F.zeroifnull("steps").alias("steps"),
-            F.expr("coalesce(array_size(scratchpad), 0) div 2").alias("tool_calls"),
+            F.zeroifnull("tool_calls").alias("tool_calls"),
             *answers.ANSWER_FIELDS,
             "faults",
             F.coalesce("raw_response", "reply.error").alias("raw_response"),
@@ -95,10 +100,9 @@ class Agent:
         """Each conversation as it ended, with its last ``reply`` and its number of ``steps``."""
         spark, ended = conversations.sparkSession, []
         calls_tools = F.coalesce(F.size("reply.calls") > 0, F.lit(False))
-        demand = [
-            F.count_if(F.array_contains("reply.calls.tool_name", name)).alias(name)
-            for name in chat.TOOL_PURPOSES
-        ]
+        demand = {name: F.count_if(F.col("tool") == name) for name in chat.TOOL_PURPOSES}
+        callers = F.count_if(F.col("pos") == 0)
+        pending = Succession(partition_by="tool")
         still_open = conversations.count()
         for step in count(1):
             replied = self.model.respond(conversations, step, still_open)
@@ -107,24 +111,28 @@ class Agent:
                 table.replace(replied)
             replied = table.read().withColumn("steps", F.lit(step))
 
-            still_open, *calls = replied.agg(F.count_if(calls_tools), *demand).first()
+            calls, seen = pending.advance(_calls(replied), "calls", callers=callers, **demand)
+            still_open = seen["callers"]
             if step == self.most_steps or not still_open:
                 return stack([*ended, replied]).drop("messages")
             ended.append(replied.filter(~calls_tools))
-            wanted = {name for name, called in zip(chat.TOOL_PURPOSES, calls) if called}
-            conversations = self._with_results(replied.filter(calls_tools), wanted, step)
-
-    def _with_results(self, replied: DataFrame, wanted: set[str], step: int) -> DataFrame:
-        """Append each call of a reply, followed by its result, to the scratchpad."""
-        calls = replied.select("run_id", "replied_at", F.posexplode("reply.calls"))
-        calls = calls.select("run_id", "replied_at", "pos", "col.*")
-        tool = F.when(F.isnotnull("turn_text"), F.col("tool_name"))
+            wanted = {name for name in chat.TOOL_PURPOSES if seen[name]}
+            conversations = self._with_results(replied.filter(calls_tools), calls, wanted, step)
+
+    def _with_results(
+        self, replied: DataFrame, calls: DataFrame, wanted: set[str], step: int
+    ) -> DataFrame:
+        """Append each call of a reply, followed by its result, to the scratchpad.
+
+        The ``calls`` are stored by tool, so each tool reads only its own.
+        """
+        tool = F.col("tool")
         if chat.SAVE in wanted:
             self._save(calls.filter(tool == chat.SAVE), step)
 
         readers = {chat.SEARCH: self._search, chat.WIKI: self._look_up}
         served = [readers[name](calls.filter(tool == name)) for name in wanted & readers.keys()]
-        others = calls.filter(tool.isNull() | ~tool.isin(*readers))
+        others = calls.filter(~tool.isin(*readers))
         result = F.when(tool == chat.SAVE, SAVED).otherwise(INVALID_CALL)
 
         def said(speaker: str, text: str) -> Column:
@@ -167,6 +175,14 @@ class Agent:
         VersionedTable(rows.sparkSession, f"{self.root}/{name}", rows.schema).replace(rows)
 
 
+def _calls(replied: DataFrame) -> DataFrame:
+    """One row per call, with its ``pos`` in the reply and the ``tool`` that can serve it."""
+    calls = replied.select("run_id", "replied_at", F.posexplode("reply.calls"))
+    calls = calls.select("run_id", "replied_at", "pos", "col.*")
+    is_valid = F.isnotnull("turn_text") & F.col("tool_name").isin(*chat.TOOL_PURPOSES)
+    return calls.withColumn("tool", F.when(is_valid, F.col("tool_name")).otherwise(_NO_TOOL))
+
+
 def _raw_response() -> Column:
     item = F.expr("struct(reply.answer AS text, 'text' AS type, 0 AS index)")
     return F.to_json(F.struct(F.col("question").alias("query"), F.array(item).alias("output")))

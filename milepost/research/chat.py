@@ -90,7 +90,9 @@ class Recording:
         step = F.row_number().over(Window.partitionBy("run_id").orderBy("step_no")).alias("step")
         calls = F.expr("transform(tool_calls, call -> struct(call.tool_name, call.tool_input))")
         reply = F.struct("reply_text", calls, F.lit(None)).cast(f"struct<{_REPLY}>").alias("reply")
-        self._replies = materialize(replies.select("run_id", step, reply, "replied_at"), "replies")
+        # Rebalancing gives a small step one file and splits a large one over tasks.
+        numbered = replies.select("run_id", step, reply, "replied_at").hint("rebalance", "step")
+        self._replies = materialize(numbered, "replies", partition_by="step")
 
     def respond(self, conversations: DataFrame, step: int, count: int) -> DataFrame:
         due = self._replies.filter(F.col("step") == step).drop("step")

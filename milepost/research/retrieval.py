@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from milepost.frames import on_all_cores
 from milepost.functions.values import digest, present
 from milepost.functions.words import distinct_words
 from milepost.operators.joins import salted_join
-from milepost.operators.search import Ranking, search
+from milepost.operators.search import PreparedCorpus, Ranking, prepare, search
 from milepost.registry import query
 from milepost.sources.scratch import materialize, materialize_observing
 from milepost.sources.tables import read_table
@@ -53,14 +55,25 @@ class ArticleIndex:
         matches = found.groupBy("query").agg(F.sort_array(F.collect_list(hit)).alias("articles"))
         return salted_join(asked, matches, ["query"], "left").drop("query")
 
+    @cached_property
+    def _posting_lists(self) -> DataFrame:
+        """A small index with one row per word, which is all that each search has to broadcast."""
+        holders = F.collect_list(F.struct("article_id")).alias("holders")
+        return materialize(self._postings.groupBy("word").agg(holders), "posting-lists")
+
+    @cached_property
+    def _corpus(self) -> PreparedCorpus:
+        corpus = self._articles.select("article_id", self._searched).toDF("doc_id", "text")
+        return prepare(corpus, Ranking.SHARED_WORDS)
+
     def _best(self, texts: DataFrame, hits: int) -> DataFrame:
         """A small index is broadcast. A text's candidates then never leave the task it is in."""
         if not self._is_small:
-            corpus = self._articles.select("article_id", self._searched).toDF("doc_id", "text")
-            found = search(texts, corpus, hits, Ranking.SHARED_WORDS)
+            found = search(texts, self._corpus, hits, Ranking.SHARED_WORDS)
             return materialize(found.withColumnRenamed("doc_id", "article_id"), "article-hits")
         terms = texts.select("query", F.explode(distinct_words("text")).alias("word"))
-        shared = terms.join(F.broadcast(self._postings), "word").groupBy("query", "article_id")
+        known = terms.join(F.broadcast(self._posting_lists), "word")
+        shared = known.select("query", F.inline("holders")).groupBy("query", "article_id")
         order = Window.partitionBy("query").orderBy(F.desc("score"), "article_id")
         scored = shared.agg(F.count("*").alias("score"))
         ranked = scored.withColumn("hit_rank", F.row_number().over(order))

@@ -46,9 +46,12 @@ def _passing_folder(spark: SparkSession, parent: str, label: str) -> OwnLocation
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    return _store(rows, scratch_folder(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table.
+
+    With ``partition_by``, a later filter on that column reads only the rows that it keeps.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
 def materialize_observing(
@@ -64,7 +67,8 @@ class Succession:
     Once a table is complete, the one before it is removed, so no more than two exist at a time.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, partition_by: str | None = None) -> None:
+        self._partition_by = partition_by
         self._latest: OwnLocation | None = None
 
     def advance(
@@ -72,24 +76,25 @@ class Succession:
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``materialize_observing``. ``rows`` may be computed from the latest table."""
         folder = _passing_folder(rows.sparkSession, shared_root(rows.sparkSession), label)
-        stored = _store_observing(rows, folder.uri, aggregates)
+        stored = _store_observing(rows, folder.uri, aggregates, self._partition_by)
         if self._latest:
             self._latest.remove()
         self._latest = folder
         return stored
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+def _store(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    rows.write.mode("append").parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _store_observing(
-    rows: DataFrame, path: str, aggregates: Mapping[str, Column]
+    rows: DataFrame, path: str, aggregates: Mapping[str, Column], partition_by: str | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = _store(rows.observe(observation, F.count("*").alias("rows"), *metrics), path)
+    observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
+    stored = _store(observed, path, partition_by)
     return stored, observation.get
 
 

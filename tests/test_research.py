@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from unittest.mock import patch
 from urllib.error import HTTPError
 
@@ -11,14 +12,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from milepost.functions.words import spaced_words
 from milepost.operators.search import Ranking, search
 from milepost.registry import defining_sql
 from milepost.research import answers, chat, notes
 from milepost.research.agent import Agent, run_research_agent
+from milepost.research.retrieval import ArticleIndex
 from milepost.session import temporary_setting
 from milepost.sources.tables import read_table
 from tests.awkward import SCHEMAS
-from tests.support import assert_same_rows, at, frame, run_sql, tuples
+from tests.support import assert_same_rows, at, frame, plan_of, run_sql, tuples
 
 ANSWER = {"topic": "Ferns", "summary": "Green.", "sources": ["u1", "u1"], "tools_used": []}
 
@@ -91,6 +94,70 @@ def test_a_restart_repeats_no_finished_step_and_no_note(spark, articles, tmp_pat
     assert read_table(spark, str(tmp_path), "agent_turns").count() == 4
 
 
+def test_a_step_reads_only_its_own_recorded_replies(spark):
+    model = recording(spark, [(chat.WIKI, "fern")], ANSWER)
+    replied = model.respond(runs(spark, "Ferns?").select("run_id"), 2, 1)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(step#\d+ = 2\)", plan_of(replied))
+    assert tuples(replied.select("reply.answer")) == [(json.dumps(ANSWER),)]
+
+
+def test_tools_and_decoding_do_not_go_back_to_the_conversations(spark, articles, tmp_path):
+    plans, serve = [], ArticleIndex.with_articles
+
+    def watched(index, calls, *more):
+        plans.append(plan_of(calls))
+        return serve(index, calls, *more)
+
+    model = recording(spark, [(chat.WIKI, "fern"), (chat.SAVE, "note")], ANSWER)
+    with (
+        patch.object(ArticleIndex, "with_articles", watched),
+        patch.object(answers, "store_answers", wraps=answers.store_answers) as store,
+    ):
+        Agent(articles, str(tmp_path), model).research(runs(spark, "Ferns?"), turns(spark))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(tool#\d+ = wiki\)", *plans)
+    assert not any("/steps/" in file for file in store.call_args.args[0].inputFiles())
+
+
+def test_a_search_reads_one_row_per_word_of_the_index(spark):
+    rows = [(n, "Ridge Fern", None, None) for n in range(50)]
+    titles = ArticleIndex(frame(spark, SCHEMAS["articles"], rows), "title")
+    found = titles.with_articles(runs(spark, "fern"), "question", 2)
+    assert tuples(found.select("articles.article_id")) == [([0, 1],)]
+    assert spark.read.parquet(*found.inputFiles()).count() == 2
+
+
+def test_a_large_index_splits_its_articles_once_for_all_searches(spark, articles, monkeypatch):
+    monkeypatch.setattr("milepost.research.retrieval._MOST_BROADCAST_BYTES", 0)
+    bodies = ArticleIndex(articles, "body")
+    with patch("milepost.operators.search.spaced_words", wraps=spaced_words) as split:
+        for text, best in (("green", 1), ("boats", 2)):
+            found = bodies.with_articles(runs(spark, text), "question", 1)
+            assert tuples(found.select("articles.article_id")) == [([best],)]
+    assert split.call_count == 1
+
+
+def test_articles_with_null_or_repeated_ids_take_their_ranks(spark):
+    rows = [(None, "Fern"), (1, "Fern"), (2, "Fern"), (2, "Fern"), (3, None), (4, "")]
+    titles = ArticleIndex(frame(spark, "article_id long, title string", rows), "title")
+    found = titles.with_articles(runs(spark, "fern", "", None), "question", 3)
+    hits = found.select("run_id", "articles.article_id", "articles.hit_rank")
+    assert tuples(hits) == [(0, [2, 2, 1], [1, 1, 3]), (1, None, None), (2, None, None)]
+
+
+def test_odd_calls_and_repeated_runs_keep_their_turns_and_outcomes(spark, articles, tmp_path):
+    invalid = [None, (None, "fern"), (chat.SEARCH, None), ("none", "fern"), ("../wiki", "fern")]
+    model = recording(spark, [*invalid, (chat.WIKI, ""), *[(chat.WIKI, "harbour")] * 2], [])
+    asked = runs(spark, "Ferns?")
+    asked = asked.union(asked).union(asked.withColumn("run_id", F.lit(None)))
+    found = Agent(articles, str(tmp_path), model).research(asked, turns(spark))
+    outcomes = found.select("run_id", "status", "steps", "tool_calls")
+    assert tuples(outcomes) == [(None, "no_text", 0, 0), *[(0, "no_text", 2, 8)] * 2]
+
+    results = read_table(spark, str(tmp_path), "agent_turns").filter("speaker = 'tool'")
+    texts = [text for _, text in tuples(results.select("turn_no", "turn_text"))]
+    assert texts == ["Invalid call"] * 5 + [""] + ["Boats, one fern."] * 2
+
+
 def test_model_calls_are_spread_over_tasks_and_see_whole_results(spark, articles, tmp_path):
     def model(messages):
         if messages[-1]["speaker"] == "human":
