@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.config import Settings
@@ -26,6 +26,8 @@ _OUTCOMES = (
     "run_id string, batch_id bigint, topic string, partition_no bigint, messages bigint, "
     "error string"
 )
+# Counting while sending compares each message with every partition, so it suits only a few.
+_MOST_OBSERVED_PARTITIONS = 64
 
 
 class Refusal(Exception):
@@ -54,9 +56,7 @@ def publish_streams(
     topics = [settings.topics[feed] for feed in feeds]
 
     def start(feed: Feed) -> Job:
-        messages = as_messages(feeds[feed], feed)
-        messages = messages.withColumn("partition_no", partition_of("msg_key", partitions))
-        return _start_topic(messages, settings.topics[feed], settings, run_id)
+        return _start_topic(feeds[feed], feed, settings, partitions, run_id)
 
     jobs = supervise(map(start, feeds), tolerated=Refusal)
 
@@ -77,29 +77,48 @@ def publish_streams(
     )
 
 
-def _start_topic(messages: DataFrame, topic: str, settings: Settings, run_id: str) -> Job:
-    spark, store = messages.sparkSession, settings.store
+def _start_topic(
+    rows: DataFrame, feed: Feed, settings: Settings, partitions: int, run_id: str
+) -> Job:
+    """Send each batch, and count it in the same pass where the broker allows that.
+
+    Otherwise, and after a refusal, a second pass counts the keys. The values are encoded per
+    batch, not in the stream, so that this pass can leave them out.
+    """
+    spark, store, topic = rows.sparkSession, settings.store, settings.topics[feed]
     deliveries = store.table(spark, f"{topic}_delivered", _OUTCOMES)
     refusals = store.table(spark, f"{topic}_refused", _OUTCOMES)
+    reports_metrics = getattr(settings.broker, "reports_metrics", False)
+    is_observed = reports_metrics and partitions <= _MOST_OBSERVED_PARTITIONS
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        def outcome(error: str | None) -> DataFrame:
-            return batch.groupBy("partition_no").agg(
+        def outcome(counts: DataFrame, error: str | None) -> DataFrame:
+            return counts.select(
                 F.lit(run_id).alias("run_id"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 F.lit(topic).alias("topic"),
-                F.count("*").alias("messages"),
+                F.col("to_partition").alias("partition_no"),
+                F.col("count").alias("messages"),
                 F.lit(error).cast("string").alias("error"),
             )
 
         if deliveries.holds(batch_id):
             return
+        messages = as_messages(batch, feed)
+        messages = messages.withColumn("to_partition", partition_of("msg_key", partitions))
+        counts, sent = messages.groupBy("to_partition").count(), Observation()
+        if is_observed:
+            each = (F.count_if(F.col("to_partition") == n).alias(str(n)) for n in range(partitions))
+            messages = messages.observe(sent, *each)
         try:
-            settings.broker.publish(topic, batch.withColumnRenamed("partition_no", "to_partition"))
+            settings.broker.publish(topic, messages)
         except Exception as error:
-            refusals.append(outcome(f"{type(error).__name__}: {error}"))
+            refusals.append(outcome(counts, f"{type(error).__name__}: {error}"))
             raise Refusal(f"{topic}: {error}") from error
-        deliveries.append(outcome(None), batch_id)
+        if is_observed:
+            used = ((int(number), count) for number, count in sent.get.items() if count)
+            counts = literal_table(batch.sparkSession, counts.schema, *used)
+        deliveries.append(outcome(counts, None), batch_id)
 
-    stream = store.each_batch(messages, f"{topic}_delivered", send)
+    stream = store.each_batch(rows, f"{topic}_delivered", send)
     return Job(stream, lambda: deliveries.read().union(refusals.read()))

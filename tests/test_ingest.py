@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import shutil
+import zlib
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock, patch
@@ -11,6 +13,7 @@ from unittest.mock import MagicMock, patch
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from milepost.config import Settings
@@ -179,6 +182,54 @@ def test_publishing_resumes_each_topic_and_outlives_a_refusal(spark, tmp_path, s
     assert tuples(found) == [(topic, value) for topic in (GPS.name, "sky") for value in values]
 
 
+@pytest.mark.parametrize(
+    "kind, partitions, passes",
+    [(JsonLinesBroker, 4, 1), (FileBroker, 64, 1), (JsonLinesBroker, 65, 2)],
+)
+def test_messages_are_counted_while_they_are_sent(spark, tmp_path, store, kind, partitions, passes):
+    gps, jobs = Inbox(spark, tmp_path / GPS.name, GPS.schema), []
+    settings = Settings(kind(str(tmp_path / "topics")), store)
+
+    def watched(*starts, **options):
+        jobs[:] = supervise(*starts, **options)
+        return jobs
+
+    def run(*ids: str | None) -> list[tuple]:
+        feeds = {GPS: gps.deliver(*({"id": id} for id in ids))}
+        with patch.object(outbox, "supervise", watched):
+            report = outbox.publish_streams(spark, feeds, settings, partitions)
+        return tuples(report.filter("delivered > 0").select("partition_no", "delivered"))
+
+    ids = ["a", "a", "b", "", "é"]
+    expected = sorted(Counter(zlib.crc32(id.encode()) % partitions for id in ids).items())
+    assert run(*ids) == expected
+    assert jobs[0].stream.lastProgress.numInputRows == passes * len(ids)
+    assert run(None) == []
+    assert tuples(jobs[0].read().select("partition_no", "messages")) == expected
+
+
+def test_a_batch_that_is_refused_midway_is_undelivered_as_a_whole(spark, tmp_path, store):
+    def take_one(topic, messages):
+        messages.first()
+        raise ConnectionError("no leader")
+
+    feeds = {GPS: Inbox(spark, tmp_path / GPS.name, GPS.schema).deliver(*[{"id": "a"}] * 9, {})}
+    report = outbox.publish_streams(spark, feeds, Settings(MagicMock(publish=take_one), store))
+    refused = (GPS.name, 3, 0, 9, "ConnectionError: no leader")
+    assert tuples(report.filter("delivered + undelivered > 0")) == [refused]
+
+
+def test_messages_to_kafka_are_counted_without_encoding_them_again(spark, tmp_path, store):
+    feeds = {GPS: Inbox(spark, tmp_path / GPS.name, GPS.schema).deliver({"id": "a"}, {"id": "a"})}
+    settings = Settings(KafkaBroker("kafka.example:9092"), store)
+    with (
+        patch.object(DataFrameWriter, "save"),
+        patch("milepost.operators.codec.encoded_value", return_value=F.raise_error("encoded")),
+    ):
+        report = outbox.publish_streams(spark, feeds, settings)
+    assert tuples(report.filter("delivered > 0")) == [(GPS.name, 3, 2, 0, None)]
+
+
 def test_a_schema_can_widen_and_grow_but_not_narrow(spark, log, settings):
     def run(change: Field):
         fields = evolution.with_fields(WEATHER, change)
